@@ -9,6 +9,17 @@ from pathlib import Path
 
 STATEMENTS = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
+# The columns of prose that a result has beyond those of its statement.
+FREE_TEXT = {
+    "extract_incidents": ("observed", "expected"),
+    "fact_incident": ("observed", "expected"),
+    "incident_digest": ("detail",),
+    "work_list": ("detail",),
+    "verify_lookups": ("check_name",),
+    "build_warehouse": ("check_name",),
+    "memo_figures": ("headline",),
+}
+
 _USES = "-- uses:"
 
 

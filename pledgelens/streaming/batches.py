@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pledgelens.operators.reshape import stacked
 from pledgelens.schemas import TABLES
 from pledgelens.sources.store import Store, Version
 
@@ -45,6 +44,11 @@ def committing(store: Store, apply: Callable[[DataFrame, Version], None]) -> Cal
     return sink
 
 
+def batch_part(draft: Version) -> str:
+    """The name of the table parts that the current batch adds."""
+    return f"batch-{draft.notes['batch_id']}"
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A keyed table that takes upserts at a cost that follows the batch and not the table.
@@ -57,11 +61,14 @@ class MergedTable:
     name: str
     merge: Callable[[DataFrame], DataFrame]
 
-    def upsert(self, draft: Version, rows: DataFrame) -> None:
+    def upsert(self, draft: Version, rows: DataFrame) -> DataFrame:
+        """Add a batch, and return it as stored."""
         if len(draft.parts(self.name)) >= MAX_PARTS:
-            rows = stacked([draft.read(self.name), rows])
+            earlier = self.read(draft)
             draft.forget(self.name)
-        draft.write(self.name, self.merge(rows), part=f"batch-{draft.notes['batch_id']}")
+            draft.write(self.name, earlier, part="compacted")
+        draft.write(self.name, self.merge(rows), batch_part(draft))
+        return draft.read(self.name, [batch_part(draft)])
 
     def read(self, version: Version) -> DataFrame:
         return self.merge(version.read(self.name))

@@ -5,8 +5,6 @@ however late it comes. So the job keeps a ledger of what has arrived. For each b
 ledger that the batch can affect, without and with the batch, and adds the difference to the stored totals.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,8 +12,6 @@ from pledgelens.functions.numeric import money, total
 from pledgelens.functions.sql import derive, is_one_of, only_if, project, summarise
 from pledgelens.operators.reshape import stacked
 from pledgelens.operators.skew import null_safe_join
-from pledgelens.session import concurrently
-from pledgelens.sources.scratch import checkpointed
 from pledgelens.sources.store import Store, Version
 from pledgelens.streaming.batches import MergedTable, committing, start
 from pledgelens.validation.peers import HAS_ID
@@ -43,10 +39,11 @@ def track_exposure(
     entries = stacked([project(graded, *cell, row_count="1L"), owed])
 
     def apply(batch: DataFrame, draft: Version) -> None:
-        arrived = checkpointed(ledger.merge(batch))
-        if draft.parts(ledger.name):
+        earlier = draft.read(ledger.name) if draft.parts(ledger.name) else None
+        arrived = ledger.upsert(draft, batch)
+        if earlier is not None:
             snapshots = [row.snapshot for row in arrived.select("snapshot").distinct().collect()]
-            affected = draft.read(ledger.name).where(is_one_of("snapshot", snapshots))
+            affected = earlier.where(is_one_of("snapshot", snapshots))
             if not validator.peer_rules:
                 affected = null_safe_join(affected, arrived.selectExpr(*ID_KEY), ID_KEY, "left_semi")
             withdrawn = derive(_totals(affected, validator), row_count="-row_count", with_loan="-with_loan", balance="-balance")
@@ -60,9 +57,7 @@ def track_exposure(
             with_loan="sum(with_loan)",
             balance=money(only_if("sum(with_loan) > 0", "sum(balance)")),
         )
-        concurrently(
-            store.spark, [partial(draft.write, "totals", totals.where("row_count > 0")), partial(ledger.upsert, draft, arrived)]
-        )
+        draft.write("totals", totals.where("row_count > 0"))
 
     return start(entries.writeStream.foreachBatch(committing(store, apply)), store.root, every)
 

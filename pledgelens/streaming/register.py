@@ -9,7 +9,7 @@ from pledgelens.functions.sql import only_if, project, summarise
 from pledgelens.schemas import APPRAISAL_TYPES
 from pledgelens.session import concurrently
 from pledgelens.sources.store import Store, Version
-from pledgelens.streaming.batches import MergedTable, committing, start
+from pledgelens.streaming.batches import MergedTable, batch_part, committing, start
 from pledgelens.validation.peers import HAS_ID
 from pledgelens.validation.staging import staged
 
@@ -39,7 +39,7 @@ def maintain_register(appraisals: DataFrame, store: Store, every: str | None = N
     def apply(batch: DataFrame, draft: Version) -> None:
         typed = staged(batch.where(HAS_ID), {name: APPRAISAL_TYPES[name] for name in ("value_date", "total_value")})
         entries = project(typed, "appraisal_id", *_STATE, first_snapshot="snapshot", last_snapshot="snapshot", rows_in_last="1L")
-        set_aside = partial(draft.write, "set_aside", batch.where(f"NOT ({HAS_ID})"), f"batch-{draft.notes['batch_id']}")
+        set_aside = partial(draft.write, "set_aside", batch.where(f"NOT ({HAS_ID})"), batch_part(draft))
         concurrently(store.spark, [partial(_REGISTER.upsert, draft, entries), set_aside])
 
     return start(appraisals.writeStream.foreachBatch(committing(store, apply)), store.root, every)

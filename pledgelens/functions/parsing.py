@@ -1,40 +1,39 @@
 """Strict readers for dates and numbers that arrive as text. Unreadable text gives null, never an error.
 
 Spark's own casts are too lenient for this: they take ``2026-03`` as a date, ``7d`` and ``NaN`` as doubles
-and non-ASCII digits as decimals. So a pattern picks out the readable text, and only that is cast.
+and non-ASCII digits as decimals. So a pattern picks out the readable text, and only that is cast. Nearly all
+values are tidy enough for the cast as they stand, which a much cheaper pattern shows.
 """
 
 from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType
 
 from pledgelens.functions.sql import literal
-from pledgelens.functions.text import WHITE_SPACE
+from pledgelens.functions.text import ANY_SPACE, matches
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
-_MANTISSA = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
-_NUMBER = _MANTISSA + r"(?:[eE][+-]?[0-9]++)?"
-# Rescaling a decimal such as 1e-99999999 takes minutes, so long exponents never reach the decimal cast.
-_MODERATE_NUMBER = _MANTISSA + r"(?:[eE][+-]?0*[0-9]{1,4})?"
+_TIDY_DATE = r"20[0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_TIDY_NUMBER = r"[-.0-9]++"
 
-
-def _read(column: str, pattern: str, sql_type: str) -> str:
-    padded = rf"\A{WHITE_SPACE}({pattern}){WHITE_SPACE}\z"
-    return f"try_cast(regexp_extract({column}, {literal(padded)}, 1) AS {sql_type})"
+# Zero with any exponent, which a decimal cast rejects, and a number like 1e-99999999, on which it spends minutes.
+_VANISHING = r"\A(?:[+-]?[0.]++[eE].*|[^eE]*+[eE]-0*+[0-9]{5,})\z"
 
 
 def read_date(column: str) -> str:
     """A real day written as year-month-day, the month and day with one or two digits."""
-    return _read(column, _DATE, "DATE")
+    return _cast(column, _TIDY_DATE, _readable(column, _DATE), "DATE")
 
 
 def read_double(column: str) -> str:
     """A finite number, unrounded. Overflow gives infinity, whose remainder is NaN, and NaN becomes null."""
-    return f"nanvl({_read(column, _NUMBER, 'DOUBLE')} % double('Infinity'), NULL)"
+    number = _cast(column, _TIDY_NUMBER, _readable(column, _NUMBER), "DOUBLE")
+    return f"nanvl({number} % double('Infinity'), NULL)"
 
 
 def read_decimal(column: str, precision: int, scale: int) -> str:
     """A number rounded half away from zero to the scale; null if it does not fit the precision."""
-    vanishing = f"CASE WHEN {_read(column, _NUMBER, 'DOUBLE')} = 0 THEN 0BD END"
-    return f"coalesce({_read(column, _MODERATE_NUMBER, f'DECIMAL({precision}, {scale})')}, {vanishing})"
+    cleaned = f"regexp_replace({_readable(column, _NUMBER)}, {literal(_VANISHING)}, '0')"
+    return _cast(column, _TIDY_NUMBER, cleaned, f"DECIMAL({precision}, {scale})")
 
 
 def read_as(column: str, data_type: DataType) -> str:
@@ -47,3 +46,13 @@ def read_as(column: str, data_type: DataType) -> str:
         case DecimalType(precision=precision, scale=scale):
             return read_decimal(column, precision, scale)
     raise TypeError(f"no reader for {data_type.simpleString()}")
+
+
+def _readable(column: str, pattern: str) -> str:
+    """The value without surrounding white space if it fits the pattern, else empty text."""
+    padded = rf"\A{ANY_SPACE}({pattern}){ANY_SPACE}\z"
+    return f"regexp_extract({column}, {literal(padded)}, 1)"
+
+
+def _cast(column: str, tidy: str, cleaned: str, sql_type: str) -> str:
+    return f"try_cast(if({matches(column, tidy)}, {column}, {cleaned}) AS {sql_type})"

@@ -22,6 +22,15 @@ def unpivoted(
     return rows.unpivot(list(keep), named(**values), label, name)
 
 
+def fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, but Spark's generated code starts a new method here.
+
+    Spark fuses a stage into one method, and the JVM never compiles a method above 8,000 bytes: a wide rule set
+    would run in the interpreter, at half the speed. Unpivoting one constant changes no row and ends the method.
+    """
+    return rows.unpivot("*", named(_fence="0"), "_fence_name", "_fence").drop("_fence_name", "_fence")
+
+
 def expanded(rows: DataFrame, keep: Sequence[str], records: Sequence[Mapping[str, str]]) -> DataFrame:
     """One row per input row and record of expressions. Meant for small, already aggregated tables."""
     return rows.selectExpr(*keep, f"inline(array({', '.join(record(**fields) for fields in records)}))")

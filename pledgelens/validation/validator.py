@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pledgelens.catalog import Catalog
 from pledgelens.errors import InvalidInput
 from pledgelens.functions.sql import derive, only_if, project, record
-from pledgelens.operators.reshape import unpivoted
+from pledgelens.operators.reshape import fenced, unpivoted
 from pledgelens.policy import FAIL
 from pledgelens.portfolio import Portfolio
 from pledgelens.schemas import APPRAISAL_COLUMNS, ROW_KEY
@@ -71,8 +71,9 @@ class Validator:
 
     def judge_rows(self, appraisals: DataFrame, evidence: bool = False) -> DataFrame:
         """Apply the rules that need only the row and the lookups. This works on a stream too."""
-        rows = enriched(with_typed(self.portfolio.spread(appraisals)), self.portfolio)
-        return self.judge(rows, self.row_rules, evidence)
+        rows = fenced(with_typed(self.portfolio.spread(appraisals)))
+        rows = fenced(self.judge(rows, [rule for rule in self.row_rules if not rule.lookups], evidence))
+        return self.judge(enriched(rows, self.portfolio), [rule for rule in self.row_rules if rule.lookups], evidence)
 
     def judge(self, rows: DataFrame, rules: Sequence[Rule], evidence: bool = False) -> DataFrame:
         """Add the statuses of some rules, and add their failures to the counters."""

@@ -15,7 +15,7 @@ from pledgelens.portfolio import Portfolio
 from pledgelens.schemas import PLACE, ROW_KEY
 from pledgelens.sources.scratch import spooled
 from pledgelens.validation import rules
-from pledgelens.validation.peers import point_usage
+from pledgelens.validation.peers import COUNTED_PARCEL
 from pledgelens.validation.staging import with_typed
 from pledgelens.validation.validator import check_rule
 from pledgelens.warehouse.dimensions import Dimensions
@@ -33,8 +33,11 @@ FIT_TOLERANCE = 0.0009
 def precision_sweep(appraisals: DataFrame, precisions: Sequence[int] = SWEPT_DIGITS) -> DataFrame:
     """What the shared-location rule would flag in each snapshot at each number of decimals."""
     points = {str(digits): rounded_point("latitude", "longitude", digits) for digits in precisions}
-    located = unpivoted(appraisals, ["snapshot", "parcel_id"], points, "digits", "point", "STRING")
-    usage = point_usage(located, "snapshot", "digits", "point")
+    rows = project(appraisals, "*", parcel=COUNTED_PARCEL)
+    located = unpivoted(rows, ["snapshot", "parcel"], points, "digits", "point", "STRING")
+    point = ["snapshot", "digits", "point"]
+    per_parcel = summarise(located, [*point, "parcel"], row_count="count(*)")
+    usage = summarise(per_parcel, point, row_count="sum(row_count)", parcels="count(*)")
     shared = "point IS NOT NULL AND parcels > 1"
     return summarise(
         project(usage, "snapshot", "int(digits) AS digits", "point", "row_count", "parcels"),

@@ -61,7 +61,7 @@ def _load_months(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _merge_history(spark: SparkSession, options: argparse.Namespace) -> bool:
     portfolio, history = Portfolio.read(spark, options.input), VersionHistory(Store(spark, options.output))
     for snapshot in portfolio.snapshots:
-        history.merge(portfolio.appraisals, snapshot)
+        history.merge(portfolio, snapshot)
     return True
 
 

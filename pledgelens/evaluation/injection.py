@@ -18,11 +18,10 @@ from pledgelens.functions.sql import derive, is_one_of, literal, literals, mappe
 from pledgelens.functions.text import plain
 from pledgelens.policy import PASS, Policy
 from pledgelens.portfolio import Portfolio
-from pledgelens.schemas import APPRAISAL_COLUMNS, APPRAISAL_TYPES, ROW_KEY
+from pledgelens.schemas import APPRAISAL_COLUMNS, APPRAISAL_TYPES, ID_KEY, ROW_KEY
 from pledgelens.sources.scratch import checkpointed
 from pledgelens.sources.store import Store, Version
 from pledgelens.validation.validator import Validator, failed
-from pledgelens.warehouse.loans import ID_KEY
 
 DAMAGED_SHARE = Decimal("0.30")
 PLANTED_RULES = ("R01", "R02", "R03", "R04", "R05", "R06", "R07", "R08")

@@ -12,10 +12,10 @@ from pledgelens.functions.sql import derive, literal, mapped, project, summarise
 from pledgelens.operators.reshape import stacked
 from pledgelens.operators.sampling import in_draw_order, weighted_draw
 from pledgelens.portfolio import Portfolio
+from pledgelens.schemas import ID_KEY
 from pledgelens.sources.scratch import checkpointed
 from pledgelens.validation.peers import HAS_ID
 from pledgelens.validation.staging import enriched
-from pledgelens.warehouse.loans import ID_KEY
 
 SEED = 2026
 AUDIT_SHARE = Decimal("0.08")

@@ -5,6 +5,8 @@ and non-ASCII digits as decimals. So a pattern picks out the readable text, and
 values are tidy enough for the cast as they stand, which a much cheaper pattern shows.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType
 
 from pledgelens.functions.sql import literal
@@ -19,40 +21,48 @@ _TIDY_NUMBER = r"[-.0-9]++"
 _VANISHING = r"\A(?:[+-]?[0.]++[eE].*|[^eE]*+[eE]-0*+[0-9]{5,})\z"
 
 
-def read_date(column: str) -> str:
+def read_date(column: str, known_tidy: str = "false") -> str:
     """A real day written as year-month-day, the month and day with one or two digits."""
-    return _cast(column, _TIDY_DATE, _readable(column, _DATE), "DATE")
+    return _cast(column, known_tidy, _TIDY_DATE, _readable(column, _DATE), "DATE")
 
 
-def read_double(column: str) -> str:
+def read_double(column: str, known_tidy: str = "false") -> str:
     """A finite number, unrounded. Overflow gives infinity, whose remainder is NaN, and NaN becomes null."""
-    number = _cast(column, _TIDY_NUMBER, _readable(column, _NUMBER), "DOUBLE")
+    number = _cast(column, known_tidy, _TIDY_NUMBER, _readable(column, _NUMBER), "DOUBLE")
     return f"nanvl({number} % double('Infinity'), NULL)"
 
 
-def read_decimal(column: str, precision: int, scale: int) -> str:
+def read_decimal(column: str, precision: int, scale: int, known_tidy: str = "false") -> str:
     """A number rounded half away from zero to the scale; null if it does not fit the precision."""
     cleaned = f"regexp_replace({_readable(column, _NUMBER)}, {literal(_VANISHING)}, '0')"
-    return _cast(column, _TIDY_NUMBER, cleaned, f"DECIMAL({precision}, {scale})")
+    return _cast(column, known_tidy, _TIDY_NUMBER, cleaned, f"DECIMAL({precision}, {scale})")
 
 
-def read_as(column: str, data_type: DataType) -> str:
-    """The reader for a declared type."""
+def read_as(column: str, data_type: DataType, known_tidy: str = "false") -> str:
+    """The reader for a declared type. Where ``known_tidy``, the result of ``all_tidy``, holds, it only casts."""
     match data_type:
         case DateType():
-            return read_date(column)
+            return read_date(column, known_tidy)
         case DoubleType():
-            return read_double(column)
+            return read_double(column, known_tidy)
         case DecimalType(precision=precision, scale=scale):
-            return read_decimal(column, precision, scale)
+            return read_decimal(column, precision, scale, known_tidy)
     raise TypeError(f"no reader for {data_type.simpleString()}")
 
 
+def all_tidy(types: Mapping[str, DataType]) -> str:
+    """True where all the columns can be cast as they stand, which one match shows for the whole row."""
+    dates = [f"{name}, ' '" for name, data_type in types.items() if data_type == DateType()]
+    numbers = [name for name, data_type in types.items() if data_type != DateType()]
+    pattern = f"{_TIDY_DATE} " * len(dates) + f"(?:{_TIDY_NUMBER})?"
+    return matches(f"concat({', '.join([*dates, *numbers])})", pattern)
+
+
 def _readable(column: str, pattern: str) -> str:
     """The value without surrounding white space if it fits the pattern, else empty text."""
     padded = rf"\A{ANY_SPACE}({pattern}){ANY_SPACE}\z"
     return f"regexp_extract({column}, {literal(padded)}, 1)"
 
 
-def _cast(column: str, tidy: str, cleaned: str, sql_type: str) -> str:
-    return f"try_cast(if({matches(column, tidy)}, {column}, {cleaned}) AS {sql_type})"
+def _cast(column: str, known_tidy: str, tidy: str, cleaned: str, sql_type: str) -> str:
+    return f"try_cast(if({known_tidy} OR {matches(column, tidy)}, {column}, {cleaned}) AS {sql_type})"

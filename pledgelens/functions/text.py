@@ -4,11 +4,6 @@ from collections.abc import Mapping
 
 from pledgelens.functions.sql import literal, only_if
 
-# The characters that Unicode calls white space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
 ANY_SPACE = r"\p{IsWhite_Space}*+"
 
 # What people type for "no value". Case matters.
@@ -21,15 +16,16 @@ def matches(column: str, pattern: str) -> str:
     return f"{column} RLIKE {literal(whole)}"
 
 
-def is_absent(column: str) -> str:
+def is_absent(column: str, suspect: str | None = None) -> str:
     """True for null, and for blank text or an absence marker with any white space around it.
 
-    The first character rules out most values, for a fraction of the pattern's cost.
+    ``suspect`` is a cheap condition that all absent text meets; it spares other values the pattern. By default
+    it uses that white space and the dash sort before the full stop or after ASCII.
     """
-    beginnings = WHITE_SPACE + "".join(sorted({marker[0] for marker in ABSENT_MARKERS}))
+    initials = sorted({marker[0] for marker in ABSENT_MARKERS if marker[0] > "."})
+    beginnings = [f"{column} < '.'", f"{column} > '~'", *(f"startswith({column}, '{letter}')" for letter in initials)]
     blank_or_marker = f"{ANY_SPACE}(?:{'|'.join(ABSENT_MARKERS)})?{ANY_SPACE}"
-    suspect = f"contains({literal(beginnings)}, substring({column}, 1, 1))"
-    return f"({column} IS NULL OR {suspect} AND {matches(column, blank_or_marker)})"
+    return f"({column} IS NULL OR ({suspect or ' OR '.join(beginnings)}) AND {matches(column, blank_or_marker)})"
 
 
 def names_where(conditions: Mapping[str, str], separator: str) -> str:

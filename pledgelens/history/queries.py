@@ -38,7 +38,7 @@ def appraisal_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     portfolio = Portfolio.read(spark, data_dir)
     history = VersionHistory(Store(spark, scratch_path(spark, "history")))
     for snapshot in portfolio.snapshots:
-        history.merge(portfolio.appraisals, snapshot)
+        history.merge(portfolio, snapshot)
     return history.versions().selectExpr(
         "appraisal_id", "version_no", "first_snapshot", "last_snapshot", "is_current",
         "parcel_id", "value_date", "total_value", "changed_fields",

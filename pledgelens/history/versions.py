@@ -1,19 +1,24 @@
 """A slowly changing history of appraisals, to which snapshots are added one at a time."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pledgelens.errors import InvalidInput
-from pledgelens.functions.sql import literal, only_if, project, summarise
+from pledgelens.functions.sql import literal, only_if, project
 from pledgelens.functions.text import names_where
-from pledgelens.operators.reshape import stacked
-from pledgelens.schemas import APPRAISAL_COLUMNS, APPRAISAL_FIELDS
-from pledgelens.session import concurrently
-from pledgelens.sources.store import Store
-from pledgelens.validation.peers import HAS_ID, with_id_rows
+from pledgelens.operators.reshape import constant_rows, stacked
+from pledgelens.operators.skew import ROUTE, route, with_group_size
+from pledgelens.portfolio import Portfolio
+from pledgelens.schemas import APPRAISAL_FIELDS
+from pledgelens.sources.store import WHOLE, Store
+from pledgelens.validation.peers import HAS_ID
 
 _TRACKED = tuple(name for name in APPRAISAL_FIELDS if name != "appraisal_id")
+_VERSION = {
+    **dict.fromkeys(APPRAISAL_FIELDS, "STRING"),
+    "version_no": "INT",
+    **dict.fromkeys(["first_snapshot", "last_snapshot", "changed_fields"], "STRING"),
+}
 
 
 class VersionHistory:
@@ -26,69 +31,65 @@ class VersionHistory:
     def __init__(self, store: Store):
         self.store = store
 
-    def merge(self, appraisals: DataFrame, snapshot: str) -> None:
+    def merge(self, portfolio: Portfolio, snapshot: str) -> None:
         """Add one snapshot. One that is already in changes nothing; one older than the newest is refused."""
         stored = self.store.latest()
         merged = stored.notes.get("snapshots", [])
         if snapshot in merged:
             return
-        if merged and snapshot < merged[-1]:
-            raise InvalidInput(f"cannot merge {snapshot} into a history that already reaches {merged[-1]}")
+        previous = max(merged, default=None)
+        if previous and snapshot < previous:
+            raise InvalidInput(f"cannot merge {snapshot} into a history that already reaches {previous}")
 
-        month = appraisals.where(f"snapshot = {literal(snapshot)}")
-        arrivals = _first_versions(month, snapshot)
-        newest = _merged(stored.read("newest"), arrivals, snapshot, merged[-1]) if merged else arrivals
-        set_aside = with_id_rows(month, month).where("NOT id_rows <=> 1").selectExpr(*APPRAISAL_COLUMNS)
+        month = portfolio.only([snapshot]).appraisals
+        counted = with_group_size(month, None if portfolio.is_small else month, ["appraisal_id"], HAS_ID, "id_rows")
+        arrivals = project(counted, ROUTE, *APPRAISAL_FIELDS, alone="id_rows <=> 1")
+        known = stored.read("newest") if previous else constant_rows(portfolio.spark, _VERSION, [])
 
         draft = stored.successor()
-        writes = [partial(draft.write, "newest", newest), partial(draft.write, "set_aside", set_aside, snapshot)]
-        concurrently(self.store.spark, writes)
-        if merged:
-            renewed = draft.read("newest").where(f"first_snapshot = {literal(snapshot)} AND version_no > 1")
-            draft.write("replaced", stored.read("newest").join(renewed, "appraisal_id", "left_semi"), snapshot)
+        parts = {"newest": WHOLE, "replaced": snapshot, "set_aside": snapshot}
+        draft.write_divided(_merged(known, arrivals, snapshot, previous), "destination", parts)
         draft.notes["snapshots"] = [*merged, snapshot]
         self.store.commit(draft)
 
     def versions(self) -> DataFrame:
         """All versions; ``is_current`` marks those that reach the newest snapshot."""
         stored = self.store.latest()
-        versions = stacked([stored.read("newest"), *([stored.read("replaced")] if stored.parts("replaced") else [])])
+        versions = stacked([stored.read("newest"), stored.read("replaced")])
         return project(versions, "*", is_current=f"last_snapshot = {literal(stored.notes['snapshots'][-1])}")
 
     def set_aside(self) -> DataFrame:
         """The rows that could not be followed, because their id is absent or shared."""
-        return self.store.latest().read("set_aside")
+        return self.store.latest().read("set_aside").selectExpr("first_snapshot AS snapshot", *APPRAISAL_FIELDS)
 
 
-def _first_versions(month: DataFrame, snapshot: str) -> DataFrame:
-    """The rows that are alone with their id, each as if it were the id's first version."""
-    ids = summarise(month, ["appraisal_id"], id_rows="count(*)", fields=f"first(struct({', '.join(_TRACKED)}))")
-    return project(
-        ids.where(f"id_rows = 1 AND {HAS_ID}"),
-        "appraisal_id",
-        "fields.*",
-        version_no="1",
-        first_snapshot=literal(snapshot),
-        last_snapshot=literal(snapshot),
-        changed_fields="string(NULL)",
-    )
+def _merged(known: DataFrame, arrivals: DataFrame, snapshot: str, previous: str | None) -> DataFrame:
+    """All that a merge writes, from one join, each row with the table that is its ``destination``.
 
-
-def _merged(known: DataFrame, arrivals: DataFrame, snapshot: str, previous: str) -> DataFrame:
-    """Each id's newest version after a snapshot: untouched, prolonged, or a new one after a change or a gap."""
-    both = project(
-        known.alias("old").join(arrivals.alias("new"), "appraisal_id", "full"),
+    An id's newest version stays untouched, is prolonged, or gives way to a new one after a change or a gap.
+    """
+    old = project(known, "*", **{ROUTE: route(["appraisal_id"])}).alias("old")
+    same_id = F.expr(f"old.{ROUTE} = new.{ROUTE} AND old.appraisal_id = new.appraisal_id AND alone")
+    compared = project(
+        old.join(arrivals.alias("new"), same_id, "full"),
         "*",
-        arrived="new.version_no IS NOT NULL",
+        arrived="alone IS NOT NULL",
+        seen_before="old.version_no IS NOT NULL",
         differences=names_where({name: f"NOT old.{name} <=> new.{name}" for name in _TRACKED}, "; "),
-        renewed=f"arrived AND NOT (old.last_snapshot <=> {literal(previous)} AND differences = '')",
+        renewed=f"arrived AND NOT (seen_before AND old.last_snapshot = {literal(previous)} AND differences = '')",
     )
+    destinations = """CASE
+        WHEN NOT alone THEN array('set_aside')
+        WHEN renewed AND seen_before THEN array('newest', 'replaced')
+        ELSE array('newest')
+    END"""
+    rows = project(compared, "*", destination=f"explode({destinations})")
     return project(
-        both,
-        "appraisal_id",
-        **{name: f"if(renewed, new.{name}, old.{name})" for name in _TRACKED},
-        version_no="coalesce(old.version_no, 0) + int(renewed)",
-        first_snapshot=f"if(renewed, {literal(snapshot)}, old.first_snapshot)",
-        last_snapshot=f"if(arrived, {literal(snapshot)}, old.last_snapshot)",
-        changed_fields=f"if(renewed, {only_if('old.version_no IS NOT NULL', 'differences')}, old.changed_fields)",
+        project(rows, "*", fresh="renewed AND destination != 'replaced'"),
+        "destination",
+        **{name: f"if(fresh, new.{name}, old.{name})" for name in APPRAISAL_FIELDS},
+        version_no="coalesce(old.version_no, 0) + int(fresh)",
+        first_snapshot=f"if(fresh, {literal(snapshot)}, old.first_snapshot)",
+        last_snapshot=f"if(arrived AND destination != 'replaced', {literal(snapshot)}, old.last_snapshot)",
+        changed_fields=f"if(fresh, {only_if('seen_before', 'differences')}, old.changed_fields)",
     )

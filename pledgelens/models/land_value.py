@@ -25,6 +25,7 @@ COMMON_TYPES = 100
 _CATEGORIES = ("zone", "place", "kind", "currency")
 _NUMBERS = ("log_area", "years_old")
 _PENALTY = 0.001
+_PRICED = f"typed_land_unit_value > 0 AND {is_one_of('currency', CURRENCIES)}"
 
 
 def expected_land_values(portfolio: Portfolio) -> DataFrame:
@@ -34,10 +35,12 @@ def expected_land_values(portfolio: Portfolio) -> DataFrame:
     into folds and each is scored by a model of the other folds, so no appraisal can vouch for its own price.
     """
     latest = portfolio.latest()
-    common = summarise(portfolio.appraisals, ["property_type"], times="count(*)").orderBy(F.desc("times"), "property_type")
-    features = partial(_priced, latest=max(portfolio.snapshots, default=None), common_types=[row[0] for row in common.take(COMMON_TYPES)])
-    training = checkpointed(features(portfolio).selectExpr("fold", *_CATEGORIES, *_NUMBERS, "label").distinct())
-    cases = with_id_rows(features(latest), latest.appraisals).where("id_rows = 1")
+    types = summarise(portfolio.appraisals, ["property_type"], times="count(*)")
+    common = [row.property_type for row in types.orderBy(F.desc("times"), "property_type").take(COMMON_TYPES)]
+    features = partial(_with_features, latest=max(portfolio.snapshots, default=None), common_types=common)
+    examples = features(portfolio).where(_PRICED).selectExpr("fold", *_CATEGORIES, *_NUMBERS, "label")
+    training = checkpointed(examples.distinct())
+    cases = with_id_rows(features(latest), latest).where(f"id_rows = 1 AND {_PRICED}")
     shown = ["appraisal_id", "currency", "property_type", "typed_land_unit_value AS land_unit_value"]
 
     folds = {row.fold for row in training.select("fold").distinct().collect()}
@@ -58,10 +61,11 @@ def expected_land_values(portfolio: Portfolio) -> DataFrame:
     return project(expected, "*", value_ratio="double(land_unit_value) / expected_value")
 
 
-def _priced(portfolio: Portfolio, latest: str | None, common_types: list[str | None]) -> DataFrame:
-    """The rows with a usable price, with their features. Wild areas and dates are clamped, missing ones filled."""
+def _with_features(portfolio: Portfolio, latest: str | None, common_types: list[str | None]) -> DataFrame:
+    """The appraisals with their features. Wild areas and dates are clamped, and missing ones filled."""
     typed = with_typed(portfolio.spread(portfolio.appraisals), "land_unit_value", "land_area", "value_date")
-    rows = project(
+    days_old = f"datediff({close_of(literal(latest))}, typed_value_date)"
+    return project(
         enriched(typed, portfolio, ["districts"]),
         "*",
         fold=f"pmod(hash(appraisal_id), {FOLDS})",
@@ -70,6 +74,5 @@ def _priced(portfolio: Portfolio, latest: str | None, common_types: list[str | N
         place=f"if(known_district, concat_ws(' / ', {', '.join(PLACE)}), 'unlisted')",
         kind=f"concat_ws(' ', 'type', {only_if(is_one_of('property_type', common_types), 'property_type')})",
         log_area="ln(least(greatest(coalesce(double(typed_land_area), 300), 10), 1e6))",
-        years_old=f"least(greatest(coalesce(datediff({close_of(literal(latest))}, typed_value_date), 365), 0), 3650) / 365",
+        years_old=f"least(greatest(coalesce({days_old}, 365), 0), 3650) / 365",
     )
-    return rows.where(f"typed_land_unit_value > 0 AND {is_one_of('currency', CURRENCIES)}")

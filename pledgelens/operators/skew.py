@@ -1,9 +1,9 @@
-"""Joins that stay balanced when one key holds a large share of all rows.
+"""Counts and joins that stay balanced when one key holds a large share of all rows.
 
-Adaptive execution cannot split a skewed join whose other side is an aggregate on the same key, which is
-the shape of every "how big is my group" question. So hot keys are found by a count and handled apart.
-Only the ``MAX_HOT_KEYS`` largest are broadcast, which bounds the broadcast whatever the data; any other
-key then holds at most that fraction of the rows and is joined as usual.
+Adaptive execution can split neither a window nor a join whose other side is an aggregate on the same key, and
+those are the shapes of every "how big is my group" question. So hot keys are found first and handled apart.
+Only the ``MAX_HOT_KEYS`` largest are broadcast, which bounds the broadcast whatever the data; any other key
+then holds at most that fraction of the rows and is treated as usual.
 """
 
 from collections.abc import Sequence
@@ -11,40 +11,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgelens.functions.sql import all_present, derive, project, summarise
+from pledgelens.functions.sql import derive, only_if, project, summarise
 
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
 
+# A key at the threshold is expected this often in the sample that looks for hot keys.
+_SAMPLED_ROWS = 20
+
 ROUTE = "_route"
 
 
-def routed(key: str, needs_partner: str) -> str:
-    """A join key that is the real key where a partner is wanted, and spreads all other rows evenly.
+def route(keys: Sequence[str], together: str = "true") -> str:
+    """A number that keeps rows with equal keys together where a condition holds, and spreads all other rows.
 
-    The partition id, unlike a random number, is the same when a lost task is run again. A spread row may
-    meet a partner by accident, so callers ignore what it joins with.
+    As the first key of a sort it also settles nearly every comparison, which ids with a long common prefix
+    cannot. The partition id, unlike a random number, is the same when a lost task is run again.
     """
-    return f"CASE WHEN {needs_partner} THEN {key} ELSE string(spark_partition_id()) END"
+    return f"CASE WHEN {together} THEN hash({', '.join(keys)}) ELSE spark_partition_id() END"
 
 
-def with_key_rows(rows: DataFrame, among: DataFrame, within: str, key: str, counts: str, name: str) -> DataFrame:
-    """Add how many rows of ``among`` share the row's ``within`` and ``key``; null unless ``counts`` holds.
+def with_group_size(
+    rows: DataFrame, among: DataFrame | None, keys: Sequence[str], counts: str, name: str, distinct: str | None = None
+) -> DataFrame:
+    """Add the exact number of rows, or of ``distinct`` non-null values, with the row's keys; null unless ``counts``.
 
-    ``among`` holds the same rows, at a point where their keys are cheap to read. Only repeated keys are
-    joined back. The result keeps the column ``ROUTE``, which equals ``key`` for every row that is alone: a
-    further join on (``within``, ``ROUTE``) is just as balanced and needs no new shuffle.
-    """
-    keys = [within, key]
-    sizes = summarise(among.where(all_present(*keys)), keys, _size="count(*)")
-    hot = project(_largest(sizes, keys), *keys, _hot_size="_size")
-    repeated = project(sizes.where("_size > 1"), within, "_size", **{ROUTE: key})
+    One shuffle and a window count the ordinary keys. Hot ones are spotted in a sample of ``among``, the same rows
+    at a point where their keys are cheap to read, counted there in full, and spread over all tasks. The sample
+    only chooses the way, never the result. Pass None if the rows are so few that any key fits one task.
 
-    rows = rows.join(F.broadcast(hot), keys, "left")
-    rows = derive(rows, **{ROUTE: routed(key, f"{counts} AND _hot_size IS NULL")})
-    rows = rows.join(repeated, [within, ROUTE], "left")
-    size = f"CASE WHEN {counts} THEN coalesce(_hot_size, _size, 1L) END"
-    return derive(rows, **{name: size}).drop("_hot_size", "_size")
+    The result is partitioned and sorted by ``ROUTE`` and the keys, so a join on those needs no new shuffle.
+    """
+    if among is None:
+        rows = project(rows, "*", _hot_size="bigint(NULL)")
+    else:
+        crowded = among.join(F.broadcast(_sampled_hot_keys(among, keys, counts)), list(keys), "left_semi")
+        sizes = summarise(crowded, keys, _hot_size=f"count(DISTINCT {distinct})" if distinct else "count(*)")
+        rows = rows.join(F.broadcast(sizes), list(keys), "left")
+    rows = project(rows, "*", _counts=counts)
+    rows = derive(rows, **{ROUTE: route(keys, "_counts AND _hot_size IS NULL")})
+    group = f"PARTITION BY {ROUTE}, {', '.join(keys)}"
+    if distinct:
+        rows = project(rows, "*", _rank=f"dense_rank() OVER ({group} ORDER BY {distinct})")
+    size = f"coalesce(_hot_size, {'max(_rank)' if distinct else 'count(*)'} OVER ({group}))"
+    return project(rows, "*", **{name: only_if("_counts", size)}).drop("_hot_size", "_counts", "_rank")
 
 
 def salted_join(
@@ -74,5 +84,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def _sampled_hot_keys(rows: DataFrame, keys: Sequence[str], counts: str) -> DataFrame:
+    share = min(_SAMPLED_ROWS / HOT_KEY_ROWS, 1.0)
+    estimates = summarise(rows.sample(share, seed=0).where(counts), keys, _size=f"count(*) / {share}")
+    return _largest(estimates, keys).drop("_size")
+
+
 def _largest(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sizes.where(f"_size > {HOT_KEY_ROWS}").orderBy(F.desc("_size"), *keys).limit(MAX_HOT_KEYS)

@@ -174,10 +174,9 @@ def _store_marts(portfolio: Portfolio, draft: Version) -> None:
     star, catalog, capacity = Star(draft.read), portfolio.catalog, portfolio.monthly_capacity
     fact, incidents = draft.read("fact_collateral"), draft.read("fact_incident")
     is_latest = f"snapshot = {literal(findings.last_two(portfolio.snapshots)[1])}"
-    digest = priorities.incident_digest(incidents.where(is_latest), catalog)
     cases = priorities.cases_of(star.collateral.where(is_latest))
     builders = {
-        "work_list": partial(priorities.work_list, cases, digest, capacity),
+        "work_list": partial(priorities.work_list, cases, incidents.where(is_latest), catalog, capacity),
         "unattributed_loans": partial(loans.unattributed_loans, portfolio.loans, fact.selectExpr(*ROW_KEY)),
         "exposure_by_reliability": partial(marts.exposure_by_reliability, fact),
         "snapshot_transitions": partial(marts.snapshot_transitions, fact, portfolio.snapshots),

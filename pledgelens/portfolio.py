@@ -1,8 +1,8 @@
 """A lender's input tables, read on first use and checked once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from decimal import Decimal
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,11 @@ from pledgelens.functions.sql import is_one_of, literal
 from pledgelens.operators.lookups import Lookup
 from pledgelens.policy import Policy
 from pledgelens.schemas import LOOKUP_KEYS
-from pledgelens.sources.tables import InputFolder
+from pledgelens.session import concurrently
+from pledgelens.sources.tables import Extent, InputFolder
+
+# Appraisal files up to this size would fit one task whole, so no key in them can be too large for one.
+SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
 
 class Portfolio:
@@ -23,20 +27,19 @@ class Portfolio:
         spark: SparkSession,
         load: Callable[[str], DataFrame],
         policy: Policy = Policy(),
-        fills_cluster: Callable[[], bool] = lambda: True,
+        measure: Callable[[], Extent] = Extent,
     ):
         self.spark = spark
         self.policy = policy
         self.table = cache(load)
-        self._fills_cluster = cache(fills_cluster)
+        self._extent = cache(measure)
         self._checked: dict[str, object] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, policy: Policy = Policy()) -> "Portfolio":
         """The tables of an input folder."""
         inputs = InputFolder(spark, folder)
-        load = cache(inputs.read)
-        return cls(spark, load, policy, lambda: inputs.fills(load("appraisals"), spark.sparkContext.defaultParallelism))
+        return cls(spark, inputs.read, policy, partial(inputs.extent, "appraisals"))
 
     @classmethod
     def of(cls, spark: SparkSession, policy: Policy = Policy(), **tables: DataFrame) -> "Portfolio":
@@ -59,14 +62,13 @@ class Portfolio:
     def only(self, snapshots: Iterable[str]) -> "Portfolio":
         """Just some snapshots. They don't affect each other, so a job can skip those it doesn't report on."""
         wanted = set(snapshots)
+        return self._filtered(is_one_of("snapshot", sorted(wanted)), [s for s in self.snapshots if s in wanted])
 
-        def load(name: str) -> DataFrame:
-            rows = self.table(name)
-            return rows if name in LOOKUP_KEYS else rows.where(is_one_of("snapshot", sorted(wanted)))
-
-        subset = self._derived(load, ())
-        subset.snapshots = [snapshot for snapshot in self.snapshots if snapshot in wanted]
-        return subset
+    def without(self, snapshots: Iterable[str]) -> "Portfolio":
+        """All but some snapshots, such as a delivery that is not to be released yet."""
+        unwanted = set(snapshots)
+        kept = [snapshot for snapshot in self.snapshots if snapshot not in unwanted]
+        return self._filtered(f"NOT {is_one_of('snapshot', sorted(unwanted))}", kept)
 
     def latest(self, count: int = 1) -> "Portfolio":
         """Just the newest snapshots."""
@@ -97,6 +99,12 @@ class Portfolio:
         """A lookup table, ready to join. Stops if its key repeats."""
         return self._once(name, lambda: Lookup.checked(name, self.table(name), LOOKUP_KEYS[name]))
 
+    def prepare(self, lookups: Iterable[str]) -> None:
+        """Read the catalog and check some lookups side by side, for a job that will need them all."""
+        unchecked = [partial(self.lookup, name) for name in lookups if name not in self._checked]
+        if unchecked:
+            concurrently(self.spark, [lambda: self.catalog, *unchecked])
+
     @property
     def ranking_fx_rate(self) -> Decimal:
         """CRC for one USD. It orders cases and forms ratios; reported amounts are never converted."""
@@ -107,11 +115,15 @@ class Portfolio:
         """The cases that the team can work through in a month."""
         return int(self._setting("monthly_capacity"))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the appraisals are known to be so few that looking for hot keys would be wasted."""
+        return self._extent().size <= SMALL_INPUT_BYTES
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Rows of an extract, ready for parsing: dealt out to all cores if the input has too few splits."""
-        if rows.isStreaming or self._fills_cluster():
-            return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows if self._extent().splits >= cores else rows.repartition(cores)
 
     def _setting(self, name: str) -> Decimal:
         found = self._once(name, lambda: self.table("run_settings").where(f"setting_name = {literal(name)}").take(2))
@@ -127,8 +139,16 @@ class Portfolio:
             self._checked[name] = read()
         return self._checked[name]
 
-    def _derived(self, load: Callable[[str], DataFrame], changed: Iterable[str]) -> "Portfolio":
-        derived = Portfolio(self.spark, load, self.policy, self._fills_cluster)
+    def _filtered(self, condition: str, snapshots: list[str]) -> "Portfolio":
+        def load(name: str) -> DataFrame:
+            return self.table(name) if name in LOOKUP_KEYS else self.table(name).where(condition)
+
+        subset = self._derived(load, ())
+        subset.snapshots = snapshots
+        return subset
+
+    def _derived(self, load: Callable[[str], DataFrame], changed: Collection[str]) -> "Portfolio":
+        derived = Portfolio(self.spark, load, self.policy, Extent if "appraisals" in changed else self._extent)
         if LOOKUP_KEYS.keys().isdisjoint(changed):
             derived._checked = self._checked
         return derived

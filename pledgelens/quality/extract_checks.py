@@ -86,7 +86,9 @@ def values_out_of_bounds(portfolio: Portfolio) -> DataFrame:
 
 def pairs_out_of_order(portfolio: Portfolio) -> DataFrame:
     """Dates and amounts that are in the wrong order, compared by value."""
-    return constraints.out_of_order(with_typed(portfolio.spread(portfolio.appraisals)), ROW_KEY, ORDERED_PAIRS)
+    compared = dict.fromkeys(name for pair in ORDERED_PAIRS for name in (pair.low, pair.high))
+    rows = with_typed(portfolio.spread(portfolio.appraisals), *compared)
+    return constraints.out_of_order(rows, ROW_KEY, ORDERED_PAIRS)
 
 
 def broken_references(portfolio: Portfolio) -> DataFrame:

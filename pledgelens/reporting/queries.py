@@ -112,9 +112,10 @@ def appraiser_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def work_list_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten scheduled cases, and how this month's schedule is made up."""
     portfolio = Portfolio.read(spark, data_dir)
-    cases, digest = live_cases(portfolio)
-    head = priorities.work_list(cases, digest, portfolio.monthly_capacity, first=findings.FIRST_CASES)
-    return findings.work_list_head(head, measures.backlog_kpis(cases, portfolio.monthly_capacity))
+    capacity = portfolio.monthly_capacity
+    cases, incidents = live_cases(portfolio)
+    head = priorities.work_list(cases, incidents, portfolio.catalog, capacity, first=findings.FIRST_CASES)
+    return findings.work_list_head(head, measures.backlog_kpis(cases, capacity))
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

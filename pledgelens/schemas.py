@@ -23,7 +23,8 @@ APPRAISAL_FIELDS = (
 APPRAISAL_COLUMNS = ("snapshot", *APPRAISAL_FIELDS)
 LOAN_COLUMNS = ("snapshot", "loan_id", "appraisal_id", "currency", "balance", "disbursed_on", "status")
 
-ROW_KEY = ("snapshot", "appraisal_id", "parcel_id")
+ID_KEY = ("snapshot", "appraisal_id")
+ROW_KEY = (*ID_KEY, "parcel_id")
 DEFECT_KEY = (*ROW_KEY, "rule_id")
 PLACE = ("province", "canton", "district")
 BAND_KEY = ("zone_name", "property_type", "currency")

@@ -25,9 +25,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def usage(self, path: str) -> tuple[int, int]:
+        """The number of files at or below a path, and their bytes."""
+        summary = self._system.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
 
     def entries(self, folder: str) -> list[Entry]:
         """A folder's entries by name, without the hidden ones that Spark also skips; none if it is missing."""

@@ -56,11 +56,21 @@ class Version:
         writes = [partial(self.write, name, rows, WHOLE, partition_by.get(name, ())) for name, rows in tables.items()]
         concurrently(self.store.spark, writes)
 
+    def write_divided(self, rows: DataFrame, destination: str, parts: Mapping[str, str]) -> None:
+        """Write one part each of several tables in a single pass. The column ``destination`` names a row's table."""
+        folder = f"data/{'-'.join(parts)}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.store.root}/{folder}", partitionBy=destination)
+        written = {entry.name for entry in self.store.files.entries(f"{self.store.root}/{folder}")}
+        schema = rows.drop(destination).schema
+        for name, part in parts.items():
+            stored = self._declare(name, schema, partitioned=False)
+            stored.pop(part, None)
+            if f"{destination}={name}" in written:
+                stored[part] = f"{folder}/{destination}={name}"
+
     def reserve(self, name: str, schema: StructType, part: str = WHOLE, partitioned: bool = False) -> str:
         """Give a part a new, empty location, for a caller that writes it in a format of its own."""
-        table = self.tables.setdefault(name, {"parts": {}})
-        table.update(schema=schema.jsonValue(), partitioned=partitioned)
-        table["parts"][part] = f"data/{name}-{uuid.uuid4().hex}"
+        self._declare(name, schema, partitioned)[part] = f"data/{name}-{uuid.uuid4().hex}"
         return self.path(name, part)
 
     def schema(self, name: str) -> StructType:
@@ -82,6 +92,12 @@ class Version:
         """A draft that starts with this version's tables."""
         return Version(self.store, self.number + 1, copy.deepcopy(self.tables), copy.deepcopy(self.notes))
 
+    def _declare(self, name: str, schema: StructType, partitioned: bool) -> dict[str, str]:
+        """Record a table's layout, and return its parts with their folders."""
+        table = self.tables.setdefault(name, {"parts": {}})
+        table.update(schema=schema.jsonValue(), partitioned=partitioned)
+        return table["parts"]
+
 
 class Store:
     """A folder of versions. ``writer`` names the job that fills it, for readers that come too early."""
@@ -90,14 +106,14 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.writer = writer
-        self._files = Files(spark, root)
+        self.files = Files(spark, root)
 
     def latest(self, channel: str = PUBLISHED) -> Version:
         """The newest committed version; before the first commit, an empty one numbered 0."""
-        manifests = self._files.entries(f"{self.root}/{channel}")
+        manifests = self.files.entries(f"{self.root}/{channel}")
         if not manifests:
             return Version(self)
-        return Version(self, **json.loads(self._files.read(manifests[-1].path)))
+        return Version(self, **json.loads(self.files.read(manifests[-1].path)))
 
     def draft(self) -> Version:
         """An empty version, for a job that rebuilds everything."""
@@ -107,14 +123,14 @@ class Store:
         """Make a version visible. A successor is refused if another run has built on the same version."""
         number = version.number or self.latest(channel).number + 1
         manifest = {"number": number, "tables": version.tables, "notes": version.notes}
-        self._files.create(f"{self.root}/{channel}/{number:08d}.json", json.dumps(manifest).encode())
+        self.files.create(f"{self.root}/{channel}/{number:08d}.json", json.dumps(manifest).encode())
 
     def unused_folders(self) -> list[str]:
         """Data that no current version refers to. Expiring it, once no run or reader is busy, is up to the owner."""
         used = {
-            folder.rpartition("/")[2]
+            folder.split("/")[1]
             for channel in (PUBLISHED, BUILT)
             for table in self.latest(channel).tables.values()
             for folder in table["parts"].values()
         }
-        return [entry.path for entry in self._files.entries(f"{self.root}/data") if entry.name not in used]
+        return [entry.path for entry in self.files.entries(f"{self.root}/data") if entry.name not in used]

@@ -1,5 +1,8 @@
 """The input folder: one table per name, as Parquet or CSV."""
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgelens.errors import MissingInput
@@ -11,6 +14,14 @@ from pledgelens.sources.files import Files
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+@dataclass(frozen=True)
+class Extent:
+    """A table's bytes on disk, and how many tasks can read it at once. A table of unknown size counts as vast."""
+
+    size: float = math.inf
+    splits: float = math.inf
+
+
 class InputFolder:
     """Reads ``<name>.parquet`` or ``<name>.csv`` with its declared schema; appraisals may come as deliveries."""
 
@@ -29,10 +40,14 @@ class InputFolder:
             return read_deliveries(self.spark, self.folder)
         raise MissingInput(f"{self.folder} holds neither {name}.parquet nor {name}.csv")
 
-    def fills(self, rows: DataFrame, cores: int) -> bool:
-        """Whether the files behind a table give every core a split to read."""
-        paths = rows.inputFiles()
-        if len(paths) >= cores:
-            return True
-        splittable = [path for path in paths if not path.endswith(".csv")]
-        return sum(map(self._files.size, splittable)) >= cores * _SMALLEST_SPLIT_BYTES
+    def extent(self, name: str) -> Extent:
+        """Measure what ``read`` reads. Only Parquet files can be split."""
+        stem = f"{self.folder}/{name}"
+        if self._files.exists(f"{stem}.parquet"):
+            files, size = self._files.usage(f"{stem}.parquet")
+            return Extent(size, max(files, size // _SMALLEST_SPLIT_BYTES))
+        if self._files.exists(f"{stem}.csv"):
+            usages = [self._files.usage(f"{stem}.csv")]
+        else:
+            usages = [self._files.usage(delivery.path) for delivery in deliveries_in(self.spark, self.folder)]
+        return Extent(sum(size for _, size in usages), sum(files for files, _ in usages))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pledgelens.functions.sql import project, summarise
+from pledgelens.schemas import ID_KEY
 from pledgelens.sources.store import Store
 from pledgelens.streaming.batches import MergedTable, committing, start
 from pledgelens.validation.peers import HAS_ID
-from pledgelens.warehouse.loans import ID_KEY
 
 # The figures of an id only ever grow, so its newest entry is the largest.
 _DUPLICATES = MergedTable(

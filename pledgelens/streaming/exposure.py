@@ -12,11 +12,12 @@ from pledgelens.functions.numeric import money, total
 from pledgelens.functions.sql import derive, is_one_of, only_if, project, summarise
 from pledgelens.operators.reshape import stacked
 from pledgelens.operators.skew import null_safe_join
+from pledgelens.schemas import ID_KEY
 from pledgelens.sources.store import Store, Version
 from pledgelens.streaming.batches import MergedTable, committing, start
 from pledgelens.validation.peers import HAS_ID
 from pledgelens.validation.validator import Validator, level_of
-from pledgelens.warehouse.loans import ID_KEY, active_loans
+from pledgelens.warehouse.loans import active_loans
 
 _GROUP = ("snapshot", "currency", "level")
 _CELL = (*ID_KEY, "currency", "n_block", "n_review")
@@ -72,7 +73,7 @@ def _totals(entries: DataFrame, validator: Validator) -> DataFrame:
 
     The window over an id sees one cell per currency and grade, however many rows and loans carry that id.
     """
-    appraised = entries.where("row_count > 0")
+    appraised = validator.portfolio.replacing(appraisals=entries)
     for rule in validator.peer_rules:
         entries = validator.judge(rule.peers(entries, appraised), [rule])
     per_id = f"OVER (PARTITION BY {', '.join(ID_KEY)})"

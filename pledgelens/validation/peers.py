@@ -3,40 +3,33 @@
 from pyspark.sql import DataFrame
 
 from pledgelens.functions.geo import rounded_point
-from pledgelens.functions.sql import derive, only_if, project, summarise
+from pledgelens.functions.sql import project, summarise
 from pledgelens.functions.text import is_absent
-from pledgelens.operators.skew import salted_join, with_key_rows
+from pledgelens.operators.skew import with_group_size
+from pledgelens.portfolio import Portfolio
+from pledgelens.schemas import ID_KEY
 
 HAS_ID = f"NOT {is_absent('appraisal_id')}"
 
+# Where parcels are counted, a null one is the same as empty text.
+COUNTED_PARCEL = "coalesce(parcel_id, '')"
+
 
 def id_multiplicity(appraisals: DataFrame) -> DataFrame:
     """How many rows carry each id in each snapshot. Absent ids are left out."""
-    return summarise(appraisals.where(HAS_ID), ["snapshot", "appraisal_id"], row_count="count(*)")
-
-
-def with_id_rows(rows: DataFrame, appraisals: DataFrame) -> DataFrame:
-    """Add ``id_rows``: the appraisals of the row's snapshot with its id, or null if the id is absent."""
-    return with_key_rows(rows, appraisals, "snapshot", "appraisal_id", counts=HAS_ID, name="id_rows")
+    return summarise(appraisals.where(HAS_ID), ID_KEY, row_count="count(*)")
 
 
-def point_usage(located: DataFrame, *point_key: str) -> DataFrame:
-    """For each point, its ``row_count`` and its distinct ``parcels``, a null parcel being empty text."""
-    per_parcel = summarise(
-        derive(located, parcel_id="coalesce(parcel_id, '')"), [*point_key, "parcel_id"], row_count="count(*)"
-    )
-    return summarise(per_parcel, point_key, row_count="sum(row_count)", parcels="count(*)")
+def with_id_rows(rows: DataFrame, portfolio: Portfolio) -> DataFrame:
+    """To all appraisals of a portfolio, add ``id_rows``: those of the snapshot with that id, or null without one."""
+    among = None if portfolio.is_small else portfolio.appraisals
+    return with_group_size(rows, among, ID_KEY, HAS_ID, "id_rows")
 
 
-def with_parcels_at_point(rows: DataFrame, appraisals: DataFrame, digits: int) -> DataFrame:
-    """Add ``parcels_at_point``: the parcels of the row's snapshot at its point, or null without a point."""
-    keys = ["snapshot", "point"]
+def with_parcels_at_point(rows: DataFrame, portfolio: Portfolio, digits: int) -> DataFrame:
+    """To all appraisals of a portfolio, add ``parcels_at_point`` in the snapshot, or null without a point."""
     point = rounded_point("latitude", "longitude", digits)
-    usage = point_usage(project(appraisals, "snapshot", "parcel_id", point=point), *keys)
-    rows = salted_join(
-        derive(rows, point=point),
-        project(usage.where("parcels > 1"), *keys, "parcels"),
-        keys,
-        sizes=project(usage, *keys, _size="row_count"),
-    )
-    return derive(rows, parcels_at_point=only_if("point IS NOT NULL", "coalesce(parcels, 1L)")).drop("parcels")
+    located = project(rows, "*", point=point)
+    among = None if portfolio.is_small else project(portfolio.appraisals, "snapshot", "parcel_id", point=point)
+    keys = ["snapshot", "point"]
+    return with_group_size(located, among, keys, "point IS NOT NULL", "parcels_at_point", distinct=COUNTED_PARCEL)

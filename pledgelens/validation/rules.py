@@ -8,6 +8,7 @@ derived columns.
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,7 @@ from pledgelens.functions.numeric import fraction
 from pledgelens.functions.sql import all_present, is_one_of, literal, mapped, only_if
 from pledgelens.functions.text import is_absent, names_where, plain
 from pledgelens.policy import FAIL, NOT_APPLICABLE, PASS, Policy
+from pledgelens.portfolio import Portfolio
 from pledgelens.schemas import APPRAISAL_FIELDS, APPRAISAL_TYPES
 from pledgelens.validation.peers import with_id_rows, with_parcels_at_point
 
@@ -32,7 +34,7 @@ class Rule:
     """One check, as SQL expressions.
 
     ``field_names``, ``observed`` and ``expected`` are the evidence of a failure. A rule that compares a row
-    with others has ``peers``: a function of (rows, the raw appraisals) that adds what it needs to know.
+    with others has ``peers``: a function of (rows, their portfolio) that adds what it needs to know.
     """
 
     rule_id: str
@@ -43,13 +45,23 @@ class Rule:
     expected: str
     derived: Mapping[str, str] = field(default_factory=dict)
     lookups: tuple[str, ...] = ()
-    peers: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    peers: Callable[[DataFrame, Portfolio], DataFrame] | None = None
 
     @property
     def column(self) -> str:
         """The name of the rule's status column."""
         return self.rule_id.lower()
 
+    @property
+    def logic(self) -> str:
+        """The text of all expressions that the status depends on."""
+        return " ".join([self.evaluable, self.fails, *self.derived.values()])
+
+    @property
+    def typed_fields(self) -> list[str]:
+        """The dates and numbers whose readings the status depends on. Run alone, the rule reads no others."""
+        return [name for name in APPRAISAL_TYPES if f"typed_{name}" in self.logic]
+
     @property
     def status(self) -> str:
         """The outcome. A null in ``evaluable`` means not applicable, so it cannot fall through to a pass."""
@@ -74,8 +86,7 @@ def completeness() -> Rule:
     """Required fields are filled in. The building's unit value is required only where there is a building."""
 
     def absent(name: str) -> str:
-        unreadable = f"typed_{name} IS NULL AND " if name in APPRAISAL_TYPES else ""
-        return unreadable + is_absent(name)
+        return is_absent(name, f"typed_{name} IS NULL" if name in APPRAISAL_TYPES else None)
 
     missing = {name: absent(name) for name in APPRAISAL_FIELDS if name != "built_unit_value"}
     missing["built_unit_value"] = f"typed_built_area > 0 AND {absent('built_unit_value')}"
@@ -221,7 +232,7 @@ def shared_location(policy: Policy) -> Rule:
         field_names="'latitude; longitude'",
         observed=f"concat({_POINT_TEXT}, ' is used for ', parcels_at_point, ' parcels')",
         expected="'a point that belongs to one parcel'",
-        peers=lambda rows, appraisals: with_parcels_at_point(rows, appraisals, policy.point_digits),
+        peers=partial(with_parcels_at_point, digits=policy.point_digits),
     )
 
 

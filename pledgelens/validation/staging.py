@@ -5,8 +5,8 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType
 
-from pledgelens.functions.parsing import read_as
-from pledgelens.functions.sql import all_present, derive
+from pledgelens.functions.parsing import all_tidy, read_as
+from pledgelens.functions.sql import all_present, project
 from pledgelens.operators.lookups import Lookup
 from pledgelens.portfolio import Portfolio
 from pledgelens.schemas import APPRAISAL_TYPES
@@ -16,13 +16,15 @@ ENRICHING_LOOKUPS = ("districts", "property_types", "value_bands")
 
 def staged(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
     """Retype the named columns in place. What is unreadable becomes null; other columns pass unchanged."""
-    return derive(rows, **{name: read_as(name, data_type) for name, data_type in types.items()})
+    columns = {name: read_as(name, types[name], "_tidy") if name in types else name for name in rows.columns}
+    return project(project(rows, "*", _tidy=all_tidy(types)), **columns)
 
 
 def with_typed(appraisals: DataFrame, *names: str) -> DataFrame:
-    """Add ``typed_<name>`` beside the named raw fields, by default all dates and numbers."""
-    readings = {f"typed_{name}": read_as(name, APPRAISAL_TYPES[name]) for name in names or APPRAISAL_TYPES}
-    return derive(appraisals, **readings)
+    """Add ``typed_<name>`` beside each of the named dates and numbers that has no reading yet."""
+    types = {name: APPRAISAL_TYPES[name] for name in names if f"typed_{name}" not in appraisals.columns}
+    readings = {f"typed_{name}": read_as(name, data_type, "_tidy") for name, data_type in types.items()}
+    return project(project(appraisals, "*", _tidy=all_tidy(types)), "* EXCEPT (_tidy)", **readings)
 
 
 def usable_bands(portfolio: Portfolio) -> Lookup:

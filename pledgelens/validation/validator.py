@@ -10,16 +10,19 @@ from pledgelens.functions.sql import derive, only_if, project, record
 from pledgelens.operators.reshape import fenced, unpivoted
 from pledgelens.policy import FAIL
 from pledgelens.portfolio import Portfolio
-from pledgelens.schemas import APPRAISAL_COLUMNS, ROW_KEY
+from pledgelens.schemas import APPRAISAL_COLUMNS, APPRAISAL_TYPES, ROW_KEY
 from pledgelens.validation.peers import with_id_rows
 from pledgelens.validation.rules import Rule, standard_rules
-from pledgelens.validation.staging import enriched, with_typed
+from pledgelens.validation.staging import ENRICHING_LOOKUPS, enriched, with_typed
 
 EVIDENCE = ("field_names", "observed", "expected")
 INCIDENT_COLUMNS = (*ROW_KEY, "rule_id", "severity", *EVIDENCE)
 
 _COUNTERS = {"n_block": "BLOCK", "n_review": "REVIEW"}
 
+# About as many characters of rule expressions as yield a method that the JVM still compiles; see ``fenced``.
+_LOGIC_PER_METHOD = 3000
+
 
 def level_of(n_block: str = "n_block", n_review: str = "n_review") -> str:
     """The reliability level that follows from the failures at each severity."""
@@ -33,9 +36,8 @@ def failed(rule: Rule) -> str:
 
 def check_rule(portfolio: Portfolio, rule: Rule) -> DataFrame:
     """Run one rule whatever the catalog says, adding ``status`` and everything the rule worked out."""
-    rows = enriched(with_typed(portfolio.spread(portfolio.appraisals)), portfolio, rule.lookups)
-    if rule.peers:
-        rows = rule.peers(rows, portfolio.appraisals)
+    rows = rule.peers(portfolio.appraisals, portfolio) if rule.peers else portfolio.spread(portfolio.appraisals)
+    rows = enriched(fenced(with_typed(rows, *rule.typed_fields)), portfolio, rule.lookups)
     return project(project(rows, "*", **rule.derived), "*", status=rule.status)
 
 
@@ -44,6 +46,7 @@ class Validator:
 
     def __init__(self, portfolio: Portfolio, rules: Mapping[str, Rule] | None = None, catalog: Catalog | None = None):
         self.portfolio = portfolio
+        portfolio.prepare(ENRICHING_LOOKUPS)
         self.catalog = catalog or portfolio.catalog
         self.rules = standard_rules(portfolio.policy) if rules is None else rules
         unimplemented = [entry.rule_id for entry in self.catalog.active if entry.rule_id not in self.rules]
@@ -60,20 +63,23 @@ class Validator:
         The typed, looked-up and derived columns stay on the row; Spark drops those that nobody selects. Rules
         that need only the row run first, as do the expressions in ``also``, so that little more than their
         results is shuffled. The id comes last, which leaves the rows partitioned for the join with the loans.
+        A small input, which few cores would read, is shuffled first instead, as that deals it out to all.
         """
-        appraisals = self.portfolio.appraisals
-        rows = self.judge_rows(appraisals, evidence)
-        if also:
-            rows = project(rows, "*", **also)
-        for rule in self.peer_rules:
-            rows = self.judge(rule.peers(rows, appraisals), [rule], evidence)
-        return project(self.judge(with_id_rows(rows, appraisals), self.id_rules, evidence), "*", level=level_of())
-
-    def judge_rows(self, appraisals: DataFrame, evidence: bool = False) -> DataFrame:
+        portfolio = self.portfolio
+        if portfolio.is_small:
+            rows = self.judge_rows(self._with_peers(portfolio.appraisals), evidence, **also)
+        else:
+            rows = self._with_peers(self.judge_rows(portfolio.spread(portfolio.appraisals), evidence, **also))
+        return project(self.judge(rows, self.peer_rules + self.id_rules, evidence), "*", level=level_of())
+
+    def judge_rows(self, appraisals: DataFrame, evidence: bool = False, **also: str) -> DataFrame:
         """Apply the rules that need only the row and the lookups. This works on a stream too."""
-        rows = fenced(with_typed(self.portfolio.spread(appraisals)))
-        rows = fenced(self.judge(rows, [rule for rule in self.row_rules if not rule.lookups], evidence))
-        return self.judge(enriched(rows, self.portfolio), [rule for rule in self.row_rules if rule.lookups], evidence)
+        rows = with_typed(appraisals, *APPRAISAL_TYPES)
+        for rules in _compilable_groups([rule for rule in self.row_rules if not rule.lookups]):
+            rows = self.judge(fenced(rows), rules, evidence)
+        rows = enriched(fenced(rows), self.portfolio)
+        rows = self.judge(rows, [rule for rule in self.row_rules if rule.lookups], evidence)
+        return project(rows, "*", **also) if also else rows
 
     def judge(self, rows: DataFrame, rules: Sequence[Rule], evidence: bool = False) -> DataFrame:
         """Add the statuses of some rules, and add their failures to the counters."""
@@ -127,3 +133,20 @@ class Validator:
         found = unpivoted(validated, keep, details, "rule_id", "_evidence", shape).where("_evidence IS NOT NULL")
         evidence = {name: f"_evidence.{name}" for name in EVIDENCE}
         return project(found, *keep, "rule_id", **self.catalog.attributes("severity"), **evidence)
+
+    def _with_peers(self, rows: DataFrame) -> DataFrame:
+        for rule in self.peer_rules:
+            rows = rule.peers(rows, self.portfolio)
+        return with_id_rows(rows, self.portfolio)
+
+
+def _compilable_groups(rules: Sequence[Rule]) -> list[list[Rule]]:
+    """The rules in groups that each fit one generated method, going by the length of their expressions."""
+    groups, room = [], 0
+    for rule in rules:
+        if len(rule.logic) > room:
+            groups.append([])
+            room = _LOGIC_PER_METHOD
+        groups[-1].append(rule)
+        room -= len(rule.logic)
+    return groups

@@ -12,9 +12,9 @@ from pledgelens.functions.calendar import age_in_days, ordinal_of
 from pledgelens.functions.numeric import rounded_ratio
 from pledgelens.functions.sql import derive, literal, only_if, project, summarise
 from pledgelens.operators.reshape import constant_rows, expanded
-from pledgelens.operators.skew import ROUTE, routed
+from pledgelens.operators.skew import ROUTE, route
 from pledgelens.policy import FAIL, NOT_APPLICABLE, PASS
-from pledgelens.schemas import PLACE, ROW_KEY
+from pledgelens.schemas import ID_KEY, PLACE, ROW_KEY
 from pledgelens.validation.validator import INCIDENT_COLUMNS, Validator
 from pledgelens.warehouse.dimensions import FACT_KEYS, Dimensions
 from pledgelens.warehouse.loans import active_balance
@@ -48,10 +48,11 @@ def with_balance(rows: DataFrame, loans: DataFrame) -> DataFrame:
     Only rows that are alone with their id look for a partner, so the join has no hot key. Rows that come
     straight from the validator are already partitioned for it.
     """
+    keys = [ROUTE, *ID_KEY]
     if ROUTE not in rows.columns:
-        rows = derive(rows, **{ROUTE: routed("appraisal_id", "attributable")})
-    balances = project(active_balance(loans), "snapshot", _owed="balance", **{ROUTE: "appraisal_id"})
-    rows = project(rows.join(balances, ["snapshot", ROUTE], "left"), "*", balance=only_if("attributable", "_owed"))
+        rows = project(rows, "*", **{ROUTE: route(ID_KEY, "attributable")})
+    balances = project(active_balance(project(loans, "*", **{ROUTE: route(ID_KEY)}), keys), *keys, _owed="balance")
+    rows = project(rows.join(balances, keys, "left"), "*", balance=only_if("attributable", "_owed"))
     return project(
         rows,
         "*",

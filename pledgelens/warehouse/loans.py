@@ -1,26 +1,26 @@
 """Loans against appraisal ids: what can be attributed, and what must be reported apart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from pledgelens.functions.numeric import money, total
 from pledgelens.functions.sql import only_if, project, summarise
 from pledgelens.operators.skew import salted_join
-from pledgelens.schemas import LOAN_TYPES
+from pledgelens.schemas import ID_KEY, LOAN_TYPES
 from pledgelens.validation.peers import HAS_ID, id_multiplicity
 from pledgelens.validation.staging import staged
 
-ID_KEY = ("snapshot", "appraisal_id")
-
 
 def active_loans(loans: DataFrame) -> DataFrame:
     """The loans that are still running, with a typed balance."""
     return staged(loans.where("status = 'ACTIVE'"), {"balance": LOAN_TYPES["balance"]})
 
 
-def active_balance(loans: DataFrame) -> DataFrame:
+def active_balance(loans: DataFrame, by: Sequence[str] = ID_KEY) -> DataFrame:
     """The outstanding balance behind each appraisal id. Summing before any join keeps money from fanning out."""
-    owed = project(active_loans(loans), *ID_KEY, owed=only_if("balance > 0", "balance"))
-    return summarise(owed, ID_KEY, balance=total("owed"), loan_rows="count(owed)").where("loan_rows > 0")
+    owed = project(active_loans(loans), *by, owed=only_if("balance > 0", "balance"))
+    return summarise(owed, by, balance=total("owed"), loan_rows="count(owed)").where("loan_rows > 0")
 
 
 def unattributed_loans(loans: DataFrame, appraisals: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ CASE_COLUMNS = (
 # rows that still tie on these are interchangeable.
 COVERAGE_COLUMNS = ("appraisal_id", "parcel_id", "level", "currency", "balance", "ranking_balance", "age_days")
 
+# The different expectations of one rule that a line of the work list spells out.
+SPELLED_OUT = 25
+
 _COVERED = {
     "cases": "count(*)",
     "unreliable_cases": f"count_if({UNRELIABLE})",
@@ -57,15 +60,16 @@ def cases_of(collateral: DataFrame) -> DataFrame:
     return derive(collateral.where(FLAGGED), next_action=NEXT_ACTION).selectExpr(*CASE_COLUMNS)
 
 
-def work_list(cases: DataFrame, digest: DataFrame, capacity: int, first: int | None = None) -> DataFrame:
+def work_list(cases: DataFrame, incidents: DataFrame, catalog: Catalog, capacity: int, first: int = 0) -> DataFrame:
     """Cases by priority: worst level, then largest exposure. ``scheduled`` marks those that fit this month.
 
     With ``first``, only the top of the list is found. The digest joins after the sort, so its text is never
-    sorted. ``cases`` is read more than once.
+    sorted. ``cases`` and ``incidents`` are read more than once.
     """
+    digest = incident_digest(_condensed(incidents), catalog)
     order = _by_risk(*CASE_COLUMNS[1:-1])
     rows = derive(cases, level_key=LEVEL_KEY)
-    rows = ranked(rows, order, "priority") if first is None else first_ranked(rows, order, "priority", first)
+    rows = first_ranked(rows, order, "priority", first) if first else ranked(rows, order, "priority")
     explained = salted_join(rows, digest, ROW_KEY, sizes=summarise(cases, ROW_KEY, _size="count(*)"))
     return project(
         explained, "priority", *CASE_COLUMNS, "failed_rules", "owners", "detail", scheduled=f"priority <= {capacity}"
@@ -122,5 +126,18 @@ def review_schedule(work_list: DataFrame, capacity: int) -> DataFrame:
     return project(months, "month_no", *shown, covered_share=fraction("covered_so_far", "covered_in_all"))
 
 
+def _condensed(incidents: DataFrame) -> DataFrame:
+    """The distinct incidents, with a rule's expectations told as their number where one key has very many.
+
+    Every row of a key repeats that key's line, so a placeholder id and parcel would otherwise make the text of
+    the work list grow with the square of their rows. The incidents themselves keep every expectation.
+    """
+    keys = [*ROW_KEY, "rule_id"]
+    items = incidents.selectExpr(*keys, "expected").distinct()
+    crowded = summarise(items, keys, _size="count(*)").where(f"_size > {SPELLED_OUT}")
+    told = "coalesce(concat(_size, ' different expectations, each listed with its incident'), expected)"
+    return project(salted_join(items, crowded, keys, sizes=crowded), *keys, expected=told)
+
+
 def _by_risk(*ties: str) -> list[Column]:
     return [*descending("level_key", "ranking_balance"), *ascending(*ties)]

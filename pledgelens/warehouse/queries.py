@@ -103,7 +103,7 @@ def incident_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def work_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """All flagged appraisals of the latest snapshot in the order in which to take them."""
     portfolio = Portfolio.read(spark, data_dir)
-    return priorities.work_list(*live_cases(portfolio), portfolio.monthly_capacity)
+    return priorities.work_list(*live_cases(portfolio), portfolio.catalog, portfolio.monthly_capacity)
 
 
 def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,11 +127,11 @@ def live_rule_coverage(portfolio: Portfolio) -> DataFrame:
 
 
 def live_cases(portfolio: Portfolio) -> tuple[DataFrame, DataFrame]:
-    """The latest snapshot's cases and their digest, from one run of the rules that keeps only failing rows."""
+    """The latest snapshot's cases and their incidents, from one run of the rules that keeps only failing rows."""
     latest = portfolio.latest()
     validator = Validator(latest)
     rows = views.with_appraisers(views.ranked_exposure(latest, evidence=True), latest)
     failing = " OR ".join(f"{column} IS NOT NULL" for column in validator.evidence_columns) or "false"
     shown = [column for column in priorities.CASE_COLUMNS if column != "next_action"]
     rows = checkpointed(rows.where(failing).selectExpr(*shown, *validator.evidence_columns))
-    return priorities.cases_of(rows), priorities.incident_digest(validator.incidents(rows), validator.catalog)
+    return priorities.cases_of(rows), validator.incidents(rows)

@@ -8,13 +8,13 @@ import pytest
 
 from pledgelens.errors import InvalidInput
 from pledgelens.functions.draws import uniform
-from pledgelens.operators import lookups, ranking
+from pledgelens.operators import lookups, ranking, skew
 from pledgelens.operators.components import connected_components, edges_through
 from pledgelens.operators.geometric_median import geometric_medians
 from pledgelens.operators.lookups import Lookup
 from pledgelens.operators.reshape import constant_rows
 from pledgelens.operators.sampling import in_draw_order
-from pledgelens.operators.skew import salted_join, with_key_rows
+from pledgelens.operators.skew import salted_join, with_group_size
 from tests.comparing import assert_same_rows
 
 
@@ -29,14 +29,25 @@ def skewed(spark):
     return spark.range(0, 9000, 1, 16).selectExpr("id", "'month' AS within", f"{key} AS key")
 
 
-def test_group_sizes_are_exact_and_hot_keys_are_spread(skewed, at_scale):
-    sized = with_key_rows(skewed, skewed, "within", "key", "key IS NOT NULL", "size")
+@pytest.mark.parametrize("distinct", [None, "id % 100"])
+def test_group_sizes_are_exact_and_hot_keys_are_spread(skewed, at_scale, distinct):
+    sized = with_group_size(skewed, skewed, ["within", "key"], "key IS NOT NULL", "size", distinct)
     rows = sized.collect()
-    sizes = Counter(row.key for row in rows)
+    sizes = Counter(key for key, _ in {(row.key, row.id % 100 if distinct else row.id) for row in rows})
     assert len(rows) == 9000 and all(row.size == (sizes[row.key] if row.key else None) for row in rows)
     assert largest_partition(sized.where("size IS NULL OR size > 0")) < 3000
 
 
+def test_group_sizes_stay_exact_when_the_sample_misses_some_large_keys(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 200)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 100)
+    rows = spark.range(0, 8000, 1, 7).selectExpr("id % 40 AS key")
+    sized = with_group_size(rows, rows, ["key"], "true", "size").collect()
+    assert len(sized) == 8000 and {row.size for row in sized} == {200}
+    routes = Counter(key for key, _ in {(row.key, row[skew.ROUTE]) for row in sized})
+    assert set(routes.values()) == {1, 7}
+
+
 def test_salted_join_equals_a_plain_one_and_spreads_hot_keys(spark, skewed, at_scale):
     partners = {"hot": 1, None: 2, "7": 3, "unused": 4}
     joined = salted_join(skewed, constant_rows(spark, {"key": "STRING", "value": "INT"}, partners.items()), ["key"])

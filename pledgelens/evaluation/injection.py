@@ -3,23 +3,23 @@
 What a recipe plants is stated by the recipe and never worked out by a rule, so the two can disagree.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
 from pledgelens.catalog import Catalog, CatalogEntry
 from pledgelens.evaluation import scoring
+from pledgelens.evaluation.recipes import DRAWS, Recipe, recipes
 from pledgelens.evaluation.selection import SEED, assign_quotas, weighted_sample
-from pledgelens.functions.calendar import close_of
-from pledgelens.functions.draws import between, uniform, whole_between
-from pledgelens.functions.sql import derive, is_one_of, literal, literals, mapped, only_if, project
-from pledgelens.functions.text import plain
-from pledgelens.policy import PASS, Policy
+from pledgelens.functions.draws import uniform
+from pledgelens.functions.sql import derive, is_one_of, literal, literals, only_if, project
+from pledgelens.operators.reshape import stacked
+from pledgelens.operators.sampling import in_draw_order
+from pledgelens.policy import PASS
 from pledgelens.portfolio import Portfolio
 from pledgelens.schemas import APPRAISAL_COLUMNS, APPRAISAL_TYPES, ID_KEY, ROW_KEY
-from pledgelens.sources.scratch import checkpointed
+from pledgelens.sources.scratch import spooled
 from pledgelens.sources.store import Store, Version
 from pledgelens.validation.validator import Validator, failed
 
@@ -28,131 +28,23 @@ PLANTED_RULES = ("R01", "R02", "R03", "R04", "R05", "R06", "R07", "R08")
 
 # Only rows whose amounts stay far below the columns' limits are damaged, so that the damage remains readable.
 _MAX_AMOUNT = 10**13
-_KM_PER_DEGREE = 111.0
-_BUILDING_COST = {"CRC": 450_000, "USD": 900}
 _LOOKED_UP = ("centre_lat", "centre_lon", "radius_km", "building", "unit_min", "unit_max")
 
 
-@dataclass(frozen=True)
-class Recipe:
-    """One way to break a rule. A row with that label gets the first recipe whose condition holds."""
-
-    rule_id: str
-    name: str
-    changes: Mapping[str, str]
-    when: str = "true"
-    also_breaks: tuple[str, ...] = ()
-
-
-def recipes(policy: Policy) -> list[Recipe]:
-    """The recipes, over a row's typed and looked-up columns and its three draws: ``pick``, ``size`` and ``turn``."""
-    step = mapped("currency", policy.rounding_steps)
-
-    def total_of(land_price: str = "typed_land_unit_value", building: str = "typed_built_area * typed_built_unit_value"):
-        return to_step(f"typed_land_area * {land_price} + {building} + typed_works_value")
-
-    def to_step(amount: str) -> str:
-        return f"CAST(round(({amount}) / {step}) * {step} AS DECIMAL(18, 2))"
-
-    def factor(low: float, high: float) -> str:
-        return f"CAST({between(low, high, 'size')} AS DECIMAL(4, 2))"
-
-    def days_from(day: str, low: int, high: int) -> str:
-        return f"date_add({day}, {whole_between(low, high, 'size')})"
-
-    def blanked(name: str, when: str) -> Recipe:
-        return Recipe("R02", f"no {name}", {name: f"array('', 'N/A', ' ')[{whole_between(0, 2, 'size')}]"}, when)
-
-    def repriced(name: str, price: str, when: str = "true") -> Recipe:
-        price = f"CAST({price} AS DECIMAL(16, 2))"
-        return Recipe("R07", name, {"land_unit_value": price, "total_value": total_of(land_price=price)}, when)
-
-    def rebuilt(name: str, flag: str, area: str, price: str) -> list[Recipe]:
-        changes = {"built_area": area, "built_unit_value": price}
-        noticeable = f"abs({area} * {price} - typed_built_area * typed_built_unit_value) > {step}"
-        return [
-            Recipe("R04", f"{name}, old total", changes, f"building = '{flag}' AND pick < 0.4 AND {noticeable}", ("R03",)),
-            Recipe("R04", name, {**changes, "total_value": total_of(building=f"{area} * {price}")}, f"building = '{flag}'"),
-        ]
-
-    error = f"greatest(abs(typed_total_value) * {factor(0.03, 0.20)}, 2 * {step})"
-    away = f"((radius_km + {between(40, 120, 'size')}) / {_KM_PER_DEGREE})"
-    stale = f"add_months({close_of()}, -{whole_between(policy.max_age_months + 1, policy.max_age_months + 36, 'size')})"
-    stale = f"date_sub({stale}, {whole_between(0, 27, 'pick')})"
-    long_gap = policy.max_days_to_value + 15
-    return [
-        Recipe("R01", "shared id", {"appraisal_id": "pair_id"}, "pair_id IS NOT NULL"),
-        blanked("built_unit_value", "typed_built_area > 0 AND turn < 0.25"),
-        blanked("appraiser_id", "pick < 0.25"),
-        blanked("parcel_id", "pick < 0.5"),
-        blanked("report_date", "pick < 0.75"),
-        blanked("works_value", "true"),
-        Recipe("R03", "total too high", {"total_value": to_step(f"typed_total_value + {error}")}, "pick < 0.5"),
-        Recipe("R03", "total too low", {"total_value": to_step(f"typed_total_value - {error}")}),
-        *rebuilt("building added", "FORBIDDEN", whole_between(60, 300, "size"), mapped("currency", _BUILDING_COST, 1000)),
-        *rebuilt("building removed", "REQUIRED", "0", "0"),
-        Recipe("R05", "inspected late", {"inspection_date": days_from("typed_value_date", 5, 40)}, "pick < 0.4"),
-        Recipe("R05", "reported early", {"report_date": days_from("typed_value_date", -30, -3)}, "pick < 0.7"),
-        Recipe("R05", "reported in the future", {"report_date": days_from(close_of(), 60, 180)}, "pick < 0.85"),
-        Recipe("R05", "long gap", {"inspection_date": days_from("typed_value_date", -long_gap - 74, -long_gap)}),
-        Recipe(
-            "R06",
-            "point moved",
-            {
-                "latitude": plain(f"centre_lat + {away} * sin(2 * pi() * turn)"),
-                "longitude": plain(f"centre_lon + {away} * cos(2 * pi() * turn) / cos(radians(centre_lat))"),
-            },
-            "pick >= 0.2 AND radius_km < 500",
-        ),
-        Recipe("R06", "coordinates swapped", {"latitude": "longitude", "longitude": "latitude"}),
-        repriced("price too low", f"unit_min * {factor(0.2, 0.6)}", "pick >= 0.65 AND unit_min >= 1"),
-        repriced("price too high", f"unit_max + greatest(abs(unit_max) * {factor(0.6, 3.0)}, 1)"),
-        Recipe(
-            "R08",
-            "stale value",
-            {
-                "inspection_date": f"date_sub({stale}, {whole_between(0, policy.max_days_to_value, 'turn')})",
-                "value_date": stale,
-                "report_date": f"date_add({stale}, {whole_between(0, policy.max_days_to_report, 'turn')})",
-            },
-        ),
-    ]
-
-
 def plant_defects(portfolio: Portfolio, store: Store, share: Decimal = DAMAGED_SHARE, seed: int = SEED) -> Version:
     """Store the portfolio's clean rows with a share of them damaged, and the list of what was planted.
 
     The tables are ``damaged`` and ``planted``. Rows that were flawed already are left out, as nobody knows all
     that is wrong with them; the clean rows that stay undamaged show whether a rule cries wolf.
     """
-    clean = checkpointed(_clean_rows(portfolio))
+    clean = spooled(_clean_rows(portfolio))
     pool = clean.where("damageable").selectExpr(*ID_KEY, "appraiser_id", "can_r07", "can_r04")
-    labels = checkpointed(assign_quotas(weighted_sample(pool, share, seed=seed), seed=seed))
-    pair = "OVER (PARTITION BY snapshot, label, (place + 1) div 2)"
-    paired = project(
-        labels.where("label = 'R01'"), *ID_KEY, "label", pair_id=only_if(f"count(*) {pair} = 2", f"min(appraisal_id) {pair}")
-    )
-    unpaired = project(labels.where("label != 'R01'"), *ID_KEY, "label", pair_id="string(NULL)")
-    rows = derive(
-        clean.join(paired.union(unpaired), list(ID_KEY), "left"),
-        **{draw: uniform(seed, draw, *ID_KEY) for draw in ("pick", "size", "turn")},
-    )
-
+    labels = _with_pair_ids(assign_quotas(weighted_sample(pool, share, seed=seed), seed=seed), seed)
     book = recipes(portfolio.policy)
-    chosen = " ".join(f"WHEN label = '{r.rule_id}' AND {r.when} THEN {literal(r.name)}" for r in book)
-    changes = {
-        column: "CASE recipe "
-        + " ".join(f"WHEN {literal(r.name)} THEN string({r.changes[column]})" for r in book if column in r.changes)
-        + f" ELSE {column} END"
-        for column in {column for r in book for column in r.changes}
-    }
-    damaged = derive(derive(rows, recipe=f"CASE {chosen} END"), **changes).selectExpr(*APPRAISAL_COLUMNS, "recipe")
-    breaks = " ".join(f"WHEN {literal(r.name)} THEN array({literals([r.rule_id, *r.also_breaks])})" for r in book)
 
     version = store.draft()
-    version.write("damaged", damaged)
-    planted = version.read("damaged").selectExpr(*ROW_KEY, f"explode(CASE recipe {breaks} END) AS rule_id", "recipe")
-    version.write("planted", planted.distinct())
+    version.write("damaged", _damaged(clean.join(labels, list(ID_KEY), "left"), book, seed))
+    version.write("planted", _planted(version.read("damaged"), book))
     store.commit(version)
     return version
 
@@ -175,13 +67,47 @@ def _clean_rows(portfolio: Portfolio) -> DataFrame:
     tested = {rule_id: CatalogEntry(rule_id, None, None, None, None, True) for rule_id in PLANTED_RULES}
     validator = Validator(portfolio, catalog=Catalog(tuple({**listed, **tested}.values())))
     evaluated = " AND ".join(f"{column} = '{PASS}'" for column in ("r01", "r03", "r05", "r06"))
-    modest = f"abs(typed_total_value) + abs(typed_works_value) + abs(typed_land_area * typed_land_unit_value) < {_MAX_AMOUNT}"
+    amounts = "abs(typed_total_value) + abs(typed_works_value) + abs(typed_land_area * typed_land_unit_value)"
     return project(
         validator.validate().where(f"NOT ({' OR '.join(map(failed, validator.active))})"),
         *APPRAISAL_COLUMNS,
         *(f"typed_{name}" for name in APPRAISAL_TYPES),
         *_LOOKED_UP,
-        damageable=f"{evaluated} AND {modest}",
+        damageable=f"{evaluated} AND {amounts} < {_MAX_AMOUNT}",
         can_r07=f"r07 = '{PASS}' AND abs(unit_max) * (1 + abs(typed_land_area)) < {_MAX_AMOUNT}",
         can_r04=f"r04 = '{PASS}'",
     )
+
+
+def _with_pair_ids(labels: DataFrame, seed: int) -> DataFrame:
+    """Pair up the rows that are to share an id, and give each of them the smaller id of its pair."""
+    labels = labels.selectExpr(*ID_KEY, "label")
+    sharers = in_draw_order(labels.where("label = 'R01'"), ["snapshot"], "appraisal_id", uniform(seed, "pair", *ID_KEY))
+    pair = "OVER (PARTITION BY snapshot, (position + 1) div 2)"
+    pair_id = only_if(f"count(*) {pair} = 2", f"min(appraisal_id) {pair}")
+    return stacked([project(sharers, *labels.columns, pair_id=pair_id), labels.where("label != 'R01'")])
+
+
+def _damaged(labelled: DataFrame, book: Sequence[Recipe], seed: int) -> DataFrame:
+    """The raw columns after each labelled row has met its ``recipe``."""
+    drawn = derive(labelled, **{draw: uniform(seed, draw, *ID_KEY) for draw in DRAWS})
+    choices = [f"WHEN label = '{recipe.rule_id}' AND {recipe.when} THEN {literal(recipe.name)}" for recipe in book]
+
+    def changed(column: str) -> str:
+        edits = [
+            f"WHEN {literal(recipe.name)} THEN string({recipe.changes[column]})"
+            for recipe in book
+            if column in recipe.changes
+        ]
+        return f"CASE recipe {' '.join(edits)} ELSE {column} END" if edits else column
+
+    chosen = derive(drawn, recipe=f"CASE {' '.join(choices)} END")
+    return project(chosen, **{column: changed(column) for column in APPRAISAL_COLUMNS}, recipe="recipe")
+
+
+def _planted(damaged: DataFrame, book: Sequence[Recipe]) -> DataFrame:
+    """One row per damaged appraisal and rule that its recipe breaks."""
+    breaks = [
+        f"WHEN {literal(recipe.name)} THEN array({literals([recipe.rule_id, *recipe.also_breaks])})" for recipe in book
+    ]
+    return damaged.selectExpr(*ROW_KEY, f"explode(CASE recipe {' '.join(breaks)} END) AS rule_id", "recipe").distinct()

@@ -25,7 +25,7 @@ def weighted_sample(spark: SparkSession, data_dir: str, seed: int = selection.SE
 
 def assign_quotas(spark: SparkSession, data_dir: str, seed: int = selection.SEED) -> DataFrame:
     """The rule that each appraisal is to test, by fixed quotas and within what can apply to it."""
-    return selection.assign_quotas(selection.testable_pool(Portfolio.read(spark, data_dir)), seed=seed).drop("place")
+    return selection.assign_quotas(selection.testable_pool(Portfolio.read(spark, data_dir)), seed=seed)
 
 
 def inject_defects(spark: SparkSession, data_dir: str, seed: int = selection.SEED) -> DataFrame:

@@ -31,12 +31,15 @@ def scores(defects: DataFrame) -> DataFrame:
         missed="count_if(NOT is_detected)",
         unexpected="count_if(NOT is_known)",
     )
-    return project(counts, "*", recall_rate=fraction("correct", "known"), precision_rate=fraction("correct", "detected"))
+    return project(
+        counts, "*", recall_rate=fraction("correct", "known"), precision_rate=fraction("correct", "detected")
+    )
 
 
 def disagreements(defects: DataFrame) -> DataFrame:
     """The ``compared`` defects that are in just one set, with their ``kind``."""
-    return defects.where("is_known != is_detected").selectExpr("if(is_known, 'MISSED', 'UNEXPECTED') AS kind", *DEFECT_KEY)
+    kind = "if(is_known, 'MISSED', 'UNEXPECTED') AS kind"
+    return defects.where("is_known != is_detected").selectExpr(kind, *DEFECT_KEY)
 
 
 def with_totals_and_examples(disagreements: DataFrame, examples: int = EXAMPLES) -> DataFrame:

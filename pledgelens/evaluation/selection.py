@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pledgelens.functions.draws import uniform
 from pledgelens.functions.sql import derive, literal, mapped, project, summarise
 from pledgelens.operators.reshape import stacked
-from pledgelens.operators.sampling import in_draw_order, weighted_draw
+from pledgelens.operators.sampling import draw_cuts, in_draw_order, weighted_draw
 from pledgelens.portfolio import Portfolio
 from pledgelens.schemas import ID_KEY
-from pledgelens.sources.scratch import checkpointed
+from pledgelens.sources.scratch import spooled
 from pledgelens.validation.peers import HAS_ID
 from pledgelens.validation.staging import enriched
 
@@ -35,7 +35,8 @@ _PAIRED = {"R01"}
 
 def unlogged_pool(appraisals: DataFrame, known_defects: DataFrame) -> DataFrame:
     """The rows that are alone with their id and not in the defect log, with their appraiser."""
-    rows = stacked([project(appraisals, *ID_KEY, "appraiser_id", logged="false"), project(known_defects, *ID_KEY, logged="true")])
+    appraised = project(appraisals, *ID_KEY, "appraiser_id", logged="false")
+    rows = stacked([appraised, project(known_defects, *ID_KEY, logged="true")])
     ids = summarise(rows, ID_KEY, appraiser_id="max(appraiser_id)", eligible="count(*) = 1 AND NOT bool_or(logged)")
     return ids.where(f"eligible AND {HAS_ID}").drop("eligible")
 
@@ -74,21 +75,21 @@ def scaled_quotas(rows: int, quotas: Mapping[str, int] = QUOTAS) -> dict[str, in
 def assign_quotas(pool: DataFrame, quotas: Mapping[str, int] = QUOTAS, seed: int = SEED) -> DataFrame:
     """Give each row of a snapshot one ``label``, filling the quotas in order from the rows still free.
 
-    Neighbouring labels that are open to the same rows share one shuffle and cut it at their running quotas.
-    ``place`` numbers the rows of each label but the fallback from 1, which pairs them up.
+    Neighbouring labels that are open to the same rows share one random order and cut it at their running
+    quotas. Only the cuts are looked up, a few per snapshot; the rows are labelled where they lie.
     """
-    columns = pool.columns
-    rows = checkpointed(derive(pool, label="string(NULL)", place="bigint(NULL)"))
+    rows = derive(spooled(pool), label="string(NULL)")
     sizes = summarise(rows, ["snapshot"], size="count(*)").collect()
     wanted = {snapshot: scaled_quotas(size, quotas) for snapshot, size in sizes}
 
-    for turn, (eligible, labels) in enumerate(groupby(quotas, key=lambda label: _ELIGIBLE.get(label, "true"))):
-        free = derive(checkpointed(rows) if turn else rows, free=f"label IS NULL AND {eligible}")
-        shuffled = in_draw_order(free, ["snapshot", "free"], "appraisal_id", uniform(seed, f"quota {turn}", *ID_KEY))
-        label, place, taken = "CASE WHEN NOT free THEN label", "CASE WHEN NOT free THEN place", "0"
-        for name in labels:
-            start, taken = taken, f"{taken} + {mapped('snapshot', {s: q[name] for s, q in wanted.items()}, 0)}"
-            label += f" WHEN position <= {taken} THEN {literal(name)}"
-            place += f" WHEN position <= {taken} THEN position - ({start})"
-        rows = project(shuffled, *columns, label=f"{label} END", place=f"{place} END")
-    return derive(rows, label=f"coalesce(label, {literal(FALLBACK)})")
+    for turn, (eligible, names) in enumerate(groupby(quotas, key=lambda label: _ELIGIBLE.get(label, "true"))):
+        labels = list(names)
+        running = [
+            {snapshot: sum(own[label] for label in labels[:through]) for snapshot, own in wanted.items()}
+            for through in range(1, len(labels) + 1)
+        ]
+        rows = derive(rows, free=f"label IS NULL AND {eligible}", draw=uniform(seed, f"quota {turn}", *ID_KEY))
+        cuts = draw_cuts(rows.where("free"), "snapshot", "appraisal_id", "draw", running)
+        taken = " ".join(f"WHEN {cut} THEN {literal(label)}" for label, cut in zip(labels, cuts))
+        rows = derive(rows, label=f"CASE WHEN NOT free THEN label {taken} END")
+    return project(rows, *pool.columns, label=f"coalesce(label, {literal(FALLBACK)})")

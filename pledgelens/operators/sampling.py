@@ -1,13 +1,17 @@
 """Random orders within groups of any size, from which samples of exact size are cut."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pledgelens.functions.sql import derive, project, summarise
+from pledgelens.functions.sql import derive, mapped, project, summarise
 
 BUCKETS = 16_384
 
+# A draw and key that sort before, and after, those of every row.
+_BEFORE_ALL, _AFTER_ALL = (-1.0, None), (2.0, None)
+
 
 def weighted_draw(uniform: str, weight: str) -> str:
     """A draw in [0, 1] whose ascending order samples without replacement in proportion to the weight.
@@ -17,9 +21,7 @@ def weighted_draw(uniform: str, weight: str) -> str:
     return f"(1 - pow({uniform}, 1 / {weight}))"
 
 
-def in_draw_order(
-    rows: DataFrame, within: Sequence[str], key: str, draw: str, first: str | None = None
-) -> DataFrame:
+def in_draw_order(rows: DataFrame, within: Sequence[str], key: str, draw: str, first: str | None = None) -> DataFrame:
     """Add each row's ``position`` in its group by ascending draw, from 1, and the ``group_size``.
 
     Draws spread evenly over [0, 1], so a histogram of them gives every bucket its offset, and rows are only
@@ -27,21 +29,47 @@ def in_draw_order(
     expression that may use ``group_size``, keeps only that many rows, and later buckets are never sorted.
     The rows are read twice.
     """
-    group = ", ".join(within)
-    bucket = [*within, "_bucket"]
+    drawn, histogram = _bucketed(rows, within, draw)
+    wanted = first or "group_size"
+    placed = _placed(drawn, histogram.where(f"_offset < {wanted}"), within, key)
+    return placed.where(f"position <= {wanted}").selectExpr(*rows.columns, "position", "group_size")
+
+
+def draw_cuts(rows: DataFrame, group: str, key: str, draw: str, cuts: Sequence[Mapping[str, int]]) -> list[str]:
+    """For each cut, which gives a count per group, a condition that holds for that many first rows in draw order.
+
+    Only the buckets in which a cut falls are sorted, and only the row at each cut is fetched. Applying a
+    condition then takes no shuffle. A group with fewer rows than its count is taken whole.
+    """
+    drawn, histogram = _bucketed(rows, [group], draw)
+    histogram = project(histogram, "*", _cuts=f"array({', '.join(mapped(group, counts, 0) for counts in cuts)})")
+    cut_buckets = F.broadcast(histogram.where("exists(_cuts, cut -> cut - _offset BETWEEN 1 AND _rows)"))
+    at_cuts = _placed(drawn, cut_buckets, [group], key).where("array_contains(_cuts, position)")
+    last_taken = {(row[0], row[1]): row[2:] for row in at_cuts.select(group, "position", "_draw", key).collect()}
+
+    def condition(counts: Mapping[str, int]) -> str:
+        ends = {name: last_taken.get((name, n), _AFTER_ALL if n else _BEFORE_ALL) for name, n in counts.items()}
+        last_draw = mapped(group, {name: end[0] for name, end in ends.items()})
+        last_key = mapped(group, {name: end[1] for name, end in ends.items()})
+        return f"({draw} < {last_draw} OR {draw} = {last_draw} AND {key} <= {last_key})"
+
+    return [condition(counts) for counts in cuts]
+
+
+def _bucketed(rows: DataFrame, within: Sequence[str], draw: str) -> tuple[DataFrame, DataFrame]:
+    """The rows with their draw and bucket, and each bucket with its rows and the rows before it."""
+    group = f"PARTITION BY {', '.join(within)}"
     drawn = project(rows, "*", _draw=draw, _bucket=f"int(_draw * {BUCKETS})")
     histogram = project(
-        summarise(drawn, bucket, _rows="count(*)"),
-        *bucket,
-        _offset=f"sum(_rows) OVER (PARTITION BY {group} ORDER BY _bucket) - _rows",
-        group_size=f"sum(_rows) OVER (PARTITION BY {group})",
-    )
-    if first is not None:
-        histogram = histogram.where(f"_offset < {first}")
-    placed = derive(
-        drawn.join(histogram, bucket),
-        position=f"_offset + row_number() OVER (PARTITION BY {group}, _bucket ORDER BY _draw, {key})",
+        summarise(drawn, [*within, "_bucket"], _rows="count(*)"),
+        "*",
+        _offset=f"sum(_rows) OVER ({group} ORDER BY _bucket) - _rows",
+        group_size=f"sum(_rows) OVER ({group})",
     )
-    if first is not None:
-        placed = placed.where(f"position <= {first}")
-    return placed.selectExpr(*rows.columns, "position", "group_size")
+    return drawn, histogram
+
+
+def _placed(drawn: DataFrame, buckets: DataFrame, within: Sequence[str], key: str) -> DataFrame:
+    bucket = [*within, "_bucket"]
+    rank = f"row_number() OVER (PARTITION BY {', '.join(bucket)} ORDER BY _draw, {key})"
+    return derive(drawn.join(buckets, bucket), position=f"_offset + {rank}")

@@ -45,7 +45,8 @@ def with_group_size(
     if among is None:
         rows = project(rows, "*", _hot_size="bigint(NULL)")
     else:
-        crowded = among.join(F.broadcast(_sampled_hot_keys(among, keys, counts)), list(keys), "left_semi")
+        hot = _largest(_estimated_sizes(among, keys, counts), keys)
+        crowded = among.join(F.broadcast(hot), list(keys), "left_semi")
         sizes = summarise(crowded, keys, _hot_size=f"count(DISTINCT {distinct})" if distinct else "count(*)")
         rows = rows.join(F.broadcast(sizes), list(keys), "left")
     rows = project(rows, "*", _counts=counts)
@@ -62,11 +63,11 @@ def salted_join(
 ) -> DataFrame:
     """Left-join a table with at most one row per key, splitting hot keys of ``rows`` over many tasks.
 
-    Null keys match each other. Only the partners of hot keys are replicated, once per shard. ``sizes``
-    (the keys and ``_size``) saves a pass over ``rows`` where the caller has counted them already.
+    Null keys match each other. Only the partners of hot keys are replicated, once per shard. They are
+    spotted in a sample of ``rows``, unless the caller has counted them already: ``sizes``, the keys and ``_size``.
     """
     if sizes is None:
-        sizes = summarise(rows, keys, _size="count(*)")
+        sizes = _estimated_sizes(rows, keys)
     hot = project(_largest(sizes, keys), *keys, _shards=f"int(ceil(_size / {HOT_KEY_ROWS}))")
 
     def with_shards(side: DataFrame) -> DataFrame:
@@ -84,10 +85,9 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def _sampled_hot_keys(rows: DataFrame, keys: Sequence[str], counts: str) -> DataFrame:
+def _estimated_sizes(rows: DataFrame, keys: Sequence[str], counts: str = "true") -> DataFrame:
     share = min(_SAMPLED_ROWS / HOT_KEY_ROWS, 1.0)
-    estimates = summarise(rows.sample(share, seed=0).where(counts), keys, _size=f"count(*) / {share}")
-    return _largest(estimates, keys).drop("_size")
+    return summarise(rows.sample(share, seed=0).where(counts), keys, _size=f"count(*) / {share}")
 
 
 def _largest(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:

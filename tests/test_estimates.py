@@ -35,7 +35,9 @@ def ask(folder: str, sql: str) -> list[tuple]:
 
 
 def assert_is_quantile(value, values: list, fraction: float) -> None:
-    positions = [position for position, other in enumerate(sorted(values), 1) if math.isclose(other, value, rel_tol=1e-15)]
+    positions = [
+        position for position, other in enumerate(sorted(values), 1) if math.isclose(other, value, rel_tol=1e-15)
+    ]
     assert any(abs(position - fraction * len(values)) <= 1 + len(values) / 100 for position in positions)
 
 
@@ -43,8 +45,11 @@ def test_value_band_proposals(spark, folder):
     groups = ask(
         folder,
         """SELECT zone_name, property_type, currency, unit_min IS NOT NULL, list(read_land_unit_value)
-        FROM (SELECT DISTINCT zone_name, property_type, currency, unit_min, appraisal_id, parcel_id, read_land_unit_value
-            FROM judged WHERE read_land_unit_value > 0 AND zone_name IS NOT NULL AND has_type AND currency IN ('CRC', 'USD'))
+        FROM (
+            SELECT DISTINCT zone_name, property_type, currency, unit_min, appraisal_id, parcel_id, read_land_unit_value
+            FROM judged
+            WHERE read_land_unit_value > 0 AND zone_name IS NOT NULL AND has_type AND currency IN ('CRC', 'USD')
+        )
         GROUP BY ALL""",
     )
     prices = {group[:4]: group[4] for group in groups}
@@ -83,7 +88,8 @@ def test_approximate_summary(spark, folder):
     groups = ask(
         folder,
         """SELECT coalesce(snapshot, 'ALL'), zone, count(*), count(DISTINCT appraisal_id) FILTER (NOT no_appraisal_id),
-            count(DISTINCT parcel_id) FILTER (NOT no_parcel_id), list(close_date - read_value_date) FILTER (read_value_date IS NOT NULL)
+            count(DISTINCT parcel_id) FILTER (NOT no_parcel_id),
+            list(close_date - read_value_date) FILTER (read_value_date IS NOT NULL)
         FROM (SELECT *, if(has_district, zone_name, 'UNKNOWN') AS zone FROM judged) GROUP BY zone, ROLLUP (snapshot)""",
     )
     estimates = {row[:2]: row for row in calibration.approx_portfolio_summary(spark, folder).collect()}
@@ -91,7 +97,8 @@ def test_approximate_summary(spark, folder):
     for snapshot, zone, rows, ids, parcels, ages in groups:
         estimate = estimates[snapshot, zone]
         assert estimate.row_count == rows
-        assert abs(estimate.distinct_ids - ids) <= 0.05 * ids + 2 and abs(estimate.distinct_parcels - parcels) <= 0.05 * parcels + 2
+        assert abs(estimate.distinct_ids - ids) <= 0.05 * ids + 2
+        assert abs(estimate.distinct_parcels - parcels) <= 0.05 * parcels + 2
         if ages:
             assert_is_quantile(estimate.median_age_days, ages, 0.5)
         else:
@@ -99,7 +106,9 @@ def test_approximate_summary(spark, folder):
 
 
 def test_linked_groups(spark, folder):
-    rows = ask(folder, "SELECT appraisal_id, if(no_parcel_id, NULL, parcel_id), point FROM judged WHERE NOT no_appraisal_id")
+    rows = ask(
+        folder, "SELECT appraisal_id, if(no_parcel_id, NULL, parcel_id), point FROM judged WHERE NOT no_appraisal_id"
+    )
     parent = {row[0]: row[0] for row in rows}
 
     def root(node: str) -> str:
@@ -114,13 +123,16 @@ def test_linked_groups(spark, folder):
                 low, high = sorted([root(key), root(first_with.setdefault(link, key))])
                 parent[high] = low
     sizes = Counter(map(root, parent))
-    assert_same_rows(linked_appraisal_groups(spark, folder).collect(), [(key, root(key), sizes[root(key)]) for key in parent])
+    assert_same_rows(
+        linked_appraisal_groups(spark, folder).collect(), [(key, root(key), sizes[root(key)]) for key in parent]
+    )
 
 
 def test_fitted_centres(spark, folder):
     districts = ask(
         folder,
-        """SELECT province, canton, district, [centre_lat, centre_lon], list(DISTINCT [read_latitude, read_longitude]) AS points
+        """SELECT province, canton, district, [centre_lat, centre_lon],
+            list(DISTINCT [read_latitude, read_longitude]) AS points
         FROM judged WHERE has_district AND read_latitude BETWEEN 8 AND 11.3 AND read_longitude BETWEEN -86 AND -82.5
         GROUP BY ALL HAVING len(points) >= 3""",
     )
@@ -130,14 +142,20 @@ def test_fitted_centres(spark, folder):
     for *place, centre, points in districts:
         fit, points = fits[tuple(place)], np.array(points) * km
         assert fit.points == len(points)
-        assert fit.fitted_mean_km == pytest.approx(np.linalg.norm(points - km * [fit.fit_lat, fit.fit_lon], axis=1).mean())
+        assert fit.fitted_mean_km == pytest.approx(
+            np.linalg.norm(points - km * [fit.fit_lat, fit.fit_lon], axis=1).mean()
+        )
         assert fit.fitted_mean_km <= 1.001 * least_mean_distance(points)
         declared = None if None in centre else pytest.approx(np.linalg.norm(points - km * centre, axis=1).mean())
         assert fit.declared_mean_km == declared
 
 
 def test_weighted_sample_is_exact_and_ignores_layout(spark, folder):
-    pool = ask(folder, "SELECT snapshot, appraisal_id, appraiser_id FROM judged ANTI JOIN known_defects USING (snapshot, appraisal_id) WHERE id_rows = 1")
+    pool = ask(
+        folder,
+        """SELECT snapshot, appraisal_id, appraiser_id
+        FROM judged ANTI JOIN known_defects USING (snapshot, appraisal_id) WHERE id_rows = 1""",
+    )
     sample = evaluation.weighted_sample(spark, folder).collect()
     assert len(set(sample)) == len(sample) and {row[:3] for row in sample} <= set(pool)
     sizes = Counter(row[0] for row in pool)
@@ -149,7 +167,9 @@ def test_weighted_sample_is_exact_and_ignores_layout(spark, folder):
 
 
 def test_weights_act_as_in_drawing_one_by_one(spark):
-    pool = spark.range(40_000).selectExpr("'2026-03' AS snapshot", "string(id) AS appraisal_id", "if(id % 2 = 0, 'heavy', NULL) AS appraiser_id")
+    pool = spark.range(40_000).selectExpr(
+        "'2026-03' AS snapshot", "string(id) AS appraisal_id", "if(id % 2 = 0, 'heavy', NULL) AS appraiser_id"
+    )
     heavy, light = 20_000.0, 20_000.0
     for _ in range(10_000):
         chance = 3 * heavy / (3 * heavy + light)
@@ -161,7 +181,8 @@ def test_weights_act_as_in_drawing_one_by_one(spark):
 def test_quotas_are_filled_in_order_from_eligible_rows(spark, folder):
     pool = ask(
         folder,
-        "SELECT snapshot, appraisal_id, unit_min IS NOT NULL, coalesce(building IN ('REQUIRED', 'FORBIDDEN'), false) FROM judged WHERE id_rows = 1",
+        """SELECT snapshot, appraisal_id, unit_min IS NOT NULL, coalesce(building IN ('REQUIRED', 'FORBIDDEN'), false)
+        FROM judged WHERE id_rows = 1""",
     )
     assigned = evaluation.assign_quotas(spark, folder).collect()
     assert_same_rows([row[:4] for row in assigned], pool)
@@ -175,7 +196,7 @@ def test_quotas_are_filled_in_order_from_eligible_rows(spark, folder):
             free = [row for row in free if row.label != label or row not in eligible]
         assert {row.label for row in free} == {"R08"}
     reordered = selection.testable_pool(Portfolio.read(spark, folder)).repartition(3)
-    assert_same_rows(selection.assign_quotas(reordered).drop("place").collect(), assigned)
+    assert_same_rows(selection.assign_quotas(reordered).collect(), assigned)
 
 
 def test_quotas_round_halves_to_even_and_keep_pairs_whole():
@@ -203,7 +224,9 @@ def test_the_round_trip_exposes_a_broken_rule(spark, sample_dir, tmp_path, monke
 def test_land_values_beat_the_median_of_their_type(spark, sample_dir):
     rows = models.land_value_model(spark, sample_dir).toPandas()
     price = np.log(rows.land_unit_value.astype(float))
-    baseline = (price - price.groupby([rows.currency, rows.property_type.fillna("")]).transform("median")).abs().median()
+    baseline = (
+        price - price.groupby([rows.currency, rows.property_type.fillna("")]).transform("median")
+    ).abs().median()
     assert np.log(rows.value_ratio).abs().median() <= 0.45 * baseline
 
 
@@ -212,12 +235,16 @@ def test_no_appraisal_vouches_for_its_own_price(spark, hostile_dir):
     before = {row.appraisal_id: row.expected_value for row in land_value.expected_land_values(portfolio).collect()}
     wanted = ask(
         hostile_dir,
-        "SELECT appraisal_id FROM judged WHERE snapshot = '2026-04' AND id_rows = 1 AND currency IN ('CRC', 'USD') AND read_land_unit_value > 0",
+        """SELECT appraisal_id FROM judged
+        WHERE snapshot = '2026-04' AND id_rows = 1 AND currency IN ('CRC', 'USD') AND read_land_unit_value > 0""",
     )
     assert set(before) == {key for (key,) in wanted} and all(0 < value < math.inf for value in before.values())
     chosen = max(key for key in before if key.startswith("AV-"))
-    repriced = derive(portfolio.appraisals, land_unit_value=f"if(appraisal_id = '{chosen}', '9999999', land_unit_value)")
-    after = {row.appraisal_id: row.expected_value for row in land_value.expected_land_values(portfolio.replacing(appraisals=repriced)).collect()}
+    repriced = derive(
+        portfolio.appraisals, land_unit_value=f"if(appraisal_id = '{chosen}', '9999999', land_unit_value)"
+    )
+    rescored = land_value.expected_land_values(portfolio.replacing(appraisals=repriced))
+    after = {row.appraisal_id: row.expected_value for row in rescored.collect()}
     assert after[chosen] == pytest.approx(before[chosen], rel=1e-9) and after != pytest.approx(before, rel=1e-3)
 
 
@@ -226,13 +253,15 @@ def test_defect_risk_beats_the_base_rate_without_seeing_the_latest_labels(spark,
     latest = portfolio.snapshots[-1]
     cases = ask(
         sample_dir,
-        """SELECT snapshot, appraisal_id, parcel_id, [snapshot, appraisal_id, parcel_id] IN (SELECT [snapshot, appraisal_id, parcel_id] FROM known_defects)
-        IS TRUE FROM judged GROUP BY ALL""",
+        """SELECT snapshot, appraisal_id, parcel_id, [snapshot, appraisal_id, parcel_id]
+            IN (SELECT [snapshot, appraisal_id, parcel_id] FROM known_defects) IS TRUE
+        FROM judged GROUP BY ALL""",
     )
     scored = models.defect_risk_model(spark, sample_dir).collect()
     assert {row[:2] for row in scored} == {case[1:3] for case in cases if case[0] == latest}
     base_rate = np.mean([case[3] for case in cases if case[0] != latest])
-    assert np.mean([(row.risk - row.logged) ** 2 for row in scored]) <= 0.7 * np.mean([(base_rate - row.logged) ** 2 for row in scored])
+    base_error = np.mean([(base_rate - row.logged) ** 2 for row in scored])
+    assert np.mean([(row.risk - row.logged) ** 2 for row in scored]) <= 0.7 * base_error
 
     blind = portfolio.replacing(known_defects=portfolio.table("known_defects").where(f"snapshot != '{latest}'"))
     risks = {row[:2]: row.risk for row in defects.defect_risk(Validator(blind)).collect()}
@@ -245,12 +274,17 @@ def test_persistence_ranks_stubborn_cases_higher(spark, sample_dir):
         expected = connection.sql(
             plain_sql.standalone(
                 """-- uses: collateral
-                WITH ids AS (SELECT snapshot, snapshot_key, appraisal_id, bool_or(flagged) AS flagged FROM collateral WHERE NOT no_appraisal_id GROUP BY ALL)
+                WITH ids AS (
+                    SELECT snapshot, snapshot_key, appraisal_id, bool_or(flagged) AS flagged
+                    FROM collateral WHERE NOT no_appraisal_id GROUP BY ALL
+                )
                 SELECT a.snapshot, a.appraisal_id, b.flagged FROM ids a
                 LEFT JOIN ids b ON b.appraisal_id = a.appraisal_id AND b.snapshot_key = a.snapshot_key + 1
                 WHERE a.flagged AND a.snapshot_key >= (SELECT max(snapshot_key) - 1 FROM ids)"""
             )
         ).fetchall()
     assert_same_rows([row[:3] for row in rows], expected)
-    stayed, mended = (np.array([row.persist_chance for row in rows if row.persisted is outcome]) for outcome in (True, False))
+    stayed, mended = (
+        np.array([row.persist_chance for row in rows if row.persisted is outcome]) for outcome in (True, False)
+    )
     assert np.mean(np.sign(stayed[:, None] - mended)) / 2 + 0.5 >= 0.62

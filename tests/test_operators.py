@@ -13,7 +13,7 @@ from pledgelens.operators.components import connected_components, edges_through
 from pledgelens.operators.geometric_median import geometric_medians
 from pledgelens.operators.lookups import Lookup
 from pledgelens.operators.reshape import constant_rows
-from pledgelens.operators.sampling import in_draw_order
+from pledgelens.operators.sampling import draw_cuts, in_draw_order
 from pledgelens.operators.skew import salted_join, with_group_size
 from tests.comparing import assert_same_rows
 
@@ -91,6 +91,16 @@ def test_draw_order_equals_a_sort_by_draw(spark):
     assert_same_rows(tenth.collect(), [(key, n) for key, n in expected if n <= 2000])
 
 
+def test_draw_cuts_take_exactly_the_first_rows_even_among_equal_draws(spark):
+    rows = spark.range(300).selectExpr("if(id < 200, 'large', 'small') AS pool", "id", "id % 7 / 6D AS draw")
+    cuts = [{"large": 0, "small": 1}, {"large": 57, "small": 100}, {"large": 199, "small": 101}]
+    in_order = sorted(rows.collect(), key=lambda row: (row.draw, row.id))
+    for counts, condition in zip(cuts, draw_cuts(rows, "pool", "id", "draw", cuts), strict=True):
+        for pool, count in counts.items():
+            first = [row for row in in_order if row.pool == pool][:count]
+            assert_same_rows(rows.where(f"pool = '{pool}' AND {condition}").collect(), first)
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark, at_scale):
     chance = random.Random(3)
     chain = chance.sample(range(300), 300)
@@ -133,7 +143,9 @@ def test_geometric_medians_of_awkward_shapes(spark):
     ]
     rows = [(shape, float(x), float(y)) for shape, points in enumerate(shapes) for x, y in points]
     points = constant_rows(spark, {"shape": "INT", "x": "DOUBLE", "y": "DOUBLE"}, rows)
-    fits = geometric_medians(points, Lookup.checked("shapes", points.select("shape").distinct(), ["shape"]), 1e-3).collect()
+    fits = geometric_medians(
+        points, Lookup.checked("shapes", points.select("shape").distinct(), ["shape"]), 1e-3
+    ).collect()
     assert sorted(fit.shape for fit in fits) == list(range(len(shapes)))
     for fit in fits:
         assert fit.mean_distance == pytest.approx(np.linalg.norm(shapes[fit.shape] - [fit.x, fit.y], axis=1).mean())

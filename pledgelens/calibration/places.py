@@ -78,7 +78,8 @@ def fitted_centres(portfolio: Portfolio) -> DataFrame:
     """Each district's declared centre beside the geometric median of its points, which strays barely move."""
     districts = Dimensions(portfolio).districts
     written = portfolio.appraisals.selectExpr(*PLACE, "latitude", "longitude").distinct()
-    located = districts.attach(with_typed(written, "latitude", "longitude"), "geography_key", "centre_lat", "centre_lon")
+    typed = with_typed(written, "latitude", "longitude")
+    located = districts.attach(typed, "geography_key", "centre_lat", "centre_lon")
     usable = f"geography_key IS NOT NULL AND {in_country('typed_latitude', 'typed_longitude', portfolio.policy)}"
     east, north = literal(KM_PER_LONGITUDE), literal(KM_PER_LATITUDE)
     points = spooled(

@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pledgelens.plans.close import STAGES, close_month
 from pledgelens.plans.standing_facts import StandingFacts
 from pledgelens.plans.workspace import Workspace
 from pledgelens.portfolio import Portfolio
+from pledgelens.reporting.drill import MEASURES, drill_across
 from pledgelens.reports import available_reports
 from pledgelens.session import get_session
 from pledgelens.sources.scratch import checkpointed
@@ -22,6 +24,7 @@ from pledgelens.sources.store import Store
 from pledgelens.streaming import duplicates, exposure, incidents, register
 from pledgelens.streaming.batches import arriving
 from pledgelens.validation.validator import Validator
+from pledgelens.warehouse.views import Star
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +42,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _close(spark: SparkSession, options: argparse.Namespace) -> bool:
-    report = close_month(Portfolio.read(spark, options.input), Workspace(spark, options.output), options.stage or STAGES)
+    portfolio, workspace = Portfolio.read(spark, options.input), Workspace(spark, options.output)
+    report = close_month(portfolio, workspace, options.stage or STAGES)
     _show(report)
     return report.where("outcome != 'OK'").isEmpty()
 
@@ -51,6 +55,16 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _slice(spark: SparkSession, options: argparse.Namespace) -> bool:
+    where = defaultdict(list)
+    for attribute, _, value in (choice.partition("=") for choice in options.where):
+        where[attribute].append(value)
+    star = Star(Workspace(spark, options.input).release().read)
+    answer = drill_across(star.facts(), options.measure, options.by, where)
+    _deliver(answer.orderBy(*options.by) if options.by else answer, options.output)
+    return True
+
+
 def _load_months(spark: SparkSession, options: argparse.Namespace) -> bool:
     portfolio, standing = Portfolio.read(spark, options.input), StandingFacts(Store(spark, options.output))
     accepted = [standing.load(portfolio, snapshot) for snapshot in options.snapshot or portfolio.snapshots]
@@ -65,10 +79,10 @@ def _merge_history(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
-def _drill(spark: SparkSession, options: argparse.Namespace) -> bool:
+def _test_rules(spark: SparkSession, options: argparse.Namespace) -> bool:
     portfolio = Portfolio.read(spark, options.input)
-    drill = injection.plant_defects(portfolio, Store(spark, options.output), seed=options.seed)
-    scores = checkpointed(injection.round_trip(portfolio, drill))
+    damaged = injection.plant_defects(portfolio, Store(spark, options.output), seed=options.seed)
+    scores = checkpointed(injection.round_trip(portfolio, damaged))
     _show(scores.orderBy("snapshot", "rule_id"))
     return scores.where("NOT passed").isEmpty()
 
@@ -92,14 +106,17 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> bool:
-    result = available_reports()[options.name](spark, options.input)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(available_reports()[options.name](spark, options.input), options.output)
     return True
 
 
+def _deliver(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
@@ -111,23 +128,28 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, summary: str, source: str = "the input tables") -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.add_argument("--input", required=True, help=f"the folder with {source}")
-        added.add_argument("--output", required=run is not _report, help="the folder for the results")
+        added.add_argument("--output", required=run not in (_report, _slice), help="the folder for the results")
         added.set_defaults(run=run)
         return added
 
-    close = command("close", _close, "Run the month: check lookups, validate, score, build the warehouse, write the memo.")
+    close = command("close", _close, "Check lookups, validate, score, build the warehouse and prepare the memo.")
     close.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; may be repeated")
 
     export = command("export", _export, "Export the published warehouse as ordered CSV.", "the outputs of close")
     export.add_argument("--table", action="append", help="export only this table; may be repeated")
 
+    measure = command("slice", _slice, "Answer a dashboard selection from the warehouse.", "the outputs of close")
+    measure.add_argument("measure", nargs="+", choices=MEASURES, metavar="measure", help="%(choices)s")
+    measure.add_argument("--by", action="append", default=[], help="an attribute to group by; may be repeated")
+    measure.add_argument("--where", action="append", default=[], metavar="ATTRIBUTE=VALUE", help="may be repeated")
+
     load = command("load-months", _load_months, "Add months to the standing facts, or replace them.")
     load.add_argument("--snapshot", action="append", help="load only this month, as YYYY-MM; may be repeated")
 
     command("merge-history", _merge_history, "Merge the snapshots that are not yet in the version history.")
 
-    drill = command("drill", _drill, "Plant defects in a copy of the clean rows, and check that the rules find them.")
-    drill.add_argument("--seed", type=int, default=SEED)
+    test = command("test-rules", _test_rules, "Plant defects in a copy of the clean rows; the rules must find them.")
+    test.add_argument("--seed", type=int, default=SEED)
 
     stream = command("stream", _stream, "Keep a result current while files arrive.", "the lookups")
     stream.add_argument("job", choices=["incidents", "duplicates", "register", "exposure"])

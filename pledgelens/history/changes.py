@@ -13,7 +13,7 @@ from pledgelens.functions.numeric import total
 from pledgelens.functions.sql import derive, literal, mapped, only_if, project, summarise
 from pledgelens.functions.text import is_absent, names_where
 from pledgelens.operators.reshape import expanded, unpivoted
-from pledgelens.policy import LEVELS, PASS
+from pledgelens.policy import FAIL, LEVELS, PASS
 from pledgelens.schemas import APPRAISAL_FIELDS
 from pledgelens.validation.peers import HAS_ID
 from pledgelens.validation.validator import Validator, failed
@@ -63,10 +63,8 @@ def defect_spells(validator: Validator) -> DataFrame:
     """Each unbroken run of snapshots in which an id fails a rule, and how it ended."""
     snapshots = validator.portfolio.snapshots
     fails, passes = 2, 1
-    worst = {
-        rule.column: f"max(CASE WHEN {failed(rule)} THEN {fails} WHEN {rule.column} = '{PASS}' THEN {passes} ELSE 0 END)"
-        for rule in validator.active
-    }
+    ranks = {FAIL: fails, PASS: passes}
+    worst = {rule.column: f"max({mapped(rule.column, ranks, 0)})" for rule in validator.active}
     months = id_months(validator.validate(), snapshots, row_count="count(*)", **worst)
     months = project(months, "*", **{f"{column}_next": month_after(column) for column in worst})
     endings = {
@@ -106,7 +104,8 @@ def new_failure_causes(validator: Validator) -> DataFrame:
         fingerprint="max(fingerprint)",
         **{rule.column: f"max({failed(rule)})" for rule in validator.active},
     )
-    months = project(months, "*", **{f"{name}_before": month_before(name) for name in ("flagged", "shared", "fingerprint")})
+    compared = ("flagged", "shared", "fingerprint")
+    months = project(months, "*", **{f"{name}_before": month_before(name) for name in compared})
     return project(
         months.where("ordinal > 1 AND flagged AND NOT flagged_before <=> true"),
         "snapshot",

@@ -28,7 +28,8 @@ def defect_risk(validator: Validator) -> DataFrame:
     cases = checkpointed(derive(cases.where("flagged IS NOT NULL"), **gaps))
     is_latest = is_one_of("snapshot", portfolio.snapshots[-1:])
     numbers = [name for name in (*evidence, *gaps) if name != "appraiser"]
-    scored = with_probability(cases.where(is_latest), cases.where(f"NOT {is_latest}"), "logged", ["appraiser"], numbers, "risk")
+    training = cases.where(f"NOT {is_latest}")
+    scored = with_probability(cases.where(is_latest), training, "logged", ["appraiser"], numbers, "risk")
     return scored.select("appraisal_id", "parcel_id", "flagged", "logged", "risk")
 
 

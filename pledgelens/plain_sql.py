@@ -18,6 +18,7 @@ FREE_TEXT = {
     "verify_lookups": ("check_name",),
     "build_warehouse": ("check_name",),
     "memo_figures": ("headline",),
+    "strategy_uplift": ("headline",),
 }
 
 _USES = "-- uses:"

@@ -21,7 +21,13 @@ STAGES = {
     "memo_figures": stages.memo_figures,
 }
 
-_REPORT = {"stage_no": "INT", "stage_name": "STRING", "result_rows": "BIGINT", "problems": "BIGINT", "outcome": "STRING"}
+_REPORT = {
+    "stage_no": "INT",
+    "stage_name": "STRING",
+    "result_rows": "BIGINT",
+    "problems": "BIGINT",
+    "outcome": "STRING",
+}
 
 
 def close_month(portfolio: Portfolio, workspace: Workspace, only: Iterable[str] = STAGES) -> DataFrame:

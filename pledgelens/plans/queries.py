@@ -11,6 +11,7 @@ from pledgelens.portfolio import Portfolio
 from pledgelens.sources import sorted_csv
 from pledgelens.sources.scratch import checkpointed, scratch_path
 from pledgelens.sources.store import Store
+from pledgelens.warehouse import reconcile
 from pledgelens.warehouse.dimensions import FACT_KEYS
 from pledgelens.warehouse.queries import fact_collateral
 
@@ -37,6 +38,11 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return close.rebuild(*_trial(spark, data_dir)).table
 
 
+def control_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, and say in one row whether it reconciles."""
+    return reconcile.control_status(build_warehouse(spark, data_dir))
+
+
 def memo_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive memo's key figures, from the marts of a fresh build, and whether they may be released."""
     portfolio, workspace = _trial(spark, data_dir)
@@ -53,7 +59,8 @@ def export_sorted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the main fact as ordered CSV, and return each record's position and keys as read back."""
     store = Store(spark, scratch_path(spark, "export"))
     sorted_csv.export_sorted(checkpointed(fact_collateral(spark, data_dir)), store, "fact_collateral")
-    return sorted_csv.read_export(store, "fact_collateral", *FACT_KEYS, "appraisal_id", "parcel_id", "currency", "balance")
+    shown = (*FACT_KEYS, "appraisal_id", "parcel_id", "currency", "balance")
+    return sorted_csv.read_export(store, "fact_collateral", *shown)
 
 
 def _trial(spark: SparkSession, data_dir: str) -> tuple[Portfolio, Workspace]:

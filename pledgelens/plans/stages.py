@@ -1,7 +1,6 @@
 """The five stages of a month. Each can run alone, reads what earlier ones stored, and is safe to run again."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,15 +11,13 @@ from pledgelens.plans.workspace import Workspace
 from pledgelens.portfolio import Portfolio
 from pledgelens.quality import lookup_checks
 from pledgelens.reporting import findings, measures
-from pledgelens.schemas import ROW_KEY
 from pledgelens.session import concurrently
 from pledgelens.sources.scratch import checkpointed
 from pledgelens.sources.store import BUILT, Version
 from pledgelens.validation import control
 from pledgelens.validation.validator import Validator
-from pledgelens.warehouse import dimensions, facts, loans, marts, priorities
-from pledgelens.warehouse.reconcile import reconcile
-from pledgelens.warehouse.views import Star
+from pledgelens.warehouse.build import store_warehouse
+from pledgelens.warehouse.facts import INCIDENT_CONTEXT
 
 _BY_SNAPSHOT = ["snapshot"]
 
@@ -51,7 +48,8 @@ class StageResult:
 def verify_lookups(portfolio: Portfolio, workspace: Workspace) -> StageResult:
     """Check the hand-edited lookups, and store ``checks``, ``offenders`` and ``sizes``. Warnings are no problem."""
     draft = workspace.lookups.draft()
-    draft.write_all({"offenders": lookup_checks.offending_keys(portfolio), "sizes": lookup_checks.lookup_sizes(portfolio)})
+    offenders, sizes = lookup_checks.offending_keys(portfolio), lookup_checks.lookup_sizes(portfolio)
+    draft.write_all({"offenders": offenders, "sizes": sizes})
     draft.write("checks", lookup_checks.verdicts(portfolio, draft.read("offenders")))
     workspace.lookups.commit(draft)
 
@@ -70,15 +68,17 @@ def validate_snapshots(portfolio: Portfolio, workspace: Workspace) -> StageResul
     extra = (*_FACT_INPUTS, *validator.evidence_columns)
     draft.write("validated", validator.table(validator.validate(evidence=True), *extra), partition_by=_BY_SNAPSHOT)
     validated = draft.read("validated")
-    draft.write("incidents", validator.incidents(validated, facts.INCIDENT_CONTEXT), partition_by=_BY_SNAPSHOT)
+    draft.write("incidents", validator.incidents(validated, INCIDENT_CONTEXT), partition_by=_BY_SNAPSHOT)
     draft.write("control", control.control_figures(portfolio.appraisals, validated, draft.read("incidents")))
 
     figures = sorted(draft.read("control").collect())
-    unbalanced = [f"{row.snapshot}: {row.received} received, {row.processed} processed" for row in figures if not row.balanced]
+    unbalanced = tuple(
+        f"{row.snapshot}: {row.received} received, {row.processed} processed" for row in figures if not row.balanced
+    )
     if not unbalanced:
         draft.notes["snapshots"] = [row.snapshot for row in figures]
         workspace.validation.commit(draft)
-    return StageResult(validated.drop(*extra), sum(row.processed for row in figures), len(unbalanced), tuple(unbalanced))
+    return StageResult(validated.drop(*extra), sum(row.processed for row in figures), len(unbalanced), unbalanced)
 
 
 def score_validator(portfolio: Portfolio, workspace: Workspace) -> StageResult:
@@ -97,12 +97,16 @@ def score_validator(portfolio: Portfolio, workspace: Workspace) -> StageResult:
     workspace.scores.commit(draft)
 
     totals = summarise(
-        draft.read("scores"), [], rows="count(*)", missed="coalesce(sum(missed), 0)", extra="coalesce(sum(unexpected), 0)"
+        draft.read("scores"),
+        [],
+        rows="count(*)",
+        missed="coalesce(sum(missed), 0)",
+        unexpected="coalesce(sum(unexpected), 0)",
     )
     (rows, missed, unexpected), incoherent = concurrently(
         portfolio.spark, [totals.first, draft.read("coherence").where("NOT coherent").collect]
     )
-    complaints = [f"{missed} known defects missed, {unexpected} incidents not in the log"] if missed + unexpected else []
+    complaints = [f"{missed} known defects missed, {unexpected} incidents not logged"] if missed + unexpected else []
     complaints += [f"the statuses and incidents of {row.rule_id} disagree" for row in incoherent]
     return StageResult(draft.read("scores"), rows, missed + unexpected + len(incoherent), tuple(complaints))
 
@@ -116,16 +120,14 @@ def build_warehouse(portfolio: Portfolio, workspace: Workspace, run: object = No
     portfolio = portfolio.replacing(appraisals=validation.read("validated"), snapshots=validation.notes["snapshots"])
     draft = workspace.warehouse.draft()
     draft.notes.update(run=run, snapshots=portfolio.snapshots, monthly_capacity=portfolio.monthly_capacity)
-    _store_star(portfolio, validation, draft)
-    _store_marts(portfolio, draft)
-    active_rules = len(portfolio.catalog.active)
-    draft.write("control", reconcile(validation.read, draft.read, portfolio.loans, portfolio.snapshots, active_rules))
+    store_warehouse(portfolio, validation, draft)
     workspace.warehouse.commit(draft, BUILT)
 
     checks, failures = _checks_of(draft)
     if not failures:
         workspace.warehouse.commit(draft)
-    return StageResult(project(draft.read("control"), "*", published=literal(not failures)), checks, len(failures), failures)
+    verdicts = project(draft.read("control"), "*", published=literal(not failures))
+    return StageResult(verdicts, checks, len(failures), failures)
 
 
 def memo_figures(portfolio: Portfolio, workspace: Workspace) -> StageResult:
@@ -154,41 +156,6 @@ def memo_figures(portfolio: Portfolio, workspace: Workspace) -> StageResult:
     return StageResult(draft.read("figures"), 1, 0)
 
 
-def _store_star(portfolio: Portfolio, validation: Version, draft: Version) -> None:
-    validated = portfolio.appraisals
-    members = dimensions.Dimensions(portfolio)
-    large = {
-        "fact_collateral": facts.fact_collateral(validated, members),
-        "fact_incident": facts.fact_incident(validation.read("incidents"), members),
-    }
-    small = {
-        "fact_rule_coverage": facts.fact_rule_coverage(validated, Validator(portfolio)),
-        "dim_snapshot": dimensions.dim_snapshot(validation.read("control")),
-        "dim_date": dimensions.dim_date(validated),
-        **members.tables(),
-    }
-    draft.write_all({**large, **small}, partition_by=dict.fromkeys(large, _BY_SNAPSHOT))
-
-
-def _store_marts(portfolio: Portfolio, draft: Version) -> None:
-    star, catalog, capacity = Star(draft.read), portfolio.catalog, portfolio.monthly_capacity
-    fact, incidents = draft.read("fact_collateral"), draft.read("fact_incident")
-    is_latest = f"snapshot = {literal(findings.last_two(portfolio.snapshots)[1])}"
-    cases = priorities.cases_of(star.collateral.where(is_latest))
-    builders = {
-        "work_list": partial(priorities.work_list, cases, incidents.where(is_latest), catalog, capacity),
-        "unattributed_loans": partial(loans.unattributed_loans, portfolio.loans, fact.selectExpr(*ROW_KEY)),
-        "exposure_by_reliability": partial(marts.exposure_by_reliability, fact),
-        "snapshot_transitions": partial(marts.snapshot_transitions, fact, portfolio.snapshots),
-        "compare_strategies": partial(priorities.compare_strategies, fact.where(is_latest), capacity),
-        "geo_concentration": partial(marts.geo_concentration, star.collateral),
-        "appraiser_quality": partial(marts.appraiser_quality, star.collateral),
-        "rule_pareto": partial(marts.rule_pareto, incidents, catalog),
-        "rule_coverage": partial(marts.rule_coverage, draft.read("fact_rule_coverage"), catalog),
-    }
-    concurrently(portfolio.spark, [partial(lambda name: draft.write(name, builders[name]()), name) for name in builders])
-
-
 def _checks_of(build: Version) -> tuple[int, tuple[str, ...]]:
     """How many checks a build has, and a line for each one that failed."""
     checks = sorted(build.read("control").collect(), key=lambda row: row.check_no)

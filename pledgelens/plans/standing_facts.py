@@ -52,7 +52,8 @@ class StandingFacts:
         """Per month, the figures of its last load and the rows that readers find in each fact."""
         stored = self.store.latest()
         columns = {"snapshot": "STRING", **dict.fromkeys(["received", *_FAULTS], "BIGINT"), "accepted": "BOOLEAN"}
-        loads = [[snapshot, *map(load.get, list(columns)[1:])] for snapshot, load in stored.notes.get("loads", {}).items()]
+        recorded = stored.notes.get("loads", {})
+        loads = [[snapshot, *map(load.get, list(columns)[1:])] for snapshot, load in recorded.items()]
         parts = [project(constant_rows(self.store.spark, columns, loads), "*", **dict.fromkeys(_STORED.values(), "0L"))]
         for fact, count in _STORED.items():
             if stored.parts(fact):
@@ -83,4 +84,7 @@ def _facts_of(month: Portfolio) -> dict[str, DataFrame]:
     rows = facts.with_ranking_balance(rows, month.ranking_fx_rate)
     rows = checkpointed(rows.selectExpr(*facts.COLLATERAL_COLUMNS, *_NATURAL_KEYS, *validator.evidence_columns))
     incidents = validator.incidents(rows, [*ROW_KEY, *_NATURAL_KEYS, "value_date", "level"])
-    return {"fact_collateral": rows.drop(*validator.evidence_columns), "fact_incident": project(incidents, "*", incidents="1")}
+    return {
+        "fact_collateral": rows.drop(*validator.evidence_columns),
+        "fact_incident": project(incidents, "*", incidents="1"),
+    }

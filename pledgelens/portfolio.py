@@ -99,11 +99,13 @@ class Portfolio:
         """A lookup table, ready to join. Stops if its key repeats."""
         return self._once(name, lambda: Lookup.checked(name, self.table(name), LOOKUP_KEYS[name]))
 
-    def prepare(self, lookups: Iterable[str]) -> None:
-        """Read the catalog and check some lookups side by side, for a job that will need them all."""
-        unchecked = [partial(self.lookup, name) for name in lookups if name not in self._checked]
-        if unchecked:
-            concurrently(self.spark, [lambda: self.catalog, *unchecked])
+    def prepare(self, lookups: Iterable[str], catalog: bool = False) -> None:
+        """Check some lookups, and read the catalog, side by side, for a job that will need them all."""
+        reads = [partial(self.lookup, name) for name in lookups if name not in self._checked]
+        if catalog and "catalog" not in self._checked:
+            reads.append(lambda: self.catalog)
+        if len(reads) > 1:
+            concurrently(self.spark, reads)
 
     @property
     def ranking_fx_rate(self) -> Decimal:
@@ -145,6 +147,7 @@ class Portfolio:
 
         subset = self._derived(load, ())
         subset.snapshots = snapshots
+        subset._extent = lambda: self._extent().narrowed(len(snapshots) / max(len(self.snapshots), 1))
         return subset
 
     def _derived(self, load: Callable[[str], DataFrame], changed: Collection[str]) -> "Portfolio":

@@ -36,6 +36,11 @@ def _amounts(prefix: str, amount: str, where: str = "true") -> dict[str, Measure
     return {name: Measure("collateral", sql) for name, sql in per_currency(prefix, amount, where).items()}
 
 
+def _reliable_share(currency: str) -> Measure:
+    own = f"currency = '{currency}'"
+    return Measure("collateral", fraction(total("balance", f"NOT {FLAGGED} AND {own}"), total("balance", own)))
+
+
 MEASURES = {
     "row_count": Measure("collateral", "count(*)", is_count=True),
     "with_loan": Measure("collateral", "count(balance)", is_count=True),
@@ -48,13 +53,7 @@ MEASURES = {
     **_amounts("collateral", "collateral_value"),
     **_amounts("exposure", "unreliable_exposure"),
     **_amounts("reliable", "balance", f"NOT {FLAGGED}"),
-    **{
-        f"reliable_share_{code.lower()}": Measure(
-            "collateral",
-            fraction(total("balance", f"NOT {FLAGGED} AND currency = '{code}'"), total("balance", f"currency = '{code}'")),
-        )
-        for code in CURRENCIES
-    },
+    **{f"reliable_share_{code.lower()}": _reliable_share(code) for code in CURRENCIES},
     "ranking_equivalent": Measure("collateral", "sum(ranking_balance)"),
     "incidents": Measure("incidents", "count(*)", is_count=True),
     "affected_ids": Measure("incidents", "count(DISTINCT struct(appraisal_id))", is_count=True),

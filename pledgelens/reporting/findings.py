@@ -104,11 +104,11 @@ def coverage_gaps(rule_coverage: DataFrame, snapshot: str | None) -> DataFrame:
     )
 
 
-def pareto_head(rule_pareto: DataFrame, snapshot: str | None, count: int = TOP_RULES) -> DataFrame:
-    """One row with a snapshot's dominant rule, and the share of its first few rules together."""
+def pareto_head(rule_pareto: DataFrame, count: int = TOP_RULES) -> DataFrame:
+    """Each snapshot's dominant rule, and the share of its first few rules together."""
     return summarise(
-        rule_pareto.where(f"snapshot = {literal(snapshot)} AND rule_rank <= {count}"),
-        [],
+        rule_pareto.where(f"rule_rank <= {count}"),
+        ["snapshot"],
         top_rule_id="min_by(rule_id, rule_rank)",
         top_rule_pct="min_by(share_pct, rule_rank)",
         top_three_pct="max(running_pct)",
@@ -139,7 +139,7 @@ def memo_figures(mart: Callable[[str], DataFrame], snapshots: Sequence[str], cap
         [
             control_status(mart("control")),
             strategy_uplift(mart("compare_strategies")),
-            pareto_head(mart("rule_pareto"), latest),
+            pareto_head(mart("rule_pareto").where(f"snapshot = {literal(latest)}")),
             summarise(mart("exposure_by_reliability"), [], **reliable),
             transition_kpis(mart("snapshot_transitions")).select("persistence"),
             backlog_kpis(mart("work_list"), capacity).select("scheduled"),

@@ -9,7 +9,7 @@ from pledgelens.sources.scratch import checkpointed
 from pledgelens.validation.peers import HAS_ID
 from pledgelens.validation.validator import Validator
 from pledgelens.warehouse import facts, marts, priorities, views
-from pledgelens.warehouse.queries import live_cases, live_rule_coverage
+from pledgelens.warehouse.queries import compare_strategies, live_failing_rows, live_rule_coverage, rule_pareto
 
 
 def drill_across(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,8 @@ def drill_across(spark: SparkSession, data_dir: str) -> DataFrame:
     validator = Validator(Portfolio.read(spark, data_dir))
     attributes = ["snapshot", "zone_name", "building"]
     statuses = [rule.column for rule in validator.active]
-    rows = checkpointed(views.graded(validator.portfolio).selectExpr(*attributes, "currency", "collateral_value", *statuses))
+    graded = views.graded(validator.portfolio)
+    rows = checkpointed(graded.selectExpr(*attributes, "currency", "collateral_value", *statuses))
     severity = validator.catalog.attributes("severity")
     return drill.drill_across(
         {
@@ -111,11 +112,20 @@ def appraiser_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def work_list_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten scheduled cases, and how this month's schedule is made up."""
-    portfolio = Portfolio.read(spark, data_dir)
-    capacity = portfolio.monthly_capacity
-    cases, incidents = live_cases(portfolio)
-    head = priorities.work_list(cases, incidents, portfolio.catalog, capacity, first=findings.FIRST_CASES)
-    return findings.work_list_head(head, measures.backlog_kpis(cases, capacity))
+    validator = Validator(Portfolio.read(spark, data_dir).latest())
+    failing = live_failing_rows(validator)
+    head = priorities.work_list(failing, validator, first=findings.FIRST_CASES)
+    return findings.work_list_head(head, measures.backlog_kpis(failing, validator.portfolio.monthly_capacity))
+
+
+def pareto_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each snapshot's dominant rule, and the share of its incidents that three rules account for."""
+    return findings.pareto_head(rule_pareto(spark, data_dir))
+
+
+def strategy_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most that any order of work gains over taking the oldest appraisals first."""
+    return findings.strategy_uplift(compare_strategies(spark, data_dir))
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ("validation", "quality", "warehouse", "reporting", "history", "calibration", "evaluation", "models", "plans")
+PACKAGES = (
+    "validation",
+    "quality",
+    "warehouse",
+    "reporting",
+    "history",
+    "calibration",
+    "evaluation",
+    "models",
+    "plans",
+)
 
 
 def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

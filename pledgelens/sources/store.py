@@ -51,8 +51,8 @@ class Version:
         """Add or replace one part of a table. Readers see nothing of it before the commit."""
         rows.write.parquet(self.reserve(name, rows.schema, part, bool(partition_by)), partitionBy=list(partition_by))
 
-    def write_all(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] = {}) -> None:
-        """Write independent tables side by side."""
+    def write_all(self, tables: Mapping[str, DataFrame], **partition_by: Sequence[str]) -> None:
+        """Write independent tables side by side. Keywords give the partition columns of some of them."""
         writes = [partial(self.write, name, rows, WHOLE, partition_by.get(name, ())) for name, rows in tables.items()]
         concurrently(self.store.spark, writes)
 

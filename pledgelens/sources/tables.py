@@ -21,6 +21,10 @@ class Extent:
     size: float = math.inf
     splits: float = math.inf
 
+    def narrowed(self, share: float) -> "Extent":
+        """For a share of the snapshots. Each tends to lie in splits of its own, but may hold any share of the bytes."""
+        return Extent(self.size, self.splits * share if share else 0)
+
 
 class InputFolder:
     """Reads ``<name>.parquet`` or ``<name>.csv`` with its declared schema; appraisals may come as deliveries."""

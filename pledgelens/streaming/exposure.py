@@ -47,7 +47,8 @@ def track_exposure(
             affected = earlier.where(is_one_of("snapshot", snapshots))
             if not validator.peer_rules:
                 affected = null_safe_join(affected, arrived.selectExpr(*ID_KEY), ID_KEY, "left_semi")
-            withdrawn = derive(_totals(affected, validator), row_count="-row_count", with_loan="-with_loan", balance="-balance")
+            before = _totals(affected, validator)
+            withdrawn = derive(before, row_count="-row_count", with_loan="-with_loan", balance="-balance")
             changes = [draft.read("totals"), withdrawn, _totals(stacked([affected, arrived]), validator)]
         else:
             changes = [_totals(arrived, validator)]

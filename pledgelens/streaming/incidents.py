@@ -8,7 +8,9 @@ from pledgelens.streaming.batches import start
 from pledgelens.validation.validator import INCIDENT_COLUMNS, Validator
 
 
-def report_incidents(appraisals: DataFrame, validator: Validator, root: str, every: str | None = None) -> StreamingQuery:
+def report_incidents(
+    appraisals: DataFrame, validator: Validator, root: str, every: str | None = None
+) -> StreamingQuery:
     """Append each arriving row's incidents below ``root``. A row is judged against its own snapshot's close.
 
     The job keeps no state, and the file sink's own log makes each batch count exactly once.

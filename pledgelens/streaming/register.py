@@ -38,7 +38,9 @@ def maintain_register(appraisals: DataFrame, store: Store, every: str | None = N
 
     def apply(batch: DataFrame, draft: Version) -> None:
         typed = staged(batch.where(HAS_ID), {name: APPRAISAL_TYPES[name] for name in ("value_date", "total_value")})
-        entries = project(typed, "appraisal_id", *_STATE, first_snapshot="snapshot", last_snapshot="snapshot", rows_in_last="1L")
+        entries = project(
+            typed, "appraisal_id", *_STATE, first_snapshot="snapshot", last_snapshot="snapshot", rows_in_last="1L"
+        )
         set_aside = partial(draft.write, "set_aside", batch.where(f"NOT ({HAS_ID})"), batch_part(draft))
         concurrently(store.spark, [partial(_REGISTER.upsert, draft, entries), set_aside])
 

@@ -45,10 +45,16 @@ def coherence(validator: Validator, validated: DataFrame, incidents: DataFrame)
             incidents, [], **{f"{rule.column}_listed": f"count_if(rule_id = {literal(rule.rule_id)})" for rule in rules}
         )
         figures = [
-            [literal(rule.rule_id), *(f"{rule.column}_{kind}" for kind in ("failed", "listed", "skipped")), "wrong_levels"]
+            {
+                "rule_id": literal(rule.rule_id),
+                "failed_cells": f"{rule.column}_failed",
+                "incident_rows": f"{rule.column}_listed",
+                "not_applicable": f"{rule.column}_skipped",
+                "wrong_levels": "wrong_levels",
+            }
             for rule in rules
         ]
-        counts = expanded(side_by_side([cells, listed]), [], [dict(zip(_COHERENCE, row)) for row in figures])
+        counts = expanded(side_by_side([cells, listed]), [], figures)
     else:
         counts = constant_rows(validated.sparkSession, _COHERENCE, [])
     return project(counts, "*", coherent="failed_cells = incident_rows AND wrong_levels = 0")

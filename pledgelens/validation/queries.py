@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgelens.functions.sql import project
 from pledgelens.portfolio import Portfolio
 from pledgelens.schemas import APPRAISAL_TYPES, ROW_KEY
-from pledgelens.sources.scratch import checkpointed
+from pledgelens.sources.scratch import spooled
 from pledgelens.validation import control, peers
 from pledgelens.validation.rules import standard_rules
 from pledgelens.validation.staging import enriched, staged
@@ -100,15 +100,13 @@ def rule_results_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, proof that validation neither lost nor added rows."""
     validator = Validator(Portfolio.read(spark, data_dir))
-    verdicts = _verdicts(validator)
-    return control.control_figures(validator.portfolio.appraisals, verdicts, validator.failures(verdicts, ["snapshot"]))
+    return control.control_figures(validator.portfolio.appraisals, *_verdicts_and_incidents(validator))
 
 
 def validator_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per active rule, whether statuses, counters, levels and incidents agree with each other."""
     validator = Validator(Portfolio.read(spark, data_dir))
-    verdicts = _verdicts(validator)
-    return control.coherence(validator, verdicts, validator.failures(verdicts, ["snapshot"]))
+    return control.coherence(validator, *_verdicts_and_incidents(validator))
 
 
 def _outcomes(spark: SparkSession, data_dir: str, rule_id: str, **shown: str) -> DataFrame:
@@ -120,6 +118,8 @@ def _typed(*names: str) -> dict[str, str]:
     return {name: f"typed_{name}" for name in names}
 
 
-def _verdicts(validator: Validator) -> DataFrame:
+def _verdicts_and_incidents(validator: Validator) -> tuple[DataFrame, DataFrame]:
+    """The validator's two outputs, from one run of the rules, with just the columns that get counted."""
     statuses = [rule.column for rule in validator.active]
-    return checkpointed(validator.validate().selectExpr("snapshot", "n_block", "n_review", "level", *statuses))
+    verdicts = spooled(validator.validate().selectExpr("snapshot", "n_block", "n_review", "level", *statuses))
+    return verdicts, validator.failures(verdicts, ["snapshot"])

@@ -38,6 +38,7 @@ def enriched(rows: DataFrame, portfolio: Portfolio, lookups: Collection[str] = E
 
     ``known_district`` and ``known_type`` are true on a match and null on a miss.
     """
+    portfolio.prepare(lookups)
     if "districts" in lookups or "value_bands" in lookups:
         districts = portfolio.lookup("districts")
         rows = districts.attach(rows, "zone_name", "centre_lat", "centre_lon", "radius_km", known_district="true")

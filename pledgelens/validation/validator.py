@@ -46,7 +46,7 @@ class Validator:
 
     def __init__(self, portfolio: Portfolio, rules: Mapping[str, Rule] | None = None, catalog: Catalog | None = None):
         self.portfolio = portfolio
-        portfolio.prepare(ENRICHING_LOOKUPS)
+        portfolio.prepare(ENRICHING_LOOKUPS, catalog=True)
         self.catalog = catalog or portfolio.catalog
         self.rules = standard_rules(portfolio.policy) if rules is None else rules
         unimplemented = [entry.rule_id for entry in self.catalog.active if entry.rule_id not in self.rules]

@@ -125,7 +125,8 @@ class Dimensions:
     def _numbered(self, name: str, key: str) -> Lookup:
         lookup = self.portfolio.lookup(name)
         if lookup.small:
-            members = project(lookup.rows.coalesce(1), "*", **{key: f"row_number() OVER (ORDER BY {', '.join(lookup.keys)})"})
+            number = f"row_number() OVER (ORDER BY {', '.join(lookup.keys)})"
+            members = project(lookup.rows.coalesce(1), "*", **{key: number})
         else:
             members = ranked(lookup.rows, ascending(*lookup.keys), key)
         return lookup.holding(members.selectExpr(f"int({key}) AS {key}", *lookup.rows.columns))

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from pledgelens.catalog import Catalog
 from pledgelens.functions.numeric import percent, rounded_ratio, total
 from pledgelens.functions.sql import literal, only_if, project, summarise
+from pledgelens.functions.text import names_where
 from pledgelens.policy import CURRENCIES
 from pledgelens.validation.peers import HAS_ID
+from pledgelens.validation.rules import Rule
+from pledgelens.validation.validator import failed
 from pledgelens.warehouse.dimensions import NEXT_ACTION
 from pledgelens.warehouse.views import FLAGGED, UNRELIABLE
 
@@ -85,6 +88,29 @@ def rule_pareto(incidents: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def failure_patterns(collateral: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The failing rows and their money by the exact set of rules they fail, per snapshot and currency.
+
+    Each row is in one pattern, so these amounts add up, unlike amounts per rule. ``overcounted_value`` is the
+    collateral that summing per incident would invent.
+    """
+    fails = {rule.rule_id: failed(rule) for rule in rules}
+    patterns = summarise(
+        project(
+            collateral,
+            "*",
+            failed_rules=names_where(fails, ", "),
+            rule_count=" + ".join(f"int({condition})" for condition in fails.values()) or "0",
+        ),
+        ["snapshot", "currency", "failed_rules", "rule_count", "level"],
+        row_count="count(*)",
+        collateral_value=total("collateral_value"),
+        balance=total("balance"),
+        overcounted_value=total("collateral_value * (rule_count - 1)"),
+    )
+    return patterns.where("rule_count > 0")
+
+
 def rule_coverage(fact_rule_coverage: DataFrame, catalog: Catalog) -> DataFrame:
     """The share of each snapshot that every active rule could evaluate."""
     described = project(

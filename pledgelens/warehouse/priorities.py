@@ -7,11 +7,12 @@ from pledgelens.functions.numeric import fraction, percent, rounded_ratio
 from pledgelens.functions.sql import derive, only_if, project, summarise
 from pledgelens.operators.ranking import ascending, descending, first_ranked, ranked, with_running_total
 from pledgelens.operators.reshape import stacked
-from pledgelens.operators.skew import salted_join
-from pledgelens.schemas import ROW_KEY
+from pledgelens.sources.scratch import spooled
+from pledgelens.validation.validator import Validator
+from pledgelens.warehouse.digest import DIGEST_COLUMNS, own_digest, with_shared_digest
 from pledgelens.warehouse.dimensions import LEVEL_KEY, NEXT_ACTION
 from pledgelens.warehouse.marts import per_currency
-from pledgelens.warehouse.views import FLAGGED, UNRELIABLE
+from pledgelens.warehouse.views import FLAGGED, UNRELIABLE, with_appraisers
 
 # What the work list shows of a case. After level and balance these break ties, so reruns give the same list.
 CASE_COLUMNS = (
@@ -24,9 +25,6 @@ CASE_COLUMNS = (
 # rows that still tie on these are interchangeable.
 COVERAGE_COLUMNS = ("appraisal_id", "parcel_id", "level", "currency", "balance", "ranking_balance", "age_days")
 
-# The different expectations of one rule that a line of the work list spells out.
-SPELLED_OUT = 25
-
 _COVERED = {
     "cases": "count(*)",
     "unreliable_cases": f"count_if({UNRELIABLE})",
@@ -35,44 +33,46 @@ _COVERED = {
 }
 
 
-def incident_digest(incidents: DataFrame, catalog: Catalog) -> DataFrame:
-    """One line per failing appraisal: the rules it fails, their owners, and what each expected.
+def failing_rows(exposure: DataFrame, validator: Validator) -> DataFrame:
+    """The rows with any incident, set down once with what the work list needs of them.
 
-    Repeats collapse before the shuffle. The line itself grows with the different expectations that share an
-    id and a parcel, since none of them may be left out.
+    ``exposure`` holds the graded rows of one snapshot, with their evidence and ranking balance.
     """
-    items = project(incidents, *ROW_KEY, "rule_id", "expected", **catalog.attributes("rule_name", "rule_owner"))
-
-    def listed(value: str, separator: str) -> str:
-        return f"array_join(sort_array(collect_set({value})), '{separator}')"
-
-    return summarise(
-        items,
-        ROW_KEY,
-        failed_rules=listed("rule_id", ", "),
-        owners=only_if("count(rule_owner) > 0", listed("rule_owner", ", ")),
-        detail=listed("concat(rule_id, ' ', coalesce(rule_name, '(unnamed rule)'), ': ', expected)", " | "),
-    )
-
+    fails = " OR ".join(f"{column} IS NOT NULL" for column in validator.evidence_columns) or "false"
+    rows = derive(with_appraisers(exposure.where(fails), validator.portfolio), next_action=NEXT_ACTION)
+    return spooled(rows.selectExpr(*CASE_COLUMNS, "attributable", *validator.evidence_columns))
 
-def cases_of(collateral: DataFrame) -> DataFrame:
-    """The flagged rows with what the work list shows of them."""
-    return derive(collateral.where(FLAGGED), next_action=NEXT_ACTION).selectExpr(*CASE_COLUMNS)
 
+def work_list(failing: DataFrame, validator: Validator, first: int = 0) -> DataFrame:
+    """The flagged among the ``failing_rows`` by priority: worst level, then largest exposure.
 
-def work_list(cases: DataFrame, incidents: DataFrame, catalog: Catalog, capacity: int, first: int = 0) -> DataFrame:
-    """Cases by priority: worst level, then largest exposure. ``scheduled`` marks those that fit this month.
-
-    With ``first``, only the top of the list is found. The digest joins after the sort, so its text is never
-    sorted. ``cases`` and ``incidents`` are read more than once.
+    ``scheduled`` marks the cases that fit this month. With ``first``, only the top of the list is found.
     """
-    digest = incident_digest(_condensed(incidents), catalog)
     order = _by_risk(*CASE_COLUMNS[1:-1])
-    rows = derive(cases, level_key=LEVEL_KEY)
-    rows = first_ranked(rows, order, "priority", first) if first else ranked(rows, order, "priority")
-    explained = salted_join(rows, digest, ROW_KEY, sizes=summarise(cases, ROW_KEY, _size="count(*)"))
+    cases = project(failing.where(FLAGGED), *CASE_COLUMNS, **own_digest(validator), level_key=LEVEL_KEY)
+    cases = first_ranked(cases, order, "priority", first) if first else ranked(cases, order, "priority")
     return project(
-        explained, "priority", *CASE_COLUMNS, "failed_rules", "owners", "detail", scheduled=f"priority <= {capacity}"
+        with_shared_digest(cases, failing, validator),
+        "priority",
+        *CASE_COLUMNS,
+        *DIGEST_COLUMNS,
+        scheduled=f"priority <= {validator.portfolio.monthly_capacity}",
+    )
+
+
+def owner_workload(work_list: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each rule owner's part of the work list. A case counts once for every owner whose rules it fails."""
+    owner = catalog.attributes("rule_owner")["rule_owner"]
+    owners = f"array_distinct(transform(split(failed_rules, ', '), rule_id -> {owner}))"
+    return summarise(
+        project(work_list, "*", joint=f"size({owners}) > 1", rule_owner=f"explode({owners})"),
+        ["rule_owner"],
+        cases="count(*)",
+        joint_cases="count_if(joint)",
+        scheduled_cases="count_if(scheduled)",
+        unreliable_cases=f"count_if({UNRELIABLE})",
+        **per_currency("exposure", "balance", UNRELIABLE),
+        first_priority="min(priority)",
     )
 
 
@@ -126,18 +126,5 @@ def review_schedule(work_list: DataFrame, capacity: int) -> DataFrame:
     return project(months, "month_no", *shown, covered_share=fraction("covered_so_far", "covered_in_all"))
 
 
-def _condensed(incidents: DataFrame) -> DataFrame:
-    """The distinct incidents, with a rule's expectations told as their number where one key has very many.
-
-    Every row of a key repeats that key's line, so a placeholder id and parcel would otherwise make the text of
-    the work list grow with the square of their rows. The incidents themselves keep every expectation.
-    """
-    keys = [*ROW_KEY, "rule_id"]
-    items = incidents.selectExpr(*keys, "expected").distinct()
-    crowded = summarise(items, keys, _size="count(*)").where(f"_size > {SPELLED_OUT}")
-    told = "coalesce(concat(_size, ' different expectations, each listed with its incident'), expected)"
-    return project(salted_join(items, crowded, keys, sizes=crowded), *keys, expected=told)
-
-
 def _by_risk(*ties: str) -> list[Column]:
     return [*descending("level_key", "ranking_balance"), *ascending(*ties)]

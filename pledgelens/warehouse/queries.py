@@ -6,7 +6,7 @@ from pledgelens.portfolio import Portfolio
 from pledgelens.sources.scratch import checkpointed, scratch_path
 from pledgelens.sources.store import Store
 from pledgelens.validation.validator import Validator
-from pledgelens.warehouse import dimensions, facts, loans, marts, priorities, views
+from pledgelens.warehouse import digest, dimensions, facts, loans, marts, priorities, views
 from pledgelens.warehouse.dimensions import Dimensions
 
 
@@ -77,6 +77,12 @@ def rule_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.rule_pareto(validator.failures(validator.validate()), validator.catalog)
 
 
+def failure_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules fail together, and the balance that mending just those would free."""
+    portfolio = Portfolio.read(spark, data_dir)
+    return marts.failure_patterns(views.exposure(portfolio), Validator(portfolio).active)
+
+
 def snapshot_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each appraisal id from the first to the latest snapshot: fixed, persistent, new, entered or gone."""
     portfolio = Portfolio.read(spark, data_dir).endpoints()
@@ -97,13 +103,19 @@ def appraiser_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per failing appraisal, for whoever has to correct it."""
     validator = Validator(Portfolio.read(spark, data_dir))
-    return priorities.incident_digest(validator.incidents(validator.validate(evidence=True)), validator.catalog)
+    return digest.incident_digest(validator.incidents(validator.validate(evidence=True)), validator.catalog)
 
 
 def work_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """All flagged appraisals of the latest snapshot in the order in which to take them."""
-    portfolio = Portfolio.read(spark, data_dir)
-    return priorities.work_list(*live_cases(portfolio), portfolio.catalog, portfolio.monthly_capacity)
+    validator = Validator(Portfolio.read(spark, data_dir).latest())
+    return priorities.work_list(live_failing_rows(validator), validator)
+
+
+def owner_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the latest snapshot's cases, and how much unreliable exposure, fall to each rule owner."""
+    validator = Validator(Portfolio.read(spark, data_dir).latest())
+    return priorities.owner_workload(priorities.work_list(live_failing_rows(validator), validator), validator.catalog)
 
 
 def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +138,6 @@ def live_rule_coverage(portfolio: Portfolio) -> DataFrame:
     return marts.rule_coverage(facts.fact_rule_coverage(validator.validate(), validator), validator.catalog)
 
 
-def live_cases(portfolio: Portfolio) -> tuple[DataFrame, DataFrame]:
-    """The latest snapshot's cases and their incidents, from one run of the rules that keeps only failing rows."""
-    latest = portfolio.latest()
-    validator = Validator(latest)
-    rows = views.with_appraisers(views.ranked_exposure(latest, evidence=True), latest)
-    failing = " OR ".join(f"{column} IS NOT NULL" for column in validator.evidence_columns) or "false"
-    shown = [column for column in priorities.CASE_COLUMNS if column != "next_action"]
-    rows = checkpointed(rows.where(failing).selectExpr(*shown, *validator.evidence_columns))
-    return priorities.cases_of(rows), validator.incidents(rows)
+def live_failing_rows(validator: Validator) -> DataFrame:
+    """What the work list is made from, out of one run of the rules."""
+    return priorities.failing_rows(views.ranked_exposure(validator.portfolio, evidence=True), validator)

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 
 from pledgelens.functions.sql import is_one_of, literal, project, summarise
 from pledgelens.operators.reshape import expanded, side_by_side
-from pledgelens.schemas import ROW_KEY
+from pledgelens.schemas import ID_KEY, ROW_KEY
 from pledgelens.validation.peers import HAS_ID, id_multiplicity
 from pledgelens.warehouse.dimensions import UNKNOWN_KEY
-from pledgelens.warehouse.loans import ID_KEY, active_balance
+from pledgelens.warehouse.loans import active_balance
 from pledgelens.warehouse.views import UNRELIABLE
 
 # Each check's name, expected figure and actual figure, in the order of their numbers.
@@ -96,5 +96,6 @@ def reconcile(
 
 
 def control_status(control: DataFrame) -> DataFrame:
-    """One row that says how many checks ran and how many failed."""
-    return summarise(control, [], checks="count(*)", failed_checks="count_if(verdict != 'OK')")
+    """One row that says how many checks ran, how many failed, and the verdict on them all."""
+    counts = summarise(control, [], checks="count(*)", failed_checks="count_if(verdict != 'OK')")
+    return project(counts, "*", verdict="if(checks > 0 AND failed_checks = 0, 'OK', 'FAILED')")

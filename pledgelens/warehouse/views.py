@@ -65,6 +65,10 @@ class Star:
     def __init__(self, read: Callable[[str], DataFrame]):
         self._read = read
 
+    def facts(self) -> dict[str, DataFrame]:
+        """All three facts, under the names by which measures refer to them."""
+        return {"collateral": self.collateral, "incidents": self.incidents, "coverage": self.coverage}
+
     @cached_property
     def collateral(self) -> DataFrame:
         return self._described("fact_collateral")

@@ -1,7 +1,9 @@
 """Holding a Spark result against SQL, or against other rows."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -39,6 +41,13 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _order(row: tuple) -> tuple:
     exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
     return exact, [value for value in row if isinstance(value, float)]

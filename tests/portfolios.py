@@ -42,12 +42,12 @@ ODD_TEXT = (
     "\U0001f3e0", "～", 'a "quoted", \\ value', "line\nbreak", "#hash", "it's ${x}",
 )
 ODD_NUMBERS = (
-    "0", "-0.004", "0.005", "-5", "+7.", ".5", "1.5E+3", "2e-2", " 12.345 ", "12,5", "7d", "NaN", "Infinity", "1e999", "--1",
-    "1.2.3", "١٢", "\x011", "999999999999.99", "99999999999999.99", "9999999999999999.99", "9" * 24,
+    "0", "-0.004", "0.005", "-5", "+7.", ".5", "1.5E+3", "2e-2", " 12.345 ", "12,5", "7d", "NaN", "Infinity",
+    "1e999", "--1", "1.2.3", "١٢", "\x011", "999999999999.99", "99999999999999.99", "9999999999999999.99", "9" * 24,
 )
 ODD_DATES = (
-    "2026-3-5", "\t2025-12-31 ", "2024-02-29", "2024-02-28", "2023-11-30", "2026-02-30", "2026-03", "20260305", "15/01/2026",
-    "2026-01-15 00:00:00", "0000-01-01", "1999-1-1", "2031-12-31", "٢026-01-15",
+    "2026-3-5", "\t2025-12-31 ", "2024-02-29", "2024-02-28", "2023-11-30", "2026-02-30", "2026-03", "20260305",
+    "15/01/2026", "2026-01-15 00:00:00", "0000-01-01", "1999-1-1", "2031-12-31", "٢026-01-15",
 )
 
 
@@ -169,7 +169,8 @@ def hostile_tables(seed: int = 7) -> dict[str, list]:
         while chance.random() < share:
             name = chance.choice(fields)
             typed = ODD_DATES if name.endswith(("_date", "_on")) else ODD_NUMBERS
-            row[name] = chance.choice(typed + ODD_TEXT[:9] if name in (*APPRAISAL_TYPES, "balance", "disbursed_on") else ODD_TEXT)
+            is_typed = name in (*APPRAISAL_TYPES, "balance", "disbursed_on")
+            row[name] = chance.choice(typed + ODD_TEXT[:9] if is_typed else ODD_TEXT)
         return row
 
     def fresh(serial: int) -> dict:
@@ -206,7 +207,8 @@ def hostile_tables(seed: int = 7) -> dict[str, list]:
                 held[serial] = spoiled(fresh(serial), APPRAISAL_FIELDS, 0.25)
             appraisals += [{**held[serial], "snapshot": snapshot}] * chance.choice([0] + [1] * 12 + [2])
             owed = loan(serial, snapshot=snapshot, balance=chance.choice(["1000000", f"{chance.uniform(1, 4e7):.2f}"]))
-            loans += [spoiled(owed, ("appraisal_id", "currency", "balance", "disbursed_on", "status"), 0.2)] * chance.choice([0, 1, 1, 2])
+            owed = spoiled(owed, ("appraisal_id", "currency", "balance", "disbursed_on", "status"), 0.2)
+            loans += [owed] * chance.choice([0, 1, 1, 2])
         crowds = [
             {"appraisal_id": "AV-0000-000000"},
             {"appraisal_id": None, "parcel_id": None},
@@ -214,7 +216,11 @@ def hostile_tables(seed: int = 7) -> dict[str, list]:
         ]
         appraisals += [{**fresh(1000 + n), "snapshot": snapshot, **crowd} for crowd in crowds for n in range(12)]
         appraisals += [{**held[1], "snapshot": snapshot}] * 9 + [{"snapshot": snapshot}] * 2
-        loans += [loan(2000 + n % 9, snapshot=snapshot, appraisal_id=key) for key in ("AV-0000-000000", None) for n in range(12)]
+        loans += [
+            loan(2000 + n % 9, snapshot=snapshot, appraisal_id=key)
+            for key in ("AV-0000-000000", None)
+            for n in range(12)
+        ]
     loans.append(loan(snapshot="2026-05"))
     for row in chance.choices(appraisals, k=400):
         rule_id = chance.choice(["R01", "R02", "R02", "R05", "R08", "R09", "R77", None])

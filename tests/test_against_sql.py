@@ -1,17 +1,21 @@
 """Every report that plain SQL can state gives what that SQL gives."""
 
+import re
+
 import pytest
 
 from pledgelens import plain_sql
 from pledgelens.reports import available_reports
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 
 REPORTS = {name: report for name, report in available_reports().items() if name in plain_sql.STATEMENTS}
+SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
 
 def check(spark, name: str, folder: str) -> int:
-    free_text = plain_sql.FREE_TEXT.get(name, ())
-    return assert_matches_sql(REPORTS[name](spark, folder), plain_sql.statement(name), folder, free_text)
+    result = REPORTS[name](spark, folder)
+    assert not SLOW_OPERATORS.search(physical_plan(result))
+    return assert_matches_sql(result, plain_sql.statement(name), folder, plain_sql.FREE_TEXT.get(name, ()))
 
 
 @pytest.mark.parametrize("name", REPORTS)

@@ -28,7 +28,17 @@ def assert_reads(spark, expression: str, cases: dict) -> None:
 
 def test_dates(spark):
     readable = {"2026-3-5": date(2026, 3, 5), " 2024-02-29\t": date(2024, 2, 29), "0001-01-01": date(1, 1, 1)}
-    unreadable = ["2026-03", "2026-02-30", "20260305", "2026-03-05 00:00", "2026-03-05T", "26-03-05", "0000-01-01", "", None]
+    unreadable = [
+        "2026-03",
+        "2026-02-30",
+        "20260305",
+        "2026-03-05 00:00",
+        "2026-03-05T",
+        "26-03-05",
+        "0000-01-01",
+        "",
+        None,
+    ]
     assert_reads(spark, read_date("v"), readable | dict.fromkeys(unreadable))
 
 
@@ -37,7 +47,21 @@ def test_amounts(spark):
         "1.005": "1.01", "-1.005": "-1.01", "1.00499999999999999999": "1.00", "+7.": "7", ".5": "0.5", "1.5e+3": "1500",
         "　 12\n": "12", "9999.994": "9999.99", "1e-99999999999": "0", "0e99999": "0", "1E000002": "100",
     }
-    unreadable = ["9999.995", "1e99999999999", "12,5", "7d", "NaN", "Infinity", "1 2", ".", "e5", "١٢", "\x011", "", None]
+    unreadable = [
+        "9999.995",
+        "1e99999999999",
+        "12,5",
+        "7d",
+        "NaN",
+        "Infinity",
+        "1 2",
+        ".",
+        "e5",
+        "١٢",
+        "\x011",
+        "",
+        None,
+    ]
     cases = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
     assert_reads(spark, read_decimal("v", 6, 2), cases)
 
@@ -71,7 +95,9 @@ def test_half_way_percentages_round_up(spark):
 
 
 def test_a_ratio_just_below_a_half_is_rounded_only_once(spark):
-    ratios = evaluate(spark, rounded_ratio("v", "10000000000000000", 24, 4), ["499999999999.99", "500000000000"], "DECIMAL(38, 2)")
+    ratios = evaluate(
+        spark, rounded_ratio("v", "10000000000000000", 24, 4), ["499999999999.99", "500000000000"], "DECIMAL(38, 2)"
+    )
     assert ratios == [Decimal("0"), Decimal("0.0001")]
 
 

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from pledgelens import cli
+from pledgelens import Portfolio, cli, plain_sql
 from pledgelens.errors import ChecksFailed, InvalidInput, MissingInput
 from pledgelens.functions.sql import derive
 from pledgelens.history.versions import VersionHistory
@@ -17,7 +17,7 @@ from pledgelens.validation.validator import Validator
 from pledgelens.warehouse.reconcile import reconcile
 from pledgelens.warehouse.views import Star
 from tests import portfolios
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.portfolios import appraisal, loan
 
 MONTHS = ("2026-03", "2026-04")
@@ -33,13 +33,25 @@ def sound_tables() -> dict[str, list]:
         appraisal(4),
         appraisal(5, appraisal_id="AV-2026-000004", appraiser_id="PER-999"),
     ]
-    loans = [loan(1), loan(2), loan(2, loan_id="CR-9"), loan(2, status="CANCELLED"), loan(3, balance="9000000"), loan(4)]
+    loans = [
+        loan(1),
+        loan(2),
+        loan(2, loan_id="CR-9"),
+        loan(2, status="CANCELLED"),
+        loan(3, balance="9000000"),
+        loan(4),
+    ]
     failures = [(1, "R02"), (1, "R03"), (1, "R08"), (2, "R08"), (3, "R01"), (4, "R01")]
     return {
         "appraisals": [{**row, "snapshot": month} for month in MONTHS for row in rows],
         "loans": [{**row, "snapshot": month} for month in MONTHS for row in loans],
         "known_defects": [
-            (month, rows[row]["appraisal_id"], rows[row]["parcel_id"], rule) for month in MONTHS for row, rule in failures
+            (
+                month,
+                rows[row]["appraisal_id"],
+                rows[row]["parcel_id"],
+                rule,
+            ) for month in MONTHS for row, rule in failures
         ],
     }
 
@@ -82,25 +94,31 @@ def test_a_sound_month_publishes_everything(closed):
 
 def test_money_is_counted_once_and_shared_ids_get_none(closed):
     release = closed[2].release()
-    april = release.read("fact_collateral").where("snapshot = '2026-04'").selectExpr("right(appraisal_id, 1)", "int(balance)")
-    assert_same_rows(april.collect(), [("1", 1_000_000), ("2", 2_000_000), ("3", 9_000_000), ("4", None), ("4", None)])
+    april = release.read("fact_collateral").where("snapshot = '2026-04'")
+    balances = april.selectExpr("right(appraisal_id, 1)", "int(balance)").collect()
+    assert_same_rows(balances, [("1", 1_000_000), ("2", 2_000_000), ("3", 9_000_000), ("4", None), ("4", None)])
     assert {(row.reason, row.loan_count) for row in release.read("unattributed_loans").collect()} == {("SHARED_ID", 1)}
 
 
 def test_unreliable_cases_come_first_even_without_a_loan(closed):
     cases = closed[2].release().read("work_list").orderBy("priority").collect()
-    assert [(case.appraisal_id[-1], case.level) for case in cases] == [("2", "UNRELIABLE"), *[("4", "UNRELIABLE")] * 2, ("3", "REVIEW")]
+    assert [(case.appraisal_id[-1], case.level) for case in cases] == [
+        ("2", "UNRELIABLE"),
+        *[("4", "UNRELIABLE")] * 2,
+        ("3", "REVIEW"),
+    ]
     assert [item[:12] for item in cases[0].detail.split(" | ")] == ["R02 Rule 2: ", "R03 Rule 3: ", "R08 Rule 8: "]
     assert (cases[2].appraiser_id, cases[2].appraiser_active) == ("UNKNOWN", False)
 
 
 def test_a_rule_filter_reaches_incidents_but_not_collateral(closed):
-    star = Star(closed[2].release().read)
-    facts = {"collateral": star.collateral, "incidents": star.incidents, "coverage": star.coverage}
+    facts = Star(closed[2].release().read).facts()
     measures = ["collateral_crc", "incidents", "evaluations"]
     assert drill_across(facts, measures, [], {"snapshot": ["2026-04"]}).first() == (240_000_000, 6, 40)
     by_level = drill_across(facts, measures, ["level"], {"snapshot": ["2026-04"], "rule_id": ["R03"]}).collect()
-    assert_same_rows(by_level, [("RELIABLE", 50_000_000, 0, 5), ("REVIEW", 50_000_000, 0, 5), ("UNRELIABLE", 140_000_000, 1, 5)])
+    assert_same_rows(
+        by_level, [("RELIABLE", 50_000_000, 0, 5), ("REVIEW", 50_000_000, 0, 5), ("UNRELIABLE", 140_000_000, 1, 5)]
+    )
     with pytest.raises(InvalidInput):
         drill_across(facts, measures, ["rule_id"])
 
@@ -132,6 +150,25 @@ def test_the_release_can_be_exported(closed, capsys):
     assert "dim_rule" in capsys.readouterr().out
 
 
+def test_the_release_can_be_sliced(spark, closed):
+    root = closed[3]
+    selection = ["row_count", "incidents", "--by", "level", "--where", "snapshot=2026-04", "--where", "rule_id=R08"]
+    assert cli.main(["slice", *selection, "--input", str(root / "out"), "--output", str(root / "slice")]) == 0
+    answer = spark.read.parquet(str(root / "slice")).collect()
+    assert_same_rows(answer, [("RELIABLE", 1, 0), ("REVIEW", 1, 1), ("UNRELIABLE", 3, 1)])
+    assert cli.main(["slice", "row_count", "--where", "colour=red", "--input", str(root / "out")]) == 2
+
+
+def test_stored_marts_equal_their_sql(spark, hostile_dir, tmp_path):
+    workspace = Workspace(spark, str(tmp_path))
+    close.rebuild(Portfolio.read(spark, hostile_dir), workspace)
+    build = workspace.warehouse.latest(BUILT)
+    stated = build.tables.keys() & plain_sql.STATEMENTS.keys()
+    assert len(stated) == 13
+    for name in stated:
+        assert_matches_sql(build.read(name), plain_sql.statement(name), hostile_dir, plain_sql.FREE_TEXT.get(name, ()))
+
+
 def test_readers_keep_the_last_good_release(spark, tmp_path, monkeypatch):
     workspace, tables = Workspace(spark, str(tmp_path / "out")), sound_tables()
     good = portfolios.build(spark, tmp_path / "good", **tables)
@@ -156,7 +193,9 @@ def test_readers_keep_the_last_good_release(spark, tmp_path, monkeypatch):
 
 def test_a_validation_that_loses_rows_publishes_nothing(spark, tmp_path, monkeypatch):
     validate = Validator.validate
-    monkeypatch.setattr(Validator, "validate", lambda self, evidence: validate(self, evidence).where("parcel_id IS NOT NULL"))
+    monkeypatch.setattr(
+        Validator, "validate", lambda self, evidence: validate(self, evidence).where("parcel_id IS NOT NULL")
+    )
     workspace = Workspace(spark, str(tmp_path / "out"))
     report = close.close_month(portfolios.build(spark, tmp_path / "in", **sound_tables()), workspace).collect()
     assert [row.outcome for row in report] == ["OK", *["FAILED"] * 4] and report[1].problems == 2
@@ -165,7 +204,11 @@ def test_a_validation_that_loses_rows_publishes_nothing(spark, tmp_path, monkeyp
 
 @pytest.mark.parametrize(
     ("stage", "first"),
-    [("score_validator", "validate_snapshots"), ("build_warehouse", "validate_snapshots"), ("memo_figures", "build_warehouse")],
+    [
+        ("score_validator", "validate_snapshots"),
+        ("build_warehouse", "validate_snapshots"),
+        ("memo_figures", "build_warehouse"),
+    ],
 )
 def test_a_stage_names_the_one_to_run_first(spark, tmp_path, caplog, stage, first):
     folder = portfolios.write(tmp_path / "in", **sound_tables())
@@ -204,7 +247,9 @@ def test_standing_facts_replace_one_month_at_a_time(spark, tmp_path, monkeypatch
     again = [appraisal(1), *[appraisal(1, snapshot="2026-04", property_type="yurt")] * 2]
     redelivered = portfolios.build(spark, tmp_path / "second", appraisals=again)
     assert [standing.load(redelivered, month) for month in MONTHS] == [True, False]
-    assert_same_rows(standing.status().collect(), [("2026-03", 1, 0, 0, 0, True, 1, 0), ("2026-04", 2, 1, 0, 2, False, 5, 6)])
+    assert_same_rows(
+        standing.status().collect(), [("2026-03", 1, 0, 0, 0, True, 1, 0), ("2026-04", 2, 1, 0, 2, False, 5, 6)]
+    )
 
 
 def test_history_resumes_and_ignores_a_repeated_merge(spark, tmp_path, monkeypatch):
@@ -218,7 +263,9 @@ def test_history_resumes_and_ignores_a_repeated_merge(spark, tmp_path, monkeypat
         history.merge(appraisals, "2026-04")
     for month in MONTHS * 2:
         history.merge(appraisals, month)
-    versions = history.versions().selectExpr("right(appraisal_id, 1)", "version_no", "purpose", "changed_fields", "is_current")
+    versions = history.versions().selectExpr(
+        "right(appraisal_id, 1)", "version_no", "purpose", "changed_fields", "is_current"
+    )
     expected = [("1", 1, "mortgage", None, False), ("1", 2, "sale", "purpose; works_value", True)]
     assert_same_rows(versions.collect(), expected + [(serial, 1, "mortgage", None, True) for serial in "23"])
     assert history.set_aside().count() == 4

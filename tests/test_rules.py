@@ -48,7 +48,10 @@ CASES = {
         ({"property_type": "lot", **NOTHING_BUILT}, PASS),
         ({"property_type": "lot", "built_area": "0", "built_unit_value": "1"}, FAIL),
         ({"built_area": "0.004"}, FAIL),
-        *[(change, SKIP) for change in ({"property_type": "farm"}, {"property_type": "House"}, {"built_unit_value": ""})],
+        *[
+            (change, SKIP)
+            for change in ({"property_type": "farm"}, {"property_type": "House"}, {"built_unit_value": ""})
+        ],
     ],
     "R05": [
         (dated("2026-03-31", "2026-03-31", "2026-03-31"), PASS),
@@ -106,8 +109,9 @@ def test_rule_at_its_limits(spark, tmp_path, rule_id):
 
 def test_evidence_tells_how_to_correct_a_record(spark, tmp_path):
     wrong = {
-        "appraisal_id": "twice", "appraiser_id": "N/A", "purpose": None, "latitude": "10.09", "land_unit_value": "12345678.5",
-        "built_area": "190", "built_unit_value": "0", **dated("2020-01-01", "2020-06-01", "2020-06-02"),
+        "appraisal_id": "twice", "appraiser_id": "N/A", "purpose": None, "latitude": "10.09",
+        "land_unit_value": "12345678.5", "built_area": "190", "built_unit_value": "0",
+        **dated("2020-01-01", "2020-06-01", "2020-06-02"),
     }
     rows = [appraisal(1, **wrong), appraisal(2, **wrong), appraisal(3, latitude="0.00001"), appraisal(4)]
     validator = Validator(portfolios.build(spark, tmp_path, appraisals=rows, rule_catalog=ALL_ACTIVE))
@@ -126,14 +130,18 @@ def test_evidence_tells_how_to_correct_a_record(spark, tmp_path):
     assert all(text in first[rule_id].expected for rule_id, texts in wanted.items() for text in texts)
     abroad = next(row for row in incidents if row.parcel_id == "1-100003")
     assert "country" in abroad.expected and "0.00001" in abroad.observed
-    assert all(row.observed and row.expected and not re.search(r"\dE", row.observed + row.expected) for row in incidents)
+    assert all(
+        row.observed and row.expected and not re.search(r"\dE", row.observed + row.expected) for row in incidents
+    )
 
 
 def test_the_catalog_decides_what_runs_and_how_much_it_weighs(spark, tmp_path):
     stale = [appraisal(**dated("2020-01-01", "2020-01-01", "2020-01-01"))]
 
     def verdict(name: str, **changes: dict) -> tuple:
-        validator = Validator(portfolios.build(spark, tmp_path / name, appraisals=stale, rule_catalog=catalog(**changes)))
+        validator = Validator(
+            portfolios.build(spark, tmp_path / name, appraisals=stale, rule_catalog=catalog(**changes))
+        )
         return tuple(validator.table(validator.validate()).select("r08", "level").first())
 
     assert verdict("usual") == (FAIL, "REVIEW")
@@ -148,17 +156,23 @@ def test_thresholds_come_from_the_policy(spark, tmp_path):
 
 def test_a_rule_of_ones_own_needs_an_implementation(spark, tmp_path):
     listed = [*catalog(), {"rule_id": "R11", "severity": "BLOCK", "active": True}]
-    portfolio = portfolios.build(spark, tmp_path, appraisals=[appraisal(1), appraisal(2, purpose="sale")], rule_catalog=listed)
+    portfolio = portfolios.build(
+        spark, tmp_path, appraisals=[appraisal(1), appraisal(2, purpose="sale")], rule_catalog=listed
+    )
     with pytest.raises(InvalidInput, match="R11"):
         Validator(portfolio)
     own = Rule("R11", "purpose IS NOT NULL", "purpose = 'sale'", "'purpose'", "purpose", "'a lending purpose'")
     validator = Validator(portfolio, {**standard_rules(portfolio.policy), "R11": own})
-    assert dict(validator.validate().select("purpose", "level").collect()) == {"mortgage": "RELIABLE", "sale": "UNRELIABLE"}
+    assert dict(
+        validator.validate().select("purpose", "level").collect()
+    ) == {"mortgage": "RELIABLE", "sale": "UNRELIABLE"}
 
 
 @pytest.mark.parametrize("lookup", ["districts", "property_types", "value_bands", "rule_catalog"])
 def test_a_repeated_lookup_key_stops_validation(spark, tmp_path, lookup):
-    portfolio = portfolios.build(spark, tmp_path, appraisals=[appraisal()], **{lookup: portfolios.lookups()[lookup] * 2})
+    portfolio = portfolios.build(
+        spark, tmp_path, appraisals=[appraisal()], **{lookup: portfolios.lookups()[lookup] * 2}
+    )
     with pytest.raises(InvalidInput, match=lookup):
         Validator(portfolio).validate()
 

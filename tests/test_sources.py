@@ -23,7 +23,9 @@ from tests.portfolios import appraisal, loan
 AWKWARD = [*portfolios.ODD_TEXT, '"', '""', '"a', "a\\", '\\"', "a\r\nb", "a\rb", "\n", ",", " , ", "null", "x" * 9000]
 
 
-def deliver(path: Path, rows: list[dict], columns=APPRAISAL_FIELDS, line_end: str = "\n", encoding: str = "utf-8") -> None:
+def deliver(
+    path: Path, rows: list[dict], columns=APPRAISAL_FIELDS, line_end: str = "\n", encoding: str = "utf-8"
+) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("w", newline="", encoding=encoding) as file:
         writer = csv.DictWriter(file, columns, extrasaction="ignore", lineterminator=line_end)
@@ -78,7 +80,8 @@ def test_a_portfolio_can_be_all_csv(spark, tmp_path):
         deliver(tmp_path / f"{name}.csv", portfolios.as_arrow(name, rows).to_pylist(), TABLES[name].names)
     deliver(tmp_path / "appraisals_2026_03.csv", [appraisal()])
     portfolio = Portfolio.read(spark, str(tmp_path))
-    assert Validator(portfolio).validate().select("snapshot", "r06", "r07", "level").first() == ("2026-03", "PASS", "PASS", "RELIABLE")
+    verdict = Validator(portfolio).validate().select("snapshot", "r06", "r07", "level").first()
+    assert verdict == ("2026-03", "PASS", "PASS", "RELIABLE")
     with pytest.raises(MissingInput, match="loans"):
         portfolio.table("loans")
 
@@ -87,7 +90,9 @@ def test_loans_load_whatever_their_values(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     with pytest.raises(MissingInput):
         load_loans(str(tmp_path / "loans.csv"), store)
-    deliver(tmp_path / "loans.csv", [loan(1, balance="12,5", disbursed_on="soon"), loan(2, balance=" -1e2")], LOAN_COLUMNS)
+    deliver(
+        tmp_path / "loans.csv", [loan(1, balance="12,5", disbursed_on="soon"), loan(2, balance=" -1e2")], LOAN_COLUMNS
+    )
     load_loans(str(tmp_path / "loans.csv"), store)
     stored = store.latest().read("loans").selectExpr("loan_id", "int(balance)", "string(disbursed_on)").collect()
     assert_same_rows(stored, [("CR-000001", None, None), ("CR-000002", -100, "2026-02-01")])
@@ -95,7 +100,9 @@ def test_loans_load_whatever_their_values(spark, tmp_path):
 
 def test_an_export_is_ordered_repeatable_and_replaced(spark, tmp_path, at_scale):
     store = Store(spark, str(tmp_path))
-    rows = spark.range(500).selectExpr("nullif(id % 7, 3) AS a", "CAST(id % 11 * 1e9 AS DECIMAL(38, 4)) AS b", "date'2026-03-05' AS c")
+    rows = spark.range(500).selectExpr(
+        "nullif(id % 7, 3) AS a", "CAST(id % 11 * 1e9 AS DECIMAL(38, 4)) AS b", "date'2026-03-05' AS c"
+    )
 
     def records(folder: str) -> list[str]:
         return [line for file in sorted(Path(folder).glob("part-*")) for line in file.read_text().splitlines()[1:]]

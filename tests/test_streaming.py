@@ -25,7 +25,9 @@ class Landing:
         self.stream = batches.arriving(spark, str(self.folder), table, files_per_batch=1)
 
     def drop(self, rows: list) -> None:
-        pq.write_table(portfolios.as_arrow(self.table, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        pq.write_table(
+            portfolios.as_arrow(self.table, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
+        )
 
 
 @pytest.fixture
@@ -90,7 +92,11 @@ def test_a_late_row_never_overwrites_a_newer_one(spark, tmp_path, store):
     entries = register.read_register(store).selectExpr(
         "right(appraisal_id, 1)", "first_snapshot", "last_snapshot", "rows_in_last", "int(total_value)"
     )
-    expected = [("1", "2026-01", "2026-03", 1, 3), ("2", "2026-03", "2026-03", 2, None), ("3", "2026-03", "2026-04", 1, 4)]
+    expected = [
+        ("1", "2026-01", "2026-03", 1, 3),
+        ("2", "2026-03", "2026-03", 2, None),
+        ("3", "2026-03", "2026-04", 1, 4),
+    ]
     assert_same_rows(entries.collect(), expected)
     assert register.read_set_aside(store).count() == 1
 
@@ -121,4 +127,6 @@ def test_exposure_ends_at_the_batch_result(spark, tmp_path, store, location_rule
             landing.drop(rows[start::3])
     catch_up(lambda: exposure.track_exposure(*(landing.stream for landing in landings), Validator(portfolio), store))
     live = exposure.read_exposure(store)
-    assert_same_rows(live.collect(), marts.exposure_by_reliability(views.exposure(portfolio)).select(*live.columns).collect())
+    assert_same_rows(
+        live.collect(), marts.exposure_by_reliability(views.exposure(portfolio)).select(*live.columns).collect()
+    )

@@ -14,6 +14,7 @@ from pledgelens.history.versions import VersionHistory
 from pledgelens.plans.close import STAGES, close_month
 from pledgelens.plans.standing_facts import StandingFacts
 from pledgelens.plans.workspace import Workspace
+from pledgelens.policy import Policy
 from pledgelens.portfolio import Portfolio
 from pledgelens.reporting.drill import MEASURES, drill_across
 from pledgelens.reports import available_reports
@@ -42,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _close(spark: SparkSession, options: argparse.Namespace) -> bool:
-    portfolio, workspace = Portfolio.read(spark, options.input), Workspace(spark, options.output)
+    portfolio, workspace = _portfolio(spark, options), Workspace(spark, options.output)
     report = close_month(portfolio, workspace, options.stage or STAGES)
     _show(report)
     return report.where("outcome != 'OK'").isEmpty()
@@ -66,21 +67,21 @@ def _slice(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _load_months(spark: SparkSession, options: argparse.Namespace) -> bool:
-    portfolio, standing = Portfolio.read(spark, options.input), StandingFacts(Store(spark, options.output))
+    portfolio, standing = _portfolio(spark, options), StandingFacts(Store(spark, options.output))
     accepted = [standing.load(portfolio, snapshot) for snapshot in options.snapshot or portfolio.snapshots]
     _show(standing.status().orderBy("snapshot"))
     return all(accepted)
 
 
 def _merge_history(spark: SparkSession, options: argparse.Namespace) -> bool:
-    portfolio, history = Portfolio.read(spark, options.input), VersionHistory(Store(spark, options.output))
+    portfolio, history = _portfolio(spark, options), VersionHistory(Store(spark, options.output))
     for snapshot in portfolio.snapshots:
         history.merge(portfolio, snapshot)
     return True
 
 
 def _test_rules(spark: SparkSession, options: argparse.Namespace) -> bool:
-    portfolio = Portfolio.read(spark, options.input)
+    portfolio = _portfolio(spark, options)
     damaged = injection.plant_defects(portfolio, Store(spark, options.output), seed=options.seed)
     scores = checkpointed(injection.round_trip(portfolio, damaged))
     _show(scores.orderBy("snapshot", "rule_id"))
@@ -92,7 +93,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
         return arriving(spark, f"{options.arrivals}/{table}", table, options.files_per_batch)
 
     def validator() -> Validator:
-        return Validator(Portfolio.read(spark, options.input))
+        return Validator(_portfolio(spark, options))
 
     appraisals, store, every = stream("appraisals"), Store(spark, options.output), options.every
     jobs = {
@@ -110,6 +111,10 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _portfolio(spark: SparkSession, options: argparse.Namespace) -> Portfolio:
+    return Portfolio.read(spark, options.input, options.policy)
+
+
 def _deliver(rows: DataFrame, folder: str | None) -> None:
     if folder:
         rows.write.parquet(folder)
@@ -123,6 +128,7 @@ def _show(rows: DataFrame) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pledgelens", description=__doc__)
+    parser.add_argument("--policy", type=Policy.from_json, default=Policy(), help="thresholds to replace, as JSON")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run: Callable, summary: str, source: str = "the input tables") -> argparse.ArgumentParser:

@@ -51,7 +51,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge from its hub to the hub's own smallest neighbour."""
     parents = project(_parents(edges), "parent", hub="node")
-    return project(salted_join(edges, parents, ["hub"]), "node", hub="coalesce(parent, hub)").distinct()
+    joined = salted_join(edges, parents, ["hub"], sizes=summarise(edges, ["hub"], _size="count(*)"))
+    return project(joined, "node", hub="coalesce(parent, hub)").distinct()
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

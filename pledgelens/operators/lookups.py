@@ -50,4 +50,7 @@ class Lookup:
         partners = project(self.rows, *self.keys, *columns, **derived)
         if self.small:
             return rows.join(F.broadcast(partners), list(self.keys), "left")
+        if rows.isStreaming:
+            # A stream cannot be sampled for hot keys; the size of its batches bounds them instead.
+            return rows.join(partners, list(self.keys), "left")
         return salted_join(rows, partners.where(all_present(*self.keys)), self.keys)

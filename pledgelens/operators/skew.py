@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgelens.functions.sql import derive, only_if, project, summarise
+from pledgelens.sources.scratch import checkpointed
 
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
@@ -67,7 +68,8 @@ def salted_join(
     spotted in a sample of ``rows``, unless the caller has counted them already: ``sizes``, the keys and ``_size``.
     """
     if sizes is None:
-        sizes = _estimated_sizes(rows, keys)
+        # Both sides must agree on the shards, and a sample that is drawn twice need not.
+        sizes = checkpointed(_largest(_estimated_sizes(rows, keys), keys))
     hot = project(_largest(sizes, keys), *keys, _shards=f"int(ceil(_size / {HOT_KEY_ROWS}))")
 
     def with_shards(side: DataFrame) -> DataFrame:

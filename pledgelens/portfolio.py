@@ -1,6 +1,6 @@
 """A lender's input tables, read on first use and checked once."""
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable
 from decimal import Decimal
 from functools import cache, cached_property, partial
 
@@ -54,7 +54,13 @@ class Portfolio:
 
     def replacing(self, snapshots: list[str] | None = None, **tables: DataFrame) -> "Portfolio":
         """The same portfolio with some tables swapped. ``snapshots`` saves a scan where they are known."""
-        changed = self._derived(lambda name: tables[name] if name in tables else self.table(name), tables)
+
+        def load(name: str) -> DataFrame:
+            return tables[name] if name in tables else self.table(name)
+
+        changed = Portfolio(self.spark, load, self.policy, Extent if "appraisals" in tables else self._extent)
+        if LOOKUP_KEYS.keys().isdisjoint(tables):
+            changed._checked = self._checked
         if snapshots is not None:
             changed.snapshots = snapshots
         return changed
@@ -145,13 +151,7 @@ class Portfolio:
         def load(name: str) -> DataFrame:
             return self.table(name) if name in LOOKUP_KEYS else self.table(name).where(condition)
 
-        subset = self._derived(load, ())
-        subset.snapshots = snapshots
-        subset._extent = lambda: self._extent().narrowed(len(snapshots) / max(len(self.snapshots), 1))
+        share = len(snapshots) / max(len(self.snapshots), 1)
+        subset = Portfolio(self.spark, load, self.policy, lambda: self._extent().narrowed(share))
+        subset.snapshots, subset._checked = snapshots, self._checked
         return subset
-
-    def _derived(self, load: Callable[[str], DataFrame], changed: Collection[str]) -> "Portfolio":
-        derived = Portfolio(self.spark, load, self.policy, Extent if "appraisals" in changed else self._extent)
-        if LOOKUP_KEYS.keys().isdisjoint(changed):
-            derived._checked = self._checked
-        return derived

@@ -11,10 +11,13 @@ from pledgelens.schemas import ID_KEY, LOAN_TYPES
 from pledgelens.validation.peers import HAS_ID, id_multiplicity
 from pledgelens.validation.staging import staged
 
+_RUNNING = "status = 'ACTIVE'"
+_BALANCE_TYPE = {"balance": LOAN_TYPES["balance"]}
+
 
 def active_loans(loans: DataFrame) -> DataFrame:
     """The loans that are still running, with a typed balance."""
-    return staged(loans.where("status = 'ACTIVE'"), {"balance": LOAN_TYPES["balance"]})
+    return staged(loans.where(_RUNNING), _BALANCE_TYPE)
 
 
 def active_balance(loans: DataFrame, by: Sequence[str] = ID_KEY) -> DataFrame:
@@ -25,10 +28,11 @@ def active_balance(loans: DataFrame, by: Sequence[str] = ID_KEY) -> DataFrame:
 
 def unattributed_loans(loans: DataFrame, appraisals: DataFrame) -> DataFrame:
     """Active loans whose id leads to several appraisals or to none, per snapshot, currency and reason."""
-    matched = salted_join(active_loans(loans), id_multiplicity(appraisals), ID_KEY)
+    running = loans.where(_RUNNING).selectExpr(*ID_KEY, "loan_id", "currency", "balance")
+    matched = salted_join(running, id_multiplicity(appraisals), ID_KEY)
     reason = "if(row_count IS NULL, 'NO_APPRAISAL', 'SHARED_ID')"
     return summarise(
-        project(matched.where("NOT row_count <=> 1"), "*", reason=reason),
+        project(staged(matched.where("NOT row_count <=> 1"), _BALANCE_TYPE), "*", reason=reason),
         ["snapshot", "currency", "reason"],
         loan_count="count(DISTINCT loan_id)",
         balance=total("balance"),

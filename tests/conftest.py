@@ -4,8 +4,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pledgelens import portfolio
-from pledgelens.operators import skew
 from tests import portfolios
 
 
@@ -42,14 +40,6 @@ def hostile_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def at_scale(spark, monkeypatch):
-    """Take the paths that large data takes: a few rows make a key hot, and Spark broadcasts nothing by itself."""
-    monkeypatch.setattr(portfolio, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+def at_scale(spark):
+    with portfolios.treated_as_large(spark):
+        yield

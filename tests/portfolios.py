@@ -1,16 +1,20 @@
 """Small portfolios that the tests build. Every name, id, amount and corrupted value is made up for the tests."""
 
 import random
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pledgelens import Portfolio
+from pledgelens import Portfolio, portfolio
+from pledgelens.operators import skew
 from pledgelens.schemas import APPRAISAL_FIELDS, APPRAISAL_TYPES, TABLES
 
 SOUND_APPRAISAL = {
@@ -137,6 +141,20 @@ def build(spark: SparkSession, folder: Path, **tables: list) -> Portfolio:
     return Portfolio.read(spark, write(folder, **tables))
 
 
+@contextmanager
+def treated_as_large(spark: SparkSession) -> Iterator[None]:
+    """Take the paths that large data takes: a few rows make a key hot, and Spark broadcasts nothing by itself."""
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with pytest.MonkeyPatch.context() as patch, ExitStack() as undo:
+        patch.setattr(portfolio, "SMALL_INPUT_BYTES", 0)
+        patch.setattr(skew, "HOT_KEY_ROWS", 5)
+        patch.setattr(skew, "MAX_HOT_KEYS", 3)
+        for key, value in options.items():
+            spark.conf.set(key, value)
+            undo.callback(spark.conf.unset, key)
+        yield
+
+
 def hostile_tables(seed: int = 7) -> dict[str, list]:
     """A portfolio with every kind of odd value, hot keys, a missing month, flawed lookups and an altered catalog."""
     chance = random.Random(seed)

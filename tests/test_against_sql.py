@@ -1,28 +1,96 @@
-"""Every report that plain SQL can state gives what that SQL gives."""
+"""Every report that plain SQL can state gives what that SQL gives.
+
+On inputs this small a report mostly waits for its own planning, so several are computed side by side.
+"""
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from pledgelens import plain_sql
 from pledgelens.reports import available_reports
+from tests import portfolios
 from tests.comparing import assert_matches_sql, physical_plan
+from tests.portfolios import appraisal, loan
 
 REPORTS = {name: report for name, report in available_reports().items() if name in plain_sql.STATEMENTS}
 SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
+SIDE_BY_SIDE = 5
+
+# The reports that build expressions from the snapshots or the active rules, of which there may be none.
+SHAPED_BY_INPUT = (
+    "monthly_close", "work_list", "work_list_head", "owner_workload", "incident_digest", "failure_patterns",
+    "defect_spells", "validator_coherence", "exposure_shift", "strategy_uplift",
+)
 
 
-def check(spark, name: str, folder: str) -> int:
+def compare(spark, name: str, folder: str) -> tuple[DataFrame, int]:
     result = REPORTS[name](spark, folder)
+    return result, assert_matches_sql(result, plain_sql.statement(name), folder, plain_sql.FREE_TEXT.get(name, ()))
+
+
+def comparisons(request, spark, folder: str) -> Iterator[dict[str, Future]]:
+    """Start the comparison for every selected test of the requesting class."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(SIDE_BY_SIDE)
+    yield {name: pool.submit(compare, spark, name, folder) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def assert_has_rows_and_a_sound_plan(comparison: Future) -> None:
+    result, rows = comparison.result()
+    assert rows > 0
     assert not SLOW_OPERATORS.search(physical_plan(result))
-    return assert_matches_sql(result, plain_sql.statement(name), folder, plain_sql.FREE_TEXT.get(name, ()))
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_on_the_sample_portfolio(spark, sample_dir, name):
-    assert check(spark, name, sample_dir) > 0
+class TestOnTheSamplePortfolio:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def compared(cls, request, spark, sample_dir):
+        yield from comparisons(request, spark, sample_dir)
+
+    @pytest.mark.parametrize("name", REPORTS)
+    def test_report(self, compared, name):
+        assert_has_rows_and_a_sound_plan(compared[name])
+
+
+class TestOnOddValuesAndHotKeys:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def compared(cls, request, spark, hostile_dir):
+        with portfolios.treated_as_large(spark):
+            yield from comparisons(request, spark, hostile_dir)
+
+    @pytest.mark.parametrize("name", REPORTS)
+    def test_report(self, compared, name):
+        assert_has_rows_and_a_sound_plan(compared[name])
+
+
+class TestWithoutAppraisals:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def compared(cls, request, spark, tmp_path_factory):
+        yield from comparisons(request, spark, portfolios.write(tmp_path_factory.mktemp("empty"), loans=[loan()]))
+
+    @pytest.mark.parametrize("name", SHAPED_BY_INPUT)
+    def test_report(self, compared, name):
+        compared[name].result()
+
 
+class TestWithoutActiveRules:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def compared(cls, request, spark, tmp_path_factory):
+        tables = {
+            "appraisals": [appraisal(1), appraisal(2, purpose=None)],
+            "loans": [loan(1)],
+            "rule_catalog": [{**rule, "active": False} for rule in portfolios.catalog()],
+        }
+        yield from comparisons(request, spark, portfolios.write(tmp_path_factory.mktemp("no-rules"), **tables))
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_on_odd_values_and_hot_keys(spark, hostile_dir, at_scale, name):
-    assert check(spark, name, hostile_dir) > 0
+    @pytest.mark.parametrize("name", SHAPED_BY_INPUT)
+    def test_report(self, compared, name):
+        compared[name].result()

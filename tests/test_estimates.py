@@ -199,6 +199,10 @@ def test_quotas_are_filled_in_order_from_eligible_rows(spark, folder):
     assert_same_rows(selection.assign_quotas(reordered).collect(), assigned)
 
 
+def test_an_empty_pool_gets_no_labels(spark, tmp_path):
+    assert evaluation.assign_quotas(spark, portfolios.write(tmp_path)).collect() == []
+
+
 def test_quotas_round_halves_to_even_and_keep_pairs_whole():
     assert selection.scaled_quotas(60) == {"R07": 10, "R04": 2, "R01": 2, "R02": 4, "R03": 4, "R05": 2, "R06": 10}
     assert selection.scaled_quotas(90)["R01"] == 2
@@ -268,9 +272,17 @@ def test_defect_risk_beats_the_base_rate_without_seeing_the_latest_labels(spark,
     assert risks == pytest.approx({row[:2]: row.risk for row in scored}, abs=1e-6)
 
 
-def test_persistence_ranks_stubborn_cases_higher(spark, sample_dir):
-    rows = models.persistence_model(spark, sample_dir).collect()
-    with connect(sample_dir) as connection:
+def test_every_odd_case_gets_a_risk(spark, hostile_dir):
+    cases = ask(hostile_dir, "SELECT DISTINCT appraisal_id, parcel_id FROM judged WHERE snapshot = '2026-04'")
+    scored = models.defect_risk_model(spark, hostile_dir).collect()
+    assert_same_rows([row[:2] for row in scored], cases)
+    assert all(0 <= row.risk <= 1 for row in scored)
+
+
+def checked_persistence(spark, folder: str) -> list:
+    """The model's rows, once they have proved to be the right cases with the right outcomes."""
+    rows = models.persistence_model(spark, folder).collect()
+    with connect(folder) as connection:
         expected = connection.sql(
             plain_sql.standalone(
                 """-- uses: collateral
@@ -284,6 +296,15 @@ def test_persistence_ranks_stubborn_cases_higher(spark, sample_dir):
             )
         ).fetchall()
     assert_same_rows([row[:3] for row in rows], expected)
+    return rows
+
+
+def test_every_odd_case_gets_a_chance_to_persist(spark, hostile_dir):
+    assert all(0 <= row.persist_chance <= 1 for row in checked_persistence(spark, hostile_dir))
+
+
+def test_persistence_ranks_stubborn_cases_higher(spark, sample_dir):
+    rows = checked_persistence(spark, sample_dir)
     stayed, mended = (
         np.array([row.persist_chance for row in rows if row.persisted is outcome]) for outcome in (True, False)
     )

@@ -159,6 +159,13 @@ def test_the_release_can_be_sliced(spark, closed):
     assert cli.main(["slice", "row_count", "--where", "colour=red", "--input", str(root / "out")]) == 2
 
 
+def test_a_report_follows_the_policy_on_the_command_line(spark, closed):
+    root = closed[3]
+    report = ["report", "rule_freshness", "--input", str(root / "in"), "--output", str(root / "fresh")]
+    assert cli.main(["--policy", '{"max_age_months": 120}', *report]) == 0
+    assert {row.status for row in spark.read.parquet(str(root / "fresh")).collect()} == {"PASS"}
+
+
 def test_stored_marts_equal_their_sql(spark, hostile_dir, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     close.rebuild(Portfolio.read(spark, hostile_dir), workspace)

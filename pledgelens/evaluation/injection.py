@@ -21,7 +21,7 @@ from pledgelens.portfolio import Portfolio
 from pledgelens.schemas import APPRAISAL_COLUMNS, APPRAISAL_TYPES, ID_KEY, ROW_KEY
 from pledgelens.sources.scratch import spooled
 from pledgelens.sources.store import Store, Version
-from pledgelens.validation.validator import Validator, failed
+from pledgelens.validation.validator import Validator, failure_count
 
 DAMAGED_SHARE = Decimal("0.30")
 PLANTED_RULES = ("R01", "R02", "R03", "R04", "R05", "R06", "R07", "R08")
@@ -69,7 +69,7 @@ def _clean_rows(portfolio: Portfolio) -> DataFrame:
     evaluated = " AND ".join(f"{column} = '{PASS}'" for column in ("r01", "r03", "r05", "r06"))
     amounts = "abs(typed_total_value) + abs(typed_works_value) + abs(typed_land_area * typed_land_unit_value)"
     return project(
-        validator.validate().where(f"NOT ({' OR '.join(map(failed, validator.active))})"),
+        validator.validate().where(f"{failure_count(validator.active)} = 0"),
         *APPRAISAL_COLUMNS,
         *(f"typed_{name}" for name in APPRAISAL_TYPES),
         *_LOOKED_UP,

@@ -1,16 +1,16 @@
 """Repeatable choices of appraisals to put the rules to the test: a weighted sample, and a rule for each row."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from decimal import Decimal
 from fractions import Fraction
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 
 from pledgelens.functions.draws import uniform
-from pledgelens.functions.sql import derive, literal, mapped, project, summarise
+from pledgelens.functions.sql import derive, literals, mapped, project, summarise
 from pledgelens.operators.reshape import stacked
-from pledgelens.operators.sampling import draw_cuts, in_draw_order, weighted_draw
+from pledgelens.operators.sampling import in_draw_order, in_portions, weighted_draw
 from pledgelens.portfolio import Portfolio
 from pledgelens.schemas import ID_KEY
 from pledgelens.sources.scratch import spooled
@@ -75,21 +75,29 @@ def scaled_quotas(rows: int, quotas: Mapping[str, int] = QUOTAS) -> dict[str, in
 def assign_quotas(pool: DataFrame, quotas: Mapping[str, int] = QUOTAS, seed: int = SEED) -> DataFrame:
     """Give each row of a snapshot one ``label``, filling the quotas in order from the rows still free.
 
-    Neighbouring labels that are open to the same rows share one random order and cut it at their running
-    quotas. Only the cuts are looked up, a few per snapshot; the rows are labelled where they lie.
+    Rows that are eligible for the same labels form a stratum, at most four per snapshot. A quota is shared
+    among strata by their free rows, which takes only their sizes, so one random order serves for all labels.
     """
-    rows = derive(spooled(pool), label="string(NULL)")
-    sizes = summarise(rows, ["snapshot"], size="count(*)").collect()
-    wanted = {snapshot: scaled_quotas(size, quotas) for snapshot, size in sizes}
-
-    for turn, (eligible, names) in enumerate(groupby(quotas, key=lambda label: _ELIGIBLE.get(label, "true"))):
-        labels = list(names)
-        running = [
-            {snapshot: sum(own[label] for label in labels[:through]) for snapshot, own in wanted.items()}
-            for through in range(1, len(labels) + 1)
-        ]
-        rows = derive(rows, free=f"label IS NULL AND {eligible}", draw=uniform(seed, f"quota {turn}", *ID_KEY))
-        cuts = draw_cuts(rows.where("free"), "snapshot", "appraisal_id", "draw", running)
-        taken = " ".join(f"WHEN {cut} THEN {literal(label)}" for label, cut in zip(labels, cuts))
-        rows = derive(rows, label=f"CASE WHEN NOT free THEN label {taken} END")
-    return project(rows, *pool.columns, label=f"coalesce(label, {literal(FALLBACK)})")
+    stratum = ["snapshot", *_ELIGIBLE.values()]
+    rows = spooled(pool)
+    strata = defaultdict(dict)
+    for *group, size in summarise(rows, stratum, size="count(*)").collect():
+        strata[group[0]][tuple(group)] = size
+    portions = {group: sizes for own in strata.values() for group, sizes in _portions(own, quotas).items()}
+    cut = in_portions(rows, stratum, "appraisal_id", uniform(seed, "quota", *ID_KEY), portions)
+    return project(cut, *pool.columns, label=f"array({literals([*quotas, FALLBACK])})[portion]")
+
+
+def _portions(strata: Mapping[tuple, int], quotas: Mapping[str, int]) -> dict[tuple, list[int]]:
+    """For each stratum of one snapshot, how many of its rows go to each label in turn."""
+    free = dict(sorted(strata.items()))
+    portions = {group: [] for group in free}
+    for label, quota in scaled_quotas(sum(free.values()), quotas).items():
+        offered = {group: size for group, size in free.items() if dict(zip(_ELIGIBLE, group[1:])).get(label, True)}
+        for group in free:
+            on_offer, own = sum(offered.values()), offered.pop(group, 0)
+            taken = min(own, round(Fraction(quota * own, on_offer))) if own else 0
+            portions[group].append(taken)
+            free[group] -= taken
+            quota -= taken
+    return portions

@@ -35,11 +35,11 @@ def is_one_of(column: str, values: Iterable[object]) -> str:
 
 
 def mapped(column: str, values: Mapping[object, object], default: object = None) -> str:
-    """The value that a small mapping gives the column."""
-    if not values:
+    """The value that a small mapping gives the column, or the default where it gives none."""
+    entries = [item for key, value in values.items() if value is not None for item in (key, value)]
+    if not entries:
         return literal(default)
-    branches = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in values.items())
-    return f"CASE {column} {branches} ELSE {literal(default)} END"
+    return f"coalesce(try_element_at(map({literals(entries)}), {column}), {literal(default)})"
 
 
 def only_if(condition: str, value: str) -> str:

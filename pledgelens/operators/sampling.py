@@ -1,17 +1,17 @@
 """Random orders within groups of any size, from which samples of exact size are cut."""
 
+import math
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgelens.functions.sql import derive, mapped, project, summarise
+from pledgelens.functions.sql import derive, project, summarise
+from pledgelens.operators.reshape import constant_rows
 
 BUCKETS = 16_384
 
-# A draw and key that sort before, and after, those of every row.
-_BEFORE_ALL, _AFTER_ALL = (-1.0, None), (2.0, None)
-
 
 def weighted_draw(uniform: str, weight: str) -> str:
     """A draw in [0, 1] whose ascending order samples without replacement in proportion to the weight.
@@ -29,37 +29,37 @@ def in_draw_order(rows: DataFrame, within: Sequence[str], key: str, draw: str, f
     expression that may use ``group_size``, keeps only that many rows, and later buckets are never sorted.
     The rows are read twice.
     """
-    drawn, histogram = _bucketed(rows, within, draw)
+    drawn, histogram = _bucketed(rows, within, draw, BUCKETS)
     wanted = first or "group_size"
     placed = _placed(drawn, histogram.where(f"_offset < {wanted}"), within, key)
     return placed.where(f"position <= {wanted}").selectExpr(*rows.columns, "position", "group_size")
 
 
-def draw_cuts(rows: DataFrame, group: str, key: str, draw: str, cuts: Sequence[Mapping[str, int]]) -> list[str]:
-    """For each cut, which gives a count per group, a condition that holds for that many first rows in draw order.
+def in_portions(
+    rows: DataFrame, within: Sequence[str], key: str, draw: str, sizes: Mapping[tuple, Sequence[int]]
+) -> DataFrame:
+    """Cut each group's draw order into portions of the given sizes, and add each row's ``portion`` from 0.
 
-    Only the buckets in which a cut falls are sorted, and only the row at each cut is fetched. Applying a
-    condition then takes no shuffle. A group with fewer rows than its count is taken whole.
+    Rows that are left over form one more portion. Only the buckets in which a portion starts are sorted; all
+    rows then find their portion by comparing with those few starts, without a shuffle. They are read three times.
     """
-    drawn, histogram = _bucketed(rows, [group], draw)
-    histogram = project(histogram, "*", _cuts=f"array({', '.join(mapped(group, counts, 0) for counts in cuts)})")
-    cut_buckets = F.broadcast(histogram.where("exists(_cuts, cut -> cut - _offset BETWEEN 1 AND _rows)"))
-    at_cuts = _placed(drawn, cut_buckets, [group], key).where("array_contains(_cuts, position)")
-    last_taken = {(row[0], row[1]): row[2:] for row in at_cuts.select(group, "position", "_draw", key).collect()}
-
-    def condition(counts: Mapping[str, int]) -> str:
-        ends = {name: last_taken.get((name, n), _AFTER_ALL if n else _BEFORE_ALL) for name, n in counts.items()}
-        last_draw = mapped(group, {name: end[0] for name, end in ends.items()})
-        last_key = mapped(group, {name: end[1] for name, end in ends.items()})
-        return f"({draw} < {last_draw} OR {draw} = {last_draw} AND {key} <= {last_key})"
-
-    return [condition(counts) for counts in cuts]
+    cuts = [(*group, cut, end) for group, own in sizes.items() for cut, end in enumerate(accumulate(own))]
+    columns = {**{name: dict(rows.dtypes)[name] for name in within}, "_cut": "INT", "_end": "BIGINT"}
+    drawn, histogram = _bucketed(rows, within, draw, math.isqrt(max(map(sum, sizes.values()), default=0)))
+    cut_buckets = histogram.join(F.broadcast(constant_rows(rows.sparkSession, columns, cuts)), list(within))
+    cut_buckets = cut_buckets.where("_end >= _offset AND _end < _offset + _rows")
+    first_rows = _placed(drawn, F.broadcast(cut_buckets), within, key, "_cut").where("position = _end + 1")
+    starts = summarise(first_rows, within, _starts=f"collect_list(struct(_draw, {key}))")
+    passed = f"array_size(filter(_starts, start -> start <= struct(_draw, {key})))"
+    return project(
+        drawn.join(F.broadcast(starts), list(within), "left"), *rows.columns, portion=f"coalesce({passed}, 0)"
+    )
 
 
-def _bucketed(rows: DataFrame, within: Sequence[str], draw: str) -> tuple[DataFrame, DataFrame]:
+def _bucketed(rows: DataFrame, within: Sequence[str], draw: str, buckets: int) -> tuple[DataFrame, DataFrame]:
     """The rows with their draw and bucket, and each bucket with its rows and the rows before it."""
     group = f"PARTITION BY {', '.join(within)}"
-    drawn = project(rows, "*", _draw=draw, _bucket=f"int(_draw * {BUCKETS})")
+    drawn = project(rows, "*", _draw=draw, _bucket=f"int(_draw * {buckets})")
     histogram = project(
         summarise(drawn, [*within, "_bucket"], _rows="count(*)"),
         "*",
@@ -69,7 +69,7 @@ def _bucketed(rows: DataFrame, within: Sequence[str], draw: str) -> tuple[DataFr
     return drawn, histogram
 
 
-def _placed(drawn: DataFrame, buckets: DataFrame, within: Sequence[str], key: str) -> DataFrame:
+def _placed(drawn: DataFrame, buckets: DataFrame, within: Sequence[str], key: str, *apart: str) -> DataFrame:
     bucket = [*within, "_bucket"]
-    rank = f"row_number() OVER (PARTITION BY {', '.join(bucket)} ORDER BY _draw, {key})"
+    rank = f"row_number() OVER (PARTITION BY {', '.join([*bucket, *apart])} ORDER BY _draw, {key})"
     return derive(drawn.join(buckets, bucket), position=f"_offset + {rank}")

@@ -1,6 +1,5 @@
 """The lender's thresholds and the vocabulary that all jobs share."""
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -31,8 +30,3 @@ class Policy:
     longitude_range: tuple[float, float] = (-86.0, -82.5)
     max_age_months: int = 24
     point_digits: int = 6
-
-    @classmethod
-    def from_json(cls, text: str) -> "Policy":
-        """The default policy with some thresholds replaced, such as ``{"max_age_months": 18}``."""
-        return cls(**json.loads(text))

@@ -36,10 +36,10 @@ class Portfolio:
         self._checked: dict[str, object] = {}
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, policy: Policy = Policy()) -> "Portfolio":
-        """The tables of an input folder."""
+    def read(cls, spark: SparkSession, folder: str, policy: Policy | None = None) -> "Portfolio":
+        """The tables of an input folder, under its own policy unless another is given."""
         inputs = InputFolder(spark, folder)
-        return cls(spark, inputs.read, policy, partial(inputs.extent, "appraisals"))
+        return cls(spark, inputs.read, policy or inputs.policy(), partial(inputs.extent, "appraisals"))
 
     @classmethod
     def of(cls, spark: SparkSession, policy: Policy = Policy(), **tables: DataFrame) -> "Portfolio":

@@ -7,7 +7,7 @@ from pledgelens.functions.numeric import total
 from pledgelens.functions.sql import derive, summarise
 from pledgelens.policy import Policy
 from pledgelens.portfolio import Portfolio
-from pledgelens.validation.validator import Validator, failed, level_of
+from pledgelens.validation.validator import Validator, failure_count, level_of
 from pledgelens.warehouse.facts import measured, with_balance
 from pledgelens.warehouse.views import FLAGGED
 
@@ -36,7 +36,7 @@ def catalog_change_impact(portfolio: Portfolio) -> DataFrame:
     everything = Validator(portfolio, catalog=portfolio.catalog.switched_on())
     active_now = {entry.rule_id for entry in portfolio.catalog.active}
     present = [rule for rule in everything.active if rule.rule_id in active_now]
-    added = [f"int({failed(rule)})" for rule in everything.active if rule.rule_id not in active_now]
+    added = [rule for rule in everything.active if rule.rule_id not in active_now]
     rows = derive(
         with_balance(measured(everything.validate()), portfolio.loans),
         level_now=level_of(everything.failures_at("BLOCK", present), everything.failures_at("REVIEW", present)),
@@ -46,6 +46,6 @@ def catalog_change_impact(portfolio: Portfolio) -> DataFrame:
         rows,
         ["snapshot", "currency", "level_now", "level_then"],
         row_count="count(*)",
-        added_incidents=f"sum({' + '.join(added) or 0})",
+        added_incidents=f"sum({failure_count(added)})",
         balance=total("balance"),
     )

@@ -1,11 +1,13 @@
 """The input folder: one table per name, as Parquet or CSV."""
 
+import json
 import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelens.errors import MissingInput
+from pledgelens.errors import InvalidInput, MissingInput
+from pledgelens.policy import Policy
 from pledgelens.schemas import TABLES
 from pledgelens.sources.csv_files import deliveries_in, read_csv, read_deliveries
 from pledgelens.sources.files import Files
@@ -44,6 +46,14 @@ class InputFolder:
             return read_deliveries(self.spark, self.folder)
         raise MissingInput(f"{self.folder} holds neither {name}.parquet nor {name}.csv")
 
+    def policy(self) -> Policy:
+        """The default thresholds, except for those that an optional ``policy.json`` replaces."""
+        path = f"{self.folder}/policy.json"
+        try:
+            return Policy(**json.loads(self._files.read(path))) if self._files.exists(path) else Policy()
+        except (TypeError, ValueError) as error:
+            raise InvalidInput(f"{path} is not an object of known thresholds: {error}") from error
+
     def extent(self, name: str) -> Extent:
         """Measure what ``read`` reads. Only Parquet files can be split."""
         stem = f"{self.folder}/{name}"

@@ -1,6 +1,6 @@
 """Runs the catalog's active rules over all snapshots in one plan. Rules measure; they never drop or repair."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -34,6 +34,15 @@ def failed(rule: Rule) -> str:
     return f"{rule.column} = '{FAIL}'"
 
 
+def failure_count(rules: Iterable[Rule]) -> str:
+    """How many of the rules a validated row fails.
+
+    Filter on this rather than on several statuses: Spark pushes each separate condition down to the scan, and
+    repeats there all the parsing that it rests on.
+    """
+    return "(" + (" + ".join(f"int({failed(rule)})" for rule in rules) or "0") + ")"
+
+
 def check_rule(portfolio: Portfolio, rule: Rule) -> DataFrame:
     """Run one rule whatever the catalog says, adding ``status`` and everything the rule worked out."""
     rows = rule.peers(portfolio.appraisals, portfolio) if rule.peers else portfolio.spread(portfolio.appraisals)
@@ -101,7 +110,7 @@ class Validator:
     def failures_at(self, severity: str, rules: Sequence[Rule]) -> str:
         """An expression that counts a row's failures among the rules of one severity."""
         severe = {entry.rule_id for entry in self.catalog.entries if entry.severity == severity}
-        return "(" + (" + ".join(f"int({failed(rule)})" for rule in rules if rule.rule_id in severe) or "0") + ")"
+        return failure_count(rule for rule in rules if rule.rule_id in severe)
 
     @property
     def evidence_columns(self) -> list[str]:

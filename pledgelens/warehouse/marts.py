@@ -11,7 +11,7 @@ from pledgelens.functions.text import names_where
 from pledgelens.policy import CURRENCIES
 from pledgelens.validation.peers import HAS_ID
 from pledgelens.validation.rules import Rule
-from pledgelens.validation.validator import failed
+from pledgelens.validation.validator import failed, failure_count
 from pledgelens.warehouse.dimensions import NEXT_ACTION
 from pledgelens.warehouse.views import FLAGGED, UNRELIABLE
 
@@ -94,14 +94,9 @@ def failure_patterns(collateral: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Each row is in one pattern, so these amounts add up, unlike amounts per rule. ``overcounted_value`` is the
     collateral that summing per incident would invent.
     """
-    fails = {rule.rule_id: failed(rule) for rule in rules}
+    failed_rules = names_where({rule.rule_id: failed(rule) for rule in rules}, ", ")
     patterns = summarise(
-        project(
-            collateral,
-            "*",
-            failed_rules=names_where(fails, ", "),
-            rule_count=" + ".join(f"int({condition})" for condition in fails.values()) or "0",
-        ),
+        project(collateral, "*", failed_rules=failed_rules, rule_count=failure_count(rules)),
         ["snapshot", "currency", "failed_rules", "rule_count", "level"],
         row_count="count(*)",
         collateral_value=total("collateral_value"),

@@ -8,7 +8,7 @@ from pledgelens.functions.sql import derive, only_if, project, summarise
 from pledgelens.operators.ranking import ascending, descending, first_ranked, ranked, with_running_total
 from pledgelens.operators.reshape import stacked
 from pledgelens.sources.scratch import spooled
-from pledgelens.validation.validator import Validator
+from pledgelens.validation.validator import Validator, failure_count
 from pledgelens.warehouse.digest import DIGEST_COLUMNS, own_digest, with_shared_digest
 from pledgelens.warehouse.dimensions import LEVEL_KEY, NEXT_ACTION
 from pledgelens.warehouse.marts import per_currency
@@ -38,8 +38,8 @@ def failing_rows(exposure: DataFrame, validator: Validator) -> DataFrame:
 
     ``exposure`` holds the graded rows of one snapshot, with their evidence and ranking balance.
     """
-    fails = " OR ".join(f"{column} IS NOT NULL" for column in validator.evidence_columns) or "false"
-    rows = derive(with_appraisers(exposure.where(fails), validator.portfolio), next_action=NEXT_ACTION)
+    rows = exposure.where(f"{failure_count(validator.active)} > 0")
+    rows = derive(with_appraisers(rows, validator.portfolio), next_action=NEXT_ACTION)
     return spooled(rows.selectExpr(*CASE_COLUMNS, "attributable", *validator.evidence_columns))
 
 

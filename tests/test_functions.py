@@ -1,4 +1,7 @@
-"""Readers, absence and exact ratios, against values worked out by hand or in Python."""
+"""Readers, absence and exact ratios, against values worked out by hand or in Python.
+
+The corrupted texts are made up for the tests.
+"""
 
 import math
 from datetime import date

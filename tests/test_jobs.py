@@ -1,6 +1,7 @@
 """The stages: what they store, what they withhold, and how they come back after a stop."""
 
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
@@ -159,11 +160,14 @@ def test_the_release_can_be_sliced(spark, closed):
     assert cli.main(["slice", "row_count", "--where", "colour=red", "--input", str(root / "out")]) == 2
 
 
-def test_a_report_follows_the_policy_on_the_command_line(spark, closed):
-    root = closed[3]
-    report = ["report", "rule_freshness", "--input", str(root / "in"), "--output", str(root / "fresh")]
-    assert cli.main(["--policy", '{"max_age_months": 120}', *report]) == 0
-    assert {row.status for row in spark.read.parquet(str(root / "fresh")).collect()} == {"PASS"}
+def test_a_report_follows_the_policy_of_its_input_folder(spark, tmp_path):
+    folder = portfolios.write(tmp_path / "in", **sound_tables())
+    report = ["report", "rule_freshness", "--input", folder, "--output", str(tmp_path / "fresh")]
+    (tmp_path / "in" / "policy.json").write_text('{"max_age_years": 10}')
+    assert cli.main(report) == 2
+    (tmp_path / "in" / "policy.json").write_text('{"max_age_months": 120}')
+    assert cli.main(report) == 0
+    assert {row.status for row in spark.read.parquet(str(tmp_path / "fresh")).collect()} == {"PASS"}
 
 
 def test_stored_marts_equal_their_sql(spark, hostile_dir, tmp_path):
@@ -262,14 +266,14 @@ def test_standing_facts_replace_one_month_at_a_time(spark, tmp_path, monkeypatch
 def test_history_resumes_and_ignores_a_repeated_merge(spark, tmp_path, monkeypatch):
     tables = sound_tables()
     tables["appraisals"][5] = appraisal(1, snapshot="2026-04", purpose="sale", works_value=None)
-    appraisals = portfolios.build(spark, tmp_path / "in", **tables).appraisals
+    portfolio = portfolios.build(spark, tmp_path / "in", **tables)
     history = VersionHistory(Store(spark, str(tmp_path / "history")))
-    history.merge(appraisals, "2026-03")
+    history.merge(portfolio, "2026-03")
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_at(patch, "replaced")
-        history.merge(appraisals, "2026-04")
+        patch.setattr(Store, "commit", Mock(side_effect=Stop))
+        history.merge(portfolio, "2026-04")
     for month in MONTHS * 2:
-        history.merge(appraisals, month)
+        history.merge(portfolio, month)
     versions = history.versions().selectExpr(
         "right(appraisal_id, 1)", "version_no", "purpose", "changed_fields", "is_current"
     )
@@ -277,4 +281,4 @@ def test_history_resumes_and_ignores_a_repeated_merge(spark, tmp_path, monkeypat
     assert_same_rows(versions.collect(), expected + [(serial, 1, "mortgage", None, True) for serial in "23"])
     assert history.set_aside().count() == 4
     with pytest.raises(InvalidInput):
-        history.merge(appraisals, "2026-01")
+        history.merge(portfolio, "2026-01")

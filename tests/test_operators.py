@@ -13,7 +13,7 @@ from pledgelens.operators.components import connected_components, edges_through
 from pledgelens.operators.geometric_median import geometric_medians
 from pledgelens.operators.lookups import Lookup
 from pledgelens.operators.reshape import constant_rows
-from pledgelens.operators.sampling import draw_cuts, in_draw_order
+from pledgelens.operators.sampling import in_draw_order, in_portions
 from pledgelens.operators.skew import salted_join, with_group_size
 from tests.comparing import assert_same_rows
 
@@ -91,14 +91,15 @@ def test_draw_order_equals_a_sort_by_draw(spark):
     assert_same_rows(tenth.collect(), [(key, n) for key, n in expected if n <= 2000])
 
 
-def test_draw_cuts_take_exactly_the_first_rows_even_among_equal_draws(spark):
+def test_portions_have_their_exact_sizes_even_among_equal_draws(spark):
     rows = spark.range(300).selectExpr("if(id < 200, 'large', 'small') AS pool", "id", "id % 7 / 6D AS draw")
-    cuts = [{"large": 0, "small": 1}, {"large": 57, "small": 100}, {"large": 199, "small": 101}]
+    sizes = {("large",): [0, 57, 0, 1, 141], ("small",): [1, 99, 5]}
     in_order = sorted(rows.collect(), key=lambda row: (row.draw, row.id))
-    for counts, condition in zip(cuts, draw_cuts(rows, "pool", "id", "draw", cuts), strict=True):
-        for pool, count in counts.items():
-            first = [row for row in in_order if row.pool == pool][:count]
-            assert_same_rows(rows.where(f"pool = '{pool}' AND {condition}").collect(), first)
+    expected = []
+    for (pool,), own in sizes.items():
+        portions = [portion for portion, size in enumerate([*own, len(in_order)]) for _ in range(size)]
+        expected += [(*row, portion) for row, portion in zip((row for row in in_order if row.pool == pool), portions)]
+    assert_same_rows(in_portions(rows, ["pool"], "id", "draw", sizes).collect(), expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark, at_scale):

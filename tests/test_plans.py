@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from pledgelens import Portfolio, Validator
 from pledgelens.reports import available_reports
+from pledgelens.validation.validator import failure_count
 from tests.comparing import physical_plan
 
 
@@ -49,5 +51,13 @@ def test_strategies_are_compared_without_a_full_sort(plan_of):
     assert "rangepartitioning" not in plan
 
 
-def test_quota_labels_are_applied_without_a_shuffle(plan_of):
-    assert "Exchange" not in plan_of("assign_quotas")
+def test_quota_labels_are_applied_without_shuffling_the_pool(plan_of):
+    main_path = plan_of("assign_quotas").partition("FileScan")[0]
+    assert "BroadcastHashJoin" in main_path and "Exchange" not in main_path
+
+
+def test_a_filter_on_the_failure_count_parses_nothing_twice(spark, hostile_dir):
+    validator = Validator(Portfolio.read(spark, hostile_dir))
+    validated = validator.validate()
+    clean = validated.where(f"{failure_count(validator.active)} = 0")
+    assert physical_plan(clean).count("regexp_extract") <= physical_plan(validated).count("regexp_extract")

@@ -20,6 +20,7 @@ from tests.comparing import assert_same_rows
 from tests.portfolios import appraisal, loan
 
 # Made up for the test: text that CSV readers tend to mangle.
+# Made up for the tests: text that tends to break CSV writers and readers.
 AWKWARD = [*portfolios.ODD_TEXT, '"', '""', '"a', "a\\", '\\"', "a\r\nb", "a\rb", "\n", ",", " , ", "null", "x" * 9000]
 
 

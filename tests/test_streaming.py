@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pledgelens import Validator
+from pledgelens.operators import lookups
 from pledgelens.sources.store import Store
 from pledgelens.streaming import batches, duplicates, exposure, incidents, register
 from pledgelens.warehouse import marts, views
@@ -65,6 +66,15 @@ def test_incidents_are_neither_lost_nor_doubled(spark, tmp_path):
     assert_same_rows(incidents.read_incidents(spark, root).collect(), expected.collect())
 
 
+def test_a_stream_can_use_lookups_too_large_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 1)
+    validator = Validator(portfolios.build(spark, tmp_path / "in"))
+    landing, root = Landing(spark, tmp_path, "appraisals"), str(tmp_path / "live")
+    landing.drop([appraisal(1), appraisal(2, latitude="10.5")])
+    incidents.report_incidents(landing.stream, validator, root).awaitTermination()
+    assert [row.rule_id for row in incidents.read_incidents(spark, root).collect()] == ["R06"]
+
+
 def test_copies_count_however_far_apart_they_arrive(spark, tmp_path, store):
     landing = Landing(spark, tmp_path, "appraisals")
     arrivals = [

@@ -8,7 +8,7 @@ from pledgelens.catalog import Catalog, CatalogEntry
 from pledgelens.functions.sql import derive, literal, mapped, only_if, project, summarise
 from pledgelens.functions.text import names_where
 from pledgelens.operators.skew import salted_join
-from pledgelens.schemas import ROW_KEY
+from pledgelens.schemas import DEFECT_KEY, ROW_KEY
 from pledgelens.validation.validator import Validator
 
 DIGEST_COLUMNS = ("failed_rules", "owners", "detail")
@@ -23,21 +23,7 @@ def incident_digest(incidents: DataFrame, catalog: Catalog) -> DataFrame:
     Repeats collapse before the shuffle. The line itself grows with the different expectations that share an
     id and a parcel, since none of them may be left out.
     """
-    heading = mapped("rule_id", {entry.rule_id: _heading(entry) for entry in catalog.entries})
-    items = project(
-        incidents, *ROW_KEY, "rule_id", **catalog.attributes("rule_owner"), item=f"concat({heading}, expected)"
-    )
-
-    def listed(column: str, separator: str) -> str:
-        return f"array_join(sort_array(collect_set({column})), '{separator}')"
-
-    return summarise(
-        items,
-        ROW_KEY,
-        failed_rules=listed("rule_id", ", "),
-        owners=only_if("count(rule_owner) > 0", listed("rule_owner", ", ")),
-        detail=only_if("count(item) > 0", listed("item", " | ")),
-    )
+    return _lines(incidents, catalog, spelled_out="true")
 
 
 def own_digest(validator: Validator) -> dict[str, str]:
@@ -64,13 +50,32 @@ def with_shared_digest(rows: DataFrame, failing: DataFrame, validator: Validator
     quadratic. There each expectation stands on the row it belongs to; rules and owners still cover the key.
     """
     sharing = failing.where("NOT attributable")
-    items = validator.incidents(sharing).selectExpr(*ROW_KEY, "rule_id", "expected").distinct()
-    crowded = summarise(items, ROW_KEY, _size="count(*)").where(f"_size > {SHARED_EXPECTATIONS}")
-    items = derive(salted_join(items, crowded, ROW_KEY, sizes=crowded), expected=only_if("_size IS NULL", "expected"))
-    shared = incident_digest(items, validator.catalog).toDF(*ROW_KEY, *(f"_{name}" for name in DIGEST_COLUMNS))
+    items = validator.incidents(sharing).selectExpr(*DEFECT_KEY, "expected").distinct()
+    # One item more than is ever shared shows that a key is crowded. Spark applies this limit before the shuffle.
+    number = f"row_number() OVER (PARTITION BY {', '.join(DEFECT_KEY)} ORDER BY expected)"
+    enough = project(items, "*", item_no=number).where(f"item_no <= {SHARED_EXPECTATIONS + 1}")
+    lines = _lines(enough, validator.catalog, spelled_out=f"count(*) <= {SHARED_EXPECTATIONS}")
+    shared = lines.withColumnsRenamed({name: f"_{name}" for name in DIGEST_COLUMNS})
     joined = salted_join(rows, shared, ROW_KEY, sizes=summarise(sharing, ROW_KEY, _size="count(*)"))
     return derive(joined, **{name: f"coalesce(_{name}, {name})" for name in DIGEST_COLUMNS}).selectExpr(*rows.columns)
 
 
+def _lines(incidents: DataFrame, catalog: Catalog, spelled_out: str) -> DataFrame:
+    """The digest, with a null ``detail`` unless the aggregate condition ``spelled_out`` holds."""
+    heading = mapped("rule_id", {entry.rule_id: _heading(entry) for entry in catalog.entries})
+    owner = catalog.attributes("rule_owner")
+
+    def listed(column: str, separator: str) -> str:
+        return f"array_join(sort_array(collect_set({column})), '{separator}')"
+
+    return summarise(
+        project(incidents, *DEFECT_KEY, **owner, item=f"concat({heading}, expected)"),
+        ROW_KEY,
+        failed_rules=listed("rule_id", ", "),
+        owners=only_if("count(rule_owner) > 0", listed("rule_owner", ", ")),
+        detail=only_if(spelled_out, listed("item", " | ")),
+    )
+
+
 def _heading(entry: CatalogEntry) -> str:
     return f"{entry.rule_id} {'(unnamed rule)' if entry.rule_name is None else entry.rule_name}: "

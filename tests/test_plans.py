@@ -61,3 +61,7 @@ def test_a_filter_on_the_failure_count_parses_nothing_twice(spark, hostile_dir):
     validated = validator.validate()
     clean = validated.where(f"{failure_count(validator.active)} = 0")
     assert physical_plan(clean).count("regexp_extract") <= physical_plan(validated).count("regexp_extract")
+
+
+def test_a_crowded_key_sends_few_expectations_to_its_task(plan_of):
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of("work_list"))

@@ -84,9 +84,10 @@ class Version:
     def path(self, name: str, part: str = WHOLE) -> str:
         return f"{self.store.root}/{self.tables[name]['parts'][part]}"
 
-    def forget(self, name: str) -> None:
-        """Leave a table out of this version. Earlier versions keep their files."""
-        self.tables.pop(name, None)
+    def forget(self, name: str, parts: Iterable[str]) -> None:
+        """Leave some parts of a table out of this version. Earlier versions keep their files."""
+        for part in parts:
+            del self.tables[name]["parts"][part]
 
     def successor(self) -> "Version":
         """A draft that starts with this version's tables."""
@@ -107,13 +108,23 @@ class Store:
         self.root = root.rstrip("/")
         self.writer = writer
         self.files = Files(spark, root)
+        self._last_seen: dict[str, int] = {}
 
     def latest(self, channel: str = PUBLISHED) -> Version:
-        """The newest committed version; before the first commit, an empty one numbered 0."""
-        manifests = self.files.entries(f"{self.root}/{channel}")
-        if not manifests:
+        """The newest committed version; before the first commit, an empty one numbered 0.
+
+        The manifests are listed only once, since a stream asks again for every batch.
+        """
+        number = self._last_seen.get(channel)
+        if not number:
+            manifests = self.files.entries(f"{self.root}/{channel}")
+            number = max((int(entry.name.removesuffix(".json")) for entry in manifests), default=0)
+        while self.files.exists(self._manifest(channel, number + 1)):
+            number += 1
+        self._last_seen[channel] = number
+        if not number:
             return Version(self)
-        return Version(self, **json.loads(self.files.read(manifests[-1].path)))
+        return Version(self, **json.loads(self.files.read(self._manifest(channel, number))))
 
     def draft(self) -> Version:
         """An empty version, for a job that rebuilds everything."""
@@ -123,7 +134,7 @@ class Store:
         """Make a version visible. A successor is refused if another run has built on the same version."""
         number = version.number or self.latest(channel).number + 1
         manifest = {"number": number, "tables": version.tables, "notes": version.notes}
-        self.files.create(f"{self.root}/{channel}/{number:08d}.json", json.dumps(manifest).encode())
+        self.files.create(self._manifest(channel, number), json.dumps(manifest).encode())
 
     def unused_folders(self) -> list[str]:
         """Data that no current version refers to. Expiring it, once no run or reader is busy, is up to the owner."""
@@ -134,3 +145,6 @@ class Store:
             for folder in table["parts"].values()
         }
         return [entry.path for entry in self.files.entries(f"{self.root}/data") if entry.name not in used]
+
+    def _manifest(self, channel: str, number: int) -> str:
+        return f"{self.root}/{channel}/{number:08d}.json"

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -44,18 +45,13 @@ def committing(store: Store, apply: Callable[[DataFrame, Version], None]) -> Cal
     return sink
 
 
-def batch_part(draft: Version) -> str:
-    """The name of the table parts that the current batch adds."""
-    return f"batch-{draft.notes['batch_id']}"
-
-
 @dataclass(frozen=True)
 class MergedTable:
     """A keyed table that takes upserts at a cost that follows the batch and not the table.
 
     ``merge`` reduces rows to one per key, and must give the same result however they are grouped beforehand.
-    Each batch is stored merged within itself, reads merge across batches, and every ``MAX_PARTS`` batches the
-    parts are rewritten as one.
+    Each batch is stored merged within itself, and reads merge across batches. Whenever a generation has
+    ``MAX_PARTS`` parts they become one of the next, so a row is rewritten only a logarithmic number of times.
     """
 
     name: str
@@ -63,12 +59,15 @@ class MergedTable:
 
     def upsert(self, draft: Version, rows: DataFrame) -> DataFrame:
         """Add a batch, and return it as stored."""
-        if len(draft.parts(self.name)) >= MAX_PARTS:
-            earlier = self.read(draft)
-            draft.forget(self.name)
-            draft.write(self.name, earlier, part="compacted")
-        draft.write(self.name, self.merge(rows), batch_part(draft))
-        return draft.read(self.name, [batch_part(draft)])
+        batch_id = draft.notes["batch_id"]
+        for generation in count():
+            parts = [part for part in draft.parts(self.name) if part.startswith(f"{generation}-")]
+            if len(parts) < MAX_PARTS:
+                break
+            draft.write(self.name, self.merge(draft.read(self.name, parts)), f"{generation + 1}-{batch_id}")
+            draft.forget(self.name, parts)
+        draft.write(self.name, self.merge(rows), f"0-{batch_id}")
+        return draft.read(self.name, [f"0-{batch_id}"])
 
     def read(self, version: Version) -> DataFrame:
         return self.merge(version.read(self.name))

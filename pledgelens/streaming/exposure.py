@@ -31,10 +31,11 @@ def track_exposure(
     """Update the stored totals after each batch of either stream. Ledger and totals are committed together.
 
     A batch affects the ids it holds. While the shared-location rule is active it can affect any row of its
-    snapshots, so the ledger then keeps locations too and those snapshots are totalled whole.
+    snapshots, so the ledger then keeps locations too and those snapshots are totalled whole. The ledger's files
+    are ordered by snapshot, which lets Parquet skip the months that a batch does not touch.
     """
     cell = (*_CELL, *(_LOCATION if validator.peer_rules else ()))
-    ledger = MergedTable("ledger", lambda entries: summarise(entries, cell, **_SUMS))
+    ledger = MergedTable("ledger", lambda entries: summarise(entries, cell, **_SUMS).sortWithinPartitions("snapshot"))
     graded = derive(validator.judge_rows(appraisals), n_block="least(n_block, 1)", n_review="least(n_review, 1)")
     owed = project(active_loans(loans), *ID_KEY, row_count="0L", owed=only_if("balance > 0", "balance"))
     entries = stacked([project(graded, *cell, row_count="1L"), owed])
@@ -42,24 +43,10 @@ def track_exposure(
     def apply(batch: DataFrame, draft: Version) -> None:
         earlier = draft.read(ledger.name) if draft.parts(ledger.name) else None
         arrived = ledger.upsert(draft, batch)
-        if earlier is not None:
-            snapshots = [row.snapshot for row in arrived.select("snapshot").distinct().collect()]
-            affected = earlier.where(is_one_of("snapshot", snapshots))
-            if not validator.peer_rules:
-                affected = null_safe_join(affected, arrived.selectExpr(*ID_KEY), ID_KEY, "left_semi")
-            before = _totals(affected, validator)
-            withdrawn = derive(before, row_count="-row_count", with_loan="-with_loan", balance="-balance")
-            changes = [draft.read("totals"), withdrawn, _totals(stacked([affected, arrived]), validator)]
+        if earlier is None:
+            draft.write("totals", _totals(arrived, validator))
         else:
-            changes = [_totals(arrived, validator)]
-        totals = summarise(
-            stacked(changes),
-            _GROUP,
-            row_count="sum(row_count)",
-            with_loan="sum(with_loan)",
-            balance=money(only_if("sum(with_loan) > 0", "sum(balance)")),
-        )
-        draft.write("totals", totals.where("row_count > 0"))
+            draft.write("totals", _updated(draft.read("totals"), earlier, arrived, validator))
 
     return start(entries.writeStream.foreachBatch(committing(store, apply)), store.root, every)
 
@@ -69,6 +56,24 @@ def read_exposure(store: Store) -> DataFrame:
     return store.latest().read("totals")
 
 
+def _updated(totals: DataFrame, earlier: DataFrame, arrived: DataFrame, validator: Validator) -> DataFrame:
+    """Withdraw what the affected entries contributed so far, and add what they contribute with the new ones."""
+    snapshots = [row.snapshot for row in arrived.select("snapshot").distinct().collect()]
+    affected = earlier.where(is_one_of("snapshot", snapshots))
+    if not validator.peer_rules:
+        affected = null_safe_join(affected, arrived.selectExpr(*ID_KEY), ID_KEY, "left_semi")
+    before, after = _totals(affected, validator), _totals(stacked([affected, arrived]), validator)
+    withdrawn = derive(before, row_count="-row_count", with_loan="-with_loan", balance="-balance")
+    updated = summarise(
+        stacked([totals, withdrawn, after]),
+        _GROUP,
+        row_count="sum(row_count)",
+        with_loan="sum(with_loan)",
+        balance=money(only_if("sum(with_loan) > 0", "sum(balance)")),
+    )
+    return updated.where("row_count > 0")
+
+
 def _totals(entries: DataFrame, validator: Validator) -> DataFrame:
     """Grade ledger entries by the rules that compare rows, and total them.
 

@@ -9,7 +9,7 @@ from pledgelens.functions.sql import only_if, project, summarise
 from pledgelens.schemas import APPRAISAL_TYPES
 from pledgelens.session import concurrently
 from pledgelens.sources.store import Store, Version
-from pledgelens.streaming.batches import MergedTable, batch_part, committing, start
+from pledgelens.streaming.batches import MergedTable, committing, start
 from pledgelens.validation.peers import HAS_ID
 from pledgelens.validation.staging import staged
 
@@ -31,6 +31,7 @@ def _newest(entries: DataFrame) -> DataFrame:
 
 
 _REGISTER = MergedTable("register", _newest)
+_SET_ASIDE = MergedTable("set_aside", lambda rows: rows)
 
 
 def maintain_register(appraisals: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -41,7 +42,7 @@ def maintain_register(appraisals: DataFrame, store: Store, every: str | None = N
         entries = project(
             typed, "appraisal_id", *_STATE, first_snapshot="snapshot", last_snapshot="snapshot", rows_in_last="1L"
         )
-        set_aside = partial(draft.write, "set_aside", batch.where(f"NOT ({HAS_ID})"), batch_part(draft))
+        set_aside = partial(_SET_ASIDE.upsert, draft, batch.where(f"NOT ({HAS_ID})"))
         concurrently(store.spark, [partial(_REGISTER.upsert, draft, entries), set_aside])
 
     return start(appraisals.writeStream.foreachBatch(committing(store, apply)), store.root, every)
@@ -54,4 +55,4 @@ def read_register(store: Store) -> DataFrame:
 
 def read_set_aside(store: Store) -> DataFrame:
     """The rows that arrived without an id."""
-    return store.latest().read("set_aside")
+    return _SET_ASIDE.read(store.latest())

@@ -9,7 +9,9 @@ categories AS (
         WHEN b IS NULL THEN 'ENTERED_CLEAN' ELSE if(b, 'FIXED', 'CLEAN') END AS category
     FROM parcels WHERE coalesce(a, b) IS NOT NULL
 )
-SELECT category, count(*) FILTER (identity = 'id') AS by_id, count(*) FILTER (identity = 'parcel') AS by_parcel, by_id - by_parcel AS gap
+SELECT category, count(*) FILTER (identity = 'id') AS by_id, count(*) FILTER (identity = 'parcel') AS by_parcel,
+    by_id - by_parcel AS gap
 FROM unnest(['CLEAN', 'FIXED', 'PERSISTENT', 'NEW', 'ENTERED_CLEAN', 'EXITED_FAILING', 'EXITED_CLEAN']) names(category)
-LEFT JOIN (SELECT category, 'id' AS identity FROM snapshot_transitions UNION ALL SELECT category, 'parcel' FROM categories) USING (category)
+LEFT JOIN (SELECT category, 'id' AS identity FROM snapshot_transitions UNION ALL SELECT category, 'parcel'
+    FROM categories) USING (category)
 GROUP BY category

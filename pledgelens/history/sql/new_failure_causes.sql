@@ -1,8 +1,10 @@
 -- uses: graded, extract_incidents, dim_snapshot
 WITH ids AS (
     SELECT snapshot, ordinal, appraisal_id, count(*) AS n, bool_or(level != 'RELIABLE') AS flagged,
-        any_value([parcel_id, purpose, inspection_date, value_date, report_date, province, canton, district, latitude, longitude,
-            property_type, currency, land_area, land_unit_value, built_area, built_unit_value, works_value, total_value, appraiser_id]) AS fields
+        any_value([parcel_id, purpose, inspection_date, value_date, report_date, province, canton, district, latitude,
+            longitude,
+            property_type, currency, land_area, land_unit_value, built_area, built_unit_value, works_value, total_value,
+                appraiser_id]) AS fields
     FROM graded JOIN dim_snapshot USING (snapshot) WHERE NOT no_appraisal_id GROUP BY ALL
 )
 SELECT a.snapshot, a.appraisal_id,

@@ -42,6 +42,7 @@ def in_portions(
 
     Rows that are left over form one more portion. Only the buckets in which a portion starts are sorted; all
     rows then find their portion by comparing with those few starts, without a shuffle. They are read three times.
+    No broadcast has more rows than ``sizes`` has numbers.
     """
     cuts = [(*group, cut, end) for group, own in sizes.items() for cut, end in enumerate(accumulate(own))]
     columns = {**{name: dict(rows.dtypes)[name] for name in within}, "_cut": "INT", "_end": "BIGINT"}
@@ -51,9 +52,8 @@ def in_portions(
     first_rows = _placed(drawn, F.broadcast(cut_buckets), within, key, "_cut").where("position = _end + 1")
     starts = summarise(first_rows, within, _starts=f"collect_list(struct(_draw, {key}))")
     passed = f"array_size(filter(_starts, start -> start <= struct(_draw, {key})))"
-    return project(
-        drawn.join(F.broadcast(starts), list(within), "left"), *rows.columns, portion=f"coalesce({passed}, 0)"
-    )
+    compared = drawn.join(F.broadcast(starts), list(within), "left")
+    return project(compared, *rows.columns, portion=f"coalesce({passed}, 0)")
 
 
 def _bucketed(rows: DataFrame, within: Sequence[str], draw: str, buckets: int) -> tuple[DataFrame, DataFrame]:

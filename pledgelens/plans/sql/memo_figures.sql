@@ -1,7 +1,8 @@
 -- The memo's figures without its headline.
 -- uses: build_warehouse, dim_snapshot, compare_strategies, rule_pareto, exposure_by_reliability, transition_kpis, backlog_kpis
 WITH pareto AS (FROM rule_pareto WHERE snapshot = (SELECT max(snapshot) FROM appraisals)),
-reliable AS (FROM exposure_by_reliability WHERE snapshot = (SELECT max(snapshot) FROM appraisals) AND level = 'RELIABLE')
+reliable AS (FROM exposure_by_reliability
+    WHERE snapshot = (SELECT max(snapshot) FROM appraisals) AND level = 'RELIABLE')
 SELECT (SELECT max(snapshot) FROM dim_snapshot) AS latest_snapshot,
     (SELECT snapshot FROM dim_snapshot ORDER BY ordinal DESC LIMIT 1 OFFSET 1) AS previous_snapshot,
     (SELECT count(*) FROM build_warehouse) AS checks,

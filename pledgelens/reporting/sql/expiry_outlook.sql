@@ -9,6 +9,7 @@ stale AS (
         IF value_date < last_day(opening + to_months(CAST(m AS INT))) - INTERVAL 24 MONTH]) AS months_ahead
     FROM dated
 )
-SELECT CAST(months_ahead AS INT) AS months_ahead, currency, count(*) AS row_count, count(*) FILTER (NOT flagged) AS reliable_rows,
+SELECT CAST(months_ahead AS INT) AS months_ahead, currency, count(*) AS row_count,
+    count(*) FILTER (NOT flagged) AS reliable_rows,
     sum(balance) AS balance, sum(balance) FILTER (NOT flagged) AS reliable_balance
 FROM stale WHERE value_date >= last_day(opening) - INTERVAL 24 MONTH GROUP BY ALL

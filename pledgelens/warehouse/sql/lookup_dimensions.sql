@@ -1,8 +1,10 @@
 SELECT 'geography' AS dimension_name, CAST(rank() OVER (ORDER BY province, canton, district) AS INT) AS member_key,
     district AS member, province, canton, zone_name AS detail
 FROM districts
-UNION ALL SELECT 'property_type', CAST(rank() OVER (ORDER BY property_type) AS INT), property_type, NULL, NULL, building FROM property_types
-UNION ALL SELECT 'appraiser', CAST(rank() OVER (ORDER BY appraiser_id) AS INT), appraiser_id, NULL, NULL, CAST(active AS VARCHAR) FROM appraisers
+UNION ALL SELECT 'property_type', CAST(rank() OVER (ORDER BY property_type) AS INT), property_type, NULL, NULL, building
+FROM property_types
+UNION ALL SELECT 'appraiser', CAST(rank() OVER (ORDER BY appraiser_id) AS INT), appraiser_id, NULL, NULL,
+    CAST(active AS VARCHAR) FROM appraisers
 UNION ALL SELECT 'rule', CAST(rank() OVER (ORDER BY rule_id) AS INT), rule_id, NULL, NULL, severity FROM rule_catalog
 UNION ALL VALUES
     ('level', 1, 'RELIABLE', NULL, NULL, 'NONE'),

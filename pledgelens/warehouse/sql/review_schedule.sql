@@ -1,6 +1,7 @@
 -- uses: work_list
 WITH months AS (
-    SELECT CAST(ceil(priority / (SELECT setting_value FROM run_settings WHERE setting_name = 'monthly_capacity')) AS BIGINT) AS month_no,
+    SELECT CAST(ceil(priority / (SELECT setting_value FROM run_settings
+        WHERE setting_name = 'monthly_capacity')) AS BIGINT) AS month_no,
         count(*) AS cases, count(*) FILTER (level = 'UNRELIABLE') AS unreliable_cases,
         sum(balance) FILTER (level = 'UNRELIABLE' AND currency = 'CRC') AS covered_crc,
         sum(balance) FILTER (level = 'UNRELIABLE' AND currency = 'USD') AS covered_usd,

@@ -3,14 +3,24 @@
 import os
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pledgelens.errors import MissingInput
 from pledgelens.functions.sql import derive
-from pledgelens.llm import chat, html_text, packing, token_files, warc
+from pledgelens.llm import chat, html_text, packing, token_files, top_k, warc
+from pledgelens.llm.decontamination import leak_report
+from pledgelens.llm.jaccard_join import jaccard_join
+from pledgelens.llm.language import fit_language_model
+from pledgelens.llm.quality import fit_quality_model
 from pledgelens.sources.scratch import scratch_path
 
 SEQUENCE_TOKENS = 2048
+MIN_QUALITY = 0.7
+
+# The documents that each classifier does not learn from, so that its accuracy can be measured on them.
+LANGUAGE_HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
+QUALITY_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +41,48 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_text.extract_pages(table(spark, data_dir, "pages"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether benchmark items leaked into it, and which."""
+    return leak_report(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and the number of documents it is directly linked with."""
+    return jaccard_join(table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, from a model that never saw the held-out third."""
+    documents = table(spark, data_dir, "documents")
+    verdict = language_verdict(documents).alias("verdict")
+    verdicts = documents.select("doc_id", F.expr(LANGUAGE_HELD_OUT).alias("held_out"), verdict)
+    return verdicts.select("doc_id", "held_out", "verdict.*")
+
+
+def language_verdict(documents: DataFrame) -> Column:
+    """The verdict on ``text`` of a model that learns from those documents that are not held out."""
+    return fit_language_model(documents.where(f"NOT ({LANGUAGE_HELD_OUT})")).classify(F.col("text"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, from a model that never saw the labels of the held-out quarter."""
+    documents = table(spark, data_dir, "documents")
+    score = quality_score(documents, table(spark, data_dir, "labels")).alias("score")
+    scores = documents.select("doc_id", F.expr(QUALITY_HELD_OUT).alias("held_out"), score)
+    return derive(scores, predicted=f"int(score >= {MIN_QUALITY}D)")
+
+
+def quality_score(documents: DataFrame, labels: DataFrame) -> Column:
+    """The score of ``text`` by a model that learns from those labels that are not held out."""
+    return fit_quality_model(documents, labels.where(f"NOT ({QUALITY_HELD_OUT})")).score(F.col("text"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding the five others with the highest inner product, in steps of 1/256."""
+    vectors = top_k.quantised(table(spark, data_dir, "embeddings"), scale=256)
+    return top_k.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that are no snapshot of another, in ChatML, with the spans to train on."""
     return chat.format_conversations(table(spark, data_dir, "conversations"))

@@ -1,28 +1,37 @@
 """Token ids of whole texts, at the cost of tokenizing each distinct word once.
 
-Most tokenizers never join characters across the start of a run of white space. A text can then be cut there,
+Most tokenizers never join a word with the white space or punctuation that follows it. A text can then be cut there,
 and its ids are those of its words, end to end. Words repeat so often that remembering their ids saves nearly
-all calls of the tokenizer, and a very long text needs no more memory than its ids.
+all calls of the tokenizer, and a very long text needs little more memory than its ids.
 """
 
 import os
+import string
+from array import array
+from collections.abc import Buffer
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from pledgelens.llm.arrays import offsets_of
+from pledgelens.llm.arrays import offsets_of, ranges, scrambled
 from pledgelens.llm.workers import strings
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_BYTES = 96 << 20
 
+_SLOT_BITS = 23
+_PUNCTUATION = "!\"#$%&()*,.:;?"
+_IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # The last but one byte of the white space characters that take several bytes in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
-# Shows whether a tokenizer treats words apart as it treats them in a text.
-_PROBE = "It's 12 345 of  the\tbest.\n\n  Next: (line),\n Straße \u00a0 naïve 日本 語!\r\nEnd \n"
+# Shows whether a tokenizer cuts wherever we do.
+_PROBE = "It's 12 345 of  the\tbest.\n\n  Next\n(line),\n Straße \u00a0 日本 語! ?\r\nEnd" + "a".join(_PUNCTUATION)
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -48,36 +57,73 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._dtype = dtype
-        self._known: dict[bytes, bytes] = {}
-        probe_words, _ = _words(pa.array([_PROBE]))
-        self._by_word = b"".join(self._tokenize(strings(probe_words))) == self._tokenize([_PROBE])[0]
+        self.by_word = self._parts(strings(_words(pa.array([_PROBE]))[0])) == self._parts([_PROBE])
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by the end id, and their offsets. Null is empty."""
-        if self._by_word:
+        if self.by_word:
             words, first_words = _words(texts)
             distinct = words.dictionary_encode()
-            encoded = pa.array(self._recall(distinct.dictionary), pa.large_binary()).take(distinct.indices)
+            encoded = self._recall(distinct.dictionary).take(distinct.indices)
         else:
-            encoded = pa.array(self._tokenize(strings(texts)), pa.large_binary())
-            first_words = np.arange(len(texts) + 1)
+            encoded, first_words = self._tokenize(texts), np.arange(len(texts) + 1)
         content, byte_offsets = _buffers(encoded)
         offsets = byte_offsets[first_words] // self._dtype.itemsize
         return np.insert(content.view(self._dtype), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _recall(self, distinct: pa.Array) -> list[bytes]:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, words))
-        unknown = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(unknown, self._tokenize([words[i].decode("utf-8", "replace") for i in unknown])):
-            encoded[index] = self._known[words[index]] = ids
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known = dict(zip(words, encoded))
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """A word's hash leads to the last word that was stored under it, whose ids serve if the two are equal."""
+        slots = _hashes(words) >> (64 - _SLOT_BITS)
+        entries = self._entries[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._known_words.take(entries), words))
+        entries[unknown] = self._entries[slots[unknown]] = len(self._known_words) + np.arange(len(unknown))
+        new_words = words.take(unknown)
+        self._known_words.extend(new_words)
+        self._known_ids.extend(self._tokenize(new_words))
+        encoded = self._known_ids.take(entries)
+        if self._known_words.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
         return encoded
 
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, self._dtype).tobytes() for encoding in encodings]
+    def _forget(self) -> None:
+        self._entries = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._known_words, self._known_ids = _ByteStrings(), _ByteStrings()
+
+    def _tokenize(self, texts: pa.Array) -> pa.Array:
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings(texts), add_special_tokens=False)]
+        offsets = offsets_of(list(map(len, ids))) * self._dtype.itemsize
+        return _from_buffers(np.fromiter(chain.from_iterable(ids), self._dtype), offsets)
+
+    def _parts(self, texts: list[str]) -> list[str]:
+        """What the tokenizer cuts the texts into before it looks for tokens."""
+        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            texts = [normalizer.normalize_str(text) for text in texts]
+        return texts if cutter is None else [part for text in texts for part, _ in cutter.pre_tokenize_str(text)]
+
+
+class _ByteStrings:
+    """A growing list of byte strings in two flat buffers. It begins with the empty one, which is no word."""
+
+    def __init__(self):
+        self._content = bytearray()
+        self._offsets = array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._content) + len(self._offsets) * self._offsets.itemsize
+
+    def extend(self, values: pa.Array) -> None:
+        content, offsets = _buffers(values)
+        self._offsets.frombytes((offsets[1:] + len(self._content)).tobytes())
+        self._content += content.data
+
+    def take(self, indices: np.ndarray) -> pa.Array:
+        return _from_buffers(self._content, self._offsets).take(indices)
 
 
 @lru_cache(maxsize=1)
@@ -88,8 +134,12 @@ def encoder(definition: str, end_id: int, dtype: np.dtype) -> Encoder:
 
 def id_strings(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Runs of ids as binary values of little-endian unsigned 32-bit integers."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * 4), pa.py_buffer(np.ascontiguousarray(ids, "<u4"))]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+    return _from_buffers(np.ascontiguousarray(ids, "<u4"), offsets.astype(np.int64) * 4).cast(pa.binary())
+
+
+def _from_buffers(content: Buffer, offsets: np.ndarray | array) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -101,13 +151,23 @@ def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space or line feed that starts a run of white space; also each text's first word."""
+    """The words of all texts, and the index of each text's first one.
+
+    Cuts go before a space or line feed that starts a run of white space, and between a letter and punctuation.
+    """
     content, offsets = _buffers(texts)
     cuts = np.zeros(len(content) + 1, bool)
     cuts[1:-1] = ((content[1:] == ord(" ")) | (content[1:] == ord("\n"))) & (content[:-1] > ord(" "))
     after_wide = np.flatnonzero(cuts[2:-1] & (content[1:-1] >= 0x80))
     cuts[after_wide[np.isin(content[after_wide], _WIDE_SPACE_BYTES)] + 2] = False
+    marks = np.flatnonzero(_IS_PUNCTUATION[content[1:]])
+    cuts[marks[_IS_LETTER[content[marks]]] + 1] = True
     cuts[offsets] = True
     edges = np.flatnonzero(cuts)
-    words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(content)])
-    return words, np.searchsorted(edges, offsets)
+    return _from_buffers(content, edges), np.searchsorted(edges, offsets)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    content, offsets = _buffers(words)
+    places = ranges(np.zeros(len(words), np.int64), np.diff(offsets))
+    return np.add.reduceat(scrambled((places << 8 | content).view(np.uint64)), offsets[:-1])

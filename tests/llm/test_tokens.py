@@ -40,11 +40,12 @@ def both(request) -> tuple[Tokenizer, tokens.Encoder]:
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1))
 def test_word_by_word_equals_whole_texts(both, texts):
     tokenizer, encoder = both
+    assert encoder.by_word
     assert encoded(encoder, texts) == [plain_ids(tokenizer, text, 7) for text in texts]
 
 
 def test_forgetting_words_changes_nothing(both, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 3000)
     tokenizer, encoder = both
     rng = random.Random(1)
     for text in [prose(rng, 60) for _ in range(5)]:

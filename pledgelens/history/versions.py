@@ -7,7 +7,7 @@ from pledgelens.errors import InvalidInput
 from pledgelens.functions.sql import literal, only_if, project
 from pledgelens.functions.text import names_where
 from pledgelens.operators.reshape import constant_rows, stacked
-from pledgelens.operators.skew import ROUTE, route, with_group_size
+from pledgelens.operators.skew import ROUTE, hot_group_sizes, route, with_group_size
 from pledgelens.portfolio import Portfolio
 from pledgelens.schemas import APPRAISAL_FIELDS
 from pledgelens.sources.store import WHOLE, Store
@@ -42,7 +42,8 @@ class VersionHistory:
             raise InvalidInput(f"cannot merge {snapshot} into a history that already reaches {previous}")
 
         month = portfolio.only([snapshot]).appraisals
-        counted = with_group_size(month, None if portfolio.is_small else month, ["appraisal_id"], HAS_ID, "id_rows")
+        hot = hot_group_sizes(month, ["appraisal_id"], HAS_ID)
+        counted = with_group_size(month, hot, ["appraisal_id"], HAS_ID, "id_rows")
         arrivals = project(counted, ROUTE, *APPRAISAL_FIELDS, alone="id_rows <=> 1")
         known = stored.read("newest") if previous else constant_rows(portfolio.spark, _VERSION, [])
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pledgelens.errors import NotConverged
 from pledgelens.functions.sql import project, summarise
 from pledgelens.operators.skew import salted_join
-from pledgelens.sources.scratch import spooled
+from pledgelens.sources.scratch import Spool
 
 MAX_PASSES = 100
 
@@ -29,11 +29,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The input has the same columns, with ``hub`` smaller than ``node``.
     """
-    edges = spooled(edges)
+    spool = Spool()
+    edges = spool.write(edges)
     for _ in range(MAX_PASSES):
         if _is_forest_of_stars(edges):
             return edges
-        edges = spooled(_large_star(_small_star(edges)))
+        superseded, spool = spool, Spool()
+        with superseded:
+            edges = spool.write(_large_star(_small_star(edges)))
     raise NotConverged(f"connected components are not settled after {MAX_PASSES} passes")
 
 

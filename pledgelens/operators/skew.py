@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgelens.functions.sql import derive, only_if, project, summarise
-from pledgelens.sources.scratch import checkpointed
+from pledgelens.operators.reshape import constant_rows
+from pledgelens.sources.scratch import checkpointed, spooled
 
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
@@ -32,24 +33,32 @@ def route(keys: Sequence[str], together: str = "true") -> str:
     return f"CASE WHEN {together} THEN hash({', '.join(keys)}) ELSE spark_partition_id() END"
 
 
+def hot_group_sizes(rows: DataFrame, keys: Sequence[str], counts: str, distinct: str | None = None) -> DataFrame | None:
+    """The keys that a sample shows to be hot, with their exact sizes, for ``with_group_size``; None without any.
+
+    Only the key columns are read, and a second time only if there are hot keys to count.
+    """
+    hot = _largest(_estimated_sizes(rows, keys, counts), keys).select(*keys)
+    if not (found := hot.collect()):
+        return None
+    crowded = rows.join(F.broadcast(constant_rows(rows.sparkSession, dict(hot.dtypes), found)), list(keys), "left_semi")
+    return spooled(summarise(crowded, keys, _hot_size=f"count(DISTINCT {distinct})" if distinct else "count(*)"))
+
+
 def with_group_size(
-    rows: DataFrame, among: DataFrame | None, keys: Sequence[str], counts: str, name: str, distinct: str | None = None
+    rows: DataFrame, hot: DataFrame | None, keys: Sequence[str], counts: str, name: str, distinct: str | None = None
 ) -> DataFrame:
     """Add the exact number of rows, or of ``distinct`` non-null values, with the row's keys; null unless ``counts``.
 
-    One shuffle and a window count the ordinary keys. Hot ones are spotted in a sample of ``among``, the same rows
-    at a point where their keys are cheap to read, counted there in full, and spread over all tasks. The sample
-    only chooses the way, never the result. Pass None if the rows are so few that any key fits one task.
+    One shuffle and a window count the ordinary keys. Those in ``hot``, the ``hot_group_sizes`` of the same rows,
+    are counted already and are spread over all tasks. So the sample only chooses the way, never the result.
 
     The result is partitioned and sorted by ``ROUTE`` and the keys, so a join on those needs no new shuffle.
     """
-    if among is None:
+    if hot is None:
         rows = project(rows, "*", _hot_size="bigint(NULL)")
     else:
-        hot = _largest(_estimated_sizes(among, keys, counts), keys)
-        crowded = among.join(F.broadcast(hot), list(keys), "left_semi")
-        sizes = summarise(crowded, keys, _hot_size=f"count(DISTINCT {distinct})" if distinct else "count(*)")
-        rows = rows.join(F.broadcast(sizes), list(keys), "left")
+        rows = rows.join(F.broadcast(hot), list(keys), "left")
     rows = project(rows, "*", _counts=counts)
     rows = derive(rows, **{ROUTE: route(keys, "_counts AND _hot_size IS NULL")})
     group = f"PARTITION BY {ROUTE}, {', '.join(keys)}"

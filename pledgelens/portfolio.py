@@ -1,5 +1,6 @@
 """A lender's input tables, read on first use and checked once."""
 
+import math
 from collections.abc import Callable, Iterable
 from decimal import Decimal
 from functools import cache, cached_property, partial
@@ -13,10 +14,7 @@ from pledgelens.operators.lookups import Lookup
 from pledgelens.policy import Policy
 from pledgelens.schemas import LOOKUP_KEYS
 from pledgelens.session import concurrently
-from pledgelens.sources.tables import Extent, InputFolder
-
-# Appraisal files up to this size would fit one task whole, so no key in them can be too large for one.
-SMALL_INPUT_BYTES = 16 * 1024 * 1024
+from pledgelens.sources.tables import InputFolder
 
 
 class Portfolio:
@@ -27,19 +25,20 @@ class Portfolio:
         spark: SparkSession,
         load: Callable[[str], DataFrame],
         policy: Policy = Policy(),
-        measure: Callable[[], Extent] = Extent,
+        count_splits: Callable[[], float] = lambda: math.inf,
     ):
         self.spark = spark
         self.policy = policy
         self.table = cache(load)
-        self._extent = cache(measure)
+        self._splits = cache(count_splits)
         self._checked: dict[str, object] = {}
+        self._hot_keys: dict[str, DataFrame | None] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, policy: Policy | None = None) -> "Portfolio":
         """The tables of an input folder, under its own policy unless another is given."""
         inputs = InputFolder(spark, folder)
-        return cls(spark, inputs.read, policy or inputs.policy(), partial(inputs.extent, "appraisals"))
+        return cls(spark, inputs.read, policy or inputs.policy(), partial(inputs.splits, "appraisals"))
 
     @classmethod
     def of(cls, spark: SparkSession, policy: Policy = Policy(), **tables: DataFrame) -> "Portfolio":
@@ -58,7 +57,9 @@ class Portfolio:
         def load(name: str) -> DataFrame:
             return tables[name] if name in tables else self.table(name)
 
-        changed = Portfolio(self.spark, load, self.policy, Extent if "appraisals" in tables else self._extent)
+        changed = Portfolio(self.spark, load, self.policy)
+        if "appraisals" not in tables:
+            changed._splits, changed._hot_keys = self._splits, self._hot_keys
         if LOOKUP_KEYS.keys().isdisjoint(tables):
             changed._checked = self._checked
         if snapshots is not None:
@@ -123,15 +124,16 @@ class Portfolio:
         """The cases that the team can work through in a month."""
         return int(self._setting("monthly_capacity"))
 
-    @property
-    def is_small(self) -> bool:
-        """Whether the appraisals are known to be so few that looking for hot keys would be wasted."""
-        return self._extent().size <= SMALL_INPUT_BYTES
+    def hot_keys(self, kind: str, find: Callable[[DataFrame], DataFrame | None]) -> DataFrame | None:
+        """The keys of some kind that very many appraisals share. They are looked for once, for all plans."""
+        if kind not in self._hot_keys:
+            self._hot_keys[kind] = find(self.appraisals)
+        return self._hot_keys[kind]
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Rows of an extract, ready for parsing: dealt out to all cores if the input has too few splits."""
         cores = self.spark.sparkContext.defaultParallelism
-        return rows if self._extent().splits >= cores else rows.repartition(cores)
+        return rows if self._splits() >= cores else rows.repartition(cores)
 
     def _setting(self, name: str) -> Decimal:
         found = self._once(name, lambda: self.table("run_settings").where(f"setting_name = {literal(name)}").take(2))
@@ -151,7 +153,8 @@ class Portfolio:
         def load(name: str) -> DataFrame:
             return self.table(name) if name in LOOKUP_KEYS else self.table(name).where(condition)
 
-        share = len(snapshots) / max(len(self.snapshots), 1)
-        subset = Portfolio(self.spark, load, self.policy, lambda: self._extent().narrowed(share))
+        # Each snapshot tends to lie in splits of its own.
+        share = max(len(snapshots), 1) / max(len(self.snapshots), 1)
+        subset = Portfolio(self.spark, load, self.policy, lambda: self._splits() * share)
         subset.snapshots, subset._checked = snapshots, self._checked
         return subset

@@ -1,10 +1,14 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import re
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# A top-level line of a printed Parquet schema: repetition, type, name, and perhaps a logical type and a field id.
+_PARQUET_COLUMN = re.compile(r"^  \w+ \S+ (.+?)(?: \([A-Z].*\))?(?: = \d+)?(?:;| \{)$", re.MULTILINE)
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -19,8 +23,10 @@ class Files:
     """The file system that holds a location, reached with the session's own Hadoop settings."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path(location).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -50,6 +56,14 @@ class Files:
         finally:
             stream.close()
 
+    def parquet_columns(self, uri: str) -> list[str]:
+        """The top-level columns that the footer of a Parquet file names. The address is escaped, as Spark lists it."""
+        parquet = self._jvm.org.apache.parquet
+        only_schema = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+        path = self._path(self._jvm.java.net.URI(uri))
+        footer = parquet.hadoop.ParquetFileReader.readFooter(self._settings, path, only_schema)
+        return _PARQUET_COLUMN.findall(footer.getFileMetaData().getSchema().toString())
+
     def create(self, path: str, content: bytes) -> None:
         """Make a new small file appear whole or not at all, by writing it under a hidden name first."""
         hidden = self._path(f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
@@ -60,3 +74,7 @@ class Files:
             stream.close()
         if self.exists(path) or not self._system.rename(hidden, self._path(path)):
             raise FileExistsError(path)
+
+    def remove(self, folder: str) -> None:
+        """Delete a scratch folder that the caller has made itself."""
+        self._system.delete(self._path(folder), True)

@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgelens.errors import MissingInput
+from pledgelens.sources.files import Files
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -28,10 +29,29 @@ def spooled(rows: DataFrame) -> DataFrame:
 
     Loops need this: a checkpoint inherits the size estimate of its plan, which grows without bound.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Spool().write(rows)
+
+
+class Spool:
+    """Tables like those of ``spooled`` that live no longer than a ``with`` block, so that a loop piles up none."""
+
+    def __init__(self):
+        self._written: list[tuple[SparkSession, str]] = []
+
+    def __enter__(self) -> "Spool":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        while self._written:
+            spark, path = self._written.pop()
+            Files(spark, path).remove(path)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        path = scratch_path(spark, "table")
+        rows.write.parquet(path)
+        self._written.append((spark, path))
+        return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -122,8 +122,12 @@ class Store:
         while self.files.exists(self._manifest(channel, number + 1)):
             number += 1
         self._last_seen[channel] = number
-        if not number:
-            return Version(self)
+        return self.version(number, channel) if number else Version(self)
+
+    def version(self, number: int, channel: str = PUBLISHED) -> Version:
+        """A committed version by its number, from 1."""
+        if not self.files.exists(self._manifest(channel, number)):
+            raise MissingInput(f"{self.root} holds no {channel} version {number}")
         return Version(self, **json.loads(self.files.read(self._manifest(channel, number))))
 
     def draft(self) -> Version:

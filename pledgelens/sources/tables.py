@@ -1,33 +1,21 @@
 """The input folder: one table per name, as Parquet or CSV."""
 
 import json
-import math
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgelens.errors import InvalidInput, MissingInput
 from pledgelens.policy import Policy
-from pledgelens.schemas import TABLES
+from pledgelens.schemas import LOOKUP_KEYS, TABLES
 from pledgelens.sources.csv_files import deliveries_in, read_csv, read_deliveries
 from pledgelens.sources.files import Files
+from pledgelens.sources.parquet_files import read_parquet
+from pledgelens.sources.scratch import spooled
 
 # Spark does not cut a file into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-@dataclass(frozen=True)
-class Extent:
-    """A table's bytes on disk, and how many tasks can read it at once. A table of unknown size counts as vast."""
-
-    size: float = math.inf
-    splits: float = math.inf
-
-    def narrowed(self, share: float) -> "Extent":
-        """For a share of the snapshots. Each tends to lie in splits of its own, but may hold any share of the bytes."""
-        return Extent(self.size, self.splits * share if share else 0)
-
-
 class InputFolder:
     """Reads ``<name>.parquet`` or ``<name>.csv`` with its declared schema; appraisals may come as deliveries."""
 
@@ -36,15 +24,20 @@ class InputFolder:
         self.folder = folder.rstrip("/")
         self._files = Files(spark, folder)
 
-    def read(self, name: str) -> DataFrame:
-        stem = f"{self.folder}/{name}"
+    def read(self, name: str, prefix: str = "") -> DataFrame:
+        """A table, or the variant of it whose file name has a prefix. Stops if a declared column is missing.
+
+        An extract in CSV is parsed once, into Parquet, from which each later pass reads only what it needs.
+        """
+        stem = f"{self.folder}/{prefix}{name}"
         if self._files.exists(f"{stem}.parquet"):
-            return self.spark.read.schema(TABLES[name]).parquet(f"{stem}.parquet")
+            return read_parquet(self.spark, f"{stem}.parquet", TABLES[name], prefix + name)
         if self._files.exists(f"{stem}.csv"):
-            return read_csv(self.spark, f"{stem}.csv", TABLES[name])
-        if name == "appraisals" and deliveries_in(self.spark, self.folder):
-            return read_deliveries(self.spark, self.folder)
-        raise MissingInput(f"{self.folder} holds neither {name}.parquet nor {name}.csv")
+            rows = read_csv(self.spark, f"{stem}.csv", TABLES[name])
+            return rows if name in LOOKUP_KEYS else spooled(rows)
+        if prefix + name == "appraisals" and deliveries_in(self.spark, self.folder):
+            return spooled(read_deliveries(self.spark, self.folder))
+        raise MissingInput(f"{self.folder} holds neither {prefix}{name}.parquet nor {prefix}{name}.csv")
 
     def policy(self) -> Policy:
         """The default thresholds, except for those that an optional ``policy.json`` replaces."""
@@ -54,14 +47,12 @@ class InputFolder:
         except (TypeError, ValueError) as error:
             raise InvalidInput(f"{path} is not an object of known thresholds: {error}") from error
 
-    def extent(self, name: str) -> Extent:
-        """Measure what ``read`` reads. Only Parquet files can be split."""
+    def splits(self, name: str) -> int:
+        """About how many tasks can read a table at once."""
         stem = f"{self.folder}/{name}"
         if self._files.exists(f"{stem}.parquet"):
             files, size = self._files.usage(f"{stem}.parquet")
-            return Extent(size, max(files, size // _SMALLEST_SPLIT_BYTES))
+            return max(files, size // _SMALLEST_SPLIT_BYTES)
         if self._files.exists(f"{stem}.csv"):
-            usages = [self._files.usage(f"{stem}.csv")]
-        else:
-            usages = [self._files.usage(delivery.path) for delivery in deliveries_in(self.spark, self.folder)]
-        return Extent(sum(size for _, size in usages), sum(files for files, _ in usages))
+            return self._files.usage(f"{stem}.csv")[0]
+        return sum(self._files.usage(delivery.path)[0] for delivery in deliveries_in(self.spark, self.folder))

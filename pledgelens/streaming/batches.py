@@ -1,22 +1,28 @@
 """Sources, triggers and an exactly-once sink for the streaming jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pledgelens.functions.sql import derive, is_one_of, project
 from pledgelens.schemas import TABLES
+from pledgelens.sources.parquet_files import stream_parquet
 from pledgelens.sources.store import Store, Version
 
 MAX_PARTS = 16
 
+_BUCKETS = 1 << 16
+_MAX_BUCKET_RANGES = 256
+_ROWS_PER_PAGE = 1024
+
 
 def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema."""
     options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(TABLES[table]).options(**options).parquet(folder)
+    return stream_parquet(spark.readStream.options(**options), folder, TABLES[table], table)
 
 
 def start(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQuery:
@@ -64,10 +70,47 @@ class MergedTable:
             parts = [part for part in draft.parts(self.name) if part.startswith(f"{generation}-")]
             if len(parts) < MAX_PARTS:
                 break
-            draft.write(self.name, self.merge(draft.read(self.name, parts)), f"{generation + 1}-{batch_id}")
+            self._write(draft, self.merge(draft.read(self.name, parts)), f"{generation + 1}-{batch_id}")
             draft.forget(self.name, parts)
-        draft.write(self.name, self.merge(rows), f"0-{batch_id}")
+        self._write(draft, self.merge(rows), f"0-{batch_id}")
         return draft.read(self.name, [f"0-{batch_id}"])
 
     def read(self, version: Version) -> DataFrame:
         return self.merge(version.read(self.name))
+
+    def _write(self, draft: Version, rows: DataFrame, part: str) -> None:
+        draft.write(self.name, rows, part)
+
+
+@dataclass(frozen=True)
+class Ledger(MergedTable):
+    """A merged table in which the rows of a few keys are found without reading the others.
+
+    ``key`` begins with the snapshot. Files are ordered by that and by a hash bucket of the key, in small pages, so a
+    filter on buckets lets Parquet skip nearly all pages. The more keys are asked for, the fewer it can skip.
+    """
+
+    key: Sequence[str]
+
+    def find(self, version: Version, wanted: DataFrame) -> DataFrame:
+        """The merged rows with those keys that ``wanted`` has, which is read twice."""
+        places = project(wanted, "snapshot", bucket=self._bucket).distinct().collect()
+        ranges = [f"bucket BETWEEN {low} AND {high}" for low, high in _ranges({place.bucket for place in places})]
+        nearby = version.read(self.name).where(is_one_of("snapshot", {place.snapshot for place in places}))
+        return self.merge(nearby.where(" OR ".join(ranges) or "false").join(wanted, list(self.key), "left_semi"))
+
+    @property
+    def _bucket(self) -> str:
+        return f"pmod(hash({', '.join(self.key)}), {_BUCKETS})"
+
+    def _write(self, draft: Version, rows: DataFrame, part: str) -> None:
+        ordered = derive(rows, bucket=self._bucket).sortWithinPartitions("snapshot", "bucket")
+        path = draft.reserve(self.name, ordered.schema, part)
+        ordered.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
+
+
+def _ranges(numbers: set[int]) -> list[tuple[int, int]]:
+    """A bounded number of ranges that hold all the numbers, parted at the widest gaps between them."""
+    ordered = sorted(numbers)
+    gaps = sorted(sorted(pairwise(ordered), key=lambda gap: gap[0] - gap[1])[: _MAX_BUCKET_RANGES - 1])
+    return list(zip(ordered[:1] + [above for _, above in gaps], [below for below, _ in gaps] + ordered[-1:]))

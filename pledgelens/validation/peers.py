@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame
 from pledgelens.functions.geo import rounded_point
 from pledgelens.functions.sql import project, summarise
 from pledgelens.functions.text import is_absent
-from pledgelens.operators.skew import with_group_size
+from pledgelens.operators.skew import hot_group_sizes, with_group_size
 from pledgelens.portfolio import Portfolio
 from pledgelens.schemas import ID_KEY
 
 HAS_ID = f"NOT {is_absent('appraisal_id')}"
+HAS_POINT = "point IS NOT NULL"
+POINT_KEY = ("snapshot", "point")
 
 # Where parcels are counted, a null one is the same as empty text.
 COUNTED_PARCEL = "coalesce(parcel_id, '')"
@@ -22,14 +24,16 @@ def id_multiplicity(appraisals: DataFrame) -> DataFrame:
 
 def with_id_rows(rows: DataFrame, portfolio: Portfolio) -> DataFrame:
     """To all appraisals of a portfolio, add ``id_rows``: those of the snapshot with that id, or null without one."""
-    among = None if portfolio.is_small else portfolio.appraisals
-    return with_group_size(rows, among, ID_KEY, HAS_ID, "id_rows")
+    hot = portfolio.hot_keys("ids", lambda appraisals: hot_group_sizes(appraisals, ID_KEY, HAS_ID))
+    return with_group_size(rows, hot, ID_KEY, HAS_ID, "id_rows")
 
 
 def with_parcels_at_point(rows: DataFrame, portfolio: Portfolio, digits: int) -> DataFrame:
     """To all appraisals of a portfolio, add ``parcels_at_point`` in the snapshot, or null without a point."""
     point = rounded_point("latitude", "longitude", digits)
-    located = project(rows, "*", point=point)
-    among = None if portfolio.is_small else project(portfolio.appraisals, "snapshot", "parcel_id", point=point)
-    keys = ["snapshot", "point"]
-    return with_group_size(located, among, keys, "point IS NOT NULL", "parcels_at_point", distinct=COUNTED_PARCEL)
+
+    def find_hot_points(appraisals: DataFrame) -> DataFrame | None:
+        return hot_group_sizes(project(appraisals, "*", point=point), POINT_KEY, HAS_POINT, COUNTED_PARCEL)
+
+    located, hot = project(rows, "*", point=point), portfolio.hot_keys(f"points of {digits} digits", find_hot_points)
+    return with_group_size(located, hot, POINT_KEY, HAS_POINT, "parcels_at_point", distinct=COUNTED_PARCEL)

@@ -119,7 +119,7 @@ def _typed(*names: str) -> dict[str, str]:
 
 
 def _verdicts_and_incidents(validator: Validator) -> tuple[DataFrame, DataFrame]:
-    """The validator's two outputs, from one run of the rules, with just the columns that get counted."""
-    statuses = [rule.column for rule in validator.active]
-    verdicts = spooled(validator.validate().selectExpr("snapshot", "n_block", "n_review", "level", *statuses))
-    return verdicts, validator.failures(verdicts, ["snapshot"])
+    """The validator's two outputs from one run of the rules: the statuses, and the incidents that have evidence."""
+    counted = ["snapshot", "n_block", "n_review", "level", *(rule.column for rule in validator.active)]
+    verdicts = spooled(validator.validate(evidence=True).selectExpr(*counted, *validator.evidence_columns))
+    return verdicts, validator.incidents(verdicts, ["snapshot"])

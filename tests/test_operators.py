@@ -14,7 +14,7 @@ from pledgelens.operators.geometric_median import geometric_medians
 from pledgelens.operators.lookups import Lookup
 from pledgelens.operators.reshape import constant_rows
 from pledgelens.operators.sampling import in_draw_order, in_portions
-from pledgelens.operators.skew import salted_join, with_group_size
+from pledgelens.operators.skew import hot_group_sizes, salted_join, with_group_size
 from tests.comparing import assert_same_rows
 
 
@@ -31,7 +31,8 @@ def skewed(spark):
 
 @pytest.mark.parametrize("distinct", [None, "id % 100"])
 def test_group_sizes_are_exact_and_hot_keys_are_spread(skewed, at_scale, distinct):
-    sized = with_group_size(skewed, skewed, ["within", "key"], "key IS NOT NULL", "size", distinct)
+    hot = hot_group_sizes(skewed, ["within", "key"], "key IS NOT NULL", distinct)
+    sized = with_group_size(skewed, hot, ["within", "key"], "key IS NOT NULL", "size", distinct)
     rows = sized.collect()
     sizes = Counter(key for key, _ in {(row.key, row.id % 100 if distinct else row.id) for row in rows})
     assert len(rows) == 9000 and all(row.size == (sizes[row.key] if row.key else None) for row in rows)
@@ -42,7 +43,7 @@ def test_group_sizes_stay_exact_when_the_sample_misses_some_large_keys(spark, at
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 200)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 100)
     rows = spark.range(0, 8000, 1, 7).selectExpr("id % 40 AS key")
-    sized = with_group_size(rows, rows, ["key"], "true", "size").collect()
+    sized = with_group_size(rows, hot_group_sizes(rows, ["key"], "true"), ["key"], "true", "size").collect()
     assert len(sized) == 8000 and {row.size for row in sized} == {200}
     routes = Counter(key for key, _ in {(row.key, row[skew.ROUTE]) for row in sized})
     assert set(routes.values()) == {1, 7}

@@ -9,6 +9,9 @@ from pledgelens.sources.store import Store
 from pledgelens.streaming.batches import MergedTable, committing, start
 from pledgelens.validation.peers import HAS_ID
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # The figures of an id only ever grow, so its newest entry is the largest.
 _DUPLICATES = MergedTable(
     "duplicates",
@@ -19,8 +22,11 @@ _DUPLICATES = MergedTable(
 def watch_duplicates(appraisals: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the list current. Spark's state holds a count and two parcels per id, however many copies arrive.
 
-    There is no watermark, because a copy counts however late it comes; so the state grows with the ids.
+    There is no watermark, because a copy counts however late it comes. So the state grows with the ids, and unless
+    the session names a state store, it is set to RocksDB, which keeps state on disk and off the executors' heap.
     """
+    if store.spark.conf.get(_STATE_STORE, None) is None:
+        store.spark.conf.set(_STATE_STORE, _ROCKSDB)
     parcel = "coalesce(concat('=', parcel_id), '')"
     ids = summarise(appraisals.where(HAS_ID), ID_KEY, row_count="count(*)", low=f"min({parcel})", high=f"max({parcel})")
     changed = project(ids.where("row_count > 1"), *ID_KEY, "row_count", several_parcels="low != high")

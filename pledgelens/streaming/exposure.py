@@ -1,54 +1,82 @@
 """Exposure by reliability level, kept current while appraisals and loans both arrive.
 
 A stream-to-stream join cannot do this: a second row with an id regrades the first and takes its balance away,
-however late it comes. So the job keeps a ledger of what has arrived. For each batch it totals the part of the
-ledger that the batch can affect, without and with the batch, and adds the difference to the stored totals.
+however late it comes. So the job keeps ledgers of what has arrived, and each batch regrades just the earlier rows
+that it can change: the only row of an id that the batch names, and the rows at a point that gets its second parcel.
+An id or point that is shared already cannot change again, so a placeholder costs one ledger row per batch.
 """
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pledgelens.errors import InvalidInput
+from pledgelens.functions.geo import rounded_point
 from pledgelens.functions.numeric import money, total
-from pledgelens.functions.sql import derive, is_one_of, only_if, project, summarise
+from pledgelens.functions.sql import derive, only_if, project, summarise
 from pledgelens.operators.reshape import stacked
-from pledgelens.operators.skew import null_safe_join
 from pledgelens.schemas import ID_KEY
+from pledgelens.session import concurrently
+from pledgelens.sources.scratch import Spool
 from pledgelens.sources.store import Store, Version
-from pledgelens.streaming.batches import MergedTable, committing, start
-from pledgelens.validation.peers import HAS_ID
+from pledgelens.streaming.batches import Ledger, committing, start
+from pledgelens.validation.peers import COUNTED_PARCEL, HAS_ID, HAS_POINT, POINT_KEY
 from pledgelens.validation.validator import Validator, level_of
 from pledgelens.warehouse.loans import active_loans
 
 _GROUP = ("snapshot", "currency", "level")
-_CELL = (*ID_KEY, "currency", "n_block", "n_review")
-_LOCATION = ("parcel_id", "latitude", "longitude")
-_SUMS = {"row_count": "sum(row_count)", "owed": total("owed")}
+_GRADE = ("point", "currency", "n_block", "n_review")
+# Rows that agree on these are graded alike, and are kept as one with their ``row_count``.
+_CELL = (*ID_KEY, *_GRADE)
+_PARCELS = {"low": "min(low)", "high": "max(high)"}
+_ID_FIGURES = {"id_rows": "sum(id_rows)", "owed": total("owed"), **{name: f"max({name})" for name in _GRADE}}
+
+_IDS = Ledger("ids", lambda rows: summarise(rows, ID_KEY, **_ID_FIGURES), ID_KEY)
+_POINTS = Ledger("points", lambda rows: summarise(rows, POINT_KEY, **_PARCELS), POINT_KEY)
+_RESIDENTS = Ledger("residents", lambda rows: summarise(rows, _CELL, row_count="sum(row_count)"), POINT_KEY)
+
+
+@dataclass(frozen=True)
+class _Standing:
+    """Some cells, and what is known at one moment of their ids and, under the location rule, of their points."""
+
+    cells: DataFrame
+    ids: DataFrame
+    points: DataFrame | None = None
 
 
 def track_exposure(
     appraisals: DataFrame, loans: DataFrame, validator: Validator, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Update the stored totals after each batch of either stream. Ledger and totals are committed together.
-
-    A batch affects the ids it holds. While the shared-location rule is active it can affect any row of its
-    snapshots, so the ledger then keeps locations too and those snapshots are totalled whole. The ledger's files
-    are ordered by snapshot, which lets Parquet skip the months that a batch does not touch.
-    """
-    cell = (*_CELL, *(_LOCATION if validator.peer_rules else ()))
-    ledger = MergedTable("ledger", lambda entries: summarise(entries, cell, **_SUMS).sortWithinPartitions("snapshot"))
-    graded = derive(validator.judge_rows(appraisals), n_block="least(n_block, 1)", n_review="least(n_review, 1)")
+    """Update the stored totals after each batch of either stream. Ledgers and totals are committed together."""
+    if any("parcels_at_point" not in rule.logic for rule in validator.peer_rules):
+        raise InvalidInput("the stream can compare rows only by their id and by their point")
+    point = rounded_point("latitude", "longitude", validator.portfolio.policy.point_digits)
+    graded = project(
+        validator.judge_rows(appraisals),
+        *ID_KEY,
+        "currency",
+        n_block="least(n_block, 1)",
+        n_review="least(n_review, 1)",
+        point=point if validator.peer_rules else "string(NULL)",
+        **dict.fromkeys(_PARCELS, COUNTED_PARCEL),
+        row_count="1L",
+    )
     owed = project(active_loans(loans), *ID_KEY, row_count="0L", owed=only_if("balance > 0", "balance"))
-    entries = stacked([project(graded, *cell, row_count="1L"), owed])
 
     def apply(batch: DataFrame, draft: Version) -> None:
-        earlier = draft.read(ledger.name) if draft.parts(ledger.name) else None
-        arrived = ledger.upsert(draft, batch)
-        if earlier is None:
-            draft.write("totals", _totals(arrived, validator))
-        else:
-            draft.write("totals", _updated(draft.read("totals"), earlier, arrived, validator))
+        earlier = store.latest()
+        with Spool() as spool:
+            arrived = _recorded(spool.write(batch), draft, bool(validator.peer_rules))
+            if earlier.tables:
+                totals = _updated(earlier.read("totals"), _affected(arrived, earlier, spool), arrived, validator)
+            else:
+                totals = _totals(arrived, validator)
+            draft.write("totals", totals)
 
-    return start(entries.writeStream.foreachBatch(committing(store, apply)), store.root, every)
+    return start(stacked([graded, owed]).writeStream.foreachBatch(committing(store, apply)), store.root, every)
 
 
 def read_exposure(store: Store) -> DataFrame:
@@ -56,16 +84,39 @@ def read_exposure(store: Store) -> DataFrame:
     return store.latest().read("totals")
 
 
-def _updated(totals: DataFrame, earlier: DataFrame, arrived: DataFrame, validator: Validator) -> DataFrame:
-    """Withdraw what the affected entries contributed so far, and add what they contribute with the new ones."""
-    snapshots = [row.snapshot for row in arrived.select("snapshot").distinct().collect()]
-    affected = earlier.where(is_one_of("snapshot", snapshots))
-    if not validator.peer_rules:
-        affected = null_safe_join(affected, arrived.selectExpr(*ID_KEY), ID_KEY, "left_semi")
-    before, after = _totals(affected, validator), _totals(stacked([affected, arrived]), validator)
-    withdrawn = derive(before, row_count="-row_count", with_loan="-with_loan", balance="-balance")
+def _recorded(entries: DataFrame, draft: Version, with_points: bool) -> _Standing:
+    """Add a batch to the ledgers, and return it as if nothing had come before it."""
+    cells = entries.where("row_count > 0").select(*_CELL, "row_count")
+    upserts = [partial(_IDS.upsert, draft, derive(entries.where(HAS_ID), id_rows="row_count"))]
+    if with_points:
+        upserts += [partial(ledger.upsert, draft, entries.where(HAS_POINT)) for ledger in (_POINTS, _RESIDENTS)]
+    return _Standing(cells, *concurrently(entries.sparkSession, upserts)[:2])
+
+
+def _affected(arrived: _Standing, earlier: Version, spool: Spool) -> _Standing:
+    """The earlier cells whose level or balance a batch can change, as they stood before it."""
+    ids = spool.write(_IDS.find(earlier, arrived.ids))
+    cells = project(ids.where("id_rows = 1"), *_CELL, row_count="1L")
+    if arrived.points is None:
+        return _Standing(cells, ids)
+    points = spool.write(_POINTS.find(earlier, stacked([arrived.points, cells])))
+    sightings = stacked([derive(points.where("low = high"), was_single="true"), arrived.points])
+    turning = summarise(sightings, POINT_KEY, turns="bool_or(was_single) AND min(low) != max(high)").where("turns")
+    residents = spool.write(_RESIDENTS.find(earlier, turning))
+    more_ids = _IDS.find(earlier, residents)
+    return _Standing(stacked([cells, residents]).distinct(), spool.write(stacked([ids, more_ids]).distinct()), points)
+
+
+def _updated(totals: DataFrame, before: _Standing, arrived: _Standing, validator: Validator) -> DataFrame:
+    """Withdraw what the affected cells contributed so far, and add what they contribute with the new ones."""
+    after = _Standing(
+        stacked([before.cells, arrived.cells]),
+        _IDS.merge(stacked([before.ids, arrived.ids])),
+        None if arrived.points is None else _POINTS.merge(stacked([before.points, arrived.points])),
+    )
+    withdrawn = derive(_totals(before, validator), row_count="-row_count", with_loan="-with_loan", balance="-balance")
     updated = summarise(
-        stacked([totals, withdrawn, after]),
+        stacked([totals, withdrawn, _totals(after, validator)]),
         _GROUP,
         row_count="sum(row_count)",
         with_loan="sum(with_loan)",
@@ -74,24 +125,19 @@ def _updated(totals: DataFrame, earlier: DataFrame, arrived: DataFrame, validato
     return updated.where("row_count > 0")
 
 
-def _totals(entries: DataFrame, validator: Validator) -> DataFrame:
-    """Grade ledger entries by the rules that compare rows, and total them.
+def _totals(standing: _Standing, validator: Validator) -> DataFrame:
+    """Grade cells by the rules that compare rows, and total them.
 
-    The window over an id sees one cell per currency and grade, however many rows and loans carry that id.
+    Cells are summed per id and grade before they meet their id, so that the join has no hot key.
     """
-    appraised = validator.portfolio.replacing(appraisals=entries)
-    for rule in validator.peer_rules:
-        entries = validator.judge(rule.peers(entries, appraised), [rule])
-    per_id = f"OVER (PARTITION BY {', '.join(ID_KEY)})"
-    cells = project(
-        summarise(entries, _CELL, **_SUMS),
-        "*",
-        id_rows=only_if(HAS_ID, f"sum(row_count) {per_id}"),
-        id_owed=f"sum(owed) {per_id}",
-    )
-    rows = validator.judge(cells.where("row_count > 0"), validator.id_rules)
+    cells = standing.cells
+    if standing.points is not None:
+        parcels = project(standing.points, *POINT_KEY, parcels_at_point="if(low = high, 1, 2)")
+        cells = validator.judge(cells.join(parcels, list(POINT_KEY), "left"), validator.peer_rules)
+    cells = summarise(cells, [name for name in _CELL if name != "point"], row_count="sum(row_count)")
+    cells = cells.join(standing.ids.select(*ID_KEY, "id_rows", "owed"), list(ID_KEY), "left")
     return summarise(
-        derive(rows, level=level_of(), balance=only_if("id_rows = 1", "id_owed")),
+        derive(validator.judge(cells, validator.id_rules), level=level_of(), balance=only_if("id_rows = 1", "owed")),
         _GROUP,
         row_count="sum(row_count)",
         with_loan="count(balance)",

@@ -87,6 +87,7 @@ def test_copies_count_however_far_apart_they_arrive(spark, tmp_path, store):
         catch_up(lambda: duplicates.watch_duplicates(landing.stream, store))
     expected = [("2026-03", "AV-2026-000001", 3, False), ("2026-03", "AV-2026-000002", 2, True)]
     assert_same_rows(duplicates.read_duplicates(store).collect(), expected)
+    assert "RocksDBStateStoreProvider" in (Path(store.root) / "progress" / "offsets" / "0").read_text()
 
 
 def test_a_late_row_never_overwrites_a_newer_one(spark, tmp_path, store):
@@ -126,6 +127,38 @@ def test_a_second_row_with_an_id_takes_the_balance_away(spark, tmp_path, store):
         assert_same_rows(exposure.read_exposure(store).drop("snapshot", "currency").collect(), expected)
 
 
+def test_a_ledger_reads_only_the_pages_of_the_keys_asked_for(spark, tmp_path):
+    ledger = batches.Ledger("ids", lambda rows: rows, ("snapshot", "appraisal_id"))
+    month = spark.range(0, 200_000, 1, 2).selectExpr("'2026-03' AS snapshot", "string(id) AS appraisal_id")
+    draft = Store(spark, str(tmp_path)).draft()
+    draft.notes["batch_id"] = 0
+    ledger.upsert(draft, month)
+    found = ledger.find(draft, month.where("appraisal_id IN ('7', '70000', '170000')"))
+    assert sorted(row.appraisal_id for row in found.collect()) == ["170000", "7", "70000"]
+    scans = found._jdf.queryExecution().executedPlan().finalPhysicalPlan().collectLeaves()
+    assert scans.head().metrics().apply("numOutputRows").value() < 15_000
+
+
+def test_a_batch_regrades_only_the_rows_that_it_can_change(spark, tmp_path, monkeypatch):
+    validator = Validator(portfolios.build(spark, tmp_path / "in", rule_catalog=portfolios.catalog(R10={"active": True})))
+    appraisals, loans = Landing(spark, tmp_path, "appraisals"), Landing(spark, tmp_path, "loans")
+    store, regraded, updated = Store(spark, str(tmp_path / "store")), [], exposure._updated
+
+    def watched(totals, before, *others):
+        regraded.extend(row.appraisal_id[-2:] for row in before.cells.collect())
+        return updated(totals, before, *others)
+
+    monkeypatch.setattr(exposure, "_updated", watched)
+    placeholders = [appraisal(100 + n, appraisal_id="AV-0000-000000", latitude="0", longitude="0") for n in range(9)]
+    loans.drop([loan(2)])
+    for rows in ([appraisal(n) for n in range(1, 50)], [appraisal(1), appraisal(60, latitude="10.000001")]):
+        appraisals.drop(rows + placeholders)
+        exposure.track_exposure(appraisals.stream, loans.stream, validator, store).awaitTermination()
+    assert sorted(regraded) == ["01", "02"]
+    expected = [("RELIABLE", 47, 0, None), ("REVIEW", 2, 1, 1_000_000), ("UNRELIABLE", 20, 0, None)]
+    assert_same_rows(exposure.read_exposure(store).drop("snapshot", "currency").collect(), expected)
+
+
 @pytest.mark.parametrize("location_rule", [False, True])
 def test_exposure_ends_at_the_batch_result(spark, tmp_path, store, location_rule):
     tables = {**portfolios.hostile_tables(), "rule_catalog": portfolios.catalog(R10={"active": location_rule})}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from pledgelens.functions.calendar import ordinal_of, snapshot_at
 from pledgelens.functions.numeric import total
-from pledgelens.functions.sql import derive, literal, mapped, only_if, project, summarise
+from pledgelens.functions.sql import derive, literal, mapped, only_if, project, record, summarise
 from pledgelens.functions.text import is_absent, names_where
 from pledgelens.operators.reshape import expanded, unpivoted
 from pledgelens.policy import FAIL, LEVELS, PASS
@@ -60,34 +60,42 @@ def level_migration(collateral: DataFrame, snapshots: Sequence[str]) -> DataFram
 
 
 def defect_spells(validator: Validator) -> DataFrame:
-    """Each unbroken run of snapshots in which an id fails a rule, and how it ended."""
+    """Each unbroken run of snapshots in which an id fails a rule, and how it ended.
+
+    The window over an id's months finds the runs of all rules at once. A run is reported by its last month.
+    """
     snapshots = validator.portfolio.snapshots
     fails, passes = 2, 1
     ranks = {FAIL: fails, PASS: passes}
     worst = {rule.column: f"max({mapped(rule.column, ranks, 0)})" for rule in validator.active}
     months = id_months(validator.validate(), snapshots, row_count="count(*)", **worst)
-    months = project(months, "*", **{f"{column}_next": month_after(column) for column in worst})
-    endings = {
-        rule.rule_id: only_if(
-            f"{rule.column} = {fails}",
-            f"CASE WHEN ordinal = {len(snapshots)} THEN 'OPEN' WHEN {rule.column}_next IS NULL THEN 'EXITED'"
-            f" WHEN {rule.column}_next = {passes} THEN 'FIXED' ELSE 'UNCHECKED' END",
-        )
-        for rule in validator.active
+    onsets = {
+        f"{column}_onset": only_if(f"{column} = {fails} AND NOT {month_before(column)} <=> {fails}", "ordinal")
+        for column in worst
     }
-    failing = unpivoted(months, ["appraisal_id", "ordinal"], endings, "rule_id", "ending", "STRING")
-    runs = derive(
-        failing.where("ending IS NOT NULL"),
-        run="ordinal - row_number() OVER (PARTITION BY appraisal_id, rule_id ORDER BY ordinal)",
+    months = project(months, "*", **onsets, **{f"{column}_next": month_after(column) for column in worst})
+    months = project(months, "*", **{f"{column}_since": f"max({column}_onset) {_TIMELINE}" for column in worst})
+
+    def ending(column: str) -> str:
+        outcome = (
+            f"CASE WHEN ordinal = {len(snapshots)} THEN 'OPEN' WHEN {column}_next IS NULL THEN 'EXITED'"
+            f" WHEN {column}_next = {passes} THEN 'FIXED' ELSE 'UNCHECKED' END"
+        )
+        ends = f"{column} = {fails} AND NOT {column}_next <=> {fails}"
+        return only_if(ends, record(since=f"{column}_since", outcome=outcome))
+
+    endings = {rule.rule_id: ending(rule.column) for rule in validator.active}
+    shape = "STRUCT<since: INT, outcome: STRING>"
+    spells = unpivoted(months, ["appraisal_id", "ordinal"], endings, "rule_id", "spell", shape)
+    return project(
+        spells.where("spell IS NOT NULL"),
+        "appraisal_id",
+        "rule_id",
+        first_snapshot=snapshot_at(snapshots, "spell.since"),
+        last_snapshot=snapshot_at(snapshots, "ordinal"),
+        spell_length="ordinal - spell.since + 1",
+        outcome="spell.outcome",
     )
-    return summarise(
-        runs,
-        ["appraisal_id", "rule_id", "run"],
-        first_snapshot=snapshot_at(snapshots, "min(ordinal)"),
-        last_snapshot=snapshot_at(snapshots, "max(ordinal)"),
-        spell_length="int(count(*))",
-        outcome="max_by(ending, ordinal)",
-    ).drop("run")
 
 
 def new_failure_causes(validator: Validator) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from pledgelens.functions.sql import is_one_of
 from pledgelens.portfolio import Portfolio
+from pledgelens.schemas import ID_KEY
 from pledgelens.session import concurrently
 from pledgelens.sources.store import Version
 from pledgelens.validation.staging import enriched
@@ -13,17 +14,14 @@ from pledgelens.warehouse.reconcile import reconcile
 
 
 def store_warehouse(portfolio: Portfolio, validation: Version, draft: Version) -> None:
-    """Write dimensions, facts, marts and the control table into a draft. The appraisals are the validated ones.
-
-    The work list needs each row's evidence, which the facts keep apart, so it is built beside them.
-    """
+    """Write dimensions, facts, marts and the control table into a draft. The appraisals are the validated ones."""
     validator = Validator(portfolio)
+    _store_star(validator, validation, draft)
 
-    def store_star_and_marts() -> None:
-        _store_star(validator, validation, draft)
-        _store_marts(portfolio, draft)
+    def store_work_list() -> None:
+        draft.write("work_list", _work_list(portfolio.latest(), draft.read("fact_collateral")))
 
-    concurrently(portfolio.spark, [store_star_and_marts, lambda: draft.write("work_list", _work_list(portfolio))])
+    concurrently(portfolio.spark, [store_work_list, lambda: _store_marts(portfolio, draft)])
     control = reconcile(validation.read, draft.read, portfolio.loans, portfolio.snapshots, len(validator.active))
     draft.write("control", control)
 
@@ -61,9 +59,10 @@ def _store_marts(portfolio: Portfolio, draft: Version) -> None:
     )
 
 
-def _work_list(portfolio: Portfolio) -> DataFrame:
-    latest = portfolio.latest()
+def _work_list(latest: Portfolio, fact: DataFrame) -> DataFrame:
+    """The evidence comes from the validated rows, and the money from the fact, where the checks have seen it."""
     validator = Validator(latest)
     rows = views.as_members(facts.measured(enriched(latest.appraisals, latest, ["districts", "property_types"])))
-    rows = facts.with_ranking_balance(facts.with_balance(rows, latest.loans), latest.ranking_fx_rate)
+    owing = fact.where(f"{is_one_of('snapshot', latest.snapshots)} AND has_loan AND {views.FLAGGED}")
+    rows = rows.join(owing.select(*ID_KEY, "balance", "ltv", "ranking_balance"), list(ID_KEY), "left")
     return priorities.work_list(priorities.failing_rows(rows, validator), validator)

@@ -7,26 +7,38 @@ from pyspark.sql import DataFrame
 from pledgelens.catalog import Catalog, CatalogEntry
 from pledgelens.functions.sql import derive, literal, mapped, only_if, project, summarise
 from pledgelens.functions.text import names_where
+from pledgelens.operators.reshape import stacked
 from pledgelens.operators.skew import salted_join
 from pledgelens.schemas import DEFECT_KEY, ROW_KEY
-from pledgelens.validation.validator import Validator
+from pledgelens.sources.scratch import spooled
+from pledgelens.validation.validator import Validator, failure_count
 
 DIGEST_COLUMNS = ("failed_rules", "owners", "detail")
 
-# Up to this many different expectations, the rows that share an id and a parcel all repeat each other's.
-SHARED_EXPECTATIONS = 100
 
+def incident_digest(graded: DataFrame, validator: Validator) -> DataFrame:
+    """One line per snapshot, id and parcel with incidents, from rows that were graded with evidence.
 
-def incident_digest(incidents: DataFrame, catalog: Catalog) -> DataFrame:
-    """One line per snapshot, id and parcel with incidents.
+    A row that is alone with its id holds its whole line, so only the other rows' incidents are shuffled.
+    """
+    failing = graded.where(f"{failure_count(validator.active)} > 0")
+    failing = spooled(failing.selectExpr(*ROW_KEY, "attributable", *validator.evidence_columns))
+    own = project(failing.where("attributable"), *ROW_KEY, **_own_line(validator))
+    return stacked([own, _shared_lines(failing.where("NOT attributable"), validator)])
+
+
+def with_digest(cases: DataFrame, failing: DataFrame, validator: Validator) -> DataFrame:
+    """Add to some of the ``failing`` rows the line of their snapshot, id and parcel.
 
-    Repeats collapse before the shuffle. The line itself grows with the different expectations that share an
-    id and a parcel, since none of them may be left out.
+    Only rows with a shared or absent id are joined. Each of them gets the whole line, however long it is.
     """
-    return _lines(incidents, catalog, spelled_out="true")
+    sharing = failing.where("NOT attributable")
+    sizes = summarise(sharing, ROW_KEY, _size="count(*)")
+    shared = salted_join(cases.where("NOT attributable"), _shared_lines(sharing, validator), ROW_KEY, sizes)
+    return stacked([derive(cases.where("attributable"), **_own_line(validator)), shared])
 
 
-def own_digest(validator: Validator) -> dict[str, str]:
+def _own_line(validator: Validator) -> dict[str, str]:
     """Expressions for the line that tells just the incidents of one row that was validated with evidence."""
     fails, owned, items = {}, defaultdict(list), []
     for entry, evidence in zip(validator.catalog.active, validator.evidence_columns):
@@ -42,40 +54,35 @@ def own_digest(validator: Validator) -> dict[str, str]:
     }
 
 
-def with_shared_digest(rows: DataFrame, failing: DataFrame, validator: Validator) -> DataFrame:
-    """Widen the own line of some of the ``failing`` rows to all incidents with their snapshot, id and parcel.
+def _shared_lines(sharing: DataFrame, validator: Validator) -> DataFrame:
+    """The lines of keys that any number of rows may share.
 
-    A row that is alone with its id has the whole line already, so only the others' incidents are shuffled.
-    Where a placeholder id and parcel gather very many expectations, repeating them all on every row would be
-    quadratic. There each expectation stands on the row it belongs to; rules and owners still cover the key.
+    The items of one key are deduplicated by hash and sorted by range, both over many tasks. Each range becomes an
+    ordered piece of text, and the key's own task only puts those pieces end to end.
     """
-    sharing = failing.where("NOT attributable")
+    catalog = validator.catalog
     items = validator.incidents(sharing).selectExpr(*DEFECT_KEY, "expected").distinct()
-    # One item more than is ever shared shows that a key is crowded. Spark applies this limit before the shuffle.
-    number = f"row_number() OVER (PARTITION BY {', '.join(DEFECT_KEY)} ORDER BY expected)"
-    enough = project(items, "*", item_no=number).where(f"item_no <= {SHARED_EXPECTATIONS + 1}")
-    lines = _lines(enough, validator.catalog, spelled_out=f"count(*) <= {SHARED_EXPECTATIONS}")
-    shared = lines.withColumnsRenamed({name: f"_{name}" for name in DIGEST_COLUMNS})
-    joined = salted_join(rows, shared, ROW_KEY, sizes=summarise(sharing, ROW_KEY, _size="count(*)"))
-    return derive(joined, **{name: f"coalesce(_{name}, {name})" for name in DIGEST_COLUMNS}).selectExpr(*rows.columns)
-
-
-def _lines(incidents: DataFrame, catalog: Catalog, spelled_out: str) -> DataFrame:
-    """The digest, with a null ``detail`` unless the aggregate condition ``spelled_out`` holds."""
     heading = mapped("rule_id", {entry.rule_id: _heading(entry) for entry in catalog.entries})
-    owner = catalog.attributes("rule_owner")
-
-    def listed(column: str, separator: str) -> str:
-        return f"array_join(sort_array(collect_set({column})), '{separator}')"
-
+    ranges = project(
+        items.repartitionByRange(*DEFECT_KEY, "expected"),
+        *DEFECT_KEY,
+        **catalog.attributes("rule_owner"),
+        item=f"concat({heading}, expected)",
+        range_no="spark_partition_id()",
+    )
+    pieces = summarise(ranges, [*DEFECT_KEY, "rule_owner", "range_no"], piece=_listed("item", " | "))
     return summarise(
-        project(incidents, *DEFECT_KEY, **owner, item=f"concat({heading}, expected)"),
+        pieces,
         ROW_KEY,
-        failed_rules=listed("rule_id", ", "),
-        owners=only_if("count(rule_owner) > 0", listed("rule_owner", ", ")),
-        detail=only_if(spelled_out, listed("item", " | ")),
+        failed_rules=_listed("rule_id", ", "),
+        owners=only_if("count(rule_owner) > 0", _listed("rule_owner", ", ")),
+        detail="array_join(sort_array(collect_list(struct(range_no, rule_id, piece))).piece, ' | ')",
     )
 
 
+def _listed(column: str, separator: str) -> str:
+    return f"array_join(sort_array(collect_set({column})), '{separator}')"
+
+
 def _heading(entry: CatalogEntry) -> str:
     return f"{entry.rule_id} {'(unnamed rule)' if entry.rule_name is None else entry.rule_name}: "

@@ -57,19 +57,23 @@ def dim_date(appraisals: DataFrame) -> DataFrame:
     offsets = project(
         span.where("first_day <= last_day"), "first_day", days="explode(sequence(0, datediff(last_day, first_day)))"
     )
-    calendar = project(
-        project(offsets, day="date_add(first_day, days)"),
-        date_key=date_key("day"),
-        calendar_date="day",
-        year_no="year(day)",
-        month_no="month(day)",
-        quarter_no="quarter(day)",
-        year_month="left(string(day), 7)",
-        month_label=f"concat(left({month_name('day')}, 3), ' ', left(string(day), 4))",
-    )
+    days = project(offsets, day="date_add(first_day, days)")
+    calendar = project(days, date_key=date_key("day"), calendar_date="day", **calendar_attributes("day"))
     return _with_unknown(calendar, {"date_key": UNKNOWN_KEY, "year_month": UNKNOWN, "month_label": UNKNOWN})
 
 
+def calendar_attributes(day: str) -> dict[str, str]:
+    """What the date dimension says of a day. A null day gets the attributes of the unknown member."""
+    label = f"concat(left({month_name(day)}, 3), ' ', left(string({day}), 4))"
+    return {
+        "year_no": f"year({day})",
+        "month_no": f"month({day})",
+        "quarter_no": f"quarter({day})",
+        "year_month": f"coalesce(left(string({day}), 7), {literal(UNKNOWN)})",
+        "month_label": f"coalesce({label}, {literal(UNKNOWN)})",
+    }
+
+
 class Dimensions:
     """The dimensions that come from lookups, and the keys that they give to fact rows."""
 

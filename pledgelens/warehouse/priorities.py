@@ -1,15 +1,20 @@
 """Which cases a team with limited capacity should take first, and what that order gains."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pledgelens.catalog import Catalog
+from pledgelens.functions.calendar import ordinal_of
 from pledgelens.functions.numeric import fraction, percent, rounded_ratio
 from pledgelens.functions.sql import derive, only_if, project, summarise
+from pledgelens.functions.text import names_where
 from pledgelens.operators.ranking import ascending, descending, first_ranked, ranked, with_running_total
 from pledgelens.operators.reshape import stacked
+from pledgelens.operators.skew import salted_join
+from pledgelens.portfolio import Portfolio
 from pledgelens.sources.scratch import spooled
-from pledgelens.validation.validator import Validator, failure_count
-from pledgelens.warehouse.digest import DIGEST_COLUMNS, own_digest, with_shared_digest
+from pledgelens.validation.peers import HAS_ID
+from pledgelens.validation.validator import Validator, failed, failure_count
+from pledgelens.warehouse.digest import DIGEST_COLUMNS, with_digest
 from pledgelens.warehouse.dimensions import LEVEL_KEY, NEXT_ACTION
 from pledgelens.warehouse.marts import per_currency
 from pledgelens.warehouse.views import FLAGGED, UNRELIABLE, with_appraisers
@@ -20,6 +25,7 @@ CASE_COLUMNS = (
     "appraiser_id", "appraiser_active", "level", "next_action", "currency", "collateral_value", "balance", "ltv",
     "value_date", "age_days", "ranking_balance",
 )
+_LATER_TIES = tuple(name for name in CASE_COLUMNS[2:-1] if name not in ("level", "next_action"))
 
 # Enough to put cases in order and say what they cover. Only a row that is alone with its id has a balance, so
 # rows that still tie on these are interchangeable.
@@ -48,11 +54,11 @@ def work_list(failing: DataFrame, validator: Validator, first: int = 0) -> DataF
 
     ``scheduled`` marks the cases that fit this month. With ``first``, only the top of the list is found.
     """
-    order = _by_risk(*CASE_COLUMNS[1:-1])
-    cases = project(failing.where(FLAGGED), *CASE_COLUMNS, **own_digest(validator), level_key=LEVEL_KEY)
+    order = _by_risk("appraisal_id", *_LATER_TIES)
+    cases = project(failing.where(FLAGGED), "*", level_key=LEVEL_KEY)
     cases = first_ranked(cases, order, "priority", first) if first else ranked(cases, order, "priority")
     return project(
-        with_shared_digest(cases, failing, validator),
+        with_digest(cases, failing, validator),
         "priority",
         *CASE_COLUMNS,
         *DIGEST_COLUMNS,
@@ -60,12 +66,38 @@ def work_list(failing: DataFrame, validator: Validator, first: int = 0) -> DataF
     )
 
 
-def owner_workload(work_list: DataFrame, catalog: Catalog) -> DataFrame:
-    """Each rule owner's part of the work list. A case counts once for every owner whose rules it fails."""
-    owner = catalog.attributes("rule_owner")["rule_owner"]
+def work_list_follow_up(exposure: DataFrame, portfolio: Portfolio) -> DataFrame:
+    """The work list of every snapshot but the latest, with what the next snapshot shows of each case's id.
+
+    The ``outcome`` is UNTRACEABLE without an id, EXITED if the id is gone, PERSISTENT if any of its rows is flagged,
+    and else FIXED. ``next_priority`` is a persistent id's best place in the next list.
+    """
+    rows = spooled(_list_keys(exposure, portfolio, ordinal=ordinal_of(portfolio.snapshots)))
+    cases = _monthly_lists(rows, portfolio)
+    sightings = stacked([cases, rows.where(f"NOT {FLAGGED}")]).where(f"ordinal > 1 AND {HAS_ID}")
+    key = ["ordinal", "appraisal_id"]
+    later = summarise(derive(sightings, ordinal="ordinal - 1"), key, next_priority="min(priority)", stays="true")
+    followed = salted_join(cases.where(f"ordinal < {len(portfolio.snapshots)}"), later, key)
+    outcome = (
+        f"CASE WHEN NOT ({HAS_ID}) THEN 'UNTRACEABLE' WHEN stays IS NULL THEN 'EXITED'"
+        " WHEN next_priority IS NOT NULL THEN 'PERSISTENT' ELSE 'FIXED' END"
+    )
+    shown = ("snapshot", "priority", "scheduled", "appraisal_id", "parcel_id", "level", "currency", "balance")
+    return project(followed, *shown, outcome=outcome, next_priority="next_priority")
+
+
+def owner_workload(exposure: DataFrame, validator: Validator) -> DataFrame:
+    """Each rule owner's part of one snapshot's work list.
+
+    A case counts once for every owner of a rule that the row itself fails, whatever other rows with its id fail.
+    """
+    failed_rules = names_where({rule.rule_id: failed(rule) for rule in validator.active}, ", ")
+    rows = spooled(_list_keys(exposure.where(FLAGGED), validator.portfolio, failed_rules=failed_rules))
+    cases = _monthly_lists(rows, validator.portfolio, "failed_rules")
+    owner = validator.catalog.attributes("rule_owner")["rule_owner"]
     owners = f"array_distinct(transform(split(failed_rules, ', '), rule_id -> {owner}))"
     return summarise(
-        project(work_list, "*", joint=f"size({owners}) > 1", rule_owner=f"explode({owners})"),
+        project(cases, "*", joint=f"size({owners}) > 1", rule_owner=f"explode({owners})"),
         ["rule_owner"],
         cases="count(*)",
         joint_cases="count_if(joint)",
@@ -126,5 +158,21 @@ def review_schedule(work_list: DataFrame, capacity: int) -> DataFrame:
     return project(months, "month_no", *shown, covered_share=fraction("covered_so_far", "covered_in_all"))
 
 
+def _list_keys(exposure: DataFrame, portfolio: Portfolio, **carried: str) -> DataFrame:
+    """Narrow rows that sort as the work list does. A row that is alone with its id has no further ties to break."""
+    shown = ("snapshot", "appraisal_id", "parcel_id", "level", "currency", "balance", "ranking_balance")
+    ties = {name: only_if("NOT attributable", name) for name in _LATER_TIES if name not in shown}
+    return project(with_appraisers(exposure, portfolio), *shown, **ties, **carried, level_key=LEVEL_KEY)
+
+
+def _monthly_lists(keys: DataFrame, portfolio: Portfolio, *last_ties: str) -> DataFrame:
+    """The flagged rows with their ``priority`` within the snapshot. One sort ranks all snapshots."""
+    order = [*ascending("snapshot"), *_by_risk("appraisal_id", *_LATER_TIES, *last_ties)]
+    cases = ranked(keys.where(FLAGGED), order, "position")
+    months = summarise(cases, ["snapshot"], first_position="min(position)")
+    cases = derive(cases.join(F.broadcast(months), "snapshot"), priority="position - first_position + 1")
+    return derive(cases, scheduled=f"priority <= {portfolio.monthly_capacity}")
+
+
 def _by_risk(*ties: str) -> list[Column]:
     return [*descending("level_key", "ranking_balance"), *ascending(*ties)]

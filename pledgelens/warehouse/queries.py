@@ -103,7 +103,7 @@ def appraiser_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per failing appraisal, for whoever has to correct it."""
     validator = Validator(Portfolio.read(spark, data_dir))
-    return digest.incident_digest(validator.incidents(validator.validate(evidence=True)), validator.catalog)
+    return digest.incident_digest(views.graded(validator.portfolio, evidence=True), validator)
 
 
 def work_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,13 @@ def work_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def owner_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the latest snapshot's cases, and how much unreliable exposure, fall to each rule owner."""
     validator = Validator(Portfolio.read(spark, data_dir).latest())
-    return priorities.owner_workload(priorities.work_list(live_failing_rows(validator), validator), validator.catalog)
+    return priorities.owner_workload(views.ranked_exposure(validator.portfolio), validator)
+
+
+def work_list_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each past month's work list, and whether every case was then fixed, stayed flagged or left."""
+    portfolio = Portfolio.read(spark, data_dir)
+    return priorities.work_list_follow_up(views.ranked_exposure(portfolio), portfolio)
 
 
 def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:

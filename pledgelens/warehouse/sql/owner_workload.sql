@@ -1,6 +1,7 @@
--- uses: work_list
+-- uses: monthly_lists
 WITH owned AS (
-    SELECT DISTINCT w.*, rule_owner FROM work_list w JOIN rule_catalog ON contains(failed_rules, rule_id)
+    SELECT DISTINCT w.*, rule_owner FROM monthly_lists w JOIN rule_catalog ON contains(own_rules, rule_id)
+    WHERE snapshot = (SELECT max(snapshot) FROM appraisals)
 )
 SELECT rule_owner, count(*) AS cases, count(*) FILTER (sharers > 1) AS joint_cases,
     count(*) FILTER (scheduled) AS scheduled_cases, count(*) FILTER (level = 'UNRELIABLE') AS unreliable_cases,

@@ -13,15 +13,23 @@ from pledgelens.functions.sql import derive, literal
 from pledgelens.operators.lookups import Lookup
 from pledgelens.policy import NOT_APPLICABLE, UNKNOWN
 from pledgelens.portfolio import Portfolio
-from pledgelens.schemas import PLACE
+from pledgelens.schemas import PLACE, ROW_KEY
+from pledgelens.sources.scratch import spooled
 from pledgelens.validation.validator import Validator
-from pledgelens.warehouse.facts import measured, with_balance, with_ranking_balance
+from pledgelens.warehouse.dimensions import UNKNOWN_KEY, calendar_attributes
+from pledgelens.warehouse.facts import measured, rule_outcomes, with_balance, with_ranking_balance
 
 FLAGGED = "level != 'RELIABLE'"
 UNRELIABLE = "level = 'UNRELIABLE'"
 
 GEOGRAPHY = (*PLACE, "zone_name")
 MEMBER_COLUMNS = (*GEOGRAPHY, "property_type", "building", "appraiser_id", "appraiser_active")
+DATE_COLUMNS = ("value_date", *calendar_attributes("value_date"))
+
+_MEASURED = (
+    "level", "currency", "known_district", "value_date", "age_days", "collateral_value", "has_loan", "balance", "ltv",
+    "ranking_balance", "unreliable_exposure",
+)
 
 
 def as_members(enriched: DataFrame) -> DataFrame:
@@ -59,6 +67,18 @@ def ranked_exposure(portfolio: Portfolio, evidence: bool = False) -> DataFrame:
     return with_ranking_balance(exposure(portfolio, evidence), portfolio.ranking_fx_rate)
 
 
+def live_facts(portfolio: Portfolio) -> dict[str, DataFrame]:
+    """The three facts of ``Star.facts``, from one run of the rules."""
+    validator = Validator(portfolio)
+    rows = with_appraisers(ranked_exposure(portfolio), portfolio)
+    rows = spooled(rows.select(*ROW_KEY, *MEMBER_COLUMNS, *_MEASURED, *(rule.column for rule in validator.active)))
+    rows = derive(rows, **calendar_attributes("value_date"))
+    incidents = validator.failures(rows, [*ROW_KEY, "level", "known_district", *MEMBER_COLUMNS, *DATE_COLUMNS])
+    rules = validator.catalog.attributes("severity", "rule_owner", "dimension")
+    coverage = rule_outcomes(rows, validator)
+    return {"collateral": rows, "incidents": derive(incidents, **rules), "coverage": derive(coverage, **rules)}
+
+
 class Star:
     """A stored star schema, given a function that reads its tables by name."""
 
@@ -85,16 +105,19 @@ class Star:
         return rules.attach(self._read("fact_rule_coverage"), "severity", "rule_owner", "dimension")
 
     @cached_property
-    def _members(self) -> tuple[Lookup, Lookup, Lookup]:
+    def _members(self) -> tuple[Lookup, ...]:
+        calendar = self._read("dim_date").withColumnRenamed("date_key", "value_date_key")
         return (
+            Lookup.checked("dim_date", calendar, ["value_date_key"]),
             self._dimension("dim_geography", "geography_key"),
             self._dimension("dim_property_type", "type_key"),
             self._dimension("dim_appraiser", "appraiser_key"),
         )
 
     def _described(self, fact: str) -> DataFrame:
-        geography, types, appraisers = self._members
-        rows = geography.attach(self._read(fact), *GEOGRAPHY)
+        dates, geography, types, appraisers = self._members
+        rows = dates.attach(self._read(fact).drop("value_date"), *DATE_COLUMNS[1:], value_date="calendar_date")
+        rows = geography.attach(rows, *GEOGRAPHY, known_district=f"geography_key != {UNKNOWN_KEY}")
         rows = types.attach(rows, "property_type", "building")
         return appraisers.attach(rows, "appraiser_id", appraiser_active="active")
 

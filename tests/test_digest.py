@@ -1,8 +1,7 @@
 """The lines that tell an appraisal's incidents, in the digest and in the work list."""
 
 from pledgelens.validation.queries import extract_incidents
-from pledgelens.warehouse import digest
-from pledgelens.warehouse.queries import incident_digest, work_list
+from pledgelens.warehouse.queries import incident_digest, owner_workload, work_list
 from tests import portfolios
 from tests.portfolios import appraisal
 
@@ -27,12 +26,24 @@ def test_the_work_list_repeats_the_digest(spark, hostile_dir, at_scale):
     assert cases and all(case.detail == lines[key_of(case)] for case in cases)
 
 
-def test_a_crowded_key_loses_no_expectation_and_repeats_none(spark, tmp_path):
+def test_every_row_of_a_crowded_key_gets_the_whole_digest(spark, tmp_path, at_scale):
     placeholder = {"appraisal_id": "AV-0000-000000", "parcel_id": "0-000000"}
-    crowd = [appraisal(**placeholder, works_value=str(1000 * n)) for n in range(1, digest.SHARED_EXPECTATIONS + 1)]
-    folder = portfolios.write(tmp_path, appraisals=[*crowd, appraisal(**placeholder, purpose=None)])
+    crowd = [appraisal(**placeholder, works_value=str(1000 * n)) for n in range(1, 1001)]
+    folder = portfolios.write(tmp_path, appraisals=[*crowd, crowd[0], appraisal(**placeholder, purpose=None)])
     (line,) = incident_digest(spark, folder).collect()
-    cases = work_list(spark, folder).collect()
-    assert {(case.failed_rules, case.owners) for case in cases} == {(line.failed_rules, line.owners)}
-    assert {len(case.detail.split(" | ")) for case in cases} == {2}
-    assert {item for case in cases for item in case.detail.split(" | ")} == set(line.detail.split(" | "))
+    items = line.detail.split(" | ")
+    assert items == sorted(set(items)) and len(items) == 1002
+    cases = work_list(spark, folder).groupBy("failed_rules", "owners", "detail").count().collect()
+    assert cases == [(line.failed_rules, line.owners, line.detail, 1002)]
+
+
+def test_owners_count_only_the_rows_that_fail_their_rules(spark, tmp_path):
+    nameless = {"appraisal_id": None, "parcel_id": None}
+    rows = [*[appraisal(**nameless)] * 20, appraisal(**nameless, total_value="60000000"), appraisal(2, total_value="1")]
+    settings = portfolios.settings(capacity=5)
+    folder = portfolios.write(tmp_path, appraisals=rows, loans=[portfolios.loan(2)], run_settings=settings)
+    # Team 0 owns the arithmetic rule, and team 2 the completeness rule.
+    assert sorted(owner_workload(spark, folder).collect()) == [
+        ("team 0", 2, 1, 1, 2, 1_000_000, None, 1),
+        ("team 2", 21, 1, 4, 21, None, None, 2),
+    ]

@@ -1,12 +1,15 @@
 """The shape of the physical plans that large inputs get."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from pledgelens import Portfolio, Validator
+from pledgelens.operators import skew
 from pledgelens.reports import available_reports
 from pledgelens.validation.validator import failure_count
+from tests import portfolios
 from tests.comparing import physical_plan
 
 
@@ -30,8 +33,24 @@ def test_the_id_rule_and_the_loan_join_share_one_shuffle_of_each_extract(plan_of
 
 
 @pytest.mark.parametrize("name", ["exposure_by_reliability", "extract_incidents", "rule_coverage", "defect_spells"])
-def test_the_appraisal_fields_are_read_once(plan_of, name):
-    assert sum("total_value" in scan for scan in scans(plan_of(name), "appraisals")) == 1
+def test_a_plan_scans_the_appraisals_once(plan_of, name):
+    assert len(scans(plan_of(name), "appraisals")) == 1
+
+
+def test_hot_keys_are_sought_once_per_portfolio_and_counted_only_if_there_are_any(spark, hostile_dir, monkeypatch):
+    sample, count = Mock(wraps=skew._estimated_sizes), Mock(wraps=skew.spooled)
+    monkeypatch.setattr(skew, "_estimated_sizes", sample)
+    monkeypatch.setattr(skew, "spooled", count)
+
+    def scans_for_keys() -> tuple[int, int]:
+        portfolio = Portfolio.read(spark, hostile_dir)
+        for variant in (portfolio, portfolio, portfolio.replacing(loans=portfolio.loans)):
+            Validator(variant).validate()
+        return sample.call_count, count.call_count
+
+    assert scans_for_keys() == (2, 0)
+    with portfolios.treated_as_large(spark):
+        assert scans_for_keys() == (4, 2)
 
 
 def test_a_single_rule_reads_only_its_own_columns(plan_of):
@@ -63,5 +82,15 @@ def test_a_filter_on_the_failure_count_parses_nothing_twice(spark, hostile_dir):
     assert physical_plan(clean).count("regexp_extract") <= physical_plan(validated).count("regexp_extract")
 
 
-def test_a_crowded_key_sends_few_expectations_to_its_task(plan_of):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of("work_list"))
+def test_only_cases_with_a_shared_or_absent_id_are_joined_to_the_digest(plan_of):
+    own_cases, _, shared_cases = plan_of("work_list").partition("ExistingRDD")
+    assert "Union" in own_cases and "Exchange" not in own_cases and "_salt" not in own_cases
+    assert "SortMergeJoin" in shared_cases and "NOT attributable" in shared_cases
+
+
+def test_the_items_of_one_key_are_deduplicated_and_sorted_by_many_tasks(plan_of):
+    assert sorted(re.findall(r"Exchange (\w+)partitioning\(.*expected", plan_of("incident_digest"))) == ["hash", "range"]
+
+
+def test_defect_spells_are_found_within_the_window_over_an_id(plan_of):
+    assert not re.search(r"Exchange hashpartitioning\(.*rule_id", plan_of("defect_spells"))

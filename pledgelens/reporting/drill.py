@@ -1,35 +1,58 @@
 """Any selection of measures, by any attributes, across the three facts."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from pledgelens.errors import InvalidInput
 from pledgelens.functions.numeric import fraction, total
-from pledgelens.functions.sql import is_one_of, project, summarise
+from pledgelens.functions.sql import derive, is_one_of, mapped, project, summarise
+from pledgelens.operators.reshape import stacked
 from pledgelens.operators.skew import null_safe_join
 from pledgelens.policy import CURRENCIES
 from pledgelens.warehouse.marts import per_currency
-from pledgelens.warehouse.views import FLAGGED, MEMBER_COLUMNS, UNRELIABLE
+from pledgelens.warehouse.views import DATE_COLUMNS, FLAGGED, MEMBER_COLUMNS, UNRELIABLE
 
+type Selection = Mapping[str, Iterable[object]]
+
+APPRAISER_ATTRIBUTES = ("appraiser_id", "appraiser_active")
 RULE_ATTRIBUTES = ("rule_id", "severity", "rule_owner", "dimension")
+_ROW_ATTRIBUTES = ("snapshot", "level", "appraisal_id", "parcel_id", *MEMBER_COLUMNS, *DATE_COLUMNS)
 
 # The attributes that reach each fact. A filter or grouping on any other leaves that fact alone.
 ATTRIBUTES = {
-    "collateral": ("snapshot", "level", "currency", *MEMBER_COLUMNS),
-    "incidents": ("snapshot", "level", *MEMBER_COLUMNS, *RULE_ATTRIBUTES),
+    "collateral": (*_ROW_ATTRIBUTES, "currency"),
+    "incidents": (*_ROW_ATTRIBUTES, *RULE_ATTRIBUTES),
     "coverage": ("snapshot", *RULE_ATTRIBUTES),
 }
+# The two further attributes of a fact whose rows have been repeated for each of several slicers.
+SLICE = ("slicer", "member")
 
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate over one fact. A count is 0 where the fact has no rows; anything else is null."""
+    """An aggregate over one fact. A count is 0 where the fact has no rows; anything else is null.
+
+    Attributes in ``ignores`` neither filter nor group it. A ``lagged`` one describes the snapshot before the selected
+    one. With ``histogram_of``, it sees each value of that column once, with its ``frequency``.
+    """
 
     fact: str
-    aggregate: str
+    aggregate: str = ""
     is_count: bool = False
+    ignores: tuple[str, ...] = ()
+    lagged: bool = False
+    histogram_of: str | None = None
+
+
+@dataclass(frozen=True)
+class Comparison:
+    """An expression over measures. In a window, ``{rules}`` gathers the groups that differ only in their rule."""
+
+    measures: tuple[str, ...]
+    expression: str
 
 
 def _amounts(prefix: str, amount: str, where: str = "true") -> dict[str, Measure]:
@@ -41,13 +64,17 @@ def _reliable_share(currency: str) -> Measure:
     return Measure("collateral", fraction(total("balance", f"NOT {FLAGGED} AND {own}"), total("balance", own)))
 
 
+_FLAGGED_RATE = Measure("collateral", fraction(f"count_if({FLAGGED})", "count(*)"))
+
 MEASURES = {
     "row_count": Measure("collateral", "count(*)", is_count=True),
     "with_loan": Measure("collateral", "count(balance)", is_count=True),
     "unreliable": Measure("collateral", f"count_if({UNRELIABLE})", is_count=True),
     "flagged": Measure("collateral", f"count_if({FLAGGED})", is_count=True),
-    "flagged_rate": Measure("collateral", fraction(f"count_if({FLAGGED})", "count(*)")),
-    "median_age_days": Measure("collateral", "median(age_days)"),
+    "flagged_rate": _FLAGGED_RATE,
+    "previous_rate": replace(_FLAGGED_RATE, lagged=True),
+    "overall_rate": replace(_FLAGGED_RATE, ignores=APPRAISER_ATTRIBUTES),
+    "median_age_days": Measure("collateral", "percentile(age_days, 0.5, frequency)", histogram_of="age_days"),
     "mean_ltv": Measure("collateral", fraction("sum(ltv)", "count(ltv)")),
     **_amounts("balance", "balance"),
     **_amounts("collateral", "collateral_value"),
@@ -62,43 +89,100 @@ MEASURES = {
     "evaluated_share": Measure("coverage", fraction("sum(passed + failed)", "sum(row_count)")),
 }
 
+_RATES = ("flagged_rate", "previous_rate")
+_DIRECTIONS = {-1: "BETTER", 0: "SAME", 1: "WORSE"}
+_ALL_RULES = "sum(incidents) OVER ({rules})"
+
+COMPARISONS = {
+    "change_points": Comparison(_RATES, "100 * (flagged_rate - previous_rate)"),
+    "relative_reduction": Comparison(_RATES, fraction("previous_rate - flagged_rate", "previous_rate")),
+    "direction": Comparison(_RATES, mapped("int(sign(flagged_rate - previous_rate))", _DIRECTIONS)),
+    "incident_share": Comparison(("incidents",), fraction("incidents", _ALL_RULES)),
+    # The window's range frame gives tied rules the same running share.
+    "running_share": Comparison(
+        ("incidents",), fraction("sum(incidents) OVER ({rules} ORDER BY incidents DESC)", _ALL_RULES)
+    ),
+}
+
 
 def aggregates(*names: str) -> dict[str, str]:
     """The definitions of some measures, so that every report computes them the same way."""
     return {name: MEASURES[name].aggregate for name in names}
 
 
+def comparisons(*names: str, by: Sequence[str] = ()) -> dict[str, str]:
+    """The definitions of some comparisons, for a table with one row per value of the attributes in ``by``."""
+    others = [name for name in by if name not in RULE_ATTRIBUTES]
+    rules = f"PARTITION BY {', '.join(others)}" if others else ""
+    return {name: COMPARISONS[name].expression.format(rules=rules) for name in names}
+
+
+def selected(rows: DataFrame, where: Selection | None, reaching: Sequence[str]) -> DataFrame:
+    """The rows that have one of the accepted values in each of those attributes that reach them."""
+    where = where or {}
+    unknown = [name for name in where if not any(name in known for known in ATTRIBUTES.values())]
+    if unknown:
+        raise InvalidInput(f"there is no attribute {unknown[0]} to filter by")
+    return rows.where(" AND ".join(is_one_of(name, where[name]) for name in where if name in reaching) or "true")
+
+
 def drill_across(
-    facts: Mapping[str, DataFrame],
-    measures: Sequence[str],
-    by: Sequence[str],
-    where: Mapping[str, Iterable[object]] | None = None,
+    facts: Mapping[str, DataFrame], measures: Sequence[str], by: Sequence[str], where: Selection | None = None
 ) -> DataFrame:
-    """Answer one selection. ``where`` gives the accepted values of some attributes.
+    """Answer one selection of ``MEASURES`` and ``COMPARISONS``. ``where`` gives the accepted values of attributes.
 
     Each fact is filtered and aggregated alone, and only the aggregates meet, so no amount is multiplied by its
-    incidents. The rows are the groups of the first measure's fact, which must know every attribute in ``by``.
+    incidents. The rows are the groups of all facts that know every attribute in ``by``; the figures of the other
+    facts repeat on them. A lagged measure is null unless the snapshot is grouped by, or just one is selected.
     """
-    where = where or {}
-    unknown = [name for name in measures if name not in MEASURES]
-    unknown += [name for name in where if not any(name in known for known in ATTRIBUTES.values())]
+    where = {name: list(values) for name, values in (where or {}).items()}
+    unknown = [name for name in measures if name not in MEASURES | COMPARISONS]
     if unknown or not measures:
-        raise InvalidInput(f"choose known measures and attributes, not {unknown}")
-    leading = MEASURES[measures[0]].fact
-    if not set(by) <= set(ATTRIBUTES[leading]):
-        raise InvalidInput(f"{measures[0]} can only be grouped by {', '.join(ATTRIBUTES[leading])}")
-
-    result = None
-    for fact in dict.fromkeys(MEASURES[name].fact for name in measures):
-        reaching = [is_one_of(name, values) for name, values in where.items() if name in ATTRIBUTES[fact]]
-        keys = [name for name in by if name in ATTRIBUTES[fact]]
-        own = aggregates(*(name for name in measures if MEASURES[name].fact == fact))
-        answer = summarise(facts[fact].where(" AND ".join(reaching) or "true"), keys, **own)
-        if result is None:
-            result = answer
-        elif keys:
-            result = null_safe_join(result, answer, keys, "left")
-        else:
-            result = result.withColumns({name: answer.select(name).scalar() for name in own})
-    shown = {name: f"coalesce({name}, 0)" if MEASURES[name].is_count else name for name in measures}
-    return project(result, *by, **shown)
+        raise InvalidInput(f"choose known measures, not {unknown}")
+    compared = [name for name in measures if name in COMPARISONS]
+    needed = {*measures, *(base for name in compared for base in COMPARISONS[name].measures)}
+
+    passes = defaultdict(list)
+    for name, measure in MEASURES.items():
+        if name in needed:
+            passes[replace(measure, aggregate="", is_count=False)].append(name)
+            passes.setdefault(Measure(measure.fact), [])
+    answers = [_answer(facts[scope.fact], scope, names, by, where) for scope, names in passes.items()]
+    result = _merged([answer for answer in answers if set(by) <= set(answer.columns)], by)
+    for answer in answers:
+        if not set(by) <= set(answer.columns):
+            result = _repeating(result, answer.drop("_has_rows"), [name for name in by if name in answer.columns])
+    result = result.fillna(0, [name for names in passes.values() for name in names if MEASURES[name].is_count])
+    return derive(result, **comparisons(*compared, by=by)).select(*by, *measures)
+
+
+def _answer(rows: DataFrame, scope: Measure, names: Sequence[str], by: Sequence[str], where: Selection) -> DataFrame:
+    """Measures that see their fact in the same way, by those attributes that reach them."""
+    known = [*ATTRIBUTES[scope.fact], *(name for name in SLICE if name in rows.columns)]
+    reaching = [name for name in known if name not in scope.ignores]
+    keys = [name for name in by if name in reaching]
+    if scope.lagged:
+        is_definite = "snapshot" in by or len(set(where.get("snapshot", ()))) == 1
+        months = sorted(row.snapshot for row in rows.select("snapshot").distinct().collect()) if is_definite else []
+        following = mapped("snapshot", dict(zip(months, months[1:])))
+        rows = derive(rows.where(is_one_of("snapshot", months[:-1])), snapshot=f"string({following})")
+    rows = selected(rows, where, reaching)
+    if scope.histogram_of:
+        rows = summarise(rows, [*keys, scope.histogram_of], frequency="count(*)")
+    return summarise(rows, keys, **aggregates(*names), _has_rows=f"bool_or({not scope.lagged})")
+
+
+def _merged(answers: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
+    """The full join of answers with the same keys, as one aggregation."""
+    if not answers:
+        raise InvalidInput(f"none of these measures can be grouped by all of {', '.join(by)}")
+    both = stacked(answers)
+    if len(answers) > 1:
+        both = summarise(both, by, **{name: f"max({name})" for name in both.columns if name not in by})
+    return both.where("_has_rows") if by else both
+
+
+def _repeating(rows: DataFrame, coarser: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if keys:
+        return null_safe_join(rows, coarser, keys, "left")
+    return rows.withColumns({name: coarser.select(name).scalar() for name in coarser.columns})

@@ -10,7 +10,8 @@ from pledgelens.functions.numeric import fraction
 from pledgelens.functions.sql import derive, literal, only_if, project, summarise
 from pledgelens.operators.reshape import expanded
 from pledgelens.policy import CURRENCIES
-from pledgelens.reporting.drill import aggregates
+from pledgelens.reporting.drill import ATTRIBUTES, Selection, aggregates, comparisons, drill_across, selected
+from pledgelens.schemas import ROW_KEY
 from pledgelens.warehouse.marts import TRANSITIONS
 from pledgelens.warehouse.views import FLAGGED, UNRELIABLE
 
@@ -95,10 +96,7 @@ def flagged_rate_change(collateral: DataFrame, snapshots: Sequence[str]) -> Data
     return project(
         project(rates, "snapshot", "grain", "zone_name", "flagged_rate", previous_rate=previous),
         "*",
-        change_points="100 * (flagged_rate - previous_rate)",
-        relative_reduction=fraction("previous_rate - flagged_rate", "previous_rate"),
-        direction="CASE WHEN flagged_rate < previous_rate THEN 'BETTER' WHEN flagged_rate > previous_rate THEN 'WORSE'"
-        " WHEN flagged_rate = previous_rate THEN 'SAME' END",
+        **comparisons("change_points", "relative_reduction", "direction"),
     )
 
 
@@ -110,17 +108,17 @@ def ltv_profile(collateral: DataFrame) -> DataFrame:
     )
 
 
+def ltv_scatter(collateral: DataFrame, where: Selection | None = None) -> DataFrame:
+    """One point for every selected appraisal with a loan: its loan-to-value against its balance."""
+    points = selected(collateral, where, ATTRIBUTES["collateral"]).where("has_loan")
+    shown = ("zone_name", "level", "currency", "balance", "ltv")
+    return project(points, *ROW_KEY, *shown, ranking_equivalent="ranking_balance")
+
+
 def pareto_with_ties(incidents: DataFrame) -> DataFrame:
-    """The rule Pareto of each zone. The window's range frame gives tied rules the same running share."""
-    counts = summarise(incidents, ["snapshot", "zone_name", "rule_id"], **aggregates("incidents", "affected_ids"))
-    zone = "PARTITION BY snapshot, zone_name"
-    everything = f"sum(incidents) OVER ({zone})"
-    return project(
-        counts,
-        "*",
-        incident_share=fraction("incidents", everything),
-        running_share=fraction(f"sum(incidents) OVER ({zone} ORDER BY incidents DESC)", everything),
-    )
+    """The rule Pareto of each zone, in which tied rules have the same running share."""
+    shown = ["incidents", "affected_ids", "incident_share", "running_share"]
+    return drill_across({"incidents": incidents}, shown, by=["snapshot", "zone_name", "rule_id"])
 
 
 def appraiser_vs_overall(collateral: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgelens.functions.sql import project
 from pledgelens.portfolio import Portfolio
-from pledgelens.reporting import drill, findings, measures, outlook
+from pledgelens.reporting import dashboard, drill, findings, measures, outlook
 from pledgelens.sources.scratch import checkpointed
 from pledgelens.validation.peers import HAS_ID
 from pledgelens.validation.validator import Validator
@@ -32,6 +32,16 @@ def drill_across(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's measures for every member of every slicer, with the change against the previous snapshot."""
+    return dashboard.slices(views.live_facts(Portfolio.read(spark, data_dir)))
+
+
+def dashboard_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every dashboard slice, its rule Pareto and each appraiser's defect rate beside the overall one."""
+    return dashboard.diagnosis(views.live_facts(Portfolio.read(spark, data_dir)))
+
+
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, defect rate and median age for every slice by zone and property type."""
     return measures.portfolio_kpis(views.exposure(Portfolio.read(spark, data_dir)))
@@ -58,6 +68,11 @@ def ltv_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.ltv_profile(views.ranked_exposure(Portfolio.read(spark, data_dir)))
 
 
+def ltv_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each appraisal's loan-to-value against its balance, so that single large, highly geared loans stand out."""
+    return measures.ltv_scatter(views.ranked_exposure(Portfolio.read(spark, data_dir)))
+
+
 def pareto_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that cause the most incidents in each zone."""
     portfolio = Portfolio.read(spark, data_dir)

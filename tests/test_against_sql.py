@@ -23,7 +23,8 @@ SIDE_BY_SIDE = 5
 # The reports that build expressions from the snapshots or the active rules, of which there may be none.
 SHAPED_BY_INPUT = (
     "monthly_close", "work_list", "work_list_head", "owner_workload", "incident_digest", "failure_patterns",
-    "defect_spells", "validator_coherence", "exposure_shift", "strategy_uplift",
+    "defect_spells", "validator_coherence", "exposure_shift", "strategy_uplift", "work_list_follow_up",
+    "dashboard_slices", "dashboard_diagnosis",
 )
 
 

@@ -121,7 +121,7 @@ def test_a_rule_filter_reaches_incidents_but_not_collateral(closed):
         by_level, [("RELIABLE", 50_000_000, 0, 5), ("REVIEW", 50_000_000, 0, 5), ("UNRELIABLE", 140_000_000, 1, 5)]
     )
     with pytest.raises(InvalidInput):
-        drill_across(facts, measures, ["rule_id"])
+        drill_across(facts, measures, ["rule_id", "currency"])
 
 
 @pytest.mark.parametrize(

@@ -12,15 +12,16 @@ from pledgelens.evaluation import injection
 from pledgelens.evaluation.selection import SEED
 from pledgelens.history.versions import VersionHistory
 from pledgelens.plans.close import STAGES, close_month
+from pledgelens.plans.release_diff import compare_releases
 from pledgelens.plans.standing_facts import StandingFacts
 from pledgelens.plans.workspace import Workspace
 from pledgelens.portfolio import Portfolio
-from pledgelens.reporting.drill import MEASURES, drill_across
+from pledgelens.reporting.drill import COMPARISONS, MEASURES, drill_across
 from pledgelens.reports import available_reports
 from pledgelens.session import get_session
 from pledgelens.sources.scratch import checkpointed
 from pledgelens.sources.sorted_csv import export_sorted
-from pledgelens.sources.store import Store
+from pledgelens.sources.store import PUBLISHED, Store
 from pledgelens.streaming import duplicates, exposure, incidents, register
 from pledgelens.streaming.batches import arriving
 from pledgelens.validation.validator import Validator
@@ -65,6 +66,12 @@ def _slice(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _diff(spark: SparkSession, options: argparse.Namespace) -> bool:
+    warehouse = Workspace(spark, options.input).warehouse
+    _deliver(compare_releases(warehouse.version(*options.before), warehouse.version(*options.after)), options.output)
+    return True
+
+
 def _load_months(spark: SparkSession, options: argparse.Namespace) -> bool:
     portfolio, standing = Portfolio.read(spark, options.input), StandingFacts(Store(spark, options.output))
     accepted = [standing.load(portfolio, snapshot) for snapshot in options.snapshot or portfolio.snapshots]
@@ -81,10 +88,11 @@ def _merge_history(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _test_rules(spark: SparkSession, options: argparse.Namespace) -> bool:
     portfolio = Portfolio.read(spark, options.input)
-    damaged = injection.plant_defects(portfolio, Store(spark, options.output), seed=options.seed)
+    store = Store(spark, options.output)
+    damaged = injection.plant_defects(portfolio, store, seed=options.seed, weights=dict(options.weight))
     scores = checkpointed(injection.round_trip(portfolio, damaged))
     _show(scores.orderBy("snapshot", "rule_id"))
-    return scores.where("NOT passed").isEmpty()
+    return not scores.isEmpty() and scores.where("NOT passed").isEmpty()
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -110,6 +118,18 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _release(name: str) -> tuple[int, str]:
+    channel, _, number = name.rpartition(":")
+    return int(number), channel or PUBLISHED
+
+
+def _weight(choice: str) -> tuple[str, float]:
+    appraiser, _, weight = choice.rpartition("=")
+    if not float(weight) > 0:
+        raise argparse.ArgumentTypeError("a weight must be positive")
+    return appraiser, float(weight)
+
+
 def _deliver(rows: DataFrame, folder: str | None) -> None:
     if folder:
         rows.write.parquet(folder)
@@ -128,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, summary: str, source: str = "the input tables") -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.add_argument("--input", required=True, help=f"the folder with {source}")
-        added.add_argument("--output", required=run not in (_report, _slice), help="the folder for the results")
+        added.add_argument("--output", required=run not in (_report, _slice, _diff), help="the folder for the results")
         added.set_defaults(run=run)
         return added
 
@@ -139,10 +159,14 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--table", action="append", help="export only this table; may be repeated")
 
     measure = command("slice", _slice, "Answer a dashboard selection from the warehouse.", "the outputs of close")
-    measure.add_argument("measure", nargs="+", choices=MEASURES, metavar="measure", help="%(choices)s")
+    measure.add_argument("measure", nargs="+", choices=[*MEASURES, *COMPARISONS], metavar="measure", help="%(choices)s")
     measure.add_argument("--by", action="append", default=[], help="an attribute to group by; may be repeated")
     measure.add_argument("--where", action="append", default=[], metavar="ATTRIBUTE=VALUE", help="may be repeated")
 
+    diff = command("diff", _diff, "List what changed between two releases.", "the outputs of close")
+    for side in ("before", "after"):
+        diff.add_argument(side, type=_release, help="the number of a published release, or built:NUMBER for any run")
+
     load = command("load-months", _load_months, "Add months to the standing facts, or replace them.")
     load.add_argument("--snapshot", action="append", help="load only this month, as YYYY-MM; may be repeated")
 
@@ -150,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
 
     test = command("test-rules", _test_rules, "Plant defects in a copy of the clean rows; the rules must find them.")
     test.add_argument("--seed", type=int, default=SEED)
+    test.add_argument("--weight", action="append", type=_weight, default=[], metavar="APPRAISER=WEIGHT")
 
     stream = command("stream", _stream, "Keep a result current while files arrive.", "the lookups")
     stream.add_argument("job", choices=["incidents", "duplicates", "register", "exposure"])

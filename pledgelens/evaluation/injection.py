@@ -3,8 +3,9 @@
 What a recipe plants is stated by the recipe and never worked out by a rule, so the two can disagree.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +13,9 @@ from pledgelens.catalog import Catalog, CatalogEntry
 from pledgelens.evaluation import scoring
 from pledgelens.evaluation.recipes import DRAWS, Recipe, recipes
 from pledgelens.evaluation.selection import SEED, assign_quotas, weighted_sample
-from pledgelens.functions.draws import uniform
-from pledgelens.functions.sql import derive, is_one_of, literal, literals, only_if, project
-from pledgelens.operators.reshape import stacked
+from pledgelens.functions.draws import uniform, whole_between
+from pledgelens.functions.sql import derive, is_one_of, literal, literals, only_if, project, record
+from pledgelens.operators.reshape import constant_rows, fenced, stacked
 from pledgelens.operators.sampling import in_draw_order
 from pledgelens.policy import PASS
 from pledgelens.portfolio import Portfolio
@@ -24,90 +25,113 @@ from pledgelens.sources.store import Store, Version
 from pledgelens.validation.validator import Validator, failure_count
 
 DAMAGED_SHARE = Decimal("0.30")
-PLANTED_RULES = ("R01", "R02", "R03", "R04", "R05", "R06", "R07", "R08")
+# The share of the rows with an advisory defect that get a blocking one on top.
+COMPOUND_SHARE = 0.25
 
-# Only rows whose amounts stay far below the columns' limits are damaged, so that the damage remains readable.
-_MAX_AMOUNT = 10**13
+# The rules with recipes, in the order of planting: a later defect builds on an earlier one and never undoes it.
+ADVISORY_RULES = ("R07", "R06", "R08")
+BLOCKING_RULES = ("R04", "R03", "R05", "R02", "R01")
+PLANTED_RULES = (*ADVISORY_RULES, *BLOCKING_RULES)
+
+# These rules can be broken only where they could be evaluated. The recipes of the others suit any clean row.
+_ELIGIBLE = {rule_id: f"can_{rule_id.lower()}" for rule_id in ("R03", "R04", "R05", "R06", "R07")}
 _LOOKED_UP = ("centre_lat", "centre_lon", "radius_km", "building", "unit_min", "unit_max")
+_COUNTS = ("planted", "detected", "correct", "missed", "unexpected")
 
 
-def plant_defects(portfolio: Portfolio, store: Store, share: Decimal = DAMAGED_SHARE, seed: int = SEED) -> Version:
+def plant_defects(
+    portfolio: Portfolio,
+    store: Store,
+    share: Decimal = DAMAGED_SHARE,
+    seed: int = SEED,
+    weights: Mapping[str, float] | None = None,
+) -> Version:
     """Store the portfolio's clean rows with a share of them damaged, and the list of what was planted.
 
     The tables are ``damaged`` and ``planted``. Rows that were flawed already are left out, as nobody knows all
-    that is wrong with them; the clean rows that stay undamaged show whether a rule cries wolf.
+    that is wrong with them; the clean rows that stay undamaged show whether a rule cries wolf. Every clean row can
+    be drawn, and ``weights`` makes that more or less likely for the work of some appraisers.
     """
     clean = spooled(_clean_rows(portfolio))
-    pool = clean.where("damageable").selectExpr(*ID_KEY, "appraiser_id", "can_r07", "can_r04")
-    labels = _with_pair_ids(assign_quotas(weighted_sample(pool, share, seed=seed), seed=seed), seed)
-    book = recipes(portfolio.policy)
+    pool = clean.selectExpr(*ID_KEY, "appraiser_id", *_ELIGIBLE.values())
+    labelled = assign_quotas(weighted_sample(pool, share, weights or {}, seed), seed=seed, eligible=_ELIGIBLE)
+    labels = _with_pair_ids(spooled(_with_second_labels(labelled, seed)), seed)
+    rows = derive(clean.join(labels, list(ID_KEY), "left"), defects="array()")
+    for rule_id in PLANTED_RULES:
+        rows = _damaged(rows, [recipe for recipe in recipes(portfolio.policy) if recipe.rule_id == rule_id], seed)
 
     version = store.draft()
-    version.write("damaged", _damaged(clean.join(labels, list(ID_KEY), "left"), book, seed))
-    version.write("planted", _planted(version.read("damaged"), book))
+    version.write("damaged", rows.selectExpr(*APPRAISAL_COLUMNS, "defects"))
+    version.write("planted", version.read("damaged").selectExpr(*ROW_KEY, "inline(defects)").distinct())
     store.commit(version)
     return version
 
 
 def round_trip(portfolio: Portfolio, drill: Version) -> DataFrame:
-    """Validate a damaged table and score it. ``passed`` says that a rule found all it should, and nothing else.
+    """Validate a damaged table, and score every active rule in every snapshot.
 
-    Only active rules that have recipes take part; for others the planted list would be incomplete.
+    ``passed`` says that a rule found all it should, and nothing else. A rule was not ``tested``, and so has not
+    passed, where no row could take its defects or where it has no recipes.
     """
-    tested = Catalog(tuple(entry for entry in portfolio.catalog.active if entry.rule_id in PLANTED_RULES))
-    validator = Validator(portfolio.replacing(appraisals=drill.read("damaged")), catalog=tested)
-    planted = drill.read("planted").where(is_one_of("rule_id", [entry.rule_id for entry in tested.entries]))
-    scores = scoring.scores(scoring.compared(planted, validator.failures(validator.validate())))
-    return project(scores.withColumnRenamed("known", "planted"), "*", passed="missed = 0 AND unexpected = 0")
+    planting = Catalog(tuple(entry for entry in portfolio.catalog.active if entry.rule_id in PLANTED_RULES))
+    validator = Validator(portfolio.replacing(appraisals=drill.read("damaged")), catalog=planting)
+    scores = scoring.scores(scoring.compared(drill.read("planted"), validator.failures(validator.validate())))
+    due = list(product(portfolio.snapshots, (entry.rule_id for entry in portfolio.catalog.active)))
+    report = constant_rows(portfolio.spark, {"snapshot": "STRING", "rule_id": "STRING"}, due)
+    report = report.join(scores.withColumnRenamed("known", "planted"), report.columns, "left").fillna(0, _COUNTS)
+    return project(report, "*", tested="planted > 0", passed="planted > 0 AND missed = 0 AND unexpected = 0")
 
 
 def _clean_rows(portfolio: Portfolio) -> DataFrame:
-    """The rows that fail neither an active rule nor one with recipes, and which damage each of them can take."""
+    """The rows that fail neither an active rule nor one with recipes, and which rules each of them can test."""
     listed = {entry.rule_id: entry for entry in portfolio.catalog.entries}
     tested = {rule_id: CatalogEntry(rule_id, None, None, None, None, True) for rule_id in PLANTED_RULES}
     validator = Validator(portfolio, catalog=Catalog(tuple({**listed, **tested}.values())))
-    evaluated = " AND ".join(f"{column} = '{PASS}'" for column in ("r01", "r03", "r05", "r06"))
-    amounts = "abs(typed_total_value) + abs(typed_works_value) + abs(typed_land_area * typed_land_unit_value)"
     return project(
         validator.validate().where(f"{failure_count(validator.active)} = 0"),
         *APPRAISAL_COLUMNS,
         *(f"typed_{name}" for name in APPRAISAL_TYPES),
         *_LOOKED_UP,
-        damageable=f"{evaluated} AND {amounts} < {_MAX_AMOUNT}",
-        can_r07=f"r07 = '{PASS}' AND abs(unit_max) * (1 + abs(typed_land_area)) < {_MAX_AMOUNT}",
-        can_r04=f"r04 = '{PASS}'",
+        "r03",
+        **{column: f"{validator.rules[rule_id].column} = '{PASS}'" for rule_id, column in _ELIGIBLE.items()},
     )
 
 
+def _with_second_labels(labelled: DataFrame, seed: int) -> DataFrame:
+    """The ``labels`` of each row: its own, and for some with an advisory one also a blocking one."""
+    compound = f"{is_one_of('label', ADVISORY_RULES)} AND {uniform(seed, 'compound', *ID_KEY)} < {COMPOUND_SHARE}"
+    choice = whole_between(0, len(BLOCKING_RULES) - 1, uniform(seed, "second", *ID_KEY))
+    second = only_if(compound, f"array({literals(BLOCKING_RULES)})[{choice}]")
+    return project(labelled, *ID_KEY, labels=f"array_compact(array(label, {second}))")
+
+
 def _with_pair_ids(labels: DataFrame, seed: int) -> DataFrame:
     """Pair up the rows that are to share an id, and give each of them the smaller id of its pair."""
-    labels = labels.selectExpr(*ID_KEY, "label")
-    sharers = in_draw_order(labels.where("label = 'R01'"), ["snapshot"], "appraisal_id", uniform(seed, "pair", *ID_KEY))
+    shares = "array_contains(labels, 'R01')"
+    sharers = in_draw_order(labels.where(shares), ["snapshot"], "appraisal_id", uniform(seed, "pair", *ID_KEY))
     pair = "OVER (PARTITION BY snapshot, (position + 1) div 2)"
     pair_id = only_if(f"count(*) {pair} = 2", f"min(appraisal_id) {pair}")
-    return stacked([project(sharers, *labels.columns, pair_id=pair_id), labels.where("label != 'R01'")])
+    return stacked([project(sharers, *labels.columns, pair_id=pair_id), labels.where(f"NOT {shares}")])
 
 
-def _damaged(labelled: DataFrame, book: Sequence[Recipe], seed: int) -> DataFrame:
-    """The raw columns after each labelled row has met its ``recipe``."""
-    drawn = derive(labelled, **{draw: uniform(seed, draw, *ID_KEY) for draw in DRAWS})
-    choices = [f"WHEN label = '{recipe.rule_id}' AND {recipe.when} THEN {literal(recipe.name)}" for recipe in book]
+def _damaged(rows: DataFrame, book: Sequence[Recipe], seed: int) -> DataFrame:
+    """Apply the first suitable of one rule's recipes to the eligible rows with its label, noting their ``defects``."""
+    rule_id = book[0].rule_id
+    drawn = derive(fenced(rows), **{draw: uniform(seed, f"{rule_id} {draw}", *ID_KEY) for draw in DRAWS})
+    choices = " ".join(f"WHEN {recipe.suits} THEN {number}" for number, recipe in enumerate(book))
+    due = f"array_contains(labels, '{rule_id}') AND {_ELIGIBLE.get(rule_id, 'true')}"
+    chosen = derive(drawn, recipe_no=only_if(due, f"CASE {choices} END"))
+    edits = [_edits(recipe) for recipe in book]
 
-    def changed(column: str) -> str:
-        edits = [
-            f"WHEN {literal(recipe.name)} THEN string({recipe.changes[column]})"
-            for recipe in book
-            if column in recipe.changes
-        ]
-        return f"CASE recipe {' '.join(edits)} ELSE {column} END" if edits else column
+    def edited(column: str) -> str:
+        cases = " ".join(f"WHEN {number} THEN {own[column]}" for number, own in enumerate(edits) if column in own)
+        return f"CASE recipe_no {cases} ELSE {column} END"
 
-    chosen = derive(drawn, recipe=f"CASE {' '.join(choices)} END")
-    return project(chosen, **{column: changed(column) for column in APPRAISAL_COLUMNS}, recipe="recipe")
+    return derive(chosen, **{column: edited(column) for own in edits for column in own})
 
 
-def _planted(damaged: DataFrame, book: Sequence[Recipe]) -> DataFrame:
-    """One row per damaged appraisal and rule that its recipe breaks."""
-    breaks = [
-        f"WHEN {literal(recipe.name)} THEN array({literals([recipe.rule_id, *recipe.also_breaks])})" for recipe in book
-    ]
-    return damaged.selectExpr(*ROW_KEY, f"explode(CASE recipe {' '.join(breaks)} END) AS rule_id", "recipe").distinct()
+def _edits(recipe: Recipe) -> dict[str, str]:
+    rule_ids = (recipe.rule_id, *recipe.also_breaks)
+    broken = [record(rule_id=literal(rule_id), recipe=literal(recipe.name)) for rule_id in rule_ids]
+    written = {column: f"string({value})" for column, value in recipe.changes.items()}
+    return {**written, **recipe.readings, "defects": f"concat(defects, array({', '.join(broken)}))"}

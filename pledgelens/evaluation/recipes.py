@@ -1,7 +1,7 @@
 """Ways to break each rule, modelled on the mistakes that appraisers and data entry make.
 
-A recipe's expressions see a clean row's typed and looked-up columns and three independent draws in [0, 1):
-``pick`` chooses among a rule's recipes, ``size`` scales the damage, and ``turn`` serves for anything else.
+A recipe's expressions see a row's typed and looked-up columns, its statuses while it was clean, and three independent
+draws in [0, 1): ``pick`` chooses among a rule's recipes, ``size`` scales the damage, and ``turn`` serves for the rest.
 """
 
 from collections.abc import Mapping
@@ -11,7 +11,8 @@ from pledgelens.functions.calendar import close_of
 from pledgelens.functions.draws import between, whole_between
 from pledgelens.functions.sql import mapped
 from pledgelens.functions.text import plain
-from pledgelens.policy import Policy
+from pledgelens.policy import PASS, Policy
+from pledgelens.schemas import APPRAISAL_TYPES
 
 DRAWS = ("pick", "size", "turn")
 
@@ -20,17 +21,34 @@ _KM_PER_DEGREE = 111.0
 # The value per square metre of a building that is added where none may stand.
 _BUILDING_COST = {"CRC": 450_000, "USD": 900}
 _BUILDING = "typed_built_area * typed_built_unit_value"
+_ADDS_UP = f"r03 = '{PASS}'"
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """One way to break a rule. A row with that label gets the first recipe whose condition holds."""
+    """One way to break a rule. A row with that label gets the first recipe that suits it."""
 
     rule_id: str
     name: str
     changes: Mapping[str, str]
     when: str = "true"
     also_breaks: tuple[str, ...] = ()
+    readable: bool = True
+
+    @property
+    def readings(self) -> dict[str, str]:
+        """The new values of the typed columns; null where one does not fit its type."""
+        return {
+            f"typed_{name}": f"try_cast({value} AS {APPRAISAL_TYPES[name].simpleString()})"
+            for name, value in self.changes.items()
+            if name in APPRAISAL_TYPES
+        }
+
+    @property
+    def suits(self) -> str:
+        """Whether the condition holds, and every value that is meant to be readable fits its type."""
+        fitting = [f"{reading} IS NOT NULL" for reading in self.readings.values()] if self.readable else []
+        return " AND ".join([f"({self.when})", *fitting])
 
 
 def recipes(policy: Policy) -> list[Recipe]:
@@ -56,7 +74,7 @@ def _missing_fields() -> list[Recipe]:
         "report_date": "pick < 0.75",
         "works_value": "true",
     }
-    return [Recipe("R02", f"no {name}", {name: blank}, when) for name, when in conditions.items()]
+    return [Recipe("R02", f"no {name}", {name: blank}, when, readable=False) for name, when in conditions.items()]
 
 
 def _wrong_totals(policy: Policy) -> list[Recipe]:
@@ -65,6 +83,7 @@ def _wrong_totals(policy: Policy) -> list[Recipe]:
     return [
         Recipe("R03", "total too high", {"total_value": raised}, "pick < 0.5"),
         Recipe("R03", "total too low", {"total_value": lowered}),
+        Recipe("R03", "total too high", {"total_value": raised}),
     ]
 
 
@@ -75,6 +94,7 @@ def _wrong_buildings(policy: Policy) -> list[Recipe]:
         changes, suits = {"built_area": area, "built_unit_value": price}, f"building = '{flag}'"
         noticeable = f"abs({area} * {price} - {_BUILDING}) > {_step(policy)}"
         return [
+            Recipe("R04", name, changes, f"{suits} AND NOT {_ADDS_UP}"),
             Recipe("R04", f"{name}, old total", changes, f"{suits} AND pick < 0.4 AND {noticeable}", ("R03",)),
             Recipe("R04", name, {**changes, "total_value": _total(policy, building=f"{area} * {price}")}, suits),
         ]
@@ -109,15 +129,18 @@ def _wrong_points() -> list[Recipe]:
 
 
 def _wrong_prices(policy: Policy) -> list[Recipe]:
-    """The land price leaves its band, and the total follows it."""
+    """The land price leaves its band, and a total that added up follows it."""
 
-    def repriced(name: str, price: str, when: str = "true") -> Recipe:
-        price = f"CAST({price} AS DECIMAL(16, 2))"
-        return Recipe("R07", name, {"land_unit_value": price, "total_value": _total(policy, land_price=price)}, when)
+    def repriced(name: str, price: str, when: str = "true") -> list[Recipe]:
+        price = f"try_cast({price} AS DECIMAL(16, 2))"
+        return [
+            Recipe("R07", name, {"land_unit_value": price}, f"{when} AND NOT {_ADDS_UP}"),
+            Recipe("R07", name, {"land_unit_value": price, "total_value": _total(policy, land_price=price)}, when),
+        ]
 
     return [
-        repriced("price too low", f"unit_min * {_factor(0.2, 0.6)}", "pick >= 0.65 AND unit_min >= 1"),
-        repriced("price too high", f"unit_max + greatest(abs(unit_max) * {_factor(0.6, 3.0)}, 1)"),
+        *repriced("price too low", f"unit_min * {_factor(0.2, 0.6)}", "pick >= 0.65 AND unit_min >= 1"),
+        *repriced("price too high", f"unit_max + greatest(abs(unit_max) * {_factor(0.6, 3.0)}, 1)"),
     ]
 
 
@@ -138,7 +161,7 @@ def _total(policy: Policy, land_price: str = "typed_land_unit_value", building:
 
 
 def _to_step(amount: str, policy: Policy) -> str:
-    return f"CAST(round(({amount}) / {_step(policy)}) * {_step(policy)} AS DECIMAL(18, 2))"
+    return f"try_cast(round(({amount}) / {_step(policy)}) * {_step(policy)} AS DECIMAL(18, 2))"
 
 
 def _step(policy: Policy) -> str:

@@ -72,28 +72,33 @@ def scaled_quotas(rows: int, quotas: Mapping[str, int] = QUOTAS) -> dict[str, in
     return {label: quota - quota % 2 if label in _PAIRED else quota for label, quota in scaled.items()}
 
 
-def assign_quotas(pool: DataFrame, quotas: Mapping[str, int] = QUOTAS, seed: int = SEED) -> DataFrame:
+def assign_quotas(
+    pool: DataFrame, quotas: Mapping[str, int] = QUOTAS, seed: int = SEED, eligible: Mapping[str, str] = _ELIGIBLE
+) -> DataFrame:
     """Give each row of a snapshot one ``label``, filling the quotas in order from the rows still free.
 
-    Rows that are eligible for the same labels form a stratum, at most four per snapshot. A quota is shared
-    among strata by their free rows, which takes only their sizes, so one random order serves for all labels.
+    ``eligible`` names, for a label that not every row can take, the column that says which can. Rows that are
+    eligible for the same labels form a stratum. A quota is shared among strata by their free rows, which takes
+    only their sizes, so one random order serves for all labels.
     """
-    stratum = ["snapshot", *_ELIGIBLE.values()]
+    stratum = ["snapshot", *eligible.values()]
     rows = spooled(pool)
     strata = defaultdict(dict)
     for *group, size in summarise(rows, stratum, size="count(*)").collect():
         strata[group[0]][tuple(group)] = size
-    portions = {group: sizes for own in strata.values() for group, sizes in _portions(own, quotas).items()}
+    portions = {group: sizes for own in strata.values() for group, sizes in _portions(own, quotas, eligible).items()}
     cut = in_portions(rows, stratum, "appraisal_id", uniform(seed, "quota", *ID_KEY), portions)
     return project(cut, *pool.columns, label=f"array({literals([*quotas, FALLBACK])})[portion]")
 
 
-def _portions(strata: Mapping[tuple, int], quotas: Mapping[str, int]) -> dict[tuple, list[int]]:
+def _portions(
+    strata: Mapping[tuple, int], quotas: Mapping[str, int], eligible: Mapping[str, str]
+) -> dict[tuple, list[int]]:
     """For each stratum of one snapshot, how many of its rows go to each label in turn."""
     free = dict(sorted(strata.items()))
     portions = {group: [] for group in free}
     for label, quota in scaled_quotas(sum(free.values()), quotas).items():
-        offered = {group: size for group, size in free.items() if dict(zip(_ELIGIBLE, group[1:])).get(label, True)}
+        offered = {group: size for group, size in free.items() if dict(zip(eligible, group[1:])).get(label, True)}
         for group in free:
             on_offer, own = sum(offered.values()), offered.pop(group, 0)
             taken = min(own, round(Fraction(quota * own, on_offer))) if own else 0

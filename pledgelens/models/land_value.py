@@ -4,26 +4,23 @@ from functools import partial
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pledgelens.functions.calendar import close_of
-from pledgelens.functions.sql import derive, is_one_of, literal, only_if, project, summarise
+from pledgelens.functions.sql import derive, is_one_of, literal, mapped, project, summarise
 from pledgelens.models.learning import fit_encoder
+from pledgelens.operators.lookups import Lookup
+from pledgelens.operators.reshape import stacked
 from pledgelens.policy import CURRENCIES
 from pledgelens.portfolio import Portfolio
 from pledgelens.schemas import PLACE
 from pledgelens.session import concurrently
-from pledgelens.sources.scratch import checkpointed
+from pledgelens.sources.scratch import spooled
 from pledgelens.validation.peers import with_id_rows
 from pledgelens.validation.staging import enriched, with_typed
 
-FOLDS = 2
-
-# Property types are free text. The most common ones get a coefficient of their own and the rest share one.
-COMMON_TYPES = 100
-
-_CATEGORIES = ("zone", "place", "kind", "currency")
+_CATEGORIES = ("zone", "place", "currency")
 _NUMBERS = ("log_area", "years_old")
+_FEATURES = ("id_hash", "kind", *_CATEGORIES, *_NUMBERS)
 _PENALTY = 0.001
 _PRICED = f"typed_land_unit_value > 0 AND {is_one_of('currency', CURRENCIES)}"
 
@@ -31,48 +28,65 @@ _PRICED = f"typed_land_unit_value > 0 AND {is_one_of('currency', CURRENCIES)}"
 def expected_land_values(portfolio: Portfolio) -> DataFrame:
     """For each priced appraisal of the latest snapshot, the expected land price and its own price against that.
 
-    The model is a ridge regression of the log price, so each feature is a percentage surcharge. Ids are split
-    into folds and each is scored by a model of the other folds, so no appraisal can vouch for its own price.
+    The model is a ridge regression of the log price, so each feature is a percentage surcharge. One bit of a hash
+    splits the ids in two, and each half is scored by a model of the other, so no appraisal can vouch for its own
+    price. The bit is the first on which the ids differ. Only if there is a single priced id is there nothing to
+    learn from, and its expected value is then 1.
     """
     latest = portfolio.latest()
-    types = summarise(portfolio.appraisals, ["property_type"], times="count(*)")
-    common = [row.property_type for row in types.orderBy(F.desc("times"), "property_type").take(COMMON_TYPES)]
-    features = partial(_with_features, latest=max(portfolio.snapshots, default=None), common_types=common)
-    examples = features(portfolio).where(_PRICED).selectExpr("fold", *_CATEGORIES, *_NUMBERS, "label")
-    training = checkpointed(examples.distinct())
+    features = partial(_with_features, latest=max(portfolio.snapshots, default=None))
+    examples = features(portfolio).where(_PRICED).selectExpr(*_FEATURES, "label").distinct()
     cases = with_id_rows(features(latest), latest).where(f"id_rows = 1 AND {_PRICED}")
-    shown = ["appraisal_id", "currency", "property_type", "typed_land_unit_value AS land_unit_value"]
+    cases = project(cases, "appraisal_id", "property_type", *_FEATURES, land_unit_value="typed_land_unit_value")
+    examples, cases = concurrently(portfolio.spark, [partial(spooled, examples), partial(spooled, cases)])
 
-    folds = {row.fold for row in training.select("fold").distinct().collect()}
-    if len(folds) < 2:
-        scored = derive(cases, prediction="0D")
+    differing_bits = examples.selectExpr("bit_or(id_hash) ^ bit_and(id_hash)").first()[0]
+    if differing_bits:
+        half = f"sign(id_hash & {differing_bits & -differing_bits})"
+        fits = [partial(_scored, cases.where(f"{half} = {own}"), examples.where(f"{half} != {own}")) for own in (0, 1)]
+        scored = stacked(concurrently(portfolio.spark, fits))
     else:
-        encoder = fit_encoder(training, _CATEGORIES, _NUMBERS)
+        scored = derive(cases, log_price="0D")
+    shown = ("appraisal_id", "currency", "property_type", "land_unit_value")
+    expected = project(scored, *shown, expected_value="exp(least(greatest(log_price, -40), 40))")
+    return project(expected, "*", value_ratio="double(land_unit_value) / expected_value")
 
-        def fit_without(fold: int):
-            learner = LinearRegression(regParam=_PENALTY, predictionCol=f"_fold_{fold}")
-            return learner.fit(encoder.transform(training.where(f"fold != {fold}")))
 
-        scored = encoder.transform(cases)
-        for model in concurrently(portfolio.spark, [partial(fit_without, fold) for fold in range(FOLDS)]):
-            scored = model.transform(scored)
-        scored = derive(scored, prediction=f"array({', '.join(f'_fold_{fold}' for fold in range(FOLDS))})[fold]")
-    expected = project(scored, *shown, expected_value="exp(least(greatest(prediction, -40), 40))")
-    return project(expected, "*", value_ratio="double(land_unit_value) / expected_value")
+def _scored(cases: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add the ``log_price`` that the examples lead one to expect.
+
+    Property types are free text, of which there may be any number. So they get no coefficients: a type's mean log
+    price is one feature, and its mean residual is added afterwards. Both are aggregated and joined back.
+    """
+
+    def per_kind(rows: DataFrame, **mean: str) -> Lookup:
+        return Lookup.checked("property types", spooled(summarise(rows, ["kind"], **mean)), ["kind"])
+
+    levels = per_kind(examples, level="avg(label)")
+    examples = levels.attach(examples, "level")
+    encoder = fit_encoder(examples, _CATEGORIES, [*_NUMBERS, "level"])
+    model = LinearRegression(regParam=_PENALTY).fit(encoder.transform(examples))
+    corrections = per_kind(model.transform(encoder.transform(examples)), correction="avg(label - prediction)")
+
+    usual = dict(examples.rollup("currency").avg("label").collect())
+    overall = usual.pop(None)
+    known = derive(levels.attach(cases, "level"), level=f"coalesce(level, {mapped('currency', usual, overall)})")
+    predicted = corrections.attach(model.transform(encoder.transform(known)), "correction")
+    return project(predicted, *cases.columns, log_price="prediction + coalesce(correction, 0)")
 
 
-def _with_features(portfolio: Portfolio, latest: str | None, common_types: list[str | None]) -> DataFrame:
+def _with_features(portfolio: Portfolio, latest: str | None) -> DataFrame:
     """The appraisals with their features. Wild areas and dates are clamped, and missing ones filled."""
     typed = with_typed(portfolio.spread(portfolio.appraisals), "land_unit_value", "land_area", "value_date")
     days_old = f"datediff({close_of(literal(latest))}, typed_value_date)"
     return project(
         enriched(typed, portfolio, ["districts"]),
         "*",
-        fold=f"pmod(hash(appraisal_id), {FOLDS})",
+        id_hash="shiftrightunsigned(xxhash64(appraisal_id), 1)",
         label="ln(typed_land_unit_value)",
         zone="concat_ws(' ', 'zone', zone_name)",
         place=f"if(known_district, concat_ws(' / ', {', '.join(PLACE)}), 'unlisted')",
-        kind=f"concat_ws(' ', 'type', {only_if(is_one_of('property_type', common_types), 'property_type')})",
+        kind="concat_ws(' ', currency, property_type)",
         log_area="ln(least(greatest(coalesce(double(typed_land_area), 300), 10), 1e6))",
         years_old=f"least(greatest(coalesce({days_old}, 365), 0), 3650) / 365",
     )

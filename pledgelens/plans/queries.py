@@ -3,18 +3,25 @@
 To keep the outputs, give the functions in ``stages`` and ``close`` a workspace of your own.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgelens.plans import close, stages
+from pledgelens.plans.release_diff import compare_releases
 from pledgelens.plans.workspace import Workspace
 from pledgelens.portfolio import Portfolio
+from pledgelens.session import concurrently
 from pledgelens.sources import sorted_csv
 from pledgelens.sources.scratch import checkpointed, scratch_path
-from pledgelens.sources.store import Store
+from pledgelens.sources.store import BUILT, Store, Version
+from pledgelens.sources.tables import InputFolder
 from pledgelens.warehouse import reconcile
 from pledgelens.warehouse.dimensions import FACT_KEYS
 from pledgelens.warehouse.queries import fact_collateral
 
+REVISED_LOOKUPS = ("districts", "value_bands", "rule_catalog")
+
 
 def verify_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of every check on the hand-edited lookups."""
@@ -55,6 +62,21 @@ def monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return close.close_month(*_trial(spark, data_dir))
 
 
+def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse with the present lookups and with the ``revised_`` ones, and list what the edits change."""
+    present, inputs = Portfolio.read(spark, data_dir), InputFolder(spark, data_dir)
+    revised = present.replacing(**{name: inputs.read(name, prefix="revised_") for name in REVISED_LOOKUPS})
+    root = scratch_path(spark, "releases")
+
+    def build(name: str, portfolio: Portfolio) -> Version:
+        workspace = Workspace(spark, f"{root}/{name}")
+        close.rebuild(portfolio, workspace, name)
+        return workspace.warehouse.latest(BUILT)
+
+    before, after = concurrently(spark, [partial(build, "before", present), partial(build, "after", revised)])
+    return compare_releases(before, after)
+
+
 def export_sorted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the main fact as ordered CSV, and return each record's position and keys as read back."""
     store = Store(spark, scratch_path(spark, "export"))

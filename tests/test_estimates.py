@@ -3,11 +3,12 @@
 import math
 from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pytest
 
-from pledgelens import Policy, Portfolio, Validator, plain_sql
+from pledgelens import Policy, Portfolio, Validator, cli, plain_sql
 from pledgelens.calibration import queries as calibration
 from pledgelens.evaluation import injection, selection
 from pledgelens.evaluation import queries as evaluation
@@ -19,6 +20,7 @@ from pledgelens.sources.store import Store
 from pledgelens.validation import rules, validator
 from tests import portfolios
 from tests.comparing import assert_same_rows, connect
+from tests.portfolios import appraisal
 from tests.test_operators import least_mean_distance
 
 
@@ -210,7 +212,24 @@ def test_quotas_round_halves_to_even_and_keep_pairs_whole():
 
 def test_planted_defects_are_found_and_nothing_else_is(spark, folder):
     scores = evaluation.defect_round_trip(spark, folder).collect()
-    assert scores and all(row.passed and row.recall_rate == row.precision_rate == 1 for row in scores)
+    due = ask(folder, "SELECT DISTINCT snapshot, rule_id FROM appraisals, rule_catalog WHERE active")
+    assert_same_rows([row[:2] for row in scores], due)
+    tested = [row for row in scores if row.tested]
+    assert tested and all(row.passed and row.recall_rate == row.precision_rate == 1 for row in tested)
+    assert not any(row.passed or row.detected for row in scores if not row.tested)
+
+
+def test_a_rule_that_cannot_be_tested_does_not_pass_and_hinders_no_other(spark, tmp_path):
+    vast = {"works_value": "9999999949999000", "total_value": "9999999999999000"}
+    rows = [appraisal(n, district="unlisted", **(vast if n % 2 else {"currency": "EUR"})) for n in range(1, 400)]
+    folder = portfolios.write(tmp_path / "in", appraisals=rows)
+    assert cli.main(["test-rules", "--input", folder, "--output", str(tmp_path / "out"), "--weight", "PER-001=2"]) == 1
+    scores = injection.round_trip(Portfolio.read(spark, folder), Store(spark, str(tmp_path / "out")).latest()).collect()
+    assert {(row.rule_id, row.tested) for row in scores if not row.passed} == {("R06", False), ("R07", False)}
+
+
+def test_testing_nothing_is_no_success(spark, tmp_path):
+    assert cli.main(["test-rules", "--input", portfolios.write(tmp_path / "in"), "--output", str(tmp_path / "out")]) == 1
 
 
 def test_the_round_trip_exposes_a_broken_rule(spark, sample_dir, tmp_path, monkeypatch):
@@ -218,20 +237,46 @@ def test_the_round_trip_exposes_a_broken_rule(spark, sample_dir, tmp_path, monke
     drill = injection.plant_defects(portfolio, Store(spark, str(tmp_path)))
     planted = drill.read("planted").collect()
     assert {row.recipe for row in planted} == {recipe.name for recipe in injection.recipes(portfolio.policy)}
-    assert drill.read("damaged").where("recipe IS NULL").drop("recipe").exceptAll(portfolio.appraisals).isEmpty()
+    assert drill.read("damaged").where("size(defects) = 0").drop("defects").exceptAll(portfolio.appraisals).isEmpty()
+    together = {tuple(rules[:2]) for (rules,) in drill.read("damaged").select("defects.rule_id").collect()}
+    assert together >= set(product(injection.ADVISORY_RULES, injection.BLOCKING_RULES))
+    assert injection.round_trip(portfolio, drill).where("NOT passed").isEmpty()
 
     lenient = rules.standard_rules(Policy(max_age_months=40))
     monkeypatch.setattr(validator, "standard_rules", lambda policy: lenient)
     assert {row.rule_id for row in injection.round_trip(portfolio, drill).where("NOT passed").collect()} == {"R08"}
 
 
-def test_land_values_beat_the_median_of_their_type(spark, sample_dir):
-    rows = models.land_value_model(spark, sample_dir).toPandas()
+def error_against_type_medians(spark, folder: str) -> float:
+    rows = models.land_value_model(spark, folder).toPandas()
     price = np.log(rows.land_unit_value.astype(float))
     baseline = (
         price - price.groupby([rows.currency, rows.property_type.fillna("")]).transform("median")
     ).abs().median()
-    assert np.log(rows.value_ratio).abs().median() <= 0.45 * baseline
+    return np.log(rows.value_ratio).abs().median() / baseline
+
+
+def test_land_values_beat_the_median_of_their_type(spark, sample_dir):
+    assert error_against_type_medians(spark, sample_dir) <= 0.45
+
+
+def test_each_of_hundreds_of_types_gets_its_own_price_level(spark, tmp_path):
+    chance, places = np.random.default_rng(3), portfolios.lookups()["districts"]
+    levels = chance.uniform(5, 13, 300)
+    rows = []
+    for serial, (kind, place) in enumerate(chance.integers([300, 3], size=(3000, 2))):
+        price = math.exp(levels[kind] + 0.6 * place + chance.normal(0, 0.05))
+        located = dict(zip(("province", "canton", "district"), places[place]))
+        rows.append(appraisal(serial, property_type=f"type {kind}", land_unit_value=f"{price:.2f}", **located))
+    assert error_against_type_medians(spark, portfolios.write(tmp_path, appraisals=rows)) <= 0.6
+
+
+@pytest.mark.parametrize("count", [2, 4])
+def test_a_few_ids_learn_from_each_other(spark, tmp_path, count):
+    same_half = spark.range(99).where("xxhash64(format_string('AV-2026-%06d', id)) & 2 = 0").take(count)
+    folder = portfolios.write(tmp_path, appraisals=[appraisal(row.id) for row in same_half])
+    expected = [row.expected_value for row in models.land_value_model(spark, folder).collect()]
+    assert expected == pytest.approx([100_000] * count)
 
 
 def test_no_appraisal_vouches_for_its_own_price(spark, hostile_dir):

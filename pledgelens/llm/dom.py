@@ -1,5 +1,6 @@
 """A forgiving tree of the visible content of an HTML page."""
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -34,6 +35,7 @@ _IMPLIED_ENDS = {
 }
 # As in browsers, elements nested deeper than this become siblings. Their text is kept.
 _MAX_DEPTH = 256
+_TAG_OPENING = re.compile(r"<[A-Za-z/!]")
 
 
 @dataclass(eq=False, slots=True)
@@ -48,6 +50,16 @@ class Element:
     def elements(self) -> list["Element"]:
         return [child for child in self.children if isinstance(child, Element)]
 
+    def text(self) -> str:
+        """All text below the element, with single spaces."""
+        parts, pending = [], [self]
+        while pending:
+            if isinstance(item := pending.pop(), str):
+                parts.append(item)
+            else:
+                pending += reversed(item.children)
+        return " ".join("".join(parts).split())
+
     def path(self) -> Iterator["Element"]:
         """The element and its ancestors up to the body."""
         element = self
@@ -64,18 +76,20 @@ class Element:
         return found
 
 
-def parse(html: str) -> Element:
-    """The page's body, with character references decoded and without scripts, styles, controls and comments."""
+def parse(html: str) -> tuple[str, Element]:
+    """The page's title and body, with references decoded and without scripts, styles, controls and comments."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff"))
+    cut_off_tag = _TAG_OPENING.search(html, html.rfind(">") + 1)
+    builder.feed(html[: cut_off_tag.start() if cut_off_tag else None].removeprefix("\ufeff"))
     builder.close()
-    return builder.body
+    return (builder.titles[0].text() if builder.titles else ""), builder.body
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.body = Element("body")
+        self.titles: list[Element] = []
         self._open = [self.body]
         self._open_tags = Counter()
 
@@ -91,6 +105,8 @@ class _TreeBuilder(HTMLParser):
         element = Element(tag, dict(attrs), self._open[-1])
         if tag not in _NO_PROSE:
             element.parent.children.append(element)
+        elif tag == "title":
+            self.titles.append(element)
         if tag not in _VOID:
             self._open.append(element)
             self._open_tags[tag] += 1

@@ -5,36 +5,21 @@ Every element gets a density: its characters per tag, scaled down by its share o
 children's densities have the greatest sum is the heart of the article. The lowest density on its path to the body
 is the threshold that other parts of the page must reach to be taken as well.
 
-Density cannot tell an article from a long reader comment or a cookie notice. So elements that declare themselves
-page furniture, by tag, role or name, are set aside before the densities are computed.
+Density alone cannot tell a short article from a long reader comment or a cookie notice. So what is recognisably
+furniture is set aside first, and the sums of the elements that share a box with the headline weigh more.
 """
 
 import math
-import re
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pledgelens.llm import furniture
 from pledgelens.llm.dom import BLOCKS, HEADINGS, Element, parse
 from pledgelens.llm.workers import text_function
 
-# Elements, ARIA roles, and words in class names and ids, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
-)
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
-    comments consent cookie cookies copyright disclaimer disqus footer gdpr masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply respond share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar""".split()
-)
-# A class name that begins with one of these describes its element's state or subject, as in "has-sidebar".
-_STATE_WORDS = frozenset("category has is no tag with without".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
 # Blocks that are a part of the running text, and so are never the article by themselves.
 _RUNNING_TEXT = HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure hgroup hr li ol p pre summary ul".split()
@@ -44,6 +29,8 @@ _MAX_GROUP_LINK_SHARE = 0.5
 _MAX_PARAGRAPH_LINK_SHARE = 0.9
 # Another dense region continues the article if it has at least this share of the greatest density sum.
 _MIN_REGION_SHARE = 0.25
+_HEADLINE_WEIGHT = 4
+_MAX_BYLINE_CHARS = 60
 _SLAB_PAGES = 1000
 
 
@@ -60,6 +47,14 @@ class _Measure:
     density: float = 0.0
     density_sum: float = 0.0
 
+    @property
+    def prose(self) -> int:
+        return self.chars - self.link_chars
+
+    @property
+    def blocks(self) -> int:
+        return self.tags - self.link_tags
+
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Per row its ``page_id``, ``url``, the main ``text`` of its ``html``, and ``n_chars``.
@@ -79,13 +74,21 @@ def main_text(html: Column) -> Column:
 
 def extract(html: str) -> str:
     """The article's blocks in page order, one per line, with single spaces. Of equal sums the first one wins."""
-    body = parse(html)
+    title, body = parse(html)
+    page = _counts(body)
+    headline = furniture.find_headline(title, body)
+    furniture.remove_declared(body, headline, lambda element: page[element].prose)
     measures = _counts(body)
-    link_share = measures[body].link_chars / max(measures[body].chars, 1)
-    _remove_furniture(body, measures)
+    box = _headline_box(headline, measures) if headline in measures else body
+    furniture.remove_comments(box)
     measures = _counts(body)
-    _add_densities(measures, link_share)
-    return "\n".join(line for region in _regions(body, measures) for line in _lines(region, measures))
+    _add_densities(measures, page[body].link_chars / max(page[body].chars, 1))
+    heart = _heart(body, box, measures)
+    if heart is None:
+        return ""
+    threshold = min(measures[element].density for element in heart.path())
+    regions = _regions(heart, box, headline, threshold, measures)
+    return "\n".join(line for region in regions for line in _lines(region, measures))
 
 
 def composite_density(chars: int, link_chars: int, tags: int, link_tags: int, page_link_share: float) -> float:
@@ -134,124 +137,86 @@ def _add_densities(measures: dict[Element, _Measure], link_share: float) -> None
 
 
 def _holds_blocks(element: Element, measures: dict[Element, _Measure]) -> bool:
-    return element.tag in BLOCKS or measures[element].tags > measures[element].link_tags
+    return element.tag in BLOCKS or measures[element].blocks > 0
 
 
-def _remove_furniture(body: Element, measures: dict[Element, _Measure]) -> None:
-    prose = measures[body].chars - measures[body].link_chars
-    pending = [body]
-    while pending:
-        element = pending.pop()
-        kept = []
-        for child in element.children:
-            if isinstance(child, str) or not (_is_hidden(child) or _is_furniture(child)):
-                kept.append(child)
-            elif _is_hidden(child):
-                continue
-            elif _wraps_the_page(child, measures[child], prose):
-                kept.append(child)
-            elif child.tag in BLOCKS:
-                # The emptied block still parts the text around it. An article's own header keeps the headline.
-                titled = child.tag == "header" and any(_is_landmark(above) for above in element.path())
-                child.children = [inner for inner in child.subtree() if inner.tag in HEADINGS] if titled else []
-                for heading in child.children:
-                    heading.parent = child
-                kept.append(child)
-        element.children = kept
-        pending += element.elements()
-
-
-def _is_hidden(element: Element) -> bool:
-    attributes = element.attributes
-    style = (attributes.get("style") or "").replace(" ", "").lower()
-    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
-
-
-def _is_furniture(element: Element) -> bool:
-    if element.tag in _FURNITURE_TAGS or element.attributes.get("role") in _FURNITURE_ROLES:
-        return True
-    if not element.attributes or element.tag in HEADINGS or element.parent.tag in ("pre", "code"):
-        return False
-    for name in f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}".split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _STATE_WORDS:
-            return True
-    return False
+def _headline_box(headline: Element, measures: dict[Element, _Measure]) -> Element:
+    """The smallest element around the headline that is an ``article``, or holds more than a byline beside it."""
+    for element in headline.path():
+        if element.tag == "article" or measures[element].prose - measures[headline].prose > _MAX_BYLINE_CHARS:
+            break
+    return element
 
 
-def _is_landmark(element: Element) -> bool:
-    return element.tag in ("article", "main") or element.attributes.get("role") in ("article", "main")
+def _heart(body: Element, box: Element, measures: dict[Element, _Measure]) -> Element | None:
+    anywhere, titled = _densest(body, measures), _densest(box, measures)
+    if titled is not None and _HEADLINE_WEIGHT * measures[titled].density_sum >= measures[anywhere].density_sum:
+        return titled
+    return anywhere
 
 
-def _wraps_the_page(element: Element, measure: _Measure, prose: int) -> bool:
-    """Whether apparent furniture, such as a form around everything or a "sidebar-layout", holds the article."""
-    if 2 * (measure.chars - measure.link_chars) <= prose or element.tag in _FURNITURE_TAGS - {"form"}:
-        return False
-    tags = [inner.tag for inner in element.subtree()]
-    return "main" in tags or "h1" in tags or (element.tag == "form" and ("article" in tags or tags.count("p") > 3))
+def _densest(root: Element, measures: dict[Element, _Measure]) -> Element | None:
+    """The container with text of its own whose children's densities have the greatest sum."""
+    containers, pending = [], [root]
+    while pending:
+        element = pending.pop()
+        if measures[element].prose and _holds_blocks(element, measures):
+            if element.tag not in _RUNNING_TEXT and element.tag not in ("table", "tbody", "tr"):
+                containers.append(element)
+            if element.tag not in ("blockquote", "figure"):
+                pending += element.elements()[::-1]
+    return max(containers, key=lambda container: measures[container].density_sum, default=None)
 
 
-def _regions(body: Element, measures: dict[Element, _Measure]) -> list[Element]:
-    """The subtrees that make up the article, in page order."""
-    heart = _densest(body, measures)
-    if heart is None:
-        return []
-    threshold = min(measures[element].density for element in heart.path())
+def _regions(
+    heart: Element, box: Element, headline: Element | None, threshold: float, measures: dict[Element, _Measure]
+) -> list[Element]:
+    """The subtrees that make up the article, in page order, gathered on the way from the heart to the body."""
     article = next((element for element in heart.path() if element.tag == "article"), heart)
+    above_headline = set(headline.path()) if headline in measures else set()
     regions = [article]
-    titled = any(element.tag == "h1" for element in article.subtree())
     for inner in article.path():
-        if inner.parent is None or _is_landmark(inner) and titled:
+        if inner.parent is None or (inner.tag in ("article", "main") and inner in above_headline):
             break
         siblings = inner.parent.elements()
         place = siblings.index(inner)
-        parts = [_continuation(sibling, heart, threshold, measures) for sibling in siblings]
+        is_near = box in inner.parent.path() and inner.parent.tag != "body"
+        parts = [_continuation(sibling, heart, threshold, is_near, measures) for sibling in siblings]
         taken = [place, *(index for index, part in enumerate(parts) if part is not None)]
-        for index, sibling in enumerate(siblings):
-            headline = sibling.tag == "h1" and index < place and not titled
-            if headline or (sibling.tag in _RUNNING_TEXT and min(taken) < index < max(taken)):
-                parts[index] = sibling
-                titled |= headline
+        for index in range(min(taken), max(taken)):
+            if siblings[index].tag in _RUNNING_TEXT or siblings[index].tag == "table":
+                parts[index] = siblings[index]
+        parts = [part or (headline if sibling in above_headline else None) for part, sibling in zip(parts, siblings)]
         regions = [part for part in (*parts[:place], *regions, *parts[place + 1 :]) if part is not None]
     return regions
 
 
-def _densest(root: Element, measures: dict[Element, _Measure]) -> Element | None:
-    """The container with text of its own whose children's densities have the greatest sum."""
-    containers, pending = [], [root]
-    while pending:
-        element = pending.pop()
-        own = measures[element]
-        if own.chars > own.link_chars and _holds_blocks(element, measures):
-            if element.tag not in _RUNNING_TEXT and element.tag not in ("table", "tbody", "tr"):
-                containers.append(element)
-            if element.tag not in ("blockquote", "figure"):
-                pending += element.elements()[::-1]
-    return max(containers, key=lambda container: measures[container].density_sum, default=None)
-
-
 def _continuation(
-    element: Element, heart: Element, threshold: float, measures: dict[Element, _Measure]
+    element: Element, heart: Element, threshold: float, is_near: bool, measures: dict[Element, _Measure]
 ) -> Element | None:
     """The part of a subtree beside the article that continues it, if the subtree reaches the threshold.
 
-    That is a paragraph, or the subtree's own densest container if it is built like the heart or nearly as rich.
+    That is a paragraph near the headline, or the subtree's own densest container if it is styled like the heart or
+    nearly as rich.
     """
-    if measures[element].density < threshold or not measures[element].chars:
-        return None
     if element.tag in _RUNNING_TEXT:
-        return element if element.parent.tag != "body" else None
-    region = _densest(element, measures)
-    if region is None:
+        return element if is_near and measures[element].density >= threshold else None
+    if (region := _densest(element, measures)) is None:
         return None
     style = region.attributes.get("class")
-    alike = region.tag == heart.tag and style == heart.attributes.get("class") and (style or region.tag == "section")
-    own = measures[region]
-    rich = own.tags - own.link_tags > 1 and own.density_sum >= _MIN_REGION_SHARE * measures[heart].density_sum
-    return region if alike or (rich and region.parent is heart.parent) else None
+    if (region.tag, style) == (heart.tag, heart.attributes.get("class")) and (style or region.tag == "section"):
+        return region if is_near or measures[element].density >= threshold else None
+    own, heart_sum = measures[region], measures[heart].density_sum
+    if is_near:
+        is_rich = own.blocks + own.breaks > 0 and own.density_sum >= _MIN_REGION_SHARE * heart_sum
+    else:
+        is_rich = sum(child.tag == "p" for child in region.elements()) > 1 and own.density_sum >= heart_sum
+    return region if is_rich and measures[element].density >= threshold else None
 
 
 def _lines(region: Element, measures: dict[Element, _Measure]) -> list[str]:
+    """A region's text, without lists of links and without thin boxes that were inserted between its paragraphs."""
+    has_paragraphs = {element.parent for element in region.subtree() if element.tag == "p"}
     blocks: list[list[str]] = [[]]
     pending: list[Element | str | None] = [*reversed(region.children)]
     while pending:
@@ -264,7 +229,9 @@ def _lines(region: Element, measures: dict[Element, _Measure]) -> list[str]:
             pending += reversed(item.children)
         else:
             blocks.append([])
-            if not _only_leads_elsewhere(item, measures[item]):
+            own = measures[item]
+            is_insert = item.tag == "div" and item.parent in has_paragraphs and not own.blocks
+            if not (_only_leads_elsewhere(item, own) or (is_insert and own.density < measures[item.parent].density)):
                 pending += [None, *reversed(item.children)]
     return [line for block in blocks if (line := " ".join("".join(block).split()))]
 
@@ -272,5 +239,5 @@ def _lines(region: Element, measures: dict[Element, _Measure]) -> list[str]:
 def _only_leads_elsewhere(block: Element, measure: _Measure) -> bool:
     if block.tag in HEADINGS or block.tag in ("header", "li", "td", "th", "tr"):
         return False
-    is_paragraph = block.tag in _RUNNING_TEXT and measure.tags == measure.link_tags
+    is_paragraph = block.tag in _RUNNING_TEXT and not measure.blocks
     return measure.link_chars > measure.chars * (_MAX_PARAGRAPH_LINK_SHARE if is_paragraph else _MAX_GROUP_LINK_SHARE)

@@ -34,6 +34,9 @@ LAYOUTS = {
         <form><label>{NOISE[0]}</label><input></form></div><div id="sidebar">{NOISE[3]}</div></div>""",
     "anonymous": f"""<div>{LINKS}</div><div>{NOISE[1]}</div><div><div>{ARTICLE}</div><div>{COMMENT * 4}</div>
         <div><h3>{NOISE[0]}</h3>{LINKS}</div></div><div>{NOISE[1]}</div>""",
+    "outweighed by comments": f"""<div><p>{NOISE[2]}</p></div><div><div><h1>{TITLE}</h1></div><div>{paragraphs(BODY[:3])}
+        <div>{NOISE[0]}</div>{paragraphs(BODY[3:])}</div></div><div>{f"<div><b>Ka</b><p>{NOISE[3]}</p></div>" * 9}</div>
+        <div><h3>2 responses</h3>{paragraphs([NOISE[3]] * 5)}</div>""",
     "table": f"<table><tr><td colspan=2>{NOISE[0]}<tr><td>{LINKS}<td>{ARTICLE}<tr><td>{NOISE[1]}</table>",
     "split": f"""<div>{LINKS}</div><div><h1>{TITLE}</h1><div class="x1">{paragraphs(BODY[:2])}</div>
         <div class="x2">{NOISE[0]}</div><div class="x1">{paragraphs(BODY[2:])}</div></div><div>{NOISE[0]}</div>""",
@@ -58,6 +61,10 @@ def test_blocks_references_and_white_space():
     assert extract(page).split("\n") == ["a&b é😀 cd e", "g h", "i", "j", BODY[0], "k", "l", "m <p>"]
 
 
+def test_a_page_that_breaks_off_within_a_tag_shows_no_markup():
+    assert extract("<p>1 < 2, and so" + ' <a href="/x' * 50_000) == "1 < 2, and so"
+
+
 def test_links_lower_the_density():
     densities = [html_text.composite_density(400, chars, 4, tags, 0.2) for chars, tags in [(0, 0), (40, 1), (400, 4)]]
     assert densities[0] > densities[1] > densities[2] == 0

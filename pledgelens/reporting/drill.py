@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from pledgelens.errors import InvalidInput
 from pledgelens.functions.numeric import fraction, total
-from pledgelens.functions.sql import derive, is_one_of, mapped, project, summarise
+from pledgelens.functions.sql import derive, is_one_of, mapped, summarise
 from pledgelens.operators.reshape import stacked
 from pledgelens.operators.skew import null_safe_join
 from pledgelens.policy import CURRENCIES

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame
 
-from pledgelens.catalog import Catalog, CatalogEntry
+from pledgelens.catalog import CatalogEntry
 from pledgelens.functions.sql import derive, literal, mapped, only_if, project, summarise
 from pledgelens.functions.text import names_where
 from pledgelens.operators.reshape import stacked

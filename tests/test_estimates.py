@@ -229,7 +229,8 @@ def test_a_rule_that_cannot_be_tested_does_not_pass_and_hinders_no_other(spark,
 
 
 def test_testing_nothing_is_no_success(spark, tmp_path):
-    assert cli.main(["test-rules", "--input", portfolios.write(tmp_path / "in"), "--output", str(tmp_path / "out")]) == 1
+    folder = portfolios.write(tmp_path / "in")
+    assert cli.main(["test-rules", "--input", folder, "--output", str(tmp_path / "out")]) == 1
 
 
 def test_the_round_trip_exposes_a_broken_rule(spark, sample_dir, tmp_path, monkeypatch):
@@ -238,7 +239,7 @@ def test_the_round_trip_exposes_a_broken_rule(spark, sample_dir, tmp_path, monke
     planted = drill.read("planted").collect()
     assert {row.recipe for row in planted} == {recipe.name for recipe in injection.recipes(portfolio.policy)}
     assert drill.read("damaged").where("size(defects) = 0").drop("defects").exceptAll(portfolio.appraisals).isEmpty()
-    together = {tuple(rules[:2]) for (rules,) in drill.read("damaged").select("defects.rule_id").collect()}
+    together = {tuple(rule_ids[:2]) for (rule_ids,) in drill.read("damaged").select("defects.rule_id").collect()}
     assert together >= set(product(injection.ADVISORY_RULES, injection.BLOCKING_RULES))
     assert injection.round_trip(portfolio, drill).where("NOT passed").isEmpty()
 

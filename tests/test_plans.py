@@ -89,7 +89,8 @@ def test_only_cases_with_a_shared_or_absent_id_are_joined_to_the_digest(plan_of)
 
 
 def test_the_items_of_one_key_are_deduplicated_and_sorted_by_many_tasks(plan_of):
-    assert sorted(re.findall(r"Exchange (\w+)partitioning\(.*expected", plan_of("incident_digest"))) == ["hash", "range"]
+    shuffles_by_item = re.findall(r"Exchange (\w+)partitioning\(.*expected", plan_of("incident_digest"))
+    assert sorted(shuffles_by_item) == ["hash", "range"]
 
 
 def test_defect_spells_are_found_within_the_window_over_an_id(plan_of):

@@ -82,6 +82,6 @@ def test_the_dashboard_takes_any_slicer_and_selection(facts):
 
 
 def test_unknown_names_are_refused(facts):
-    for measures, by, where in [(["profit"], [], {}), (["flagged"], ["colour"], {}), (["flagged"], [], {"colour": [1]})]:
+    for measure, by, where in [("profit", [], {}), ("flagged", ["colour"], {}), ("flagged", [], {"colour": [1]})]:
         with pytest.raises(InvalidInput):
-            drill_across(facts, measures, by, where)
+            drill_across(facts, [measure], by, where)

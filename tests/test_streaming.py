@@ -140,7 +140,8 @@ def test_a_ledger_reads_only_the_pages_of_the_keys_asked_for(spark, tmp_path):
 
 
 def test_a_batch_regrades_only_the_rows_that_it_can_change(spark, tmp_path, monkeypatch):
-    validator = Validator(portfolios.build(spark, tmp_path / "in", rule_catalog=portfolios.catalog(R10={"active": True})))
+    with_location_rule = portfolios.catalog(R10={"active": True})
+    validator = Validator(portfolios.build(spark, tmp_path / "in", rule_catalog=with_location_rule))
     appraisals, loans = Landing(spark, tmp_path, "appraisals"), Landing(spark, tmp_path, "loans")
     store, regraded, updated = Store(spark, str(tmp_path / "store")), [], exposure._updated
 

@@ -3,7 +3,7 @@
 import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import chain, count
+from itertools import chain
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -17,7 +17,6 @@ from pledgelens.llm.workers import SLAB_BYTES, Batches, map_batches, slabs
 from pledgelens.sources.scratch import spooled
 
 MIN_REVISIT_BYTES = 100
-ARCHIVE_BYTES = 2 << 30
 DICTIONARY_SAMPLE_BYTES = 1 << 20
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -42,18 +41,14 @@ _RECORD_COLUMNS = pa.schema(
 
 
 def write_archives(
-    pages: DataFrame,
-    folder: str,
-    captured_at: str,
-    min_revisit_bytes: int = MIN_REVISIT_BYTES,
-    archive_bytes: int = ARCHIVE_BYTES,
+    pages: DataFrame, folder: str, captured_at: str, min_revisit_bytes: int = MIN_REVISIT_BYTES
 ) -> DataFrame:
     """Write a record per row (``page_id``, ``url``, ``html``) into a new folder; returns ``file`` and ``n_records``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a response and
     the others are revisits of it. Rows that tie for that id, and rows without an id, are responses. Null html is
     an empty payload, and a page without an address gets ``about:blank``. An empty table gives no file, and other
-    columns are ignored. A file holds about ``archive_bytes`` before compression, and a dictionary of its own.
+    columns are ignored. Each task writes one file, with a dictionary that it trains on its first records.
     """
     folder = new_folder(pages.sparkSession, folder)
     payloads = project(pages, page_id="bigint(page_id)", url="string(url)", payload="binary(coalesce(html, ''))")
@@ -72,14 +67,10 @@ def write_archives(
     def write(batches: Batches) -> Batches:
         rows = chain.from_iterable(slab.to_pylist() for slab in slabs(batches, "payload"))
         records = (_capture(captured_at, **row) for row in rows)
-        for number in count():
-            samples = list(_up_to(records, min(DICTIONARY_SAMPLE_BYTES, archive_bytes)))
-            if not samples:
-                return
-            name = part_name(f"-{number:04d}.warc.zst")
+        if samples := list(_up_to(records, DICTIONARY_SAMPLE_BYTES)):
+            name, dictionary = part_name(".warc.zst"), warc_format.train_dictionary(samples)
             with published(folder, name) as stream:
-                content = _up_to(chain(samples, records), archive_bytes)
-                written = warc_format.write_archive(stream, content, warc_format.train_dictionary(samples))
+                written = warc_format.write_archive(stream, chain(samples, records), dictionary)
             yield pa.record_batch({"file": [name], "n_records": [written]})
 
     return spooled(map_batches(captures, write, "file string, n_records long"))

@@ -1,6 +1,6 @@
 """Running Python on the executors, over Arrow batches that are cut to a bounded size."""
 
-import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -9,12 +9,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgelens.sources.files import Files
-from pledgelens.sources.scratch import scratch_path
-
 SLAB_BYTES = 2 << 20
 
 Batches = Iterator[pa.RecordBatch]
@@ -23,19 +21,17 @@ _supplied_contexts = weakref.WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on executors where it is not installed."""
+    """Make this package importable on executors where it is not installed. Spark serves it to each new one."""
     context = spark.sparkContext
     if context in _supplied_contexts:
         return
     package = Path(__file__).resolve().parents[1]
     if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        path = Path(SparkFiles.getRootDirectory(), f"{package.name}-{uuid.uuid4().hex}.zip")
+        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        path = f"{scratch_path(spark, package.name)}.zip"
-        Files(spark, path).create(path, content.getvalue())
-        context.addPyFile(path)
+        context.addPyFile(str(path))
     _supplied_contexts.add(context)
 
 

@@ -31,7 +31,7 @@ def test_snapshots_collapse_as_by_comparing_all_pairs(spark, many_partitions):
     rows = []
     for conv_id in range(150):
         numbers = sorted(rng.sample(range(-4, 30), rng.randint(1, 9)))
-        rows += [(conv_id, n, ("user", "assistant")[i % 2], rng.choice(["hi", "😀 b"])) for i, n in enumerate(numbers)]
+        rows += [(conv_id, n, role, rng.choice(["hi", "😀 b"])) for n, role in zip(numbers, ["user", "assistant"] * 5)]
     table = cluttered(turns(spark, rows + rows[:40]), "position", "block", "part", "content_high", "turns")
     texts, speeches = defaultdict(str), defaultdict(list)
     for row in sorted(chat.format_conversations(table, block_turns=4).collect()):

@@ -34,8 +34,9 @@ LAYOUTS = {
         <form><label>{NOISE[0]}</label><input></form></div><div id="sidebar">{NOISE[3]}</div></div>""",
     "anonymous": f"""<div>{LINKS}</div><div>{NOISE[1]}</div><div><div>{ARTICLE}</div><div>{COMMENT * 4}</div>
         <div><h3>{NOISE[0]}</h3>{LINKS}</div></div><div>{NOISE[1]}</div>""",
-    "outweighed by comments": f"""<div><p>{NOISE[2]}</p></div><div><div><h1>{TITLE}</h1></div><div>{paragraphs(BODY[:3])}
-        <div>{NOISE[0]}</div>{paragraphs(BODY[3:])}</div></div><div>{f"<div><b>Ka</b><p>{NOISE[3]}</p></div>" * 9}</div>
+    "outweighed by comments": f"""<div><p>{NOISE[2]}</p></div><div><div><h1>{TITLE}</h1></div>
+        <div>{paragraphs(BODY[:3])}<div>{NOISE[0]}</div>{paragraphs(BODY[3:])}</div></div>
+        <div>{f"<div><b>Ka</b><p>{NOISE[3]}</p></div>" * 9}</div>
         <div><h3>2 responses</h3>{paragraphs([NOISE[3]] * 5)}</div>""",
     "table": f"<table><tr><td colspan=2>{NOISE[0]}<tr><td>{LINKS}<td>{ARTICLE}<tr><td>{NOISE[1]}</table>",
     "split": f"""<div>{LINKS}</div><div><h1>{TITLE}</h1><div class="x1">{paragraphs(BODY[:2])}</div>
@@ -79,7 +80,7 @@ def test_tag_soup_gives_trimmed_lines(parts):
 
 def test_odd_pages(spark):
     long = [f"{BODY[0]} {number}" for number in range(5000)]
-    rows = [(1, "u", None), (2, None, ""), (None, "u", f"<nav>{LINKS}</nav>"), (4, "u", "plain 😀"), (4, "u", "plain 😀")]
+    rows = [(1, "u", None), (2, None, ""), (None, "u", f"<nav>{LINKS}</nav>"), *[(4, "u", "plain 😀")] * 2]
     rows += [(5, "u", "<div>" * 5000 + "deep"), (6, "u", paragraphs(long))]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = html_text.extract_pages(cluttered(pages, "text", "n_chars")).collect()

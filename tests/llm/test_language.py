@@ -29,8 +29,8 @@ def greek(text):
 def test_unseen_texts_of_any_length_are_accepted_in_their_language(model):
     rng = random.Random(8)
     for length in (3, 10, 100, 50_000):
-        for text, lang in [(prose(rng, length), "aa"), (greek(prose(rng, length)), "aa"), (prose(rng, length, "bb"), "bb")]:
-            assert model.verdict(text)[::2] == (lang, False)
+        texts = [prose(rng, length), greek(prose(rng, length)), prose(rng, length, "bb")]
+        assert [model.verdict(text)[::2] for text in texts] == [("aa", False), ("aa", False), ("bb", False)]
 
 
 def test_an_unknown_language_is_rejected_but_keeps_its_nearest(model):

@@ -48,7 +48,7 @@ def test_blocked_votes_equal_a_full_sort(model):
 
 
 def test_odd_labels_and_texts(spark):
-    rows = [(1, "Same text."), (2, "Same text."), (3, "other"), (4, None), (5, "odd"), (None, "no id"), (1, "Same text.")]
+    rows = [*((doc_id, "Same text.") for doc_id in (1, 1, 2)), (3, "other"), (4, None), (5, "odd"), (None, "no id")]
     marks = [(1, 1), (1, 1), (2, 0), (3, 0), (3, 1), (4, 1), (5, None), (5, 7), (None, 1)]
     table = cluttered(documents(spark, rows), "label", "quality", "most", "stratum")
     model = quality.fit_quality_model(table, cluttered(labels(spark, marks), "text", "label"))

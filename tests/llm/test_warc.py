@@ -10,6 +10,7 @@ import zstandard
 from pyspark.errors import PythonException
 
 from pledgelens.llm import queries, warc, warc_format
+from pledgelens.llm.task_files import published
 from tests.llm.corpora import cluttered, prose
 
 DATE = "2026-05-01T00:00:00Z"
@@ -43,7 +44,7 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, many_partitions):
     rows += [(700, "http://example.org/long", prose(rng, 300_000))]
     folder = tmp_path / "a b%"
     table = cluttered(pages(spark, rows), "digest", "original", "payload")
-    files = warc.write_archives(table, str(folder), DATE, archive_bytes=40_000).collect()
+    files = warc.write_archives(table, str(folder), DATE).collect()
     assert sum(file.n_records for file in files) == len(rows)
     assert any((folder / file.file).read_bytes()[:4] == struct.pack("<I", 0x184D2A5D) for file in files)
 
@@ -60,6 +61,16 @@ def test_the_sample_pages_are_all_listed(spark, sample_dir):
     assert sorted(map(tuple, queries.warc_records(spark, sample_dir).collect())) == sorted(expected_records(rows))
 
 
+def test_a_lost_or_repeated_attempt_leaves_one_whole_archive(spark, tmp_path):
+    with pytest.raises(InterruptedError), published(str(tmp_path), "part.warc.zst") as stream:
+        stream.write(b"half a frame")
+        raise InterruptedError
+    for _ in range(2):
+        with published(str(tmp_path), "part.warc.zst") as stream:
+            warc_format.write_archive(stream, [SOUND], None)
+    assert [record.payload for record in warc.read_archives(spark, str(tmp_path)).collect()] == [b"hello"]
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     assert warc.write_archives(pages(spark, []), str(tmp_path), DATE).collect() == []
     assert warc.read_archives(spark, str(tmp_path)).collect() == []

@@ -18,8 +18,12 @@ from pledgelens.sources.scratch import spooled
 
 
 def keep_high_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose labelled neighbours vote against them, and those with a null or blank text."""
-    return docs.where(queries.quality_score(docs, queries.table(spark, sf_dir, "labels")) >= queries.MIN_QUALITY)
+    """Drop the documents whose labelled neighbours vote against them, and those with a null or blank text.
+
+    The neighbours come from the folder's own ``documents``, because those are what its ``labels`` describe.
+    """
+    score = queries.quality_score(queries.table(spark, sf_dir, "documents"), queries.table(spark, sf_dir, "labels"))
+    return docs.where(score >= queries.MIN_QUALITY)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,10 +21,14 @@ from pledgelens.errors import NotConverged
 from pledgelens.llm.arrays import scrambled
 
 PARTS = 3
+# An item that is longer than this spans several windows, any of which finds it.
+MAX_WINDOW = 384
+MIN_WINDOW = 2 * PARTS
 MAX_REPETITIONS = 250
 
 _SYMBOLS = 32
-_STEP_BITS = 16
+_PAIRS = _SYMBOLS**2
+_STEP_BITS = 18
 _TRIALS = 1000
 _UNRELATED_COLLISION_RATE = 1e-6
 
@@ -39,20 +43,21 @@ class WindowHashes:
 
     @property
     def width(self) -> int:
-        return self.size // PARTS
+        """The symbols in a third of a window, an even number."""
+        return self.size // MIN_WINDOW * 2
 
     def at_every_start(self, codes: np.ndarray, repetition: int) -> np.ndarray:
         """The hash of a third that starts at each position. Items are indexed so, to meet windows wherever they lie."""
-        return _walk(self._table(repetition), sliding_window_view(_symbols(codes), self.width).T)
+        return _walk(self._table(repetition), sliding_window_view(_pairs(codes), self.width).T[::2])
 
     def along(self, codes: np.ndarray, repetitions: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
         """Per repetition a start below ``width``, and the hashes of the thirds that follow each other from there."""
         count = len(codes) // self.width
-        columns = np.resize(_symbols(codes), (count + 1, self.width)).T.copy()
+        columns = np.resize(_pairs(codes), (count + 1, self.width)).T.copy()
         for repetition in repetitions:
             # Multiples of the golden ratio spread any number of starts evenly.
             start = int(repetition * 0.6180339887 % 1 * self.width)
-            yield start, _walk(self._table(repetition), [*columns[start:, :-1], *columns[:start, 1:]])
+            yield start, _walk(self._table(repetition), [*columns[start:, :-1], *columns[:start, 1:]][::2])
 
     def _table(self, repetition: int) -> np.ndarray:
         return _walk_table(self.width, self.samples, repetition)
@@ -68,8 +73,10 @@ def calibrated(
     """
     stretches = np.stack([_symbols(item[:size]) for item in items])
     shares = np.bincount(stretches.ravel()) / stretches.size
-    samples = math.log(_UNRELATED_COLLISION_RATE / indexed_chars, min(shares @ shares, 0.5))
-    hashes = WindowHashes(size, math.ceil(samples), 0)
+    wanted = math.log(_UNRELATED_COLLISION_RATE / indexed_chars, min(shares @ shares, 0.5))
+    # Close steps write the same or a predictable letter: m samples of w symbols tell as much as mw / (m + w) letters.
+    width = size / PARTS
+    hashes = WindowHashes(size, math.ceil(wanted * width / max(width - wanted, 1)), 0)
     rng = np.random.default_rng(size)
     span = (3 * PARTS + 2) * hashes.width
     trials = rng.integers(_SYMBOLS, size=(_TRIALS, span))
@@ -96,24 +103,25 @@ def random_walk(width: int, samples: int, repetition: int) -> tuple[np.ndarray,
     steps = math.ceil(2 * width - math.sqrt(2 * width))
     moves = rng.random((steps, _SYMBOLS)) < 0.5
     sampled = rng.permutation(steps) < samples
-    return moves, rng.integers(1, 1 << (63 - _STEP_BITS), (steps, _SYMBOLS)) * sampled[:, None]
+    return moves, rng.integers(1, 1 << (64 - _STEP_BITS), (steps, _SYMBOLS)) * sampled[:, None]
 
 
-@lru_cache(maxsize=1024)
+@lru_cache(maxsize=128)
 def _walk_table(width: int, samples: int, repetition: int) -> np.ndarray:
-    """All that happens while the walk stays on a symbol, by the step at which it arrives and the symbol.
+    """All that happens while the walk is on a pair of symbols, by the step at which it arrives and the pair.
 
     The low bits hold the steps taken, as an offset into this table. The high bits hold what is added to the hash.
     """
     moves, values = random_walk(width, samples, repetition)
-    table = np.zeros((len(moves) + 1, _SYMBOLS), np.int64)
+    single = np.zeros((len(moves) + 1, _SYMBOLS), np.int64)
     for step in reversed(range(len(moves))):
-        table[step] = (values[step] << _STEP_BITS) + _SYMBOLS + np.where(moves[step], 0, table[step + 1])
-    return table.ravel()
+        single[step] = (values[step] << _STEP_BITS) + _PAIRS + np.where(moves[step], 0, single[step + 1])
+    second_arrival = np.arange(len(single))[:, None] + single % (1 << _STEP_BITS) // _PAIRS
+    return (single[:, :, None] + single[second_arrival]).ravel()
 
 
 def _walk(table: np.ndarray, columns) -> np.ndarray:
-    """Walk over many strings at once; ``columns`` holds their first symbols, then their second ones, and so on."""
+    """Walk over many strings at once; ``columns`` holds their first pairs of symbols, then their second, and so on."""
     state = np.zeros(len(columns[0]), np.int64)
     cell, change = np.empty_like(state), np.empty_like(state)
     for column in columns:
@@ -128,6 +136,12 @@ def _symbols(codes: np.ndarray) -> np.ndarray:
     return (codes & (_SYMBOLS - 1)).astype(np.uint8)
 
 
+def _pairs(codes: np.ndarray) -> np.ndarray:
+    """Each symbol together with the next one."""
+    symbols = _symbols(codes).astype(np.uint16)
+    return symbols * _SYMBOLS + np.roll(symbols, -1)
+
+
 def _edited(symbols: np.ndarray, edits: int, rng: np.random.Generator) -> list[int]:
     copy = symbols.tolist()
     for kind, place, other in zip(rng.integers(3, size=edits), rng.random(edits), rng.integers(1, _SYMBOLS, edits)):

@@ -26,11 +26,7 @@ from pledgelens.llm.row_keys import ROW_KEY_TYPE, doc_id_of, keyed_texts, split_
 from pledgelens.llm.workers import Batches, map_batches, slabs, strings, text_function
 from pledgelens.sources.scratch import spooled
 
-# An item that is longer than this spans several windows, any of which finds it.
-MAX_WINDOW = 384
-
 _KEPT_CATEGORIES = "LMN"
-_CALIBRATION_ITEMS = 32
 _SLAB_ITEMS = 10_000
 
 
@@ -39,15 +35,17 @@ class LeakSearch:
     """An item has leaked if a stretch of a document is within ``max_edit_rate`` times its length of edits of it.
 
     Case, punctuation and spacing do not count. A verbatim copy is always found, and one with the most edits allowed
-    with a probability of ``target_recall``. An item of fewer than ``min_item_chars`` is no evidence of a leak.
+    with a probability of ``target_recall``, as measured on at most ``calibration_items`` items of each class. An item
+    of fewer than ``min_item_chars`` is no evidence of a leak.
     """
 
     max_edit_rate: float = 0.1
     target_recall: float = 0.95
     min_item_chars: int = 24
+    calibration_items: int = 32
 
     def __post_init__(self):
-        if not (0 <= self.max_edit_rate < 1 and 0 < self.target_recall < 1 and self.min_item_chars >= cgk.PARTS):
+        if not (0 <= self.max_edit_rate < 1 and 0 < self.target_recall < 1 and self.min_item_chars >= cgk.MIN_WINDOW):
             raise InvalidInput(f"{self} is out of range")
 
 
@@ -61,8 +59,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     shortest = items.agg(F.min(F.length("item"))).first()[0]
     if shortest is None:
         return documents.sparkSession.createDataFrame([], f"row_key {ROW_KEY_TYPE}, item_id long, distance int")
-    sizes = [size for power in range(MAX_WINDOW.bit_length()) if (size := shortest << power) <= MAX_WINDOW]
-    items = derive(items, size=f"array_max(filter(array({literals(sizes or [MAX_WINDOW])}), n -> n <= length(item)))")
+    smallest = min(shortest, cgk.MAX_WINDOW)
+    sizes = [smallest << power for power in range((cgk.MAX_WINDOW // smallest).bit_length())]
+    items = derive(items, size=f"array_max(filter(array({literals(sizes)}), size -> size <= length(item)))")
     families = _hash_families(items, search)
     index = spooled(_index(items, families))
     suspects = spooled(_suspects(documents, families, bloom_words(index, "key")))
@@ -125,7 +124,8 @@ def _folded_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
 def _hash_families(items: DataFrame, search: LeakSearch) -> list[cgk.WindowHashes]:
     chars = dict(summarise(items, ["size"], chars="sum(length(item))").collect())
     drawn = derive(items, draw="row_number() OVER (PARTITION BY size ORDER BY xxhash64(item))")
-    examples = sorted(drawn.where(f"draw <= {_CALIBRATION_ITEMS}").selectExpr("size", "left(item, size)").collect())
+    drawn = drawn.where(f"draw <= {search.calibration_items}")
+    examples = sorted(drawn.selectExpr("size", "left(item, size)").collect())
     families = []
     for size in sorted(chars):
         own = [code_points(item) for item_size, item in examples if item_size == size]

@@ -48,7 +48,8 @@ def test_bit_vectors_give_the_distance_of_the_table(pattern, text):
 
 
 def test_folding_leaves_letters_digits_and_single_spaces():
-    assert [as_text(folded(text, "LMN")) for text in ["  Straße,\n\tÉ-12 😀 ", "", "?!"]] == ["strasse é 12", "", ""]
+    texts = ["  Straße,\n\tÉ-12 😀 ", "", "?!"]
+    assert [as_text(folded(text, "LMN")) for text in texts] == ["strasse é 12", "", ""]
 
 
 def test_the_lookup_tables_hash_the_embedding_that_a_step_by_step_walk_writes():
@@ -63,7 +64,7 @@ def test_the_lookup_tables_hash_the_embedding_that_a_step_by_step_walk_writes():
                 if place < len(window):
                     total += int(values[step, window[place]])
                     place += moves[step, window[place]]
-            sums.append(total % 2**48)
+            sums.append(total % 2**46)
         expected = scrambled(np.array(sums, np.uint64)).view(np.int64)
         assert hashes.at_every_start(codes, repetition).tolist() == expected.tolist()
         assert keys[:12].tolist() == expected[start :: hashes.width][:12].tolist()

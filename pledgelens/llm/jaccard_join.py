@@ -3,29 +3,35 @@
 1. Documents with equal sets of shingles collapse to one set, however many they are.
 2. The forest's tries are spread over the cluster by branch: the shortest prefix that the target recall can call for.
    Branches that hold mostly the same sets get the same home, so a text moves about once and not once per tree.
-3. A task builds the tries of one home, matches ever shorter prefixes, and verifies the pairs exactly. A crowded home
-   is cut into blocks, and each pair of blocks is a task of its own.
-4. Tasks return link counts and a spanning forest, never the pairs, and connected components make the classes.
+3. Crowded homes are thinned without loss. Texts that only share boilerplate leave, and fillings of one template are
+   represented by one of them.
+4. A task builds the tries of one home, matches ever shorter prefixes, and verifies the pairs exactly. A home that is
+   still large is cut into blocks, and each pair of blocks is a task of its own.
+5. Tasks return link counts and a spanning forest, never the pairs, and connected components make the classes.
 """
 
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 
-from pledgelens.functions.sql import derive, project, summarise
+from pledgelens.functions.sql import derive, literal, only_if, project, summarise
+from pledgelens.llm.arrays import scrambled
 from pledgelens.llm.forest import Forest
 from pledgelens.llm.row_keys import ROW_KEY_TYPE, doc_id_of, keyed_texts, split_listed, wrapped
 from pledgelens.llm.workers import Batches, map_batches, slabs, strings
 from pledgelens.operators.components import connected_components
+from pledgelens.operators.reshape import stacked
 from pledgelens.sources.scratch import spooled
 
 BLOCK_SETS = 1000
 BLOCK_SHINGLES = 500_000
 
 _HOPS_TO_HOME = 2
+# A set's 128-bit fingerprint is the exclusive or of its shingles' hashes, so shingles can be taken out of it again.
+_FINGERPRINT = ["print_high", "print_low"]
+_TILE_COLUMNS = ("home", "earlier_homes", "row_key", "copies", "size", "text")
 
 
 def jaccard_join(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -54,49 +60,56 @@ def _classified_rows(documents: DataFrame, forest: Forest) -> DataFrame:
     sketches = spooled(_sketches(texts, forest))
     sets = summarise(
         sketches,
-        ["fingerprint"],
+        _FINGERPRINT,
         row_key="min(row_key)",
         copies="count(*)",
         size="first(size)",
         branches="first(branches)",
     )
     sets = spooled(derive(sets, number="monotonically_increasing_id()"))
-    links = spooled(_links(texts, spooled(_seats(sets)), forest))
+    links = _links(texts, spooled(_seats(sets)), forest)
     components = connected_components(project(links.where("hub < row_key"), "hub", node="row_key").distinct())
-    evidence = links.drop("hub").unionByName(project(components, "hub", row_key="node"), allowMissingColumns=True)
+    evidence = stacked([links.drop("hub"), project(components, "hub", row_key="node")])
     totals = summarise(evidence, ["row_key"], partners="sum(partners)", hub="min(hub)")
     verdicts = project(
         sets.join(totals, "row_key", "left"),
-        "fingerprint",
+        *_FINGERPRINT,
         first_row="coalesce(hub, row_key)",
         n_links="copies - 1 + coalesce(partners, 0)",
     )
-    rows = sketches.join(spooled(verdicts.where("n_links > 0")), "fingerprint", "left")
+    rows = sketches.join(spooled(verdicts.where("n_links > 0")), _FINGERPRINT, "left")
     return project(rows, "row_key", first_row="coalesce(first_row, row_key)", n_links="coalesce(n_links, 0)")
 
 
 def _sketches(texts: DataFrame, forest: Forest) -> DataFrame:
-    """Per row a 128-bit ``fingerprint`` of its set, the set's ``size``, and its ``branches``."""
+    """Per row its set's fingerprint, ``size`` and ``branches``. An empty set is told apart by the document's id."""
 
     def sketch(batches: Batches) -> Batches:
         for slab in slabs(batches, "text"):
             sets = [forest.shingles(text) for text in strings(slab["text"])]
-            ids = slab["row_key"].field("id").to_pylist()
-            fingerprints = [xxhash.xxh3_128_digest(own) if len(own) else b"-%d" % key for own, key in zip(sets, ids)]
+            prints = np.array([np.bitwise_xor.reduce(_prints(shingles), axis=1) for shingles in sets])
+            sizes = np.array([len(shingles) for shingles in sets])
             yield pa.record_batch(
                 {
                     "row_key": slab["row_key"],
-                    "fingerprint": pa.array(fingerprints, pa.binary()),
-                    "size": pa.array(map(len, sets), pa.int64()),
+                    "print_high": prints[:, 0],
+                    "print_low": np.where(sizes > 0, prints[:, 1], slab["row_key"].field("id")),
+                    "size": sizes,
                     "branches": pa.array(map(forest.branches, sets), pa.list_(pa.int64())),
                 }
             )
 
-    return map_batches(texts, sketch, f"row_key {ROW_KEY_TYPE}, fingerprint binary, size long, branches array<long>")
+    columns = f"row_key {ROW_KEY_TYPE}, print_high long, print_low long, size long, branches array<long>"
+    return map_batches(texts, sketch, columns)
+
+
+def _prints(shingles: np.ndarray) -> np.ndarray:
+    """What each shingle contributes to the two halves of a fingerprint."""
+    return scrambled(np.stack([shingles, ~shingles])).view(np.int64)
 
 
 def _seats(sets: DataFrame) -> DataFrame:
-    """A row per set and ``home`` of a branch that it shares, with its ``earlier_homes`` and the home's ``blocks``.
+    """A row per set and ``home`` of a branch that it shares with another, with the set's ``earlier_homes``.
 
     A branch's hub is its smallest set. Its home is a few hops from there, each to the smallest hub of the set
     reached. So few hops gather a group of near copies, but cannot chain the corpus into one home.
@@ -107,19 +120,71 @@ def _seats(sets: DataFrame) -> DataFrame:
     hops = spooled(project(summarise(members, ["number"], onward="min(hub)"), "onward", hub="number"))
     for _ in range(_HOPS_TO_HOME):
         members = project(members.join(hops, "hub"), "number", hub="onward")
-    homes = summarise(members, ["number"], homes="collect_set(hub)").join(sets, "number")
-    seats = spooled(project(homes, "row_key", "copies", "size", "homes", home="explode(homes)"))
-    blocks = f"int(ceil(greatest(count(*) / {BLOCK_SETS}, least(sum(size) / {BLOCK_SHINGLES}, count(*)))))"
-    seats = seats.join(spooled(summarise(seats, ["home"], blocks=blocks).where("blocks > 1")), "home", "left")
-    earlier_homes = "filter(homes, other -> other < home)"
-    return project(seats, "row_key", "copies", "home", earlier_homes=earlier_homes, blocks="coalesce(blocks, 1)")
+    homes = summarise(members, ["number"], homes="sort_array(collect_set(hub))").join(sets.drop("branches"), "number")
+    return derive(derive(homes, home="explode(homes)"), earlier_homes="filter(homes, own -> own < home)").drop("homes")
 
 
 def _links(texts: DataFrame, seats: DataFrame, forest: Forest) -> DataFrame:
-    """Per task and linked set: the rows it is linked with there (``partners``), and the ``hub`` of its component."""
+    """For each linked set, counts of ``partners`` that add up to its links, each with a ``hub`` it is connected to."""
     needed, _ = split_listed(texts, seats)
-    members = derive(needed.dropDuplicates(["row_key"]).join(seats, "row_key"), block="pmod(hash(row_key, 1), blocks)")
-    members = derive(members, other="explode(sequence(0, blocks - 1))")
+    members = needed.dropDuplicates(["row_key"]).join(seats, "row_key")
+    crowds = spooled(summarise(seats, ["home"], is_crowded=f"count(*) > {BLOCK_SETS}").where("is_crowded"))
+    if crowds.isEmpty():
+        return spooled(_matched(members, seats, forest))
+
+    members = spooled(members.join(crowds, "home", "left"))
+    twins = spooled(_twins(members.where("is_crowded"), forest))
+    delegates = derive(twins.where("row_key = delegate"), copies="twin_rows")
+    thinned = stacked([members.where("is_crowded IS NULL"), delegates])
+    links = spooled(_matched(thinned, thinned, forest))
+    won = spooled(summarise(derive(links, delegate="row_key"), ["home", "delegate"], won="sum(partners)"))
+    handed_on = project(
+        twins.join(won, ["home", "delegate"], "left"),
+        "row_key",
+        partners="if(row_key = delegate, 0, coalesce(won, 0)) + if(twins_link, twin_rows - copies, 0)",
+        hub="delegate",
+    )
+    return stacked([links, spooled(handed_on.where("partners > 0"))])
+
+
+def _twins(crowd: DataFrame, forest: Forest) -> DataFrame:
+    """The members that can have a link in their home, each with the ``delegate`` that is matched in its place.
+
+    A shingle that no other member holds adds to no intersection. So a set with too many of them links to nobody,
+    and sets of one size that differ only in them are twins: equally similar to each other, and to everybody else.
+    """
+
+    def shingle(batches: Batches) -> Batches:
+        for slab in slabs(batches, "text"):
+            sets = [forest.shingles(text) for text in strings(slab["text"])]
+            owners = slab.drop_columns("text").take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
+            yield pa.record_batch([*owners.columns, *_prints(np.concatenate(sets))], ["home", "number", *_FINGERPRINT])
+
+    columns = "home long, number long, print_high long, print_low long"
+    shingles = map_batches(crowd.select("home", "number", "text"), shingle, columns)
+    private = summarise(shingles, ["home", *_FINGERPRINT], number="min(number)", sets="count(*)").where("sets = 1")
+    halves = {f"private_{half}": f"bit_xor({half})" for half in _FINGERPRINT}
+    cores = derive(
+        crowd.join(summarise(private, ["home", "number"], private="count(*)", **halves), ["home", "number"], "left"),
+        core="size - coalesce(private, 0)",
+        **{half: f"{half} ^ coalesce(private_{half}, 0)" for half in _FINGERPRINT},
+    )
+    cores = spooled(cores.where(f"core / size >= {literal(forest.threshold)}"))
+    alike = ["home", "earlier_homes", "size", *_FINGERPRINT]
+    groups = spooled(summarise(cores, alike, delegate="min(row_key)", twin_rows="sum(copies)"))
+    twins_link = f"size(earlier_homes) = 0 AND core / (2 * size - core) >= {literal(forest.threshold)}"
+    return derive(cores.join(groups, alike), twins_link=twins_link, text=only_if("row_key = delegate", "text"))
+
+
+def _matched(members: DataFrame, sizes: DataFrame, forest: Forest) -> DataFrame:
+    """Per task and linked set: its ``home``, the rows it is linked with there, and the hub of its component.
+
+    ``sizes`` has the ``home`` and ``size`` of the same members, and is cheaper to read.
+    """
+    blocks = f"int(ceil(greatest(count(*) / {BLOCK_SETS}, least(sum(size) / {BLOCK_SHINGLES}, count(*)))))"
+    large_homes = spooled(summarise(sizes, ["home"], blocks=blocks).where("blocks > 1"))
+    members = members.select(*_TILE_COLUMNS).join(large_homes, "home", "left").fillna(1, "blocks")
+    members = derive(members, block="pmod(hash(row_key, 1), blocks)", other="explode(sequence(0, blocks - 1))")
     tiles = derive(members, low="least(block, other)", high="greatest(block, other)").drop("other", "blocks")
 
     def link_tile(tile: pa.Table) -> pa.Table:
@@ -130,9 +195,10 @@ def _links(texts: DataFrame, seats: DataFrame, forest: Forest) -> DataFrame:
         copies = tile["copies"].to_numpy()
         partners = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
         hubs = keys.take(_smallest_connected(len(tile), left, right))
-        return pa.table({"row_key": keys, "partners": partners.astype(np.int64), "hub": hubs}).filter(partners > 0)
+        found = {"home": tile["home"], "row_key": keys, "partners": partners.astype(np.int64), "hub": hubs}
+        return pa.table(found).filter(partners > 0)
 
-    columns = f"row_key {ROW_KEY_TYPE}, partners long, hub {ROW_KEY_TYPE}"
+    columns = f"home long, row_key {ROW_KEY_TYPE}, partners long, hub {ROW_KEY_TYPE}"
     return tiles.groupBy("home", "low", "high").applyInArrow(link_tile, columns)
 
 

@@ -43,6 +43,7 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, monkeypatch, ma
     crowd, passage = words(rng, 150), words(rng, 60)
     texts = [variant(rng, crowd, rng.randint(0, 4)) for _ in range(200)]
     texts += [passage + words(rng, rng.randint(3, 40)) for _ in range(80)]
+    texts += [[*passage, *(f"own{n}-{place}" for place in range((1, 7, 8, 14, 15)[n % 5]))] for n in range(60)]
     texts += [words(rng, rng.randint(1, 80)) for _ in range(60)] * 2
     texts.append(words(rng, 100))
     for _ in range(60):
@@ -52,6 +53,15 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, monkeypatch, ma
     assert sorted(map(tuple, jaccard_join.jaccard_join(documents(spark, rows)).collect())) == by_all_pairs(rows)
 
 
+def test_the_fillings_of_a_template_are_not_compared_in_pairs(spark, monkeypatch):
+    matched, members = jaccard_join._matched, []
+    monkeypatch.setattr(jaccard_join, "_matched", lambda rows, *rest: members.append(rows) or matched(rows, *rest))
+    template = prose(random.Random(6), 100)
+    pages = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{template} visitor', id) AS text")
+    assert jaccard_join.jaccard_join(pages).groupBy("class_id", "n_links").count().collect() == [(0, 19_999, 20_000)]
+    assert members[0].count() < 10
+
+
 def test_the_sample_equals_all_pairs(spark, sample_dir):
     rows = queries.table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     assert sorted(map(tuple, queries.near_duplicate_classes(spark, sample_dir).collect())) == by_all_pairs(rows)

@@ -12,13 +12,13 @@ third. Edits then disturb only their own third, and windows that slide by thirds
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from pledgelens.errors import NotConverged
 from pledgelens.llm.arrays import scrambled
+from pledgelens.llm.workers import for_this_stage
 
 PARTS = 3
 # An item that is longer than this spans several windows, any of which finds it.
@@ -60,7 +60,7 @@ class WindowHashes:
             yield start, _walk(self._table(repetition), [*columns[start:, :-1], *columns[:start, 1:]][::2])
 
     def _table(self, repetition: int) -> np.ndarray:
-        return _walk_table(self.width, self.samples, repetition)
+        return for_this_stage(_walk_table, self.width, self.samples, repetition)
 
 
 def calibrated(
@@ -106,7 +106,6 @@ def random_walk(width: int, samples: int, repetition: int) -> tuple[np.ndarray,
     return moves, rng.integers(1, 1 << (64 - _STEP_BITS), (steps, _SYMBOLS)) * sampled[:, None]
 
 
-@lru_cache(maxsize=128)
 def _walk_table(width: int, samples: int, repetition: int) -> np.ndarray:
     """All that happens while the walk is on a pair of symbols, by the step at which it arrives and the pair.
 

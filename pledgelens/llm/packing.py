@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pledgelens.functions.sql import derive, project, summarise
 from pledgelens.llm import tokens
 from pledgelens.llm.arrays import offsets_of, ranges
-from pledgelens.llm.workers import Batches, map_batches, ship_library, slabs
+from pledgelens.llm.workers import Batches, map_batches, prepare_workers, slabs
 from pledgelens.sources.scratch import spooled
 
 SHARD_PIECES = 100_000
@@ -62,7 +62,7 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) ->
     carried along, and those with the result's names are replaced. No rows give no rows.
     """
     spark = pieces.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     pieces = pieces.drop("sequence_id", "offset")
     numbered = spooled(project(pieces, size="bigint(length)", row="struct(*)", number="monotonically_increasing_id()"))
     shards = max(math.ceil(numbered.count() / shard_pieces), 1)

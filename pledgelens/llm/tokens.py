@@ -9,7 +9,6 @@ import os
 import string
 from array import array
 from collections.abc import Buffer
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,9 +19,9 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from pledgelens.llm.arrays import offsets_of, ranges, scrambled
-from pledgelens.llm.workers import strings
+from pledgelens.llm.workers import for_this_stage, strings
 
-REMEMBERED_BYTES = 96 << 20
+REMEMBERED_BYTES = 64 << 20
 
 _SLOT_BITS = 23
 _PUNCTUATION = "!\"#$%&()*,.:;?"
@@ -126,10 +125,9 @@ class _ByteStrings:
         return _from_buffers(self._content, self._offsets).take(indices)
 
 
-@lru_cache(maxsize=1)
 def encoder(definition: str, end_id: int, dtype: np.dtype) -> Encoder:
-    """The process's encoder, which keeps the words it knows from task to task."""
-    return Encoder(definition, end_id, dtype)
+    """The worker's encoder, which keeps the words it knows from task to task."""
+    return for_this_stage(Encoder, definition, end_id, dtype)
 
 
 def id_strings(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

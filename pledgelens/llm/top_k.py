@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from pledgelens.functions.sql import derive, project
 from pledgelens.llm.arrays import offsets_of, ranges
-from pledgelens.llm.workers import ship_library
+from pledgelens.llm.workers import prepare_workers
 from pledgelens.sources.scratch import spooled
 
 SHARD_POSTINGS = 1_000_000
@@ -55,7 +55,7 @@ def top_k(
     smaller id. Repeated queries are answered once, and different ones with one id each get their own ranking. If
     either table is empty there are no rows. Other columns are ignored.
     """
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     columns = {"vec_id": "bigint(vec_id)", **{name: f"CAST({name} AS array<long>)" for name in ("terms", "weights")}}
     vectors = spooled(project(vectors, **columns, row="monotonically_increasing_id()"))
     queries = spooled(derive(project(queries, **columns).distinct(), query="monotonically_increasing_id()"))

@@ -3,13 +3,14 @@
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
+from pyspark import SparkContext, SparkFiles, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,35 +18,50 @@ SLAB_BYTES = 2 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts = weakref.WeakSet()
+_kept = SimpleNamespace(stage=None, values={})
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on executors where it is not installed. Spark serves it to each new one."""
-    context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
-    package = Path(__file__).resolve().parents[1]
-    if package.is_dir():
-        path = Path(SparkFiles.getRootDirectory(), f"{package.name}-{uuid.uuid4().hex}.zip")
-        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        context.addPyFile(str(path))
-    _supplied_contexts.add(context)
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the executors, and bound the bytes of an Arrow batch unless the session does so itself."""
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLAB_BYTES)
+
+
+def for_this_stage[T](make: Callable[..., T], *arguments: Hashable) -> T:
+    """``make(*arguments)``, kept for the worker's next tasks until one of them belongs to another stage.
+
+    Spark reuses its Python workers, so anything kept for longer would add up over the stages of a pipeline.
+    Outside a task nothing is kept.
+    """
+    if TaskContext.get() is None:
+        return make(*arguments)
+    key = (make, *arguments)
+    if key not in _kept.values:
+        _kept.values[key] = make(*arguments)
+    return _kept.values[key]
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    prepare_workers(rows.sparkSession)
+
+    def apply(batches: Batches) -> Batches:
+        _forget_earlier_stages()
+        return function(batches)
+
+    return rows.mapInArrow(apply, schema)
 
 
 def text_function(function: Callable[[list[str]], pa.Array], result_type: str, max_rows: int) -> Callable[..., Column]:
     """A column function that hands texts to ``function`` in slabs. Only the text column leaves the JVM."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def apply(texts: pa.Array) -> pa.Array:
+        _forget_earlier_stages()
         return pa.concat_arrays([function(strings(texts[rows])) for rows in _slices(texts, max_rows)])
 
     return F.arrow_udf(apply, result_type)
@@ -63,6 +79,26 @@ def strings(texts: pa.Array | pa.ChunkedArray) -> list[str]:
     return [(text or b"").decode("utf-8", "replace") for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
+def _ship_library(context: SparkContext) -> None:
+    """Make this package importable on executors where it is not installed. Spark serves it to each new one."""
+    if context in _supplied_contexts:
+        return
+    package = Path(__file__).resolve().parents[1]
+    if package.is_dir():
+        path = Path(SparkFiles.getRootDirectory(), f"{package.name}-{uuid.uuid4().hex}.zip")
+        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        context.addPyFile(str(path))
+    _supplied_contexts.add(context)
+
+
+def _forget_earlier_stages() -> None:
+    if (stage := TaskContext.get().stageId()) != _kept.stage:
+        _kept.stage, _kept.values = stage, {}
+        pa.default_memory_pool().release_unused()
+
+
 def _slices(texts: pa.Array, max_rows: int) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0

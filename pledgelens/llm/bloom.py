@@ -19,7 +19,7 @@ _SHIFTS = range(28, 64, 6)
 
 def bloom_words(keys: DataFrame, key: str) -> np.ndarray:
     """The filter of a key column as an array, for ``may_hold``. The keys are read twice."""
-    size = _size(2 * keys.count(), MAX_WORDS)
+    size = _size(keys.count() * 3 // 2, MAX_WORDS)
     used = _used_words(keys, key, size).toArrow()
     words = np.zeros(size, np.int64)
     words[used["_word"].to_numpy()] = used["_bits"].to_numpy()

@@ -9,6 +9,7 @@ nearest neighbours vote with weights that grow with their cosine.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -145,24 +146,36 @@ def _shapes() -> np.ndarray:
 
 def _latent_basis(sample: DataFrame, idf: np.ndarray, dimensions: int) -> np.ndarray:
     """The TF-IDF matrix's leading right singular vectors, by randomised subspace iteration (Halko et al., 2011)."""
-    basis = np.random.default_rng(0).standard_normal((len(idf), dimensions + dimensions // 3))
+    basis = np.random.default_rng(0).standard_normal((len(idf), dimensions + dimensions // 3), np.float32)
     for _ in range(_POWER_PASSES):
-        basis, strengths, _ = np.linalg.svd(_times_gram_matrix(sample, idf, basis), full_matrices=False)
-    return (basis * (strengths > 1e-9 * strengths[0]))[:, :dimensions].copy()
+        basis = _power_pass(sample, idf, basis)
+    return basis[:, :dimensions].copy()
 
 
-def _times_gram_matrix(sample: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``X.T @ X @ basis`` for the sample's TF-IDF matrix X. A fixed number of tasks each return their part."""
+def _power_pass(sample: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The orthonormal directions of ``X.T @ X @ basis`` for the TF-IDF matrix X, strongest first.
+
+    A fixed number of tasks each compute their part of the product, and one more adds those up and decomposes them.
+    """
 
     def multiply(batches: Batches) -> Batches:
-        product = np.zeros_like(basis)
+        product = np.zeros(basis.shape)
         for batch in batches:
             for start in range(0, len(batch), _BLOCK_TEXTS):
                 block = np.zeros((_BLOCK_TEXTS, len(idf)))
                 for row, counts in zip(block, sample_terms(batch.slice(start, _BLOCK_TEXTS))):
                     row[counts.slots] = unit_tf_idf(counts, idf).values
                 product += block.T @ (block @ basis)
-        yield pa.record_batch({"product": [product.tobytes()]})
-
-    parts = map_batches(sample.coalesce(_FIT_TASKS), multiply, "product binary").collect()
-    return sum((np.frombuffer(part.product).reshape(basis.shape) for part in parts), np.zeros_like(basis))
+        yield pa.record_batch({"matrix": [product.tobytes()]})
+
+    def decompose(batches: Batches) -> Batches:
+        product = np.zeros(basis.size)
+        for part in chain.from_iterable(batch["matrix"] for batch in batches):
+            product += np.frombuffer(part.as_buffer())
+        directions, strengths, _ = np.linalg.svd(product.reshape(basis.shape), full_matrices=False)
+        directions *= strengths > 1e-9 * strengths[0]
+        yield pa.record_batch({"matrix": [directions.astype(np.float32).tobytes()]})
+
+    parts = map_batches(sample.coalesce(_FIT_TASKS), multiply, "matrix binary")
+    (result,) = map_batches(parts.repartition(1), decompose, "matrix binary").collect()
+    return np.frombuffer(result.matrix, np.float32).reshape(basis.shape)

@@ -23,7 +23,7 @@ from pledgelens.llm.workers import for_this_stage, strings
 
 REMEMBERED_BYTES = 64 << 20
 
-_SLOT_BITS = 23
+_SLOT_BITS = 22
 _PUNCTUATION = "!\"#$%&()*,.:;?"
 _IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))

@@ -14,7 +14,7 @@ from pyspark import SparkContext, SparkFiles, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 

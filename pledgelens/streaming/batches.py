@@ -1,5 +1,6 @@
 """Sources, triggers and an exactly-once sink for the streaming jobs."""
 
+import heapq
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count, pairwise
@@ -7,7 +8,7 @@ from itertools import count, pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pledgelens.functions.sql import derive, is_one_of, project
+from pledgelens.functions.sql import derive, is_one_of
 from pledgelens.schemas import TABLES
 from pledgelens.sources.parquet_files import stream_parquet
 from pledgelens.sources.store import Store, Version
@@ -15,7 +16,8 @@ from pledgelens.sources.store import Store, Version
 MAX_PARTS = 16
 
 _BUCKETS = 1 << 16
-_MAX_BUCKET_RANGES = 256
+_MAX_GAPS = 128
+_NARROWEST_GAP = 64
 _ROWS_PER_PAGE = 1024
 
 
@@ -94,10 +96,9 @@ class Ledger(MergedTable):
 
     def find(self, version: Version, wanted: DataFrame) -> DataFrame:
         """The merged rows with those keys that ``wanted`` has, which is read twice."""
-        places = project(wanted, "snapshot", bucket=self._bucket).distinct().collect()
-        ranges = [f"bucket BETWEEN {low} AND {high}" for low, high in _ranges({place.bucket for place in places})]
-        nearby = version.read(self.name).where(is_one_of("snapshot", {place.snapshot for place in places}))
-        return self.merge(nearby.where(" OR ".join(ranges) or "false").join(wanted, list(self.key), "left_semi"))
+        snapshots, buckets = wanted.selectExpr("collect_set(snapshot)", f"collect_set({self._bucket})").first()
+        nearby = version.read(self.name).where(is_one_of("snapshot", snapshots)).where(_around(buckets))
+        return self.merge(nearby.join(wanted, list(self.key), "left_semi"))
 
     @property
     def _bucket(self) -> str:
@@ -109,8 +110,8 @@ class Ledger(MergedTable):
         ordered.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
 
 
-def _ranges(numbers: set[int]) -> list[tuple[int, int]]:
-    """A bounded number of ranges that hold all the numbers, parted at the widest gaps between them."""
-    ordered = sorted(numbers)
-    gaps = sorted(sorted(pairwise(ordered), key=lambda gap: gap[0] - gap[1])[: _MAX_BUCKET_RANGES - 1])
-    return list(zip(ordered[:1] + [above for _, above in gaps], [below for below, _ in gaps] + ordered[-1:]))
+def _around(buckets: list[int]) -> str:
+    """A filter of bounded length that keeps these buckets, and leaves out the widest gaps between them."""
+    gaps = [(above - below, below, above) for below, above in pairwise([-1, *sorted(buckets), _BUCKETS])]
+    widest = [gap for gap in heapq.nlargest(_MAX_GAPS, gaps) if gap[0] > _NARROWEST_GAP]
+    return " AND ".join(f"(bucket <= {below} OR bucket >= {above})" for _, below, above in widest) or "true"

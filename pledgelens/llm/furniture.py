@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from statistics import median_high
 
 from pledgelens.llm.dom import BLOCKS, HEADINGS, Element
 
@@ -25,6 +26,7 @@ _THREAD_HEADING = re.compile(r"(\d+ )?(reader )?comments?( \(\d+\))?|\d+ (replie
 _TITLE_CHARS = 24
 _MAX_SIGNATURE_CHARS = 32
 _MAX_COMMENT_PARAGRAPHS = 2
+_MIN_PARAGRAPH_CHARS = 60
 
 Prose = Callable[[Element], int]
 
@@ -71,6 +73,17 @@ def remove_comments(article: Element) -> None:
                     element.children = []
 
 
+def remove_threads(body: Element, headline: Element | None) -> None:
+    """Remove runs of signed posts that follow the article's first paragraph, also within the article's own box."""
+    elements = body.subtree()
+    has_begun = False
+    for element in elements[elements.index(headline) + 1 if headline in elements else 0 :]:
+        if has_begun and _is_thread(element):
+            element.children = []
+        elif not has_begun and element.tag not in HEADINGS:
+            has_begun = _own_chars(element) > _MIN_PARAGRAPH_CHARS
+
+
 def _is_hidden(element: Element) -> bool:
     attributes = element.attributes
     style = (attributes.get("style") or "").replace(" ", "").lower()
@@ -100,8 +113,45 @@ def _wraps_the_page(element: Element, own_prose: int, page_prose: int) -> bool:
     return holds_text and 2 * own_prose > page_prose
 
 
+def _parts(element: Element) -> list[Element | str]:
+    return [part for part in element.children if (part.strip() if isinstance(part, str) else part.children)]
+
+
+def _is_thread(element: Element) -> bool:
+    """Whether a box holds mostly short posts of one kind, all signed at the same end, under at most a heading."""
+    posts = _parts(element) if element.tag in ("div", "ol", "section", "ul") else []
+    if len(posts) < 2 or any(isinstance(post, str) for post in posts):
+        return False
+    posts = posts[posts[0].tag in HEADINGS :]
+    if len(posts) < 2 or any(post.tag != posts[0].tag for post in posts):
+        return False
+    are_signed = any(all(_is_signed(post, end) for post in posts) for end in (0, -1))
+    return are_signed and median_high(map(_paragraphs, posts)) <= _MAX_COMMENT_PARAGRAPHS
+
+
+def _paragraphs(post: Element) -> int:
+    return sum(own.tag == "p" or _own_chars(own) > _MIN_PARAGRAPH_CHARS for own in post.subtree())
+
+
+def _own_chars(element: Element) -> int:
+    return sum(len(part.strip()) for part in element.children if isinstance(part, str))
+
+
+def _is_signed(post: Element, end: int) -> bool:
+    """A signature is a short link or time. In a bare paragraph it has to come first and be followed by a colon."""
+    parts = _parts(post)
+    if len(parts) < 2 or isinstance(signature := parts[end], str) or signature.tag in HEADINGS:
+        return False
+    if len(signature.text()) > _MAX_SIGNATURE_CHARS or all(own.tag not in ("a", "time") for own in signature.subtree()):
+        return False
+    if post.tag == "p":
+        return end == 0 and isinstance(parts[1], str) and parts[1].startswith(":")
+    has_blocks = any(own.tag in BLOCKS for own in post.elements())
+    return has_blocks and post.tag in ("article", "div", "li")
+
+
 def _is_from_readers(element: Element) -> bool:
-    parts = (part for part in element.children if (part.strip() if isinstance(part, str) else part.children))
+    parts = iter(_parts(element))
     first, second = next(parts, ""), next(parts, None)
     if isinstance(first, str):
         return False

@@ -27,6 +27,8 @@ _RUNNING_TEXT = HEADINGS | frozenset(
 # The share of link text above which a group of blocks, or a single paragraph, only leads elsewhere.
 _MAX_GROUP_LINK_SHARE = 0.5
 _MAX_PARAGRAPH_LINK_SHARE = 0.9
+# Any block is a paragraph if its links stand within this much other text each.
+_MIN_CHARS_BESIDE_LINK = 30
 # Another dense region continues the article if it has at least this share of the greatest density sum.
 _MIN_REGION_SHARE = 0.25
 _HEADLINE_WEIGHT = 4
@@ -78,6 +80,7 @@ def extract(html: str) -> str:
     page = _counts(body)
     headline = furniture.find_headline(title, body)
     furniture.remove_declared(body, headline, lambda element: page[element].prose)
+    furniture.remove_threads(body, headline)
     measures = _counts(body)
     box = _headline_box(headline, measures) if headline in measures else body
     furniture.remove_comments(box)
@@ -239,5 +242,6 @@ def _lines(region: Element, measures: dict[Element, _Measure]) -> list[str]:
 def _only_leads_elsewhere(block: Element, measure: _Measure) -> bool:
     if block.tag in HEADINGS or block.tag in ("header", "li", "td", "th", "tr"):
         return False
-    is_paragraph = block.tag in _RUNNING_TEXT and not measure.blocks
+    is_sentence = measure.loose_chars >= _MIN_CHARS_BESIDE_LINK * measure.link_tags
+    is_paragraph = (block.tag in _RUNNING_TEXT or is_sentence) and not measure.blocks
     return measure.link_chars > measure.chars * (_MAX_PARAGRAPH_LINK_SHARE if is_paragraph else _MAX_GROUP_LINK_SHARE)

@@ -56,6 +56,32 @@ def test_only_the_article_is_left(layout):
     assert extract(head + LAYOUTS[layout]).split("\n") == [TITLE, *BODY]
 
 
+THREADS = {
+    "signed above": f"<div>{COMMENT * 6}</div>",
+    "signed below": f"<div><h3>Ka lo</h3>{f'<div><p>{NOISE[3]}</p><time>today</time></div>' * 3}</div>",
+    "listed": f"<ol>{f'<li><b>Ka</b><p>{NOISE[3]}</p><a href=/r>Reply</a></li>' * 4}</ol>",
+    "in paragraphs": f"<div>{f'<p><a href=/u>Ka</a>: {NOISE[3]}</p>' * 5}</div>",
+}
+
+
+@pytest.mark.parametrize("thread", THREADS)
+def test_a_thread_goes_from_within_the_article_and_from_a_page_without_a_headline(thread):
+    assert extract(f"<div>{ARTICLE}{THREADS[thread]}</div>").split("\n") == [TITLE, *BODY]
+    assert extract(f"<div>{paragraphs(BODY)}</div>{THREADS[thread]}").split("\n") == BODY
+
+
+def test_parts_of_an_article_that_end_in_a_link_are_no_thread():
+    part = f'<div>{paragraphs(BODY)}<div><a href="#top">Top</a></div></div>'
+    page = f"<article><h1>{TITLE}</h1><p>{NOISE[2]}</p><div>{part * 2}</div></article>"
+    assert extract(page).split("\n") == [TITLE, NOISE[2], *BODY, *BODY]
+
+
+def test_a_sentence_around_a_long_link_is_a_paragraph_whatever_its_tag():
+    sentence = f'<div>{NOISE[0]} <a href="/x">{NOISE[2]}</a></div><div><a href="/y">{NOISE[1]}</a> Ka.</div>'
+    page = f"<article><div>{BODY[0]}</div>{sentence}</article>"
+    assert extract(page).split("\n") == [BODY[0], f"{NOISE[0]} {NOISE[2]}"]
+
+
 def test_blocks_references_and_white_space():
     page = f"""<article><p> a&amp;b\n\t&#233;&#x1F600;&nbsp;<i>c</i>d <a href="/">e</a><!-- f --></p><pre>g\n h</pre>
         <ul><li>i<li>j</ul><blockquote><p>{BODY[0]}</p></blockquote><table><tr><td>k<td>l</table>m &lt;p&gt;</article>"""

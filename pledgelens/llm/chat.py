@@ -4,15 +4,16 @@ A service that logs the whole history with every request leaves one conversation
 of the next. Every turn gets a rolling hash of the turns up to it; a conversation whose last hash is also the hash
 of another's earlier turn is such a snapshot, and an anti-join removes it. No conversations are compared in pairs.
 
-Windows run within blocks of turn numbers and then over the blocks' totals, so that one enormous conversation is
-still spread over many tasks. Only hashes take part in the collapse; texts move only to be rendered.
+Windows run within blocks of messages and then over the blocks' totals, so that one enormous conversation is still
+spread over many tasks, even if all its messages have one turn number. Only hashes take part in the collapse; texts
+move only to be rendered.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from pledgelens.functions.sql import derive, is_one_of, literal, project, summarise
+from pledgelens.functions.sql import derive, is_one_of, literal, project, record, summarise
 from pledgelens.sources.scratch import spooled
 
 BLOCK_TURNS = 1024
@@ -53,7 +54,7 @@ def format_conversations(turns: DataFrame, template: Template = CHATML, block_tu
     Rows without a ``conv_id`` belong to no conversation. An empty table gives no rows; other columns are ignored.
     """
     messages = _messages(turns)
-    prefixes = spooled(_with_prefix_hashes(messages.select(_MESSAGE).distinct(), block_turns))
+    prefixes = spooled(_with_prefix_hashes(_in_blocks(messages, block_turns)))
     kept = prefixes.join(spooled(_maximal(prefixes)), "conv_id", "left_semi").select(*_MESSAGE, "position")
     return _rendered(messages.join(kept, _MESSAGE), template, block_turns)
 
@@ -69,12 +70,27 @@ def _messages(turns: DataFrame) -> DataFrame:
     return derive(messages, **{lane: f"xxhash64('{lane}', role, text)" for lane in _CONTENT})
 
 
-def _with_prefix_hashes(messages: DataFrame, block_turns: int) -> DataFrame:
+def _in_blocks(messages: DataFrame, block_turns: int) -> DataFrame:
+    """The distinct messages, each with a ``block`` that sorts as they do and holds at most about ``block_turns``.
+
+    A block is a stretch of turn numbers. Where ties crowd a stretch, it is cut by turn and by the leading bits of the
+    hash that orders the ties.
+    """
+    stretch, key = f"turn div {block_turns}", ["conv_id", "stretch"]
+    cuts = summarise(derive(messages, stretch=stretch), key, bits=f"int(ceil(log2(count(*) / {block_turns})))")
+    placed = derive(messages.select(_MESSAGE), stretch=stretch).join(spooled(cuts.where("bits > 0")), key, "left")
+    block = record(
+        stretch="stretch", turn="if(bits IS NULL, 0, turn)", ties="coalesce(shiftright(content_high, 64 - bits), 0)"
+    )
+    return project(placed, *_MESSAGE, block=block).distinct()
+
+
+def _with_prefix_hashes(messages: DataFrame) -> DataFrame:
     """Add each message's ``position`` from 1, whether it ``is_last``, and the hash of the messages up to it.
 
     That hash rolls on by an exclusive or with the hash of the next message and its position.
     """
-    messages = derive(messages, block=f"turn div {block_turns}").repartition(*_BLOCK)
+    messages = messages.repartition(*_BLOCK)
     counts = project(
         summarise(messages, _BLOCK, size="count(*)"),
         *_BLOCK,

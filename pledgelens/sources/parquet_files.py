@@ -7,15 +7,21 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pledgelens.errors import MissingInput
-from pledgelens.functions.sql import derive, literal
+from pledgelens.functions.sql import derive, literal, project
 from pledgelens.sources.files import Files
 
+MAX_FOOTERS = 256
+
 _FOOTER_READERS = 32
-_NO_SUCH_COLUMN = literal("<this file has no such column>")
+# This sorts after all text, so the statistics of a file that has the column rule it out.
+_NO_SUCH_COLUMN = literal("\U0010ffff this file has no such column")
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType, table: str) -> DataFrame:
-    """Read a file or a folder, after finding each column in the footer or the folder names of every file."""
+    """Read a file or a folder, after finding each column in the footer or the folder names of every file.
+
+    The files of an all-text extract are searched by Spark's tasks if there are more than ``MAX_FOOTERS``.
+    """
     rows = spark.read.schema(schema).parquet(path)
     files = Files(spark, path)
 
@@ -25,22 +31,43 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType, table: str)
             if name not in stored and f"/{name}=" not in file.lower():
                 raise MissingInput(f"the table {table} lacks the column {name} in {file}")
 
+    if _text_columns(schema) == schema.names and files.usage(path)[0] > MAX_FOOTERS:
+        suspects = [row.file for row in files_with_gaps(spark, path, schema).orderBy("file").take(1)]
+    else:
+        suspects = rows.inputFiles()
     with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-        list(pool.map(check, rows.inputFiles()))
+        list(pool.map(check, suspects))
     return rows
 
 
+def files_with_gaps(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Each ``file`` whose rows lack a text column. Of a whole file with statistics, only the footer is read."""
+    rows = project(spark.read.schema(_marked(schema)).parquet(path), "*", file="_metadata.file_path")
+    example = "".join(row.file.lower() for row in rows.select("file").take(1))
+    gaps = [f"{name} = {_NO_SUCH_COLUMN}" for name in _text_columns(schema) if f"/{name}=" not in example]
+    return rows.where(" OR ".join(gaps) or "false").select("file").distinct()
+
+
 def stream_parquet(reader: DataStreamReader, folder: str, schema: StructType, table: str) -> DataFrame:
     """Stream a folder, failing the batch in which a file lacks a text column that the job uses.
 
     Files that have yet to arrive cannot be checked now. So Spark is told to fill a missing column with a marker.
     """
-    texts = [column.name for column in schema if column.dataType == StringType()]
-    marked = {name: StructField(name, StringType(), metadata={"EXISTS_DEFAULT": _NO_SUCH_COLUMN}) for name in texts}
-    rows = reader.schema(StructType([marked.get(column.name, column) for column in schema])).parquet(folder)
+    rows = reader.schema(_marked(schema)).parquet(folder)
 
     def checked(name: str) -> str:
         complaint = literal(f"the table {table} lacks the column {name} in a file of {folder}")
         return f"if({name} = {_NO_SUCH_COLUMN}, raise_error({complaint}), {name})"
 
-    return derive(rows, **{name: checked(name) for name in texts})
+    return derive(rows, **{name: checked(name) for name in _text_columns(schema)})
+
+
+def _text_columns(schema: StructType) -> list[str]:
+    return [column.name for column in schema if column.dataType == StringType()]
+
+
+def _marked(schema: StructType) -> StructType:
+    """The schema under which a text column that a file lacks is read as a marker, and not as null."""
+    default = {"EXISTS_DEFAULT": _NO_SUCH_COLUMN}
+    marked = {name: StructField(name, StringType(), metadata=default) for name in _text_columns(schema)}
+    return StructType([marked.get(column.name, column) for column in schema])

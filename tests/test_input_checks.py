@@ -7,6 +7,8 @@ from pyspark.errors import StreamingQueryException
 from pledgelens import Portfolio, Validator, cli
 from pledgelens.errors import MissingInput
 from pledgelens.plans.workspace import Workspace
+from pledgelens.schemas import TABLES
+from pledgelens.sources import parquet_files
 from pledgelens.sources.csv_files import write_csv
 from pledgelens.sources.store import Store
 from pledgelens.streaming import batches, register
@@ -28,7 +30,9 @@ def test_a_missing_column_stops_the_close_before_anything_is_released(spark, tmp
     assert not Workspace(spark, str(tmp_path / "out")).release().tables
 
 
-def test_every_file_is_checked_and_folder_names_count_as_columns(spark, tmp_path):
+@pytest.mark.parametrize("max_footers", [0, parquet_files.MAX_FOOTERS])
+def test_every_file_is_checked_and_folder_names_count_as_columns(spark, tmp_path, monkeypatch, max_footers):
+    monkeypatch.setattr(parquet_files, "MAX_FOOTERS", max_footers)
     rows = portfolios.as_arrow("loans", [loan()]).drop_columns("snapshot")
     month = tmp_path / "in put" / "loans.parquet" / "snapshot=2026-03"
     month.mkdir(parents=True)
@@ -39,6 +43,17 @@ def test_every_file_is_checked_and_folder_names_count_as_columns(spark, tmp_path
         Portfolio.read(spark, str(tmp_path / "in put")).table("loans")
 
 
+def test_the_search_for_gaps_reads_no_rows_of_whole_files(spark, sample_dir):
+    gaps = parquet_files.files_with_gaps(spark, f"{sample_dir}/loans.parquet", TABLES["loans"])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert gaps.collect() == []
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    scan = gaps._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1 and scan.metrics().apply("numOutputRows").value() == 0
+
+
 def test_a_stream_stops_at_a_later_file_that_lacks_a_column(spark, tmp_path):
     (tmp_path / "in").mkdir()
     stream, store = batches.arriving(spark, str(tmp_path / "in"), "appraisals"), Store(spark, str(tmp_path / "out"))

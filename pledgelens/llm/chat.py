@@ -6,7 +6,7 @@ of another's earlier turn is such a snapshot, and an anti-join removes it. No co
 
 Windows run within blocks of messages and then over the blocks' totals, so that one enormous conversation is still
 spread over many tasks, even if all its messages have one turn number. Only hashes take part in the collapse; texts
-move only to be rendered.
+move only to be rendered: once, or twice where a conversation has several blocks.
 """
 
 from dataclasses import dataclass
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pledgelens.functions.sql import derive, is_one_of, literal, project, record, summarise
+from pledgelens.operators.reshape import stacked
 from pledgelens.sources.scratch import spooled
 
 BLOCK_TURNS = 1024
@@ -53,10 +54,16 @@ def format_conversations(turns: DataFrame, template: Template = CHATML, block_tu
     messages with one turn number are all kept, in the order of their hashes, and those without a number come last.
     Rows without a ``conv_id`` belong to no conversation. An empty table gives no rows; other columns are ignored.
     """
-    messages = _messages(turns)
-    prefixes = spooled(_with_prefix_hashes(_in_blocks(messages, block_turns)))
-    kept = prefixes.join(spooled(_maximal(prefixes)), "conv_id", "left_semi").select(*_MESSAGE, "position")
-    return _rendered(messages.join(kept, _MESSAGE), template, block_turns)
+    messages = _in_blocks(_messages(turns), block_turns)
+    prefixes = spooled(_with_prefix_hashes(messages.select(*_MESSAGE, "block").distinct()))
+    kept = summarise(
+        prefixes.join(spooled(_maximal(prefixes)), "conv_id", "left_semi"),
+        _BLOCK,
+        earlier="min(position) - 1",
+        is_whole=f"min(position) = 1 AND bool_or(is_last) AND count(*) <= {block_turns}",
+    )
+    blocks = _written_blocks(messages, template).join(spooled(kept), _BLOCK)
+    return _rendered(_in_parts(blocks, block_turns), template)
 
 
 def _messages(turns: DataFrame) -> DataFrame:
@@ -71,18 +78,18 @@ def _messages(turns: DataFrame) -> DataFrame:
 
 
 def _in_blocks(messages: DataFrame, block_turns: int) -> DataFrame:
-    """The distinct messages, each with a ``block`` that sorts as they do and holds at most about ``block_turns``.
+    """Add a ``block`` that sorts as the messages do, and holds at most about ``block_turns`` different ones.
 
     A block is a stretch of turn numbers. Where ties crowd a stretch, it is cut by turn and by the leading bits of the
     hash that orders the ties.
     """
     stretch, key = f"turn div {block_turns}", ["conv_id", "stretch"]
     cuts = summarise(derive(messages, stretch=stretch), key, bits=f"int(ceil(log2(count(*) / {block_turns})))")
-    placed = derive(messages.select(_MESSAGE), stretch=stretch).join(spooled(cuts.where("bits > 0")), key, "left")
+    placed = derive(messages, stretch=stretch).join(spooled(cuts.where("bits > 0")), key, "left")
     block = record(
         stretch="stretch", turn="if(bits IS NULL, 0, turn)", ties="coalesce(shiftright(content_high, 64 - bits), 0)"
     )
-    return project(placed, *_MESSAGE, block=block).distinct()
+    return project(placed, *messages.columns, block=block)
 
 
 def _with_prefix_hashes(messages: DataFrame) -> DataFrame:
@@ -107,7 +114,7 @@ def _with_prefix_hashes(messages: DataFrame) -> DataFrame:
     )
     return project(
         placed.join(carried, _BLOCK),
-        *_MESSAGE,
+        *_BLOCK,
         "position",
         is_last="position = total",
         **{lane: f"earlier_{lane} ^ {rolled[lane]} OVER ({so_far})" for lane in _PREFIX},
@@ -121,17 +128,27 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return whole.join(continued, list(_PREFIX), "left_anti").select("conv_id")
 
 
-def _rendered(messages: DataFrame, template: Template, block_turns: int) -> DataFrame:
+def _written_blocks(messages: DataFrame, template: Template) -> DataFrame:
+    """Per block its ``turns`` in order, each with its ``piece`` of text and the length of what is ``trained``."""
     opening = f"{literal(template.before_role)}, role, {literal(template.after_role)}"
-    pieces = project(
+    pieces = derive(
         messages,
-        "conv_id",
-        "position",
-        part=f"int((position - 1) div {block_turns})",
         piece=f"concat({opening}, text, {literal(template.end_of_turn + template.separator)})",
         trained=f"if({is_one_of('role', template.trained_roles)}, length(text) + {len(template.end_of_turn)}, NULL)",
     )
-    parts = summarise(pieces, ["conv_id", "part"], turns="sort_array(collect_set(struct(position, piece, trained)))")
+    written = f"struct(turn, {', '.join(_CONTENT)}, piece, trained)"
+    return summarise(pieces, _BLOCK, turns=f"sort_array(collect_set({written}))")
+
+
+def _in_parts(blocks: DataFrame, part_turns: int) -> DataFrame:
+    """A block that is a whole conversation is its only ``part``. The turns of the others are grouped anew."""
+    loose = blocks.where("NOT is_whole").selectExpr("conv_id", "earlier", "posexplode(turns) AS (place, written)")
+    loose = derive(loose, part=f"int((earlier + place) div {part_turns})")
+    regrouped = summarise(loose, ["conv_id", "part"], turns="sort_array(collect_list(written))")
+    return stacked([project(blocks.where("is_whole"), "conv_id", "turns", part="0"), regrouped])
+
+
+def _rendered(parts: DataFrame, template: Template) -> DataFrame:
     ends = f"""slice(aggregate(turns.piece, array({-len(template.separator)}),
         (ends, piece) -> array_append(ends, element_at(ends, -1) + length(piece))), 2, size(turns))"""
     spans = f"zip_with(turns.trained, {ends}, (size, stop) -> named_struct('start', stop - size, 'end', stop))"

@@ -65,7 +65,7 @@ def test_a_crowd_under_one_turn_number_is_split_and_keeps_its_order(spark, many_
     opening = [(0, "user", "hi"), *((7, "user", f"tie {n}") for n in range(2000))]
     rows = [(conv_id, *message) for conv_id in (1, 2) for message in opening]
     table = turns(spark, rows + rows[:500] + [(2, None, "assistant", f"late {n}") for n in range(1000)])
-    sizes = chat._in_blocks(chat._messages(table), 64).groupBy("conv_id", "block").count()
+    sizes = chat._in_blocks(chat._messages(table), 64).distinct().groupBy("conv_id", "block").count()
     assert max(row["count"] for row in sizes.collect()) < 2 * 64
     (whole,) = chat.format_conversations(table, block_turns=10_000).collect()
     parts = sorted(chat.format_conversations(table, block_turns=64).collect())

@@ -22,10 +22,14 @@ def id_multiplicity(appraisals: DataFrame) -> DataFrame:
     return summarise(appraisals.where(HAS_ID), ID_KEY, row_count="count(*)")
 
 
+def hot_ids(portfolio: Portfolio) -> DataFrame | None:
+    """The ids that very many rows of a snapshot share, with their counts; None without any."""
+    return portfolio.hot_keys("ids", lambda appraisals: hot_group_sizes(appraisals, ID_KEY, HAS_ID))
+
+
 def with_id_rows(rows: DataFrame, portfolio: Portfolio) -> DataFrame:
     """To all appraisals of a portfolio, add ``id_rows``: those of the snapshot with that id, or null without one."""
-    hot = portfolio.hot_keys("ids", lambda appraisals: hot_group_sizes(appraisals, ID_KEY, HAS_ID))
-    return with_group_size(rows, hot, ID_KEY, HAS_ID, "id_rows")
+    return with_group_size(rows, hot_ids(portfolio), ID_KEY, HAS_ID, "id_rows")
 
 
 def with_parcels_at_point(rows: DataFrame, portfolio: Portfolio, digits: int) -> DataFrame:

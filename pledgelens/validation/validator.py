@@ -1,6 +1,7 @@
 """Runs the catalog's active rules over all snapshots in one plan. Rules measure; they never drop or repair."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,8 @@ from pledgelens.operators.reshape import fenced, unpivoted
 from pledgelens.policy import FAIL
 from pledgelens.portfolio import Portfolio
 from pledgelens.schemas import APPRAISAL_COLUMNS, APPRAISAL_TYPES, ROW_KEY
-from pledgelens.validation.peers import with_id_rows
+from pledgelens.session import concurrently
+from pledgelens.validation.peers import hot_ids, with_id_rows
 from pledgelens.validation.rules import Rule, standard_rules
 from pledgelens.validation.staging import ENRICHING_LOOKUPS, enriched, with_typed
 
@@ -74,7 +76,9 @@ class Validator:
         results is shuffled. The id comes last, which leaves the rows partitioned for the join with the loans.
         """
         portfolio = self.portfolio
-        rows = self._with_peers(self.judge_rows(portfolio.spread(portfolio.appraisals), evidence, **also))
+        plan_row_rules = partial(self.judge_rows, portfolio.spread(portfolio.appraisals), evidence, **also)
+        rows, _ = concurrently(portfolio.spark, [plan_row_rules, partial(hot_ids, portfolio)])
+        rows = self._with_peers(rows)
         return project(self.judge(rows, self.peer_rules + self.id_rules, evidence), "*", level=level_of())
 
     def judge_rows(self, appraisals: DataFrame, evidence: bool = False, **also: str) -> DataFrame:

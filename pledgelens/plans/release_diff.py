@@ -1,10 +1,15 @@
 """What changed in the facts and marts from one stored warehouse to another."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from pledgelens.functions.sql import literal, literals, only_if, project, record, summarise
+from pledgelens.operators.key_filter import KeyFilter, slot_of
 from pledgelens.operators.reshape import stacked
 from pledgelens.schemas import DEFECT_KEY, ROW_KEY
+from pledgelens.session import concurrently
+from pledgelens.sources.scratch import spooled
 from pledgelens.sources.store import Version
 
 # The tables that are compared, each with the key by which its rows are matched.
@@ -26,20 +31,59 @@ COMPARED_TABLES = {
 _IGNORED = ("priority", "observed", "expected", "detail")
 _KEY = ("table_name", *(f"key_{number}" for number in range(1, 1 + max(map(len, COMPARED_TABLES.values())))))
 
+# The tables that grow with the portfolio and mostly stay as they were. Their unchanged keys are set aside first.
+_SCREENED = ("fact_collateral", "fact_incident", "snapshot_transitions")
+
+_IN_BOTH = "rows_before > 0 AND rows_after > 0"
+_SEVERAL_ROWS = f"({_IN_BOTH} AND rows_before + rows_after > 2)"
+
 
 def compare_releases(before: Version, after: Version) -> DataFrame:
     """One row per table and key whose rows differ as multisets, with the other columns whose values do.
 
-    Equal rows cancel out in one aggregation, and equal values of a column in a second. Rows are never paired and no
-    key's rows are gathered, so a key may be shared by any number of them. Stops if a release lacks a table.
+    One aggregation settles the keys with a single row on each side, or none on one. The rest are compared as
+    multisets. No key's rows are gathered, so a key may be shared by any number of them. Stops if a release lacks
+    a table.
     """
-    both = stacked(_as_text(name, *side) for name in COMPARED_TABLES for side in [(before, 1, 0), (after, 0, 1)])
-    rows = summarise(both, [*_KEY, "cells"], old="sum(old)", new="sum(new)")
+    names = " ".join(f"WHEN '{name}' THEN array({literals(_compared(before, name))})" for name in COMPARED_TABLES)
+    reads = [partial(_both_sides, name, before, after) for name in COMPARED_TABLES]
+    both = stacked(concurrently(before.store.spark, reads))
+    keys = spooled(_as_single_rows(both).where(f"differs OR {_SEVERAL_ROWS}"))
+    shared = _as_multisets(KeyFilter.of(keys.where(_SEVERAL_ROWS), _KEY).candidates(both))
+
+    listed = f"array_join(transform(changed, place -> (CASE table_name {names} END)[place]), '; ')"
+    return project(
+        stacked([keys.where(f"NOT {_SEVERAL_ROWS}"), shared.where(f"differs AND {_SEVERAL_ROWS}")]),
+        *_KEY,
+        change_kind="CASE WHEN rows_before = 0 THEN 'ADDED' WHEN rows_after = 0 THEN 'REMOVED' ELSE 'CHANGED' END",
+        rows_before="rows_before",
+        rows_after="rows_after",
+        changed_columns=only_if(_IN_BOTH, listed),
+    )
+
 
+def _as_single_rows(both: DataFrame) -> DataFrame:
+    """Each key's row counts, and the places of the ``changed`` cells between one row of either side."""
+    keys = summarise(
+        both,
+        _KEY,
+        rows_before="sum(old)",
+        rows_after="sum(new)",
+        was=f"max({only_if('old = 1', 'cells')})",
+        now=f"max({only_if('new = 1', 'cells')})",
+    )
+    unequal = "place >= least(size(was), size(now)) OR NOT get(was, place) <=> get(now, place)"
+    changed = only_if(_IN_BOTH, f"filter(sequence(0, greatest(size(was), size(now)) - 1), place -> {unequal})")
+    return project(keys, *_KEY, "rows_before", "rows_after", differs="NOT was <=> now", changed=changed)
+
+
+def _as_multisets(both: DataFrame) -> DataFrame:
+    """The same for keys with any number of rows. Equal rows cancel out in one aggregation, and values in a second."""
+    rows = summarise(both, [*_KEY, "cells"], old="sum(old)", new="sum(new)")
     whole_row = record(column_no="-1", value="string(NULL)")
     cells = f"transform(if(old != new, cells, array()), (cell, place) -> {record(column_no='place', value='cell')})"
     values = rows.selectExpr(*_KEY, "old", "new", f"inline(array_prepend({cells}, {whole_row}))")
-    keys = summarise(
+    return summarise(
         summarise(values, [*_KEY, "column_no", "value"], old="sum(old)", new="sum(new)"),
         _KEY,
         differs="bool_or(column_no >= 0)",
@@ -47,16 +91,6 @@ def compare_releases(before: Version, after: Version) -> DataFrame:
         rows_after=f"sum({only_if('column_no < 0', 'new')})",
         changed=f"sort_array(collect_set({only_if('column_no >= 0 AND old != new', 'column_no')}))",
     )
-    names = " ".join(f"WHEN '{name}' THEN array({literals(_compared(before, name))})" for name in COMPARED_TABLES)
-    listed = f"array_join(transform(changed, place -> (CASE table_name {names} END)[place]), '; ')"
-    return project(
-        keys.where("differs"),
-        *_KEY,
-        change_kind="CASE WHEN rows_before = 0 THEN 'ADDED' WHEN rows_after = 0 THEN 'REMOVED' ELSE 'CHANGED' END",
-        rows_before="rows_before",
-        rows_after="rows_after",
-        changed_columns=only_if("rows_before > 0 AND rows_after > 0", listed),
-    )
 
 
 def _compared(release: Version, name: str) -> list[str]:
@@ -64,9 +98,21 @@ def _compared(release: Version, name: str) -> list[str]:
     return [column for column in release.schema(name).names if column not in skipped and not column.endswith("_key")]
 
 
+def _both_sides(name: str, before: Version, after: Version) -> DataFrame:
+    """A table's rows from both releases. Of a large one, only those of keys whose 64-bit row digests differ."""
+    both = stacked([_as_text(name, before, 1, 0), _as_text(name, after, 0, 1)])
+    if name in _SCREENED:
+        key = _KEY[1 : 1 + len(COMPARED_TABLES[name])]
+        digests = summarise(project(both, "*", slot=slot_of(key)), ["slot", "digest"], surplus="sum(new - old)")
+        both = KeyFilter.of_slots(digests.where("surplus != 0"), key).candidates(both)
+    return both.drop("digest")
+
+
 def _as_text(name: str, release: Version, old: int, new: int) -> DataFrame:
     """All tables in one shape, so that one plan compares them."""
-    key = [literal(name), *COMPARED_TABLES[name], *["NULL"] * len(_KEY)]
-    cells = f"array({', '.join(f'string({column})' for column in _compared(release, name))})"
+    key, columns = [literal(name), *COMPARED_TABLES[name], *["NULL"] * len(_KEY)], _compared(release, name)
+    cells = f"array({', '.join(f'string({column})' for column in columns)})"
     texts = {column: f"string({value})" for column, value in zip(_KEY, key)}
-    return project(release.read(name), **texts, cells=cells, old=str(old), new=str(new))
+    # Spark's hashes skip nulls, so without the flags a value could move to a null neighbour unnoticed.
+    hashed = ", ".join(f"{column} IS NULL, string({column})" for column in (*COMPARED_TABLES[name], *columns))
+    return project(release.read(name), **texts, cells=cells, digest=f"xxhash64({hashed})", old=str(old), new=str(new))

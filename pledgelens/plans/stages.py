@@ -62,11 +62,12 @@ def validate_snapshots(portfolio: Portfolio, workspace: Workspace) -> StageResul
     """Grade every appraisal, and publish ``validated``, ``incidents`` and ``control`` if all snapshots balance.
 
     The rules run once. Incidents come from the stored rows, and the control figures count what was stored.
+    The validated rows are written in the order they come in, as a folder per snapshot would have each task sort them.
     """
-    validator = Validator(portfolio)
+    validator = Validator(portfolio, in_place=True)
     draft = workspace.validation.draft()
     extra = (*_FACT_INPUTS, *validator.evidence_columns)
-    draft.write("validated", validator.table(validator.validate(evidence=True), *extra), partition_by=_BY_SNAPSHOT)
+    draft.write("validated", validator.table(validator.validate(evidence=True), *extra))
     validated = draft.read("validated")
     draft.write("incidents", validator.incidents(validated, INCIDENT_CONTEXT), partition_by=_BY_SNAPSHOT)
     draft.write("control", control.control_figures(portfolio.appraisals, validated, draft.read("incidents")))

@@ -28,6 +28,9 @@ PUBLISHED = "published"
 BUILT = "built"
 WHOLE = "whole"
 
+# Every version keeps its own files, so they are compressed harder than Spark does by default.
+_CODEC = "zstd"
+
 
 @dataclass
 class Version:
@@ -49,7 +52,8 @@ class Version:
 
     def write(self, name: str, rows: DataFrame, part: str = WHOLE, partition_by: Sequence[str] = ()) -> None:
         """Add or replace one part of a table. Readers see nothing of it before the commit."""
-        rows.write.parquet(self.reserve(name, rows.schema, part, bool(partition_by)), partitionBy=list(partition_by))
+        path = self.reserve(name, rows.schema, part, bool(partition_by))
+        rows.write.parquet(path, partitionBy=list(partition_by), compression=_CODEC)
 
     def write_all(self, tables: Mapping[str, DataFrame], **partition_by: Sequence[str]) -> None:
         """Write independent tables side by side. Keywords give the partition columns of some of them."""
@@ -59,7 +63,7 @@ class Version:
     def write_divided(self, rows: DataFrame, destination: str, parts: Mapping[str, str]) -> None:
         """Write one part each of several tables in a single pass. The column ``destination`` names a row's table."""
         folder = f"data/{'-'.join(parts)}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.store.root}/{folder}", partitionBy=destination)
+        rows.write.parquet(f"{self.store.root}/{folder}", partitionBy=destination, compression=_CODEC)
         written = {entry.name for entry in self.store.files.entries(f"{self.store.root}/{folder}")}
         schema = rows.drop(destination).schema
         for name, part in parts.items():

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 
 from pledgelens.functions.geo import rounded_point
-from pledgelens.functions.sql import project, summarise
+from pledgelens.functions.sql import only_if, project, summarise
 from pledgelens.functions.text import is_absent
-from pledgelens.operators.skew import hot_group_sizes, with_group_size
+from pledgelens.operators.constraints import repeated_keys
+from pledgelens.operators.key_filter import KeyFilter
+from pledgelens.operators.reshape import stacked
+from pledgelens.operators.skew import ROUTE, hot_group_sizes, with_group_size
 from pledgelens.portfolio import Portfolio
 from pledgelens.schemas import ID_KEY
 
@@ -32,6 +35,14 @@ def with_id_rows(rows: DataFrame, portfolio: Portfolio) -> DataFrame:
     return with_group_size(rows, hot_ids(portfolio), ID_KEY, HAS_ID, "id_rows")
 
 
+def counted_in_place(portfolio: Portfolio) -> DataFrame:
+    """The appraisals with ``id_rows``. The ids are counted on their own, and only rows that may share one move."""
+    appraisals = portfolio.appraisals
+    shared = KeyFilter.of(repeated_keys(appraisals, ID_KEY).where(HAS_ID), ID_KEY)
+    alone = project(portfolio.spread(shared.others(appraisals)), "*", id_rows=only_if(HAS_ID, "1L"))
+    return stacked([alone, with_id_rows(shared.candidates(appraisals), portfolio).drop(ROUTE)])
+
+
 def with_parcels_at_point(rows: DataFrame, portfolio: Portfolio, digits: int) -> DataFrame:
     """To all appraisals of a portfolio, add ``parcels_at_point`` in the snapshot, or null without a point."""
     point = rounded_point("latitude", "longitude", digits)

@@ -13,7 +13,7 @@ from pledgelens.policy import FAIL
 from pledgelens.portfolio import Portfolio
 from pledgelens.schemas import APPRAISAL_COLUMNS, APPRAISAL_TYPES, ROW_KEY
 from pledgelens.session import concurrently
-from pledgelens.validation.peers import hot_ids, with_id_rows
+from pledgelens.validation.peers import counted_in_place, hot_ids, with_id_rows
 from pledgelens.validation.rules import Rule, standard_rules
 from pledgelens.validation.staging import ENRICHING_LOOKUPS, enriched, with_typed
 
@@ -53,10 +53,21 @@ def check_rule(portfolio: Portfolio, rule: Rule) -> DataFrame:
 
 
 class Validator:
-    """The active rules of a catalog, bound to a portfolio. ``rules`` may replace or extend the built-in ones."""
+    """The active rules of a catalog, bound to a portfolio. ``rules`` may replace or extend the built-in ones.
 
-    def __init__(self, portfolio: Portfolio, rules: Mapping[str, Rule] | None = None, catalog: Catalog | None = None):
+    ``in_place`` is for callers that keep whole rows: the id rule then shuffles only those that may share an id. It
+    takes further scans, and does not leave the rows partitioned for the join with the loans.
+    """
+
+    def __init__(
+        self,
+        portfolio: Portfolio,
+        rules: Mapping[str, Rule] | None = None,
+        catalog: Catalog | None = None,
+        in_place: bool = False,
+    ):
         self.portfolio = portfolio
+        self.in_place = in_place
         portfolio.prepare(ENRICHING_LOOKUPS, catalog=True)
         self.catalog = catalog or portfolio.catalog
         self.rules = standard_rules(portfolio.policy) if rules is None else rules
@@ -76,10 +87,12 @@ class Validator:
         results is shuffled. The id comes last, which leaves the rows partitioned for the join with the loans.
         """
         portfolio = self.portfolio
+        if self.in_place:
+            rows = self.judge_rows(counted_in_place(portfolio), evidence, **also)
+            return self._graded(self._with_peers(rows), evidence)
         plan_row_rules = partial(self.judge_rows, portfolio.spread(portfolio.appraisals), evidence, **also)
         rows, _ = concurrently(portfolio.spark, [plan_row_rules, partial(hot_ids, portfolio)])
-        rows = self._with_peers(rows)
-        return project(self.judge(rows, self.peer_rules + self.id_rules, evidence), "*", level=level_of())
+        return self._graded(with_id_rows(self._with_peers(rows), portfolio), evidence)
 
     def judge_rows(self, appraisals: DataFrame, evidence: bool = False, **also: str) -> DataFrame:
         """Apply the rules that need only the row and the lookups. This works on a stream too."""
@@ -146,7 +159,10 @@ class Validator:
     def _with_peers(self, rows: DataFrame) -> DataFrame:
         for rule in self.peer_rules:
             rows = rule.peers(rows, self.portfolio)
-        return with_id_rows(rows, self.portfolio)
+        return rows
+
+    def _graded(self, rows: DataFrame, evidence: bool) -> DataFrame:
+        return project(self.judge(rows, self.peer_rules + self.id_rules, evidence), "*", level=level_of())
 
 
 def _compilable_groups(rules: Sequence[Rule]) -> list[list[Rule]]:

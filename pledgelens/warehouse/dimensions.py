@@ -111,19 +111,24 @@ class Dimensions:
         }
 
     def keyed(self, rows: DataFrame) -> DataFrame:
-        """Add the six fact keys to rows with a level, a typed value date and raw place, type and appraiser.
+        """Add the six fact keys to rows with a level, a typed value date and raw place, type and appraiser."""
+        return self.with_computed_keys(self.with_member_keys(rows))
 
-        The calendar spans every value date by construction, so the date key needs no join.
-        """
+    def with_member_keys(self, rows: DataFrame) -> DataFrame:
+        """Add the keys of place, type and appraiser, which are far shorter than the text they stand for."""
         rows = self.districts.attach(rows, "geography_key")
         rows = self.property_types.attach(rows, "type_key")
         rows = self.appraisers.attach(rows, "appraiser_key")
+        keys = ("geography_key", "type_key", "appraiser_key")
+        return derive(rows, **{key: f"coalesce({key}, {UNKNOWN_KEY})" for key in keys})
+
+    def with_computed_keys(self, rows: DataFrame) -> DataFrame:
+        """Add the keys of snapshot, date and level. The calendar spans every value date, so none needs a join."""
         return derive(
             rows,
             snapshot_key=ordinal_of(self.portfolio.snapshots),
             value_date_key=f"coalesce({date_key('typed_value_date')}, {UNKNOWN_KEY})",
             level_key=LEVEL_KEY,
-            **{key: f"coalesce({key}, {UNKNOWN_KEY})" for key in ("geography_key", "type_key", "appraiser_key")},
         )
 
     def _numbered(self, name: str, key: str) -> Lookup:

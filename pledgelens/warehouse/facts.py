@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pledgelens.functions.calendar import age_in_days, ordinal_of
 from pledgelens.functions.numeric import rounded_ratio
 from pledgelens.functions.sql import derive, literal, only_if, project, summarise
-from pledgelens.operators.reshape import constant_rows, expanded
+from pledgelens.operators.reshape import constant_rows, expanded, stacked
 from pledgelens.operators.skew import ROUTE, route
 from pledgelens.policy import FAIL, NOT_APPLICABLE, PASS
 from pledgelens.schemas import ID_KEY, PLACE, ROW_KEY
@@ -28,6 +28,7 @@ COLLATERAL_COLUMNS = (
 # What an incident carries of the row that failed, so that it finds its dimension keys without a join.
 INCIDENT_CONTEXT = (*ROW_KEY, *PLACE, "property_type", "appraiser_id", "typed_value_date", "level")
 
+_ALONE = "id_rows <=> 1"
 _OUTCOMES = {"passed": PASS, "failed": FAIL, "not_applicable": NOT_APPLICABLE}
 
 
@@ -38,7 +39,7 @@ def measured(validated: DataFrame) -> DataFrame:
         value_date="typed_value_date",
         collateral_value="typed_total_value",
         age_days=age_in_days("typed_value_date"),
-        attributable="id_rows <=> 1",
+        attributable=_ALONE,
     )
 
 
@@ -48,13 +49,21 @@ def with_balance(rows: DataFrame, loans: DataFrame) -> DataFrame:
     Only rows that are alone with their id look for a partner, so the join has no hot key. Rows that come
     straight from the validator are already partitioned for it.
     """
-    keys = [ROUTE, *ID_KEY]
-    if ROUTE not in rows.columns:
-        rows = project(rows, "*", **{ROUTE: route(ID_KEY, "attributable")})
-    balances = project(active_balance(project(loans, "*", **{ROUTE: route(ID_KEY)}), keys), *keys, _owed="balance")
-    rows = project(rows.join(balances, keys, "left"), "*", balance=only_if("attributable", "_owed"))
+    return _attributed(_with_owed(rows, loans))
+
+
+def _with_owed(rows: DataFrame, loans: DataFrame) -> DataFrame:
+    def joined(seeking: DataFrame, owing: DataFrame, *keys: str) -> DataFrame:
+        return seeking.join(project(active_balance(owing, keys), *keys, _owed="balance"), list(keys), "left")
+
+    if ROUTE in rows.columns:
+        return joined(rows, project(loans, "*", **{ROUTE: route(ID_KEY)}), ROUTE, *ID_KEY)
+    return stacked([joined(rows.where(_ALONE), loans, *ID_KEY), rows.where(f"NOT {_ALONE}")])
+
+
+def _attributed(rows: DataFrame) -> DataFrame:
     return project(
-        rows,
+        project(rows, "*", balance=only_if("attributable", "_owed")),
         "*",
         has_loan="balance IS NOT NULL",
         ltv=only_if("collateral_value > 0", rounded_ratio("balance", "collateral_value", 24, 4)),
@@ -69,10 +78,14 @@ def with_ranking_balance(rows: DataFrame, fx_rate: Decimal) -> DataFrame:
 
 
 def fact_collateral(validated: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """One row per appraisal and snapshot, with its keys, reliability and attributed balance."""
+    """One row per appraisal and snapshot, with its keys, reliability and attributed balance.
+
+    Rows meet the loans at their narrowest: after names have become keys, and before anything is derived.
+    """
     portfolio = dimensions.portfolio
-    rows = with_ranking_balance(with_balance(measured(validated), portfolio.loans), portfolio.ranking_fx_rate)
-    return dimensions.keyed(rows).selectExpr(*FACT_KEYS, *COLLATERAL_COLUMNS)
+    rows = _with_owed(dimensions.with_member_keys(validated), portfolio.loans)
+    rows = with_ranking_balance(_attributed(measured(rows)), portfolio.ranking_fx_rate)
+    return dimensions.with_computed_keys(rows).selectExpr(*FACT_KEYS, *COLLATERAL_COLUMNS)
 
 
 def fact_incident(incidents: DataFrame, dimensions: Dimensions) -> DataFrame:

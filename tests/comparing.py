@@ -48,6 +48,22 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a plan, and count the rows that all its shuffles wrote."""
+
+    def below(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def _order(row: tuple) -> tuple:
     exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
     return exact, [value for value in row if isinstance(value, float)]

@@ -1,17 +1,19 @@
 """Releases that follow each other, and the differences between them."""
 
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from pledgelens import cli
 from pledgelens.errors import MissingInput
-from pledgelens.plans import close, queries
+from pledgelens.plans import close, queries, release_diff
 from pledgelens.plans.release_diff import COMPARED_TABLES, compare_releases
 from pledgelens.plans.workspace import Workspace
+from pledgelens.sources.store import Store
 from tests import portfolios
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, shuffled_rows
 from tests.portfolios import appraisal, loan
 
 IGNORED = ("priority", "observed", "expected", "detail")
@@ -69,3 +71,27 @@ def test_a_refused_run_can_be_compared_with_the_release_that_readers_kept(spark,
     assert cli.main(["diff", "1", "2", "--input", str(tmp_path / "out")]) == 2
     with pytest.raises(MissingInput, match="holds no table"):
         compare_releases(workspace.release(), workspace.warehouse.draft())
+
+
+def test_only_changed_keys_are_compared_value_by_value(spark, tmp_path, monkeypatch):
+    for name in set(COMPARED_TABLES) - {"fact_collateral"}:
+        monkeypatch.delitem(COMPARED_TABLES, name)
+    edits = {
+        "moved to a null": ([("x", None)], [(None, "x")]),
+        "crossed": ([("x", "1"), ("y", "2")], [("x", "2"), ("y", "1")]),
+        "copied twice": ([("x", "1")], [("x", "1")] * 3),
+        "reordered": ([("x", "1"), ("y", "2")], [("y", "2"), ("x", "1")]),
+        "removed": ([("x", "1")] * 2, []),
+        "added": ([], [(None, None)]),
+        None: ([("x", "1"), ("z", "9")], [("x", "2"), ("z", "9")]),
+    }
+    releases = [Store(spark, str(tmp_path)).draft() for _ in range(2)]
+    for side, release in enumerate(releases):
+        rows = [("2026-03", key, None, *cells) for key, sides in edits.items() for cells in sides[side]]
+        rows += [("2026-03", str(serial), "p", "x", "1") for serial in range(1000)]
+        schema = "snapshot STRING, appraisal_id STRING, parcel_id STRING, purpose STRING, currency STRING"
+        release.write("fact_collateral", spark.createDataFrame(rows, schema))
+    monkeypatch.setattr(release_diff, "spooled", spool := Mock(wraps=release_diff.spooled))
+    changes = compare_releases(*releases)
+    assert_same_rows(changes.collect(), by_counting(*releases))
+    assert shuffled_rows(changes) + shuffled_rows(*spool.call_args.args) < 100

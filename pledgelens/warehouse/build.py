@@ -1,8 +1,11 @@
 """Storing the twenty tables of the warehouse, from a stored validation and the loans."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from pledgelens.functions.sql import is_one_of
+from pledgelens.operators.key_filter import KeyFilter
 from pledgelens.portfolio import Portfolio
 from pledgelens.schemas import ID_KEY
 from pledgelens.session import concurrently
@@ -16,13 +19,16 @@ from pledgelens.warehouse.reconcile import reconcile
 def store_warehouse(portfolio: Portfolio, validation: Version, draft: Version) -> None:
     """Write dimensions, facts, marts and the control table into a draft. The appraisals are the validated ones."""
     validator = Validator(portfolio)
-    _store_star(validator, validation, draft)
+    find_doubtful = partial(loans.doubtful_ids, portfolio.loans, portfolio.appraisals)
+    _, doubtful = concurrently(portfolio.spark, [partial(_store_star, validator, validation, draft), find_doubtful])
 
     def store_work_list() -> None:
         draft.write("work_list", _work_list(portfolio.latest(), draft.read("fact_collateral")))
 
-    concurrently(portfolio.spark, [store_work_list, lambda: _store_marts(portfolio, draft)])
-    control = reconcile(validation.read, draft.read, portfolio.loans, portfolio.snapshots, len(validator.active))
+    concurrently(portfolio.spark, [store_work_list, lambda: _store_marts(portfolio, draft, doubtful)])
+    control = reconcile(
+        validation.read, draft.read, portfolio.loans, portfolio.snapshots, len(validator.active), doubtful
+    )
     draft.write("control", control)
 
 
@@ -42,12 +48,13 @@ def _store_star(validator: Validator, validation: Version, draft: Version) -> No
     draft.write_all({**large, **small}, **dict.fromkeys(large, ["snapshot"]))
 
 
-def _store_marts(portfolio: Portfolio, draft: Version) -> None:
+def _store_marts(portfolio: Portfolio, draft: Version, doubtful: KeyFilter) -> None:
     fact, described = draft.read("fact_collateral"), views.Star(draft.read).collateral
     latest = fact.where(is_one_of("snapshot", portfolio.snapshots[-1:]))
+    unattributed = loans.unattributed_loans(doubtful.candidates(portfolio.loans), doubtful.candidates(fact))
     draft.write_all(
         {
-            "unattributed_loans": loans.unattributed_loans(portfolio.loans, fact),
+            "unattributed_loans": unattributed,
             "exposure_by_reliability": marts.exposure_by_reliability(fact),
             "snapshot_transitions": marts.snapshot_transitions(fact, portfolio.snapshots),
             "compare_strategies": priorities.compare_strategies(latest, portfolio.monthly_capacity),

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 
 from pledgelens.functions.numeric import money, total
 from pledgelens.functions.sql import only_if, project, summarise
+from pledgelens.operators.key_filter import KeyFilter
+from pledgelens.operators.reshape import stacked
 from pledgelens.operators.skew import salted_join
 from pledgelens.schemas import ID_KEY, LOAN_TYPES
 from pledgelens.validation.peers import HAS_ID, id_multiplicity
 from pledgelens.validation.staging import staged
 
 _RUNNING = "status = 'ACTIVE'"
+_OWED = only_if("balance > 0", "balance")
 _BALANCE_TYPE = {"balance": LOAN_TYPES["balance"]}
 
 
@@ -22,10 +25,29 @@ def active_loans(loans: DataFrame) -> DataFrame:
 
 def active_balance(loans: DataFrame, by: Sequence[str] = ID_KEY) -> DataFrame:
     """The outstanding balance behind each appraisal id. Summing before any join keeps money from fanning out."""
-    owed = project(active_loans(loans), *by, owed=only_if("balance > 0", "balance"))
+    owed = project(active_loans(loans), *by, owed=_OWED)
     return summarise(owed, by, balance=total("owed"), loan_rows="count(owed)").where("loan_rows > 0")
 
 
+def doubtful_ids(loans: DataFrame, appraisals: DataFrame) -> KeyFilter:
+    """A filter for the ids of active loans that lead to several appraisals or to none. Only ids are shuffled."""
+    appraised = project(appraisals.where(HAS_ID), *ID_KEY, is_loan="false")
+    both = stacked([appraised, project(loans.where(_RUNNING), *ID_KEY, is_loan="true")])
+    ids = summarise(both, ID_KEY, doubtful="bool_or(is_loan) AND count_if(NOT is_loan) != 1")
+    return KeyFilter.of(ids.where("doubtful"), ID_KEY)
+
+
+def attributable_balances(loans: DataFrame, appraisals: DataFrame, doubtful: KeyFilter) -> DataFrame:
+    """Rows whose ``balance`` adds up to the active balance of the ids with exactly one appraisal.
+
+    Only loans that may be among the ``doubtful_ids`` are joined.
+    """
+    alone = id_multiplicity(doubtful.candidates(appraisals)).where("row_count = 1")
+    confirmed = active_balance(doubtful.candidates(loans)).join(alone, list(ID_KEY), "left_semi")
+    certain = project(active_loans(doubtful.others(loans)), balance=_OWED)
+    return stacked([confirmed.select("balance"), certain])
+
+
 def unattributed_loans(loans: DataFrame, appraisals: DataFrame) -> DataFrame:
     """Active loans whose id leads to several appraisals or to none, per snapshot, currency and reason."""
     running = loans.where(_RUNNING).selectExpr(*ID_KEY, "loan_id", "currency", "balance")

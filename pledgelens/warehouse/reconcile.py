@@ -8,11 +8,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from pledgelens.functions.sql import is_one_of, literal, project, summarise
+from pledgelens.operators.key_filter import KeyFilter
 from pledgelens.operators.reshape import expanded, side_by_side
 from pledgelens.schemas import ID_KEY, ROW_KEY
-from pledgelens.validation.peers import HAS_ID, id_multiplicity
+from pledgelens.validation.peers import HAS_ID
 from pledgelens.warehouse.dimensions import UNKNOWN_KEY
-from pledgelens.warehouse.loans import active_balance
+from pledgelens.warehouse.loans import attributable_balances, doubtful_ids
 from pledgelens.warehouse.views import UNRELIABLE
 
 # Each check's name, expected figure and actual figure, in the order of their numbers.
@@ -37,14 +38,15 @@ def reconcile(
     loans: DataFrame,
     snapshots: Sequence[str],
     active_rules: int,
+    doubtful: KeyFilter | None = None,
 ) -> DataFrame:
     """The control table, given functions that read the stored validation and warehouse tables by name.
 
     A figure that is null, such as the total of nothing, fails its check. The balance is a checksum across
-    currencies and not an amount to report.
+    currencies and not an amount to report. ``doubtful`` saves the search for ``doubtful_ids`` where they are known.
     """
-    fact = warehouse("fact_collateral")
-    alone = id_multiplicity(validation("validated")).where("row_count = 1")
+    fact, validated = warehouse("fact_collateral"), validation("validated")
+    attributable = attributable_balances(loans, validated, doubtful or doubtful_ids(loans, validated))
     followed = fact.where(f"{is_one_of('snapshot', [*snapshots[:1], *snapshots[-1:]])} AND {HAS_ID}")
     figures = [
         summarise(
@@ -72,9 +74,7 @@ def reconcile(
         summarise(
             warehouse("fact_incident"), [], fact_incidents="count(*)", block_incidents="count_if(severity = 'BLOCK')"
         ),
-        summarise(
-            active_balance(loans).join(alone, list(ID_KEY), "left_semi"), [], attributable_balance="round(sum(balance))"
-        ),
+        summarise(attributable, [], attributable_balance="round(sum(balance))"),
         summarise(warehouse("fact_rule_coverage"), [], evaluations="sum(row_count)"),
         summarise(warehouse("snapshot_transitions"), [], transitions="count(*)"),
     ]

@@ -12,6 +12,8 @@ from pledgelens.operators.key_filter import KeyFilter
 from pledgelens.plans import close
 from pledgelens.plans.workspace import Workspace
 from pledgelens.sources.store import Version
+from pledgelens.validation.peers import id_multiplicity
+from pledgelens.warehouse.loans import active_balance, attributable_balances, doubtful_ids
 from tests import portfolios
 from tests.comparing import assert_same_rows, shuffled_rows
 from tests.portfolios import appraisal, loan
@@ -71,3 +73,19 @@ def test_validating_in_place_gives_the_same_rows(spark, hostile_dir, at_scale):
 
 def test_a_stored_validation_shuffles_only_the_rows_with_a_shared_id(rebuilt, at_scale):
     assert shuffled_rows(rebuilt["validated"]) == 2
+
+
+def test_the_mart_of_unattributed_loans_shuffles_only_those(rebuilt, at_scale):
+    mart = rebuilt["unattributed_loans"]
+    assert shuffled_rows(mart) < ROWS / 10
+    assert {(row.reason, row.loan_count) for row in mart.collect()} == {("SHARED_ID", 1), ("NO_APPRAISAL", 1)}
+
+
+@pytest.mark.parametrize("words", [key_filter.WORDS, 4])
+def test_attributable_balances_add_up_as_a_join_of_all_loans_does(spark, hostile_dir, monkeypatch, words):
+    monkeypatch.setattr(key_filter, "WORDS", words)
+    hostile = Portfolio.read(spark, hostile_dir)
+    loans, appraisals = hostile.loans, hostile.appraisals
+    found = attributable_balances(loans, appraisals, doubtful_ids(loans, appraisals))
+    joined = active_balance(loans).join(id_multiplicity(appraisals), ["snapshot", "appraisal_id"])
+    assert found.groupBy().sum("balance").first() == joined.where("row_count = 1").groupBy().sum("balance").first()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from pledgelens import Portfolio, Validator
+from pledgelens.evaluation import injection
 from pledgelens.operators import key_filter
 from pledgelens.operators.key_filter import KeyFilter
 from pledgelens.plans import close
@@ -89,3 +90,9 @@ def test_attributable_balances_add_up_as_a_join_of_all_loans_does(spark, hostile
     found = attributable_balances(loans, appraisals, doubtful_ids(loans, appraisals))
     joined = active_balance(loans).join(id_multiplicity(appraisals), ["snapshot", "appraisal_id"])
     assert found.groupBy().sum("balance").first() == joined.where("row_count = 1").groupBy().sum("balance").first()
+
+
+def test_clean_rows_are_found_without_moving_them_and_kept_without_their_readings(portfolio, at_scale):
+    clean = injection._clean_rows(portfolio)
+    assert shuffled_rows(clean) == 2 and len(clean.collect()) == ROWS - 2
+    assert not any(name.startswith("typed_") for name in clean.columns)

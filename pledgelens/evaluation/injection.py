@@ -15,6 +15,7 @@ from pledgelens.evaluation.recipes import DRAWS, Recipe, recipes
 from pledgelens.evaluation.selection import SEED, assign_quotas, weighted_sample
 from pledgelens.functions.draws import uniform, whole_between
 from pledgelens.functions.sql import derive, is_one_of, literal, literals, only_if, project, record
+from pledgelens.operators.key_filter import KeyFilter
 from pledgelens.operators.reshape import constant_rows, fenced, stacked
 from pledgelens.operators.sampling import in_draw_order
 from pledgelens.policy import PASS
@@ -55,14 +56,16 @@ def plant_defects(
     clean = spooled(_clean_rows(portfolio))
     pool = clean.selectExpr(*ID_KEY, "appraiser_id", *_ELIGIBLE.values())
     labelled = assign_quotas(weighted_sample(pool, share, weights or {}, seed), seed=seed, eligible=_ELIGIBLE)
-    labels = _with_pair_ids(spooled(_with_second_labels(labelled, seed)), seed)
-    rows = derive(clean.join(labels, list(ID_KEY), "left"), defects="array()")
+    labels = spooled(_with_second_labels(labelled, seed))
+    drawn = KeyFilter.of(labels, ID_KEY)
+    rows = derive(drawn.candidates(clean).join(_with_pair_ids(labels, seed), list(ID_KEY), "left"), defects="array()")
     rows = enriched(fenced(with_typed(rows, *APPRAISAL_TYPES)), portfolio)
     for rule_id in PLANTED_RULES:
         rows = _damaged(rows, [recipe for recipe in recipes(portfolio.policy) if recipe.rule_id == rule_id], seed)
 
+    spared = project(drawn.others(clean), *APPRAISAL_COLUMNS, defects="array()")
     version = store.draft()
-    version.write("damaged", rows.selectExpr(*APPRAISAL_COLUMNS, "defects"))
+    version.write("damaged", stacked([rows.selectExpr(*spared.columns), spared]))
     version.write("planted", version.read("damaged").selectExpr(*ROW_KEY, "inline(defects)").distinct())
     store.commit(version)
     return version

@@ -12,7 +12,7 @@ from pledgelens.operators import key_filter
 from pledgelens.operators.key_filter import KeyFilter
 from pledgelens.plans import close
 from pledgelens.plans.workspace import Workspace
-from pledgelens.sources.store import Version
+from pledgelens.sources.store import Store, Version
 from pledgelens.validation.peers import id_multiplicity
 from pledgelens.warehouse.loans import active_balance, attributable_balances, doubtful_ids
 from tests import portfolios
@@ -96,3 +96,10 @@ def test_clean_rows_are_found_without_moving_them_and_kept_without_their_reading
     clean = injection._clean_rows(portfolio)
     assert shuffled_rows(clean) == 2 and len(clean.collect()) == ROWS - 2
     assert not any(name.startswith("typed_") for name in clean.columns)
+
+
+def test_rows_that_stay_undamaged_are_not_shuffled(spark, portfolio, tmp_path, at_scale):
+    with watching_writes() as plans:
+        damaged = injection.plant_defects(portfolio, Store(spark, str(tmp_path))).read("damaged")
+    assert (damaged.count(), damaged.where("size(defects) = 0").count()) == (ROWS - 2, 699)
+    assert shuffled_rows(plans["damaged"]) < 700

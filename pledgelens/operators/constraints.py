@@ -1,5 +1,6 @@
 """Declarative constraints over tables of any size. Each returns what offends, and nothing if all is well."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,10 @@ from pyspark.sql import DataFrame
 
 from pledgelens.functions.sql import is_one_of, literal, only_if, project, record, summarise
 from pledgelens.functions.text import is_absent, matches
-from pledgelens.operators.reshape import unpivoted
+from pledgelens.operators.reshape import stacked, unpivoted
+from pledgelens.operators.skew import has_hot_key
+
+KEYS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -56,8 +60,16 @@ def breaks_pattern(column: str, pattern: str) -> str:
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that several rows hold, with ``row_count``. Null equals null."""
-    return summarise(rows, keys, row_count="count(*)").where("row_count > 1")
+    """The keys that several rows hold, with ``row_count``. Null equals null.
+
+    Spark sizes tasks by compressed bytes, and ids compress so well that one task would hold many millions. So the
+    number of tasks follows the number of rows. Hot keys are counted apart, first within the tasks that read them.
+    """
+    parts, tasks = [rows], math.ceil(rows.count() / KEYS_PER_TASK)
+    if tasks > 1:
+        hot, cores = has_hot_key(rows, keys), rows.sparkSession.sparkContext.defaultParallelism
+        parts = [rows.where(f"NOT {hot}").repartition(max(tasks, cores), *keys), rows.where(hot)]
+    return stacked(summarise(part, keys, row_count="count(*)") for part in parts).where("row_count > 1")
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgelens.functions.sql import derive, only_if, project, summarise
+from pledgelens.functions.sql import derive, is_one_of, only_if, project, summarise
 from pledgelens.operators.reshape import constant_rows
 from pledgelens.sources.scratch import checkpointed, spooled
 
@@ -33,6 +33,13 @@ def route(keys: Sequence[str], together: str = "true") -> str:
     return f"CASE WHEN {together} THEN hash({', '.join(keys)}) ELSE spark_partition_id() END"
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> str:
+    """A condition, never null, that holds for all rows of the keys that a sample shows to be hot. Null equals null."""
+    digest = f"xxhash64({', '.join(keys)})"
+    found = _largest(_estimated_sizes(rows, keys), keys).selectExpr(digest).collect()
+    return is_one_of(digest, [value for (value,) in found])
+
+
 def hot_group_sizes(rows: DataFrame, keys: Sequence[str], counts: str, distinct: str | None = None) -> DataFrame | None:
     """The keys that a sample shows to be hot, with their exact sizes, for ``with_group_size``; None without any.
 

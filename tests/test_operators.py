@@ -8,14 +8,14 @@ import pytest
 
 from pledgelens.errors import InvalidInput
 from pledgelens.functions.draws import uniform
-from pledgelens.operators import lookups, ranking, skew
+from pledgelens.operators import constraints, lookups, ranking, skew
 from pledgelens.operators.components import connected_components, edges_through
 from pledgelens.operators.geometric_median import geometric_medians
 from pledgelens.operators.lookups import Lookup
 from pledgelens.operators.reshape import constant_rows
 from pledgelens.operators.sampling import in_draw_order, in_portions
 from pledgelens.operators.skew import hot_group_sizes, salted_join, with_group_size
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, shuffled_rows
 
 
 def largest_partition(rows) -> int:
@@ -152,3 +152,15 @@ def test_geometric_medians_of_awkward_shapes(spark):
     for fit in fits:
         assert fit.mean_distance == pytest.approx(np.linalg.norm(shapes[fit.shape] - [fit.x, fit.y], axis=1).mean())
         assert fit.mean_distance <= 1.001 * least_mean_distance(shapes[fit.shape])
+
+
+def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(constraints, "KEYS_PER_TASK", 200)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    key = "CASE WHEN id < 4000 THEN id div 2 WHEN id < 5000 THEN id WHEN id < 7000 THEN -1 END"
+    rows = spark.range(0, 10_000, 1, 4).selectExpr("id < 7000 AS early", f"string({key}) AS key")
+    found = constraints.repeated_keys(rows, rows.columns).selectExpr("*", "spark_partition_id() AS task")
+    expected = [(*key, times) for key, times in Counter(rows.collect()).items() if times > 1]
+    assert_same_rows([row[:-1] for row in found.collect()], expected)
+    assert max(Counter(row.task for row in found.collect()).values()) <= 200
+    assert shuffled_rows(found) < 5100

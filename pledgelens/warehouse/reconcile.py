@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from pledgelens.functions.sql import is_one_of, literal, project, summarise
+from pledgelens.operators.constraints import repeated_keys
 from pledgelens.operators.key_filter import KeyFilter
-from pledgelens.operators.reshape import expanded, side_by_side
+from pledgelens.operators.reshape import expanded, side_by_side, stacked
 from pledgelens.schemas import ID_KEY, ROW_KEY
 from pledgelens.validation.peers import HAS_ID
 from pledgelens.warehouse.dimensions import UNKNOWN_KEY
@@ -69,7 +70,7 @@ def reconcile(
             fact_balance="round(sum(balance))",
             fact_blocks="sum(n_block)",
         ),
-        summarise(fact.selectExpr(*ROW_KEY).distinct(), [], fact_keys="count(*)"),
+        summarise(_distinct_keys(fact), [], fact_keys="count(*)"),
         summarise(followed, [], followed_ids="count(DISTINCT appraisal_id)"),
         summarise(
             warehouse("fact_incident"), [], fact_incidents="count(*)", block_incidents="count_if(severity = 'BLOCK')"
@@ -99,3 +100,10 @@ def control_status(control: DataFrame) -> DataFrame:
     """One row that says how many checks ran, how many failed, and the verdict on them all."""
     counts = summarise(control, [], checks="count(*)", failed_checks="count_if(verdict != 'OK')")
     return project(counts, "*", verdict="if(checks > 0 AND failed_checks = 0, 'OK', 'FAILED')")
+
+
+def _distinct_keys(fact: DataFrame) -> DataFrame:
+    """Each snapshot, id and parcel once. Only rows that share an id can repeat one, so no other parcel is shuffled."""
+    keys = fact.selectExpr(*ROW_KEY)
+    shared = KeyFilter.of(repeated_keys(keys, ID_KEY), ID_KEY)
+    return stacked([shared.others(keys), shared.candidates(keys).distinct()])

@@ -103,3 +103,8 @@ def test_rows_that_stay_undamaged_are_not_shuffled(spark, portfolio, tmp_path, a
         damaged = injection.plant_defects(portfolio, Store(spark, str(tmp_path))).read("damaged")
     assert (damaged.count(), damaged.where("size(defects) = 0").count()) == (ROWS - 2, 699)
     assert shuffled_rows(plans["damaged"]) < 700
+
+
+def test_the_checks_shuffle_neither_every_parcel_nor_every_balance(rebuilt, at_scale):
+    followed_ids = ROWS - 1
+    assert shuffled_rows(rebuilt["control"]) - followed_ids < ROWS / 10
